@@ -1,19 +1,21 @@
 """Imputation by chained regressions: each column is predicted from the others, again and again."""
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.concurrency import in_parallel
 from skyloom.errors import require
-from skyloom.functions.basics import clamp, column, quoted
+from skyloom.functions.basics import clamp, column, doubles, quoted
 from skyloom.models.learners import TreeSettings, laid_out_for_fitting
 from skyloom.operators.fitted import Step, learned
-from skyloom.operators.reshape import per_column
+from skyloom.operators.profiles import moments
 from skyloom.workspace import materialize
 
 SMALL_FOREST = TreeSettings(max_trees=10, max_depth=5, min_leaf_rows=20)
@@ -23,14 +25,18 @@ def _guess(name: str) -> str:
     return f"_guess_{name}"
 
 
+def _previous(name: str) -> str:
+    return f"_previous_{name}"
+
+
 @dataclass
 class ChainedImputer(Step):
     """Fills the nulls of ``targets`` with random forests over each other and the ``inputs``.
 
-    Nulls start as their column's mean. A sweep re-estimates the inputs (if ``refine_inputs``) and then the
-    targets, those with the fewest nulls first, each from a forest fitted on the rows where it was observed.
-    Sweeps end when no target's estimates move by more than ``tolerance`` standard deviations. Only the
-    targets are changed in the result; one that was never observed becomes 0.
+    Nulls start as their column's mean. A sweep re-estimates the inputs side by side (if ``refine_inputs``)
+    and then the targets one by one, those with the fewest nulls first, each from a forest fitted on the rows
+    where it was observed. Sweeps end when no target's estimates move by more than ``tolerance`` standard
+    deviations. Only the targets are changed in the result; one that was never observed becomes 0.
     """
 
     targets: Sequence[str]
@@ -44,69 +50,83 @@ class ChainedImputer(Step):
 
     def fit(self, train: DataFrame, row_key: Sequence[str]) -> Self:
         """Fit the forests. ``row_key`` fixes the order of the rows, so that a seed fixes the result."""
-        require(self.max_sweeps >= 1, "at least one sweep is needed")
-        columns = [*self.inputs, *self.targets]
-        described = per_column(train, [], columns, self._describe).collect()
-        self.summaries = {row.column_name: row.asDict() for row in described}
-        self.sweeps = []
-        guesses = self._with_means(train.select(*row_key, *map(column, columns)))
-        guesses = laid_out_for_fitting(guesses, row_key, described[0].n_rows * len(columns) * self.forest.max_trees)
-        while True:
-            guesses = guesses.withColumns({f"_previous_{name}": column(_guess(name)) for name in self.targets})
-            forests = {}
-            for name in self._sweep_order():
-                examples = self._with_features(guesses, name).withColumn("label", column(name))
-                forests[name] = self.forest.forest().fit(examples.dropna(subset="label"))
-                guesses = self._reestimated(guesses, name, forests[name])
-            self.sweeps.append(forests)
-            if len(self.sweeps) == self.max_sweeps:
-                return self
-            guesses = materialize(guesses)
-            if self._has_settled(guesses):
-                return self
+        self._fit_sweeps(train.select(*map(column, [*row_key, *self.inputs, *self.targets])), row_key)
+        return self
+
+    def fit_transform(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        """``fit`` and ``transform`` on the same materialized rows, without replaying the sweeps."""
+        return self._filled(self._fit_sweeps(rows, row_key), rows.columns)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the targets by replaying the fitted sweeps. No shuffle is involved."""
         self.require_fitted()
         guesses = self._with_means(rows)
         for forests in self.sweeps:
-            for name, forest in forests.items():
-                guesses = self._reestimated(guesses, name, forest)
-        filled = {
-            name: F.coalesce(column(name), clamp(_guess(name), self.summaries[name]["min"], self.summaries[name]["max"]))
-            for name in self.targets
-        }
-        return guesses.withColumns(filled).drop(*map(_guess, self.summaries))
-
-    @staticmethod
-    def _describe(name: str) -> str:
-        parts = [f"{part}({quoted(name)}) as {part}" for part in ("count", "mean", "stddev_pop", "min", "max")]
-        return ", ".join(["count(*) as n_rows", *parts])
-
-    def _sweep_order(self) -> list[str]:
-        def nulls(name: str) -> float:
-            return self.summaries[name]["n_rows"] - self.summaries[name]["count"]
-
-        inputs = [name for name in self.inputs if self.refine_inputs and nulls(name)]
-        ordered = sorted(inputs, key=nulls) + sorted(self.targets, key=nulls)
-        return [name for name in ordered if self.summaries[name]["count"] and len(self.summaries) > 1]
+            guesses = self._reestimated(guesses, forests)
+        return self._filled(guesses, rows.columns)
+
+    def _fit_sweeps(self, train: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        require(self.max_sweeps >= 1, "at least one sweep is needed")
+        columns = [*self.inputs, *self.targets]
+        described = {row.column_name: row.asDict() for row in moments(train, [], columns).collect()}
+        self.summaries, self.sweeps = {name: described[name] for name in columns}, []
+        values_per_pass = described[columns[0]]["n_rows"] * len(columns) * self.forest.max_trees
+        guesses = laid_out_for_fitting(self._with_means(train), row_key, values_per_pass)
+        while True:
+            guesses = self._sweep(guesses)
+            if len(self.sweeps) == self.max_sweeps:
+                return guesses
+            guesses = materialize(guesses)
+            if self._has_settled(guesses):
+                return guesses
+
+    def _sweep(self, guesses: DataFrame) -> DataFrame:
+        guesses = guesses.withColumns({_previous(name): column(_guess(name)) for name in self.targets})
+        self.sweeps.append({})
+        for stage in self._stages():
+            fitted = in_parallel(guesses.sparkSession, functools.partial(self._fit_forest, guesses), stage)
+            forests = dict(zip(stage, fitted))
+            self.sweeps[-1] |= forests
+            guesses = self._reestimated(guesses, forests)
+        return guesses
+
+    def _stages(self) -> list[list[str]]:
+        """The columns of a sweep, in groups whose forests are fitted at the same time."""
+        nulls = {name: own["n_rows"] - own["n_values"] for name, own in self.summaries.items() if own["n_values"]}
+        inputs = [name for name in self.inputs if self.refine_inputs and nulls.get(name)]
+        targets = sorted((name for name in self.targets if name in nulls), key=nulls.get)
+        return [inputs, *([name] for name in targets)] if len(self.summaries) > 1 else []
+
+    def _fit_forest(self, guesses: DataFrame, name: str) -> RandomForestRegressionModel:
+        examples = self._with_features(guesses, name).select("features", column(name).alias("label"))
+        return self.forest.forest().fit(examples.dropna(subset="label"))
 
     def _with_means(self, rows: DataFrame) -> DataFrame:
         means = {name: F.lit(summary["mean"] or 0.0) for name, summary in self.summaries.items()}
         return rows.withColumns({_guess(name): F.coalesce(column(name), mean) for name, mean in means.items()})
 
     def _with_features(self, guesses: DataFrame, name: str) -> DataFrame:
-        others = [column(_guess(other)) for other in self.summaries if other != name]
-        return guesses.withColumn("features", array_to_vector(F.array(*others)))
-
-    def _reestimated(self, guesses: DataFrame, name: str, forest: RandomForestRegressionModel) -> DataFrame:
-        predicted = forest.transform(self._with_features(guesses, name))
-        return predicted.withColumn(_guess(name), F.coalesce(column(name), "prediction")).drop("features", "prediction")
+        others = doubles(_guess(other) for other in self.summaries if other != name)
+        return guesses.withColumn("features", array_to_vector(others))
+
+    def _reestimated(self, guesses: DataFrame, forests: Mapping[str, RandomForestRegressionModel]) -> DataFrame:
+        for name, forest in forests.items():
+            predicted = forest.transform(self._with_features(guesses, name))
+            guess = F.coalesce(column(name), "prediction")
+            guesses = predicted.withColumn(_guess(name), guess).drop("features", "prediction")
+        return guesses
+
+    def _filled(self, guesses: DataFrame, columns: Sequence[str]) -> DataFrame:
+        filled = {}
+        for name in self.targets:
+            estimate = clamp(_guess(name), self.summaries[name]["low"], self.summaries[name]["high"])
+            filled[name] = F.coalesce(column(name), estimate)
+        return guesses.withColumns(filled).selectExpr(*map(quoted, columns))
 
     def _has_settled(self, guesses: DataFrame) -> bool:
-        moves = [
-            F.sqrt(F.avg(F.when(F.isnull(column(name)), (column(_guess(name)) - column(f"_previous_{name}")) ** 2)))
-            for name in self.targets
-        ]
-        allowed = [self.tolerance * (self.summaries[name]["stddev_pop"] or 0.0) for name in self.targets]
-        return all((move or 0.0) <= limit for move, limit in zip(guesses.agg(*moves).first(), allowed))
+        def squared_move(name: str) -> Column:
+            return F.avg(F.when(F.isnull(column(name)), (column(_guess(name)) - column(_previous(name))) ** 2))
+
+        moves = guesses.agg(*map(squared_move, self.targets)).first()
+        allowed = [self.tolerance**2 * (self.summaries[name]["variance"] or 0.0) for name in self.targets]
+        return all((move or 0.0) <= limit for move, limit in zip(moves, allowed))

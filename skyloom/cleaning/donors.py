@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.basics import column, quoted
@@ -48,34 +48,36 @@ class DonorImputer(Step):
         self.require_fitted()
         # Each combination of known axes, a bit mask, is a space of its own in which the others are 0.
         known_axes = " + ".join(f"if({quoted(axis)} is null, 0, {1 << bit})" for bit, axis in enumerate(self.axes))
-        coordinates = {
+        placed = recipients.withColumn("_space", F.expr(known_axes)).withColumns(self._coordinates())
+        estimates = self._neighbour_estimates(materialize(placed.where("_space > 0").select(*self._point).distinct()))
+        means = F.struct(*[F.avg(column(name)).alias(name) for name in self.targets])
+        fallbacks = self.donors.groupBy(*self.keys).agg(means.alias("_all"))
+
+        joined = with_statistics(placed.join(estimates, self._point, "left"), fallbacks, self.keys)
+        filled = {name: F.coalesce(F.col("_near")[name], F.col("_all")[name]) for name in self.targets}
+        return joined.withColumns(filled).fillna(0, ["n_donors"]).select(*map(column, recipients.columns), "n_donors")
+
+    @property
+    def _point(self) -> list[str]:
+        return [*self.keys, "_space", *self._coordinates()]
+
+    def _coordinates(self) -> dict[str, Column]:
+        return {
             f"_axis{bit}": F.expr(f"if(bit_get(_space, {bit}) = 1, {quoted(axis)}, 0d)")
             for bit, axis in enumerate(self.axes)
         }
-        placed = recipients.withColumn("_space", F.expr(known_axes)).withColumns(coordinates)
-        every_space = F.expr(f"explode(sequence(1, {2 ** len(self.axes) - 1}))")
-        donors = self.donors.withColumn("_space", every_space).withColumns(coordinates).dropna(subset=list(coordinates))
 
-        space = [*self.keys, "_space"]
+    def _neighbour_estimates(self, points: DataFrame) -> DataFrame:
+        space, coordinates = [*self.keys, "_space"], self._coordinates()
+        # A donor enters only the spaces in which someone of its group is looking, a handful at most.
+        donors = self.donors.withColumn("_space", F.expr(f"explode(sequence(1, {2 ** len(self.axes) - 1}))"))
+        sought = donors.join(points.select(*space).distinct(), space, "semi")
+        placed = sought.withColumns(coordinates).dropna(subset=list(coordinates)).drop(*self.axes)
         nearest = nearest_donors(
-            placed.where("_space > 0"),
-            donors.drop(*self.axes),
-            space,
-            list(coordinates),
-            self.neighbours,
-            self.tie_order,
-            self.compare_squares,
+            points, placed, space, list(coordinates), self.neighbours, self.tie_order, self.compare_squares
         )
-        estimates = nearest.groupBy(*space, *coordinates).agg(
-            F.expr("int(count(*)) as n_donors"),
-            F.struct(*[F.expr(self._blend(f"donor.{quoted(name)}")).alias(name) for name in self.targets]).alias("_near"),
-        )
-        means = self.donors.groupBy(*self.keys).agg(
-            F.struct(*[F.avg(column(name)).alias(name) for name in self.targets]).alias("_all")
-        )
-        joined = with_statistics(placed.join(estimates, [*space, *coordinates], "left"), means, self.keys)
-        filled = {name: F.coalesce(F.col("_near")[name], F.col("_all")[name]) for name in self.targets}
-        return joined.withColumns(filled).fillna(0, ["n_donors"]).select(*map(column, recipients.columns), "n_donors")
+        blends = [F.expr(self._blend(f"donor.{quoted(name)}")).alias(name) for name in self.targets]
+        return nearest.groupBy(*self._point).agg(F.expr("int(count(*)) as n_donors"), F.struct(*blends).alias("_near"))
 
     def _blend(self, value: str) -> str:
         if not self.weighted:

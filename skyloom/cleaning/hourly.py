@@ -31,7 +31,6 @@ CLIP_RANGES = {
 LONG_TAILED = ("windspeed", "windgust")
 SLOWLY_CHANGING = ("visibility", "windspeed", "winddir", "sealevelpressure")
 NEVER_FEATURES = ("stations", "conditions", "severerisk")
-WIND = ("windspeed", "winddir", "windgust")
 
 
 @dataclass
@@ -52,24 +51,23 @@ class HourlyPreprocessor(Step):
 
     def fit(self, train: DataFrame, timeline: Timeline) -> Self:
         """Learn from materialized rows, one per series and hour."""
-        keys = list(timeline.keys)
         pruner = ColumnPruner(
             keep=[*timeline.row_key, self.target, "split"],
             listed=NEVER_FEATURES,
             max_correlation=self.max_correlation,
             max_labels=self.max_labels,
         )
-        clipper = OutlierClipper(measure_columns(train.drop(self.target, *NEVER_FEATURES)), keys, CLIP_RANGES, LONG_TAILED)
+        clipper = OutlierClipper(measure_columns(train.drop(self.target, *NEVER_FEATURES)), CLIP_RANGES, LONG_TAILED)
         precip = train.withColumn("value", clamp("precip", *CLIP_RANGES["precip"])).dropna(subset="value")
 
         def learn_wind() -> DonorImputer:
-            clipped = clipper.fit(train, timeline.bounded).transform(train).select(*timeline.row_key, *WIND)
-            return gust_imputer(keys).fit(clipped)
+            clipped = clipper.fit(train, timeline).transform(train)
+            return gust_imputer(timeline.keys).fit(clipped)
 
         self.pruner, self.precip_medians, self.gusts = together(
             train.sparkSession,
             lambda: pruner.fit(train),
-            lambda: materialize(quantiles(precip, keys, {"_median": 0.5}, timeline.bounded)),
+            lambda: materialize(quantiles(precip, timeline.keys, {"_median": 0.5}, timeline.bounded)),
             learn_wind,
         )
         self.clipper = clipper
@@ -83,7 +81,8 @@ class HourlyPreprocessor(Step):
         self.require_fitted()
         clipped = with_statistics(self.clipper.transform(rows), self.precip_medians, self.clipper.keys)
         precip = F.coalesce(dry_where_rain_is_ruled_out(rows), "_median", F.lit(0.0))
-        filled = fill_from_nearest(clipped.withColumn("precip", precip).drop("_median"), timeline, present(rows, SLOWLY_CHANGING))
+        filled = clipped.withColumn("precip", precip).drop("_median")
+        filled = fill_from_nearest(filled, timeline, present(rows, SLOWLY_CHANGING))
         is_dark = F.col("is_night").cast("boolean") if "is_night" in rows.columns else F.lit(False)
         return self.gusts.transform(materialize(fill_solar_measures(filled, timeline, is_dark))).drop("n_donors")
 

@@ -1,12 +1,8 @@
-"""What physics and neighbouring rows say about missing rain, wind and sunshine.
-
-The rule functions fill what they can and record in ``{column}_source`` where each value came from. What
-they leave null is marked 'estimated', for a learned imputer to fill.
-"""
+"""What physics and neighbouring rows say about missing rain, wind and sunshine."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +11,6 @@ from skyloom.cleaning.chained import ChainedImputer
 from skyloom.cleaning.donors import DonorImputer
 from skyloom.concurrency import together
 from skyloom.functions import solar, wind
-from skyloom.functions.basics import holds
 from skyloom.operators.fitted import Step, learned
 from skyloom.operators.gaps import interpolate
 from skyloom.operators.reshape import present
@@ -26,6 +21,7 @@ from skyloom.workspace import materialize
 PRECIP_PREDICTORS = ("cloudcover", "humidity", "precipprob", "windspeed")
 SOLAR_PREDICTORS = ("cloudcover", "uvindex", "solarenergy", "humidity")
 
+IMPUTED_MEASURES = ("precip", "winddir", "solarradiation")
 SOLAR_MEASURES = ("solarradiation", "solarenergy", "uvindex")
 DIRECTION_PARTS = ("wd_sin", "wd_cos")
 
@@ -33,9 +29,15 @@ DIRECTION_PARTS = ("wd_sin", "wd_cos")
 _HORIZON = 1e-9
 
 
-def _interpolated(rows: DataFrame, timeline: Timeline, columns: Sequence[str], source: str) -> DataFrame:
-    outcome = F.when(F.isnotnull(columns[0]), "interpolated").otherwise("estimated")
-    return interpolate(rows, timeline, columns).withColumn(source, F.coalesce(source, outcome))
+class _Rule(NamedTuple):
+    """The ``values`` of a measure that follow from the row alone, and their ``source``."""
+
+    values: dict[str, Column]
+    source: Column
+
+
+def _observed(measure: str) -> Column:
+    return F.when(F.isnotnull(measure), "observed")
 
 
 def dry_where_rain_is_ruled_out(rows: DataFrame) -> Column:
@@ -45,38 +47,45 @@ def dry_where_rain_is_ruled_out(rows: DataFrame) -> Column:
     return F.coalesce("precip", F.when(F.col("precipprob") == 0, 0.0))
 
 
-def precip_by_rule(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Fill ``precip`` with 0 where rain was ruled out ('zero'), then across short gaps."""
-    ruled = dry_where_rain_is_ruled_out(rows)
-    source = F.when(F.isnotnull("precip"), "observed").when(F.isnotnull(ruled), "zero")
-    return _interpolated(rows.withColumns({"precip_source": source, "precip": ruled}), timeline, ["precip"], "precip_source")
+def _precip_rule(rows: DataFrame) -> _Rule:
+    precip = dry_where_rain_is_ruled_out(rows)
+    return _Rule({"precip": precip}, _observed("precip").when(F.isnotnull(precip), "zero"))
+
 
+def _direction_rule(_: DataFrame) -> _Rule:
+    return _Rule(dict(zip(DIRECTION_PARTS, wind.unit_vector("winddir"))), _observed("winddir"))
 
-def direction_by_rule(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Add ``wd_sin`` and ``wd_cos`` and fill their short gaps, so that 350 and 10 degrees meet at north."""
-    parts = dict(zip(DIRECTION_PARTS, wind.unit_vector("winddir")))
-    marked = rows.withColumns({**parts, "winddir_source": F.when(F.isnotnull("winddir"), "observed")})
-    return _interpolated(marked, timeline, DIRECTION_PARTS, "winddir_source")
 
+def _radiation_rule(rows: DataFrame) -> _Rule:
+    is_night = F.col("solar_elev") <= _HORIZON if "solar_elev" in rows.columns else F.lit(False)
+    radiation = F.when(is_night, 0.0).otherwise(F.col("solarradiation"))
+    return _Rule({"solarradiation": radiation}, F.when(is_night, "night").otherwise(_observed("solarradiation")))
 
-def radiation_by_rule(rows: DataFrame, timeline: Timeline) -> DataFrame:
-    """Fill short gaps in ``solarradiation``.
 
-    Hourly rows need ``latitude`` and gain ``solar_elev``. Their radiation is 0 while the sun is down
-    ('night'), whatever was reported, and only daytime rows take part in the interpolation.
+_RULES = {"precip": _precip_rule, "winddir": _direction_rule, "solarradiation": _radiation_rule}
+
+
+def fill_by_rule(rows: DataFrame, timeline: Timeline, measures: Sequence[str] = IMPUTED_MEASURES) -> DataFrame:
+    """Fill what a row itself implies and then short gaps, and tell in ``{measure}_source`` how.
+
+    - ``precip`` is 0 where rain was ruled out ('zero').
+    - ``winddir`` is filled as ``wd_sin`` and ``wd_cos``, so that 350 and 10 degrees meet at north.
+    - Hourly ``solarradiation`` needs ``latitude`` and adds ``solar_elev``. It is 0 while the sun is down
+      ('night'), whatever was reported, and only daytime rows take part in its interpolation.
+
+    What stays null is marked 'estimated', for a learned imputer to fill.
     """
-    source = "solarradiation_source"
-    observed = F.when(F.isnotnull("solarradiation"), "observed")
-    if timeline.step == "day":
-        return _interpolated(rows.withColumn(source, observed), timeline, ["solarradiation"], source)
-    is_night = holds(F.col("solar_elev") <= _HORIZON)
-    darkened = {
-        "_is_night": is_night,
-        source: F.when(is_night, "night").otherwise(observed),
-        "solarradiation": F.when(is_night, 0.0).otherwise(F.col("solarradiation")),
-    }
-    marked = rows.withColumn("solar_elev", solar.elevation(timeline.time, "latitude")).withColumns(darkened)
-    return _interpolated(marked, timeline.within("_is_night"), ["solarradiation"], source).drop("_is_night")
+    if timeline.step == "hour" and "solarradiation" in measures:
+        rows = rows.withColumn("solar_elev", solar.elevation(timeline.time, "latitude"))
+    values, sources, outcomes = {}, {}, {}
+    for measure in measures:
+        rule, source = _RULES[measure](rows), f"{measure}_source"
+        values |= rule.values
+        sources[source] = rule.source
+        is_filled = F.isnotnull(F.coalesce(*rule.values))
+        outcomes[source] = F.coalesce(source, F.when(is_filled, "interpolated").otherwise("estimated"))
+    daytime = {"solarradiation": "solarradiation_source is distinct from 'night'"}
+    return interpolate(rows.withColumns(values | sources), timeline, list(values), among=daytime).withColumns(outcomes)
 
 
 def fill_solar_measures(rows: DataFrame, timeline: Timeline, is_dark: Column) -> DataFrame:
@@ -110,24 +119,18 @@ class WeatherImputer(Step):
 
     def fit(self, train: DataFrame, timeline: Timeline) -> Self:
         """Learn the estimators."""
-        return self._learn(self._by_rule(train, timeline), timeline)
+        return self._learn(materialize(fill_by_rule(train, timeline)), timeline)
 
     def transform(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         """Fill the three columns and add their ``_source`` columns."""
         self.require_fitted()
-        return self._estimated(self._by_rule(rows, timeline))
+        return self._estimated(materialize(fill_by_rule(rows, timeline)))
 
     def fit_transform(self, rows: DataFrame, timeline: Timeline, is_train: Column) -> DataFrame:
         """Learn from the rows that are train and fill all rows, applying the rules only once."""
-        ruled = self._by_rule(rows, timeline)
+        ruled = materialize(fill_by_rule(rows, timeline))
         return self._learn(ruled.where(is_train), timeline)._estimated(ruled)
 
-    @staticmethod
-    def _by_rule(rows: DataFrame, timeline: Timeline) -> DataFrame:
-        for rule in (precip_by_rule, direction_by_rule, radiation_by_rule):
-            rows = rule(rows, timeline)
-        return materialize(rows)
-
     def _learn(self, train: DataFrame, timeline: Timeline) -> Self:
         def forest(target: str, predictors: Sequence[str]) -> ChainedImputer:
             imputer = ChainedImputer([target], present(train, predictors), max_sweeps=1, refine_inputs=False)

@@ -48,11 +48,11 @@ def _wind_features(rows: DataFrame) -> dict[str, Column]:
 
 
 def with_daily_features(rows: DataFrame, timeline: Timeline, history: History = DAILY_HISTORY) -> DataFrame:
-    """Add calendar, day length, wind and ``history`` features, which replace sun times and direction."""
-    extended = history.add_to(with_day_length(rows, timeline), timeline)
+    """Add calendar, day length and wind features and the ``history`` arrays, in place of sun times and direction."""
+    extended = history.add_arrays(with_day_length(rows, timeline), timeline)
     features = _calendar_features(rows, timeline.time) | _wind_features(rows)
     kept = rows.drop("sunrise", "sunset", "winddir", *features).columns
-    return extended.withColumns(features).selectExpr(*map(quoted, [*kept, *features, *history.names()]))
+    return extended.withColumns(features).selectExpr(*map(quoted, [*kept, *features, *history.arrays()]))
 
 
 def temp_implied_by_moisture() -> Column:

@@ -1,23 +1,24 @@
 """Lags and rolling statistics: what a row knows about the rows before it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import quoted
+from skyloom.functions.basics import has_no_nulls, quoted
 from skyloom.operators.rolling import Rolling, Statistic, with_rolling
 from skyloom.operators.timeline import Timeline
 
 
 @dataclass(frozen=True)
 class History:
-    """The columns ``{X}_lag{L}{lag_unit}`` and ``{X}_roll{W}{window_unit}_{statistic}`` for each measure X.
+    """The features ``{X}_lag{L}{lag_unit}`` and ``{X}_roll{W}{window_unit}_{statistic}`` of each measure X.
 
-    With ``whole_windows`` a statistic is null unless every row of its window has a value. Without
-    ``include_current``, windows end at the previous row.
+    They are built as the arrays ``lags`` and ``roll_{statistic}s``, which keeps plans and rows compact, and
+    ``spread`` to columns where names are needed. With ``whole_windows`` a statistic is null unless every
+    row of its window has a value. Without ``include_current``, windows end at the previous row.
     """
 
     measures: Sequence[str]
@@ -38,48 +39,65 @@ class History:
         """How many earlier rows a row's features depend on."""
         return max([0, *self.lags, *(size - self.include_current for size in self.windows)])
 
-    def lag_columns(self) -> dict[str, tuple[str, int]]:
-        """Measure and lag of each lag column."""
-        return {f"{name}_lag{lag}{self.lag_unit}": (name, lag) for name in self.measures for lag in self.lags}
+    def arrays(self) -> dict[str, dict[str, Rolling]]:
+        """The features in each array, by measure and then by lag or window."""
+        lags = {
+            f"{measure}_lag{lag}{self.lag_unit}": Rolling(measure, "max", size=1, skip=lag)
+            for measure in self.measures
+            for lag in self.lags
+        }
+        return {"lags": lags, **{f"roll_{statistic}s": self._rolling(statistic) for statistic in self.statistics}}
 
-    def rolling_columns(self) -> list[Rolling]:
-        """The rolling columns, by measure, then window, then statistic."""
-        return [
-            Rolling(
-                f"{name}_roll{size}{self.window_unit}_{statistic}",
-                name,
+    def names(self) -> list[str]:
+        """Names of all features: the lags, then the statistics of each measure and window together."""
+        lags, *rolling = self.arrays().values()
+        return [*lags, *(name for same_window in zip(*rolling) for name in same_window)]
+
+    def add_arrays(
+        self, rows: DataFrame, timeline: Timeline, extra: Mapping[str, Sequence[Rolling]] | None = None
+    ) -> DataFrame:
+        """Add the arrays, and any ``extra`` ones. However long they are, they share one shuffle and one sort."""
+        missing = sorted(set(self.measures) - set(rows.columns))
+        require(not missing, f"cannot build lags and rolling statistics of the missing columns {missing}")
+        arrays = {name: list(specs.values()) for name, specs in self.arrays().items()} | dict(extra or {})
+        filled = {name: specs for name, specs in arrays.items() if specs}
+        if filled.keys() == {"lags"}:
+            rows = timeline.with_windowed(rows, self._lags_alone, behind=self.reach)
+        elif filled:
+            rows = with_rolling(rows, timeline, filled)
+        return rows.withColumns({name: F.array().cast("array<double>") for name in arrays if name not in filled})
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Replace the arrays by one column per feature."""
+        arrays = self.arrays()
+        entries = {name: f"get({array}, {i})" for array, specs in arrays.items() for i, name in enumerate(specs)}
+        others = [quoted(name) for name in rows.columns if name not in arrays]
+        return rows.selectExpr(*others, *[f"{entries[name]} as {quoted(name)}" for name in self.names()])
+
+    def add_columns(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
+        """Add one column per feature."""
+        return self.spread(self.add_arrays(rows, timeline))
+
+    def complete(self, rows: DataFrame) -> DataFrame:
+        """The rows whose arrays hold no null."""
+        for name in self.arrays():
+            rows = rows.where(has_no_nulls(name))
+        return rows
+
+    def _rolling(self, statistic: Statistic) -> dict[str, Rolling]:
+        return {
+            f"{measure}_roll{size}{self.window_unit}_{statistic}": Rolling(
+                measure,
                 statistic,
                 size,
                 min_values=size if self.whole_windows else 1,
                 skip=0 if self.include_current else 1,
                 default=self.undefined_std if statistic == "std" else None,
             )
-            for name in dict.fromkeys(self.measures)
-            for size in dict.fromkeys(self.windows)
-            for statistic in self.statistics
-        ]
-
-    def names(self) -> list[str]:
-        """Names of all columns that ``add_to`` adds."""
-        return [*self.lag_columns(), *(spec.name for spec in self.rolling_columns())]
-
-    def as_arrays(self) -> list[str]:
-        """SQL for the arrays ``lags`` and ``roll_{statistic}s``, a compact form of the columns."""
-        arrays = {"lags": list(self.lag_columns())}
-        for statistic in self.statistics:
-            arrays[f"roll_{statistic}s"] = [spec.name for spec in self.rolling_columns() if spec.statistic == statistic]
-        return [f"cast(array({', '.join(map(quoted, names))}) as array<double>) as {key}" for key, names in arrays.items()]
-
-    def add_to(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
-        """Add the columns. However many there are, they share one shuffle and one sort."""
-        missing = sorted(set(self.measures) - set(rows.columns))
-        require(not missing, f"cannot build lags and rolling statistics of the missing columns {missing}")
-
-        def compute(part: DataFrame, line: Timeline) -> DataFrame:
-            lags = {
-                key: F.expr(f"lag({quoted(name)}, {lag}) over ({line.window_sql})")
-                for key, (name, lag) in self.lag_columns().items()
-            }
-            return with_rolling(part.withColumns(lags), line, self.rolling_columns())
+            for measure in self.measures
+            for size in self.windows
+        }
 
-        return timeline.with_neighbours(rows, compute, behind=self.reach)
+    def _lags_alone(self, series: WindowSpec) -> dict[str, Column]:
+        lags = [F.lag(quoted(spec.column), spec.skip).over(series) for spec in self.arrays()["lags"].values()]
+        return {"lags": F.array(*lags).cast("array<double>")}

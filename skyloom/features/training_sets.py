@@ -1,11 +1,11 @@
 """From current observations to rows that a model can learn from and be tested on.
 
 Series are split first, and everything after that works within a split: no feature, imputed value or
-target of a test row comes from a train row's neighbourhood, or the other way round.
+target of a test row comes from a train row's neighbourhood, or the other way around.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,87 +17,89 @@ from skyloom.features.history import History
 from skyloom.features.hourly import HOURLY_HISTORY, recent_temp, with_hourly_features
 from skyloom.models.forecaster import FIRST_GUESS
 from skyloom.operators.encoding import CategoryEncoder
-from skyloom.operators.reshape import columns_of_type, present
-from skyloom.operators.selection import ColumnPruner
-from skyloom.operators.splits import HORIZONS, ahead, train_rows, with_row_targets, with_split
+from skyloom.operators.gaps import regular_grid
+from skyloom.operators.reshape import columns_of_type
+from skyloom.operators.splits import HORIZONS, ahead, train_rows, with_next_rows, with_split
 from skyloom.operators.timeline import Timeline
 from skyloom.sources.schemas import HOURLY_MEASURES
 from skyloom.workspace import materialize
 
 TARGET = "temp"
+TARGETS = tuple(ahead(TARGET, h) for h in HORIZONS)
 
 # The observations that hourly models read. The risk of severe weather is missing far too often.
 HOURLY_INPUTS = (*(name for name in HOURLY_MEASURES if name != "severerisk"), "icon")
 
 
+def feature_columns(rows: DataFrame, timeline: Timeline) -> list[str]:
+    """The numeric columns other than keys, the temperature, its first guess and its targets."""
+    excluded = {*timeline.row_key, TARGET, FIRST_GUESS, *TARGETS}
+    return [name for name in columns_of_type(rows, NumericType) if name not in excluded]
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Materialized ``rows`` with a ``split``, and which of their columns are features and targets."""
+    """Materialized examples with a ``split``.
+
+    ``packed`` holds their history as arrays. In ``rows`` it is spread to columns, and the label is encoded.
+    """
 
+    packed: DataFrame
     rows: DataFrame
     timeline: Timeline
-    features: list[str]
-    targets: list[str]
-    dropped: dict[str, str]
     encoder: CategoryEncoder
 
-    def table(self) -> DataFrame:
-        """The rows without the columns that were encoded, dropped or only needed on the way."""
-        return self.rows.select(*self.timeline.row_key, "split", TARGET, *self.features, *self.targets)
+    @classmethod
+    def of(cls, featured: DataFrame, timeline: Timeline, history: History, encoder: CategoryEncoder) -> Self:
+        """Compute ``featured``, and learn the categories of its label from the train rows."""
+        packed = materialize(featured)
+        return cls(packed, history.spread(encoder.fit(train_rows(packed)).transform(packed)), timeline, encoder)
 
+    @property
+    def features(self) -> list[str]:
+        """The columns of ``rows`` that a model may see."""
+        return feature_columns(self.rows, self.timeline)
 
-def feature_columns(rows: DataFrame, timeline: Timeline, targets: Sequence[str] = ()) -> list[str]:
-    """The numeric columns other than keys, the temperature, its first guess and its ``targets``."""
-    return columns_of_type(rows.drop(*timeline.row_key, TARGET, FIRST_GUESS, *targets), NumericType)
+    @property
+    def targets(self) -> list[str]:
+        """The columns that tell about later rows: their temperature and their time."""
+        return [ahead(name, h) for h in HORIZONS for name in (TARGET, self.timeline.time)]
 
 
-def training_set(rows: DataFrame, timeline: Timeline, encoder: CategoryEncoder, targets: Sequence[str] = ()) -> TrainingSet:
-    """Encode the label and list the features, leaving out those that are constant. Both go by train only."""
-    rows = materialize(rows)
-    encoded = encoder.fit(train_rows(rows)).transform(rows)
-    candidates = feature_columns(encoded, timeline, targets)
-    dropped = ColumnPruner().fit(train_rows(encoded).select(*candidates)).dropped
-    features = [name for name in candidates if name not in dropped]
-    return TrainingSet(encoded, timeline, features, list(targets), dropped, encoder)
-
-
-def daily_set(days: DataFrame, timeline: Timeline, horizons: Sequence[int] = HORIZONS) -> TrainingSet:
-    """The days that have every feature, with temperature and date of the next such days as targets."""
+def daily_set(days: DataFrame, timeline: Timeline) -> TrainingSet:
+    """The days that have every feature, with the next five such days as targets."""
     in_split = timeline.within("split")
     featured = with_daily_features(with_split(days, timeline), in_split)
-    complete = featured.dropna(subset=[TARGET, "sealevelpressure", *DAILY_HISTORY.names()])
-    targets = [ahead(name, h) for h in horizons for name in (TARGET, timeline.time)]
-    labelled = with_row_targets(complete, in_split, TARGET, horizons)
-    return training_set(labelled, timeline, CategoryEncoder("conditions", drop_first=True), targets)
+    complete = DAILY_HISTORY.complete(featured).dropna(subset=[TARGET, "sealevelpressure"])
+    labelled = with_next_rows(complete, in_split, [TARGET, timeline.time]).dropna(subset=TARGETS)
+    return TrainingSet.of(labelled, timeline, DAILY_HISTORY, CategoryEncoder("conditions", drop_first=True))
 
 
-def imputed_hourly_features(
-    split_hours: DataFrame, timeline: Timeline, latitudes: DataFrame, history: History = HOURLY_HISTORY
-) -> DataFrame:
-    """Hourly features within each split, after imputing rain, wind direction and radiation from train."""
+def imputed_grid(split_hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> DataFrame:
+    """Every hour of each split, after rain, wind direction and radiation were imputed as learned on train."""
     in_split = timeline.within("split")
     located = split_hours.join(latitudes, "location_id", "left")
     imputed = WeatherImputer(timeline.keys).fit_transform(located, in_split, F.col("split") == "train")
-    return with_hourly_features(imputed.select(*present(imputed, split_hours.columns)), in_split, latitudes, history)
+    return regular_grid(imputed.select(*split_hours.columns), in_split)
 
 
-def hourly_set(
-    hours: DataFrame, timeline: Timeline, latitudes: DataFrame, horizons: Sequence[int] = HORIZONS
-) -> TrainingSet:
-    """Every hour, observed or not, whose following hours all have a temperature, with those as targets."""
-    featured = imputed_hourly_features(with_split(hours, timeline), timeline, latitudes)
-    labelled = with_row_targets(featured, timeline.within("split"), TARGET, horizons)
-    untimed = labelled.drop(*[ahead(timeline.time, h) for h in horizons])
-    return training_set(untimed, timeline, CategoryEncoder("icon"), [ahead(TARGET, h) for h in horizons])
+def hourly_set(hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> TrainingSet:
+    """Every hour, observed or not, whose next five hours all have a temperature, with those as targets."""
+    in_split = timeline.within("split")
+    grid = with_next_rows(imputed_grid(with_split(hours, timeline), timeline, latitudes), in_split, [TARGET])
+    labelled = with_hourly_features(grid, in_split, latitudes).dropna(subset=TARGETS)
+    timed = labelled.withColumns({ahead(timeline.time, h): timeline.advance(timeline.time, h) for h in HORIZONS})
+    return TrainingSet.of(timed, timeline, HOURLY_HISTORY, CategoryEncoder("icon"))
 
 
 def with_daily_outlook(days: DataFrame, timeline: Timeline, history: History = DAILY_HISTORY) -> DataFrame:
-    """Features and a first guess for every day, however short or patchy the history before it."""
-    featured = with_daily_features(days, timeline, replace(history, whole_windows=False))
+    """Feature columns and a first guess for every day, however short or patchy the history before it."""
+    lenient = replace(history, whole_windows=False)
+    featured = lenient.spread(with_daily_features(days, timeline, lenient))
     return featured.withColumn(FIRST_GUESS, temp_implied_by_moisture())
 
 
 def with_hourly_outlook(hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> DataFrame:
-    """Features and a first guess for every observed hour, from that hour and earlier ones only."""
-    featured = with_hourly_features(hours, timeline, latitudes).where("not is_inserted")
-    return featured.withColumn(FIRST_GUESS, recent_temp())
+    """Feature columns and a first guess for every observed hour, from that hour and earlier ones only."""
+    featured = with_hourly_features(regular_grid(hours, timeline), timeline, latitudes).where("not is_inserted")
+    return HOURLY_HISTORY.spread(featured).withColumn(FIRST_GUESS, recent_temp())

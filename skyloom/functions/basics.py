@@ -1,6 +1,6 @@
 """Small building blocks with explicit treatment of nulls."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,17 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [value.alias(name) for name, value in columns.items()]
 
 
+def doubles(names: Iterable[str]) -> Column:
+    """The columns of these names as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(name)})' for name in names)})").cast("array<double>")
+
+
+def has_no_nulls(numbers: ColumnOrName) -> Column:
+    """Whether an array of finite doubles is free of nulls."""
+    # Unlike ``forall`` this is compiled: a search in vain is unknown exactly if it met a null.
+    return F.isnotnull(F.array_contains(numbers, float("nan")))
+
+
 def lookup(table: Mapping[str, str | float | None], key: ColumnOrName) -> Column:
     """The entry of a short, fixed table; null for a key that it lacks."""
     return F.coalesce(*[F.when(column(key) == entry, F.lit(value)) for entry, value in table.items()])

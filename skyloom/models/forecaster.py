@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.concurrency import in_parallel, together
+from skyloom.concurrency import in_parallel
 from skyloom.errors import require
 from skyloom.models.learners import FeatureVector, TreeSettings, laid_out_for_fitting
 from skyloom.operators.encoding import CategoryEncoder
@@ -29,6 +29,8 @@ class Forecaster(Step):
     Rows bring a ``first_guess`` of the target, from which boosting starts. The trees then only learn the
     correction, so that one model suits cold and warm places alike. If some features are one-hot columns,
     their ``encoder`` is kept with the models and applied to rows that lack them.
+
+    Fitting takes three calls, so that a search can reuse the examples: ``fit_inputs``, ``examples``, ``fit``.
     """
 
     features: Sequence[str]
@@ -36,33 +38,24 @@ class Forecaster(Step):
     target: str = "temp"
     encoder: CategoryEncoder | None = None
     vector: FeatureVector = learned()
-    default_guess: float = learned()
     models: dict[str, GBTRegressionModel | None] = learned()
 
+    @property
+    def labels(self) -> dict[int, str]:
+        """The column of ``examples`` that each horizon's trees learn."""
+        return {h: ahead("correction", h) for h in self.horizons}
+
     def fit_inputs(self, train: DataFrame) -> Self:
-        """Learn what stands in for a missing feature or first guess."""
-        self.vector, (mean_target,) = together(
-            train.sparkSession,
-            lambda: FeatureVector(self.features).fit(train),
-            train.agg(F.avg(ahead(self.target, self.horizons[0]))).first,
-        )
-        self.default_guess = round(mean_target or 0.0, 6)
+        """Learn which features vary, and what stands in for a missing feature or first guess."""
+        self.vector = FeatureVector(self.features, ahead(self.target, self.horizons[0])).fit(train)
         return self
 
-    def pack(self, rows: DataFrame, row_key: Sequence[str], *keep: str) -> DataFrame:
+    def examples(self, rows: DataFrame, row_key: Sequence[str], *keep: str) -> DataFrame:
         """``rows`` as materialized ``features`` and ``labels``, the form that searches and ``fit`` read."""
-        labels = [(F.col(ahead(self.target, h)) - self._guess()).alias(name) for h, name in self.labels().items()]
-        packed = self.vector.transform(rows).select(*row_key, *keep, "features", *labels)
+        labels = [(F.col(ahead(self.target, h)) - self._guess()).alias(name) for h, name in self.labels.items()]
+        packed = self.vector.transform(rows, *row_key, *keep, *labels)
         return laid_out_for_fitting(packed, row_key, self.vector.train_values, len(self.horizons))
 
-    def examples(self, train: DataFrame, row_key: Sequence[str], *keep: str) -> DataFrame:
-        """``fit_inputs`` and ``pack`` on the same rows."""
-        return self.fit_inputs(train).pack(train, row_key, *keep)
-
-    def labels(self) -> dict[int, str]:
-        """The column of ``examples`` that each horizon's trees learn."""
-        return {h: ahead("correction", h) for h in self.horizons}
-
     def fit(self, examples: DataFrame, settings: TreeSettings) -> Self:
         """Fit all horizons side by side, each on the examples that have its target."""
 
@@ -73,20 +66,20 @@ class Forecaster(Step):
                 return None
             return settings.booster().fit(labelled)
 
-        fitted = in_parallel(examples.sparkSession, fit_one, self.labels().values())
+        fitted = in_parallel(examples.sparkSession, fit_one, self.labels.values())
         self.models = {f"h{h}": model for h, model in zip(self.horizons, fitted)}
         return self
 
-    def transform(self, rows: DataFrame, horizons: Sequence[int] | None = None) -> DataFrame:
-        """Add ``forecast_h{h}`` for the given horizons, by default all."""
+    def predict(self, rows: DataFrame, *keep: str, horizons: Sequence[int] | None = None) -> DataFrame:
+        """The columns to ``keep``, and ``forecast_h{h}`` for the given horizons, by default all."""
         self.require_fitted()
-        rows = self.vector.transform(self.encoded(rows))
+        rows = self.vector.transform(self.encoded(rows), *keep, self._guess().alias("_guess"))
         for h in horizons or self.horizons:
             require(f"h{h}" in self.models, f"there is no model for horizon {h}, only for {list(self.horizons)}")
             model = self.models[f"h{h}"]
             corrected = rows.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(rows)
-            rows = corrected.withColumn(ahead(FORECAST, h), self._guess() + F.col("prediction")).drop("prediction")
-        return rows.drop("features")
+            rows = corrected.withColumn(ahead(FORECAST, h), F.expr("_guess + prediction")).drop("prediction")
+        return rows.drop("features", "_guess")
 
     def encoded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the one-hot columns of the fit."""
@@ -95,12 +88,13 @@ class Forecaster(Step):
         return self.encoder.transform(rows)
 
     def alignment(self, available: Sequence[str]) -> dict[str, list[str]]:
-        """The features that are ``missing`` among the available ones, and the ``extra`` ones it ignores."""
-        return {"missing": sorted({*self.features} - {*available}), "extra": sorted({*available} - {*self.features})}
+        """The model's features that are ``missing`` among the available ones, and the ``extra`` ones."""
+        used, offered = set(self.vector.columns), set(available)
+        return {"missing": sorted(used - offered), "extra": sorted(offered - used)}
 
     def model_paths(self, folder: str) -> dict[str, str]:
         """Where ``save`` puts each horizon's Spark ML model."""
         return {name: f"{folder}/models/{name}" for name, model in self.models.items() if model is not None}
 
     def _guess(self) -> Column:
-        return F.coalesce(FIRST_GUESS, F.lit(self.default_guess))
+        return F.coalesce(FIRST_GUESS, F.lit(self.vector.target_mean))

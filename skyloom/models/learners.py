@@ -7,13 +7,20 @@ from typing import Self
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, LinearRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import is_finite, quoted
+from skyloom.functions.basics import ColumnOrName, is_finite, quoted
 from skyloom.operators.fitted import Step, learned
+from skyloom.operators.profiles import moments
 from skyloom.operators.reshape import small_table
 from skyloom.workspace import materialize
 
@@ -44,6 +51,11 @@ class TreeSettings:
         """Gradient-boosted trees on ``features`` and ``label``."""
         return GBTRegressor(maxIter=self.max_trees, stepSize=self.learning_rate, **self._shared())
 
+    def boost_until_level(self, train: DataFrame, val: DataFrame, min_improvement: float) -> GBTRegressionModel:
+        """Add trees for as long as each lowers the squared error on ``val`` by the share ``min_improvement``."""
+        examples = train.withColumn("_is_val", F.lit(False)).unionByName(val.withColumn("_is_val", F.lit(True)))
+        return self.booster().setParams(validationIndicatorCol="_is_val", validationTol=min_improvement).fit(examples)
+
     def forest(self) -> RandomForestRegressor:
         """A random forest on ``features`` and ``label``."""
         return RandomForestRegressor(numTrees=self.max_trees, **self._shared())
@@ -61,37 +73,54 @@ class TreeSettings:
 
 @dataclass
 class FeatureVector(Step):
-    """Packs ``columns`` into the vector ``features``. Spark ML takes no nulls, so they become train means."""
+    """Packs those ``candidates`` that vary on train into the vector ``features``.
+
+    Spark ML takes no nulls, so they become train means.
+    """
 
-    columns: Sequence[str]
-    means: list[float] = learned()
+    candidates: Sequence[str]
+    target: str
+    means: dict[str, float] = learned()
+    target_mean: float = learned()
     train_rows: int = learned()
 
+    @property
+    def columns(self) -> list[str]:
+        """The features, in the order of the vector."""
+        self.require_fitted()
+        return list(self.means)
+
     @property
     def train_values(self) -> int:
         """Size of the train matrix."""
         return self.train_rows * len(self.columns)
 
     def fit(self, train: DataFrame) -> Self:
-        """Learn the means."""
-        self.train_rows, *means = train.selectExpr("count(*)", *[f"avg({quoted(name)})" for name in self.columns]).first()
+        """Learn the means of the features and of the target, in one pass."""
+        described = {row.column_name: row for row in moments(train, [], [*self.candidates, self.target]).collect()}
         # Rounding removes the last digits, which depend on the order of summation.
-        self.means = [round(mean or 0.0, 6) for mean in means]
+        means = {name: round(row.mean or 0.0, 6) for name, row in described.items()}
+        self.means = {name: means[name] for name in self.candidates if described[name].variance}
+        self.target_mean, self.train_rows = means[self.target], described[self.target].n_rows
         return self
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, taking the columns by name in the order of the fit. Fails if one is missing."""
-        self.require_fitted()
+    def transform(self, rows: DataFrame, *keep: ColumnOrName) -> DataFrame:
+        """The columns to ``keep`` and ``features``, whose entries are taken by name. Fails if one is missing."""
         missing = sorted(set(self.columns) - set(rows.columns))
         require(not missing, f"the model's features {missing} are missing")
-        values = [f"coalesce(double({quoted(name)}), {mean!r}d)" for name, mean in zip(self.columns, self.means)]
-        return rows.withColumn("features", array_to_vector(F.expr(f"array({', '.join(values) or '0d'})")))
+        values = [f"coalesce(double({quoted(name)}), {mean!r}d)" for name, mean in self.means.items()] or ["0d"]
+        # With the size on record, Spark ML needs no job to find it out.
+        size = {"ml_attr": {"num_attrs": len(values)}}
+        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+        return rows.select(*keep, vector.alias("features", metadata=size))
+
 
-    @staticmethod
-    def check_complete(examples: DataFrame) -> None:
-        """Fail if any ``label`` or element of ``features`` is not a finite number."""
-        is_complete = is_finite("label") & F.forall(vector_to_array(F.col("features")), is_finite)
-        require(examples.where(~is_complete).isEmpty(), "the model inputs hold missing or infinite values")
+def require_finite(examples: DataFrame) -> None:
+    """Fail if any ``label`` or element of ``features`` is not a finite number."""
+    entries = vector_to_array(F.col("features"))
+    # NaN sorts above all numbers, so the extremes show every value that is not finite.
+    is_usable = is_finite("label") & is_finite(F.array_min(entries)) & is_finite(F.array_max(entries))
+    require(examples.where(~is_usable).isEmpty(), "the model inputs hold missing or infinite values")
 
 
 def laid_out_for_fitting(examples: DataFrame, row_key: Sequence[str], values: int, parallel_fits: int = 1) -> DataFrame:
@@ -113,8 +142,12 @@ def fit_ridge(examples: DataFrame, alpha: float = 1.0) -> LinearRegressionModel:
     return LinearRegression(solver="normal", standardization=False, regParam=penalty).fit(examples)
 
 
-def importance_table(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
-    """Each feature's share of a tree ensemble's error reduction, and its ``place`` by that share."""
-    shares = sorted(zip(features, model.featureImportances.toArray().tolist()), key=lambda pair: (-pair[1], pair[0]))
-    rows = [(name, share, place) for place, (name, share) in enumerate(shares, start=1)]
-    return small_table(spark, rows, "feature_name string, importance double, place int")
+def importance_table(spark: SparkSession, model: Model, vector: FeatureVector) -> DataFrame:
+    """Each candidate feature's share of a tree ensemble's error reduction, and its ``place`` by that share."""
+    used = zip(vector.columns, model.featureImportances.toArray().tolist())
+    shares = dict.fromkeys(vector.candidates, 0.0) | dict(used)
+    ranking = [
+        {"feature_name": name, "importance": shares[name], "place": place}
+        for place, name in enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
+    ]
+    return small_table(spark, ranking, "feature_name string, importance double, place int")

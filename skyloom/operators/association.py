@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import column, named, quoted
+from skyloom.functions.basics import column, named
 from skyloom.operators.groups import with_totals
-from skyloom.operators.reshape import name_table, per_column
+from skyloom.operators.reshape import COLUMN_INDEX, melt, small_table, with_column_names
 from skyloom.workspace import materialize
 
 MAX_TABLE_WIDTH = 10_000
@@ -53,24 +53,38 @@ def cramers_v(rows: DataFrame, keys: Sequence[str], labels: Sequence[str], bound
 
 
 def correlation_ratios(rows: DataFrame, measures: Sequence[str], labels: Sequence[str]) -> DataFrame:
-    """``eta_squared``, the share of each measure's variance that lies between the values of each label."""
-    labelled = rows.unpivot(list(measures), list(labels), "category_column", "category").dropna(subset="category")
-
-    def moments(name: str) -> str:
-        return ", ".join(f"{part}({quoted(name)}) as {part}" for part in ("count", "mean", "var_pop", "min", "max"))
-
-    pair = ["column_name", "category_column"]
-    categories = materialize(per_column(labelled, ["category_column", "category"], measures, moments))
-    overall = {"overall": F.expr("sum(count * mean) / sum(count)")}
-    between = "sum(count * pow(mean - overall, 2))"
-    ratios = with_totals(categories.where("count > 0"), pair, overall).groupBy(*pair).agg(
-        F.expr("sum(count) as n_pairs"),
+    """``eta_squared``, the share of each measure's variance that lies between the values of each label.
+
+    The rows are read once, for their moments per combination of labels. All else is derived from those.
+    """
+    moments = {
+        "n": F.count("*"),
+        "mean": F.avg("value"),
+        "variance": F.var_pop("value"),
+        "low": F.min("value"),
+        "high": F.max("value"),
+    }
+    combinations = materialize(melt(rows, labels, measures).groupBy(*labels, COLUMN_INDEX).agg(*named(moments)))
+    labelled = combinations.unpivot([COLUMN_INDEX, *moments], list(labels), "category_column", "category")
+
+    pair = [COLUMN_INDEX, "category_column"]
+    centred = with_totals(labelled.dropna(subset="category"), pair, {"overall": F.expr("sum(n * mean) / sum(n)")})
+    categories = centred.groupBy(*pair, "category").agg(
+        F.expr("sum(n) as n"),
+        F.expr("pow(sum(n * (mean - overall)), 2) / sum(n) as explained"),
+        F.expr("sum(n * (variance + pow(mean - overall, 2))) as squares"),
+        F.expr("min(low) as low"),
+        F.expr("max(high) as high"),
+    )
+    ratios = categories.groupBy(*pair).agg(
+        F.expr("sum(n) as n_pairs"),
         F.expr("count(*) as n_categories"),
-        F.expr(f"if(min(min) = max(max), 0d, try_divide({between}, {between} + sum(count * var_pop))) as eta_squared"),
+        F.expr("if(min(low) = max(high), 0d, try_divide(sum(explained), sum(squares))) as eta_squared"),
     )
-    all_pairs = name_table(rows.sparkSession, measures).withColumn("category_column", F.explode(F.lit(list(labels))))
-    complete = all_pairs.join(ratios, pair, "left").fillna(0, ["n_pairs", "n_categories"])
-    return complete.withColumnRenamed("column_name", "numeric_column")
+    every_pair = [dict(zip(pair, values)) for values in itertools.product(range(len(measures)), labels)]
+    pairs = small_table(rows.sparkSession, every_pair, f"{COLUMN_INDEX} int, category_column string")
+    complete = pairs.join(ratios, pair, "left").fillna(0, ["n_pairs", "n_categories"])
+    return with_column_names(complete, measures, "numeric_column")
 
 
 def cross_table(rows: DataFrame, down: str, across: str) -> DataFrame:
@@ -88,4 +102,5 @@ def cross_table(rows: DataFrame, down: str, across: str) -> DataFrame:
     lines = counts.groupBy(down).agg(F.sum("n_rows").alias(down_total))
     cells = lines.select("*", F.explode(header).alias(across, across_total)).join(counts, [down, across], "left")
     expected = F.try_divide(column(down_total).cast("double") * column(across_total), F.lit(sum(totals)))
-    return cells.fillna(0, ["n_rows"]).select(down, across, "n_rows", down_total, across_total, expected.alias("expected"))
+    table = cells.select(down, across, "n_rows", down_total, across_total, expected.alias("expected"))
+    return table.fillna(0, ["n_rows"])

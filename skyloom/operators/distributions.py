@@ -9,8 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.errors import require
 from skyloom.functions.basics import is_constant, named
-from skyloom.operators.groups import running_totals
+from skyloom.operators.groups import running_totals, with_totals
 
 FENCE_WIDTH = 1.5
 
@@ -25,20 +26,31 @@ def value_counts(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def distribution(values: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:
     """``value_counts`` of non-null values, with ``n_through`` values up to each and ``n_total`` in all."""
-    return running_totals(value_counts(values, keys), keys, ["value"], ["n"], bounded)
+    counts = value_counts(values, keys).withColumn("mass", F.expr("value * n"))
+    return running_totals(counts, keys, ["value"], ["n", "mass"], bounded)
 
 
 def quantile(q: float) -> Column:
     """Aggregate over a ``distribution``: the value at position q(n-1), interpolated linearly."""
+    require(0 <= q <= 1, f"a quantile lies between 0 and 1, not at {q}")
     position = f"{q!r}d * (n_total - 1)"
-    lower = f"min(if(n_through > floor({position}), value, null))"
-    upper = f"min(if(n_through > ceil({position}), value, null))"
-    return F.expr(f"{lower} + ({upper} - {lower}) * max({position} - floor({position}))")
+    # A value holds the positions n_through - n to n_through - 1, and weighs in by how close they come.
+    distance = f"greatest(n_through - n - {position}, {position} - (n_through - 1), 0d)"
+    return F.expr(f"sum(if({distance} < 1, value * (1 - {distance}), null))")
 
 
-def quantiles(
-    values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], bounded: bool = False
-) -> DataFrame:
+def mean() -> Column:
+    """Aggregate over a ``distribution``: the mean."""
+    return F.expr("max(mass_total / n_total)")
+
+
+def sample_deviation() -> Column:
+    """Aggregate over a ``distribution``: the sample standard deviation, exactly 0 for equal values."""
+    squares = "sum(if(n = n_total, 0d, n * pow(value - mass_total / n_total, 2)))"
+    return F.expr(f"sqrt(try_divide({squares}, sum(n) - 1))")
+
+
+def quantiles(values: DataFrame, keys: Sequence[str], wanted: Mapping[str, float], bounded: bool = False) -> DataFrame:
     """One row per group, with a column for each of the ``wanted`` quantiles of its non-null ``value``."""
     columns = {name: quantile(q) for name, q in wanted.items()}
     return distribution(values, keys, bounded).groupBy(*keys).agg(*named(columns))
@@ -58,19 +70,19 @@ def beyond_fences(value: Column, q25: Column, q75: Column) -> tuple[Column, Colu
 
 def box_plots(values: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:
     """Quartiles, whiskers and the number of outliers on either side, per group."""
-    counts = value_counts(values, keys)
-    boxes = quantiles(values, keys, {"q25": 0.25, "q50": 0.5, "q75": 0.75}, bounded)
+    quartiles = {"q25": quantile(0.25), "q50": quantile(0.5), "q75": quantile(0.75)}
+    boxed = with_totals(distribution(values, keys, bounded), keys, quartiles, bounded)
     too_low, too_high = beyond_fences(F.col("value"), F.col("q25"), F.col("q75"))
     inside = F.when(~too_low & ~too_high, F.col("value"))
     summary = {
         "n_values": F.sum("n"),
-        **{name: F.first(name) for name in ("q25", "q50", "q75")},
+        **{name: F.first(name) for name in quartiles},
         "whisker_low": F.least(F.min(inside), F.first("q25")),
         "whisker_high": F.greatest(F.max(inside), F.first("q75")),
         "n_low": F.sum(F.when(too_low, F.col("n")).otherwise(0)),
         "n_high": F.sum(F.when(too_high, F.col("n")).otherwise(0)),
     }
-    return counts.join(boxes, list(keys)).groupBy(*keys).agg(*named(summary))
+    return boxed.groupBy(*keys).agg(*named(summary))
 
 
 def binned(
@@ -86,6 +98,7 @@ def binned(
     Every bin gets a row, with 0 for the totals of an empty one, and the other columns of ``ranges``. Bins
     are open on the right; ``include_max`` closes the last.
     """
+    require(bins >= 1, "there must be at least one bin")
     ranges = ranges.withColumn("width", F.expr(f"(high - low) / {bins}"))
     index = F.floor(F.try_divide(F.expr("value - low"), "width") + TOLERANCE).cast("int")
     filled = (

@@ -1,7 +1,7 @@
 """Whether current values are still distributed like earlier ones.
 
-Both tests take rows of ``value`` and ``is_current``, and need only the running counts of the two sides
-over the distinct values.
+Both tests take rows marked ``is_current`` or not, and need only the running counts of the two sides over
+the distinct values of each column.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.operators.groups import running_totals
+from skyloom.operators.reshape import COLUMN_INDEX, melt, per_column, total, with_column_names
 from skyloom.operators.timeline import Timeline
 
 SIDES = ("n_reference", "n_current")
@@ -25,28 +26,31 @@ def _running_counts(values: DataFrame, keys: Sequence[str], bounded: bool) -> Da
     return running_totals(counts, keys, ["value"], SIDES, bounded)
 
 
-def kolmogorov_smirnov(values: DataFrame, keys: Sequence[str], bounded: bool = False) -> DataFrame:
-    """``ks_statistic``, the exact greatest gap between the two distribution functions of each group."""
+def kolmogorov_smirnov(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column ``ks_statistic``, the exact greatest gap between the distribution functions of the two sides."""
+    counts = _running_counts(melt(rows, ["is_current"], columns), [COLUMN_INDEX], bounded=False)
     gap = "try_divide(n_reference_through, n_reference_total) - try_divide(n_current_through, n_current_total)"
-    sizes = [F.sum(side).alias(side) for side in SIDES]
-    return _running_counts(values, keys, bounded).groupBy(*keys).agg(*sizes, F.expr(f"max(abs({gap})) as ks_statistic"))
+    sizes = {side: total(side) for side in SIDES}
+    return per_column(counts, [], columns, {**sizes, "ks_statistic": F.expr(f"max(abs({gap}))")})
 
 
-def stability_index(values: DataFrame, keys: Sequence[str], bins: int = 10, bounded: bool = False) -> DataFrame:
-    """``psi`` of each group with values on both sides, in bins that end at the earlier side's quantiles."""
+def stability_index(rows: DataFrame, timeline: Timeline, columns: Sequence[str], bins: int = 10) -> DataFrame:
+    """``psi`` per series and column with values on both sides, in bins that end at the earlier quantiles."""
     # The k-th edge lies below a value exactly if a share of k/bins of the earlier values does.
     edges_below = F.expr(f"least({bins} * (n_reference_through - n_reference) div n_reference_total, {bins - 1})")
     sizes = [F.sum(side).alias(side) for side in SIDES]
     shares = [F.expr(f"greatest(sum({side}) / max({side}_total), {MIN_SHARE}d) as {side}_share") for side in SIDES]
     divergence = "(n_current_share - n_reference_share) * ln(n_current_share / n_reference_share)"
-    return (
-        _running_counts(values, keys, bounded)
+    group = [*timeline.keys, COLUMN_INDEX]
+    indices = (
+        _running_counts(melt(rows, [*timeline.keys, "is_current"], columns), group, timeline.bounded)
         .where("n_reference_total > 0 and n_current_total > 0")
-        .groupBy(*keys, edges_below)
+        .groupBy(*group, edges_below)
         .agg(*sizes, *shares)
-        .groupBy(*keys)
+        .groupBy(*group)
         .agg(*sizes, F.expr(f"sum({divergence}) as psi"))
     )
+    return with_column_names(indices, columns)
 
 
 def broken_records(rows: DataFrame, timeline: Timeline, measure: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import column, named
+from skyloom.functions.basics import column, named, quoted
 from skyloom.functions.calendar import year_cycle
 from skyloom.operators.fitted import Step, learned
 
@@ -60,11 +60,6 @@ class CategoryEncoder(Step):
         null_code = self.categories.index(None) if None in self.categories else UNSEEN
         return F.coalesce(F.array_position(known, column(self.label)).cast("int") - 1, F.lit(null_code))
 
-    def one_hot(self) -> Column:
-        """An array with one 0/1 entry per one-hot column; all 0 for an unseen value."""
-        code = self.code()
-        return F.transform(F.lit(list(self._names())).cast("array<int>"), lambda own: (own == code).cast("int"))
-
     def dummy_name(self) -> Column:
         """The clean name of the row's one-hot column before clashes are resolved; null if it has none."""
         code, names = self.code(), self._names()
@@ -78,11 +73,20 @@ class CategoryEncoder(Step):
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add one 0/1 column per category, each with a name of its own."""
-        coded, names = rows.withColumn("_code", self.code()), self._names()
+        names = self._names()
         unique = distinct_names(list(names.values()), rows.columns)
-        return coded.selectExpr("*", *[f"int(_code = {own}) as `{name}`" for own, name in zip(names, unique)]).drop("_code")
+        return self._with_flags(rows, [f"int(_code = {own}) as {quoted(name)}" for own, name in zip(names, unique)])
+
+    def with_one_hot_array(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the columns of ``transform`` as one array."""
+        flags = ", ".join(f"int(_code = {own})" for own in self._names())
+        return self._with_flags(rows, [f"cast(array({flags}) as array<int>) as {quoted(name)}"])
+
+    def _with_flags(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
+        return rows.withColumn("_code", self.code()).selectExpr("*", *flags).drop("_code")
 
     def _names(self) -> dict[int, str]:
+        self.require_fitted()
         names = [clean_name(f"{self.label}_{'nan' if value is None else value}") for value in self.categories]
         return dict(list(enumerate(names))[self.drop_first :])
 

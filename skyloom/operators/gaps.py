@@ -1,13 +1,13 @@
 """Finding and closing the gaps of time series: missing steps and missing values."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.functions.basics import column, quoted
-from skyloom.functions.calendar import hours_between, seconds_between
+from skyloom.errors import require
+from skyloom.functions.basics import quoted
 from skyloom.operators.timeline import Timeline
 
 SHORT_GAP_ROWS = 6
@@ -41,45 +41,45 @@ def interpolate(
     *,
     limit: int | None = SHORT_GAP_ROWS,
     by: Literal["time", "position"] = "time",
+    among: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Fill nulls on the straight line between the values around them, or repeat the last value.
 
     Only the first ``limit`` rows of a gap are filled, along the line across the whole gap. Nulls before
-    the first value of a series stay.
+    the first value of a series stay. ``among`` can give a column an SQL condition: the column is then
+    treated as if the rows that fail it were not there.
     """
-    anchors = {
-        name: F.expr(
-            f"if({quoted(name)} is null, null, "
-            f"struct({quoted(name)} as value, {quoted(timeline.time)} as time, _row as position))"
-        )
-        for name in columns
-    }
-    before = {f"_before_{name}": ("last", anchor) for name, anchor in anchors.items()}
-    after = {f"_after_{name}": ("last", anchor) for name, anchor in anchors.items()}
-    anchored = timeline.running(timeline.with_position(rows, "_row"), before)
-    anchored = timeline.running(anchored, after, backward=True)
-
-    def filled(name: str) -> Column:
-        start, end = column(f"_before_{name}"), column(f"_after_{name}")
-        rows_in = F.col("_row") - start.position
-        if by == "time":
-            covered, whole = seconds_between(start.time, timeline.time), seconds_between(start.time, end.time)
-        else:
-            covered, whole = rows_in, end.position - start.position
-        rise = F.try_divide((end.value - start.value) * covered, whole)
-        estimate = start.value + F.coalesce(rise, F.lit(0.0))
-        return F.coalesce(column(name), estimate if limit is None else F.when(rows_in <= limit, estimate))
-
-    return anchored.withColumns({name: filled(name) for name in columns}).drop("_row", *before, *after)
+    require(by in ("time", "position"), f"cannot interpolate by {by!r}")
+    takes_part = {name: (among or {}).get(name, "true") for name in columns}
+    ranks = {condition: f"_rank{index}" for index, condition in enumerate(dict.fromkeys(takes_part.values()))}
+    counters = {rank: ("sum", F.expr(f"if({condition}, 1, 0)")) for condition, rank in ranks.items()}
+
+    anchors, filled = {}, {}
+    for index, (name, condition) in enumerate(takes_part.items()):
+        value, rank, anchor = quoted(name), ranks[condition], f"_anchor{index}"
+        x, start, end = "_tick" if by == "time" else rank, f"{anchor}_before", f"{anchor}_after"
+        point = f"struct({value} as y, {x} as x, {rank} as rank)"
+        anchors[anchor] = f"if(({condition}) and {value} is not null, {point}, null)"
+        rise = f"try_divide(({end}.y - {start}.y) * ({x} - {start}.x), {end}.x - {start}.x)"
+        is_close = "true" if limit is None else f"{rank} - {start}.rank <= {limit}"
+        estimate = f"if(({condition}) and {is_close}, {start}.y + coalesce({rise}, 0d), null)"
+        filled[name] = F.expr(f"coalesce({value}, {estimate})")
+
+    ranked = timeline.running(rows.withColumn("_tick", timeline.tick()), counters)
+    return timeline.with_nearest(ranked, anchors).withColumns(filled).selectExpr(*map(quoted, rows.columns))
 
 
 def fill_from_nearest(rows: DataFrame, timeline: Timeline, columns: Sequence[str]) -> DataFrame:
     """Fill nulls with the previous value of the series, and those before its first value with that one."""
-    nearest = {name: ("last", column(name)) for name in columns}
-    return timeline.running(timeline.running(rows, nearest), nearest, backward=True)
+    nearest = timeline.with_nearest(rows, {f"_value{index}": quoted(name) for index, name in enumerate(columns)})
+    filled = {
+        name: F.expr(f"coalesce({quoted(name)}, _value{index}_before, _value{index}_after)")
+        for index, name in enumerate(columns)
+    }
+    return nearest.withColumns(filled).selectExpr(*map(quoted, rows.columns))
 
 
-def with_hours_since(rows: DataFrame, timeline: Timeline, event: Column, name: str, never: float) -> DataFrame:
-    """Add the hours since ``event`` last held: 0 while it holds, and ``never`` before its first time."""
-    seen = timeline.running(rows, {name: ("max", F.when(event, F.col(timeline.time)))})
-    return seen.withColumn(name, F.coalesce(hours_between(name, timeline.time), F.lit(never)))
+def with_steps_since(rows: DataFrame, timeline: Timeline, event: Column, name: str, never: float) -> DataFrame:
+    """Add the steps since ``event`` last held: 0 while it holds, and ``never`` before its first time."""
+    seen = timeline.running(rows, {name: ("max", F.when(event, timeline.tick()))})
+    return seen.withColumn(name, F.coalesce((timeline.tick() - F.col(name)).cast("double"), F.lit(never)))

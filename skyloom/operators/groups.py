@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 from skyloom.functions.basics import ColumnOrName, named
 from skyloom.workspace import materialize
 
+# So many rows of a few fixed-width keys make a hash table of about a hundred megabytes.
+MAX_BROADCAST_KEYS = 2_000_000
+
+
+def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
+    """``keys``, marked for broadcast if its counted ``n_rows`` allow that. Otherwise a join shuffles them."""
+    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
 
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int = 1

@@ -1,7 +1,7 @@
 """Regression metrics over rows of ``y_true`` and ``y_pred``, and the grading of overfitting."""
 
 from collections.abc import Mapping, Sequence
-from typing import Literal
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,14 +71,16 @@ def metric_suite(predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     With constant labels, R2 and explained variance are 1 for a perfect fit and 0 otherwise.
     """
-    explained = F.expr("1 - try_divide(var_pop(residual), var_pop(y_true))")
+    explained = F.when(is_constant("y_true"), is_constant("residual").cast("double")).otherwise(
+        F.expr("1 - try_divide(var_pop(residual), var_pop(y_true))")
+    )
     correlation = F.expr("try_divide(covar_pop(y_true, y_pred), stddev_pop(y_true) * stddev_pop(y_pred))")
     sizes = {**core_metrics("n_samples", "n_rejected", "mse", "rmse", "mae"), "max_error": F.expr("max(abs(residual))")}
     shapes = {
         "mean_residual": F.avg("residual"),
         "std_residual": F.stddev_pop("residual"),
         "r2": r2(if_constant=F.expr("double(max(abs(residual)) = 0)")),
-        "explained_variance": F.when(is_constant("y_true"), is_constant("residual").cast("double")).otherwise(explained),
+        "explained_variance": explained,
         "mape": mape("floored"),
         "mape_plain": mape("plain"),
         "mean_pct_error": F.expr("100 * avg(try_divide(residual, y_true))"),
@@ -103,10 +105,18 @@ def flat_sides(*names: str) -> list[Column]:
     return [F.expr(f"{dataset}.{name} as {dataset}_{name}") for name in names for dataset in DATASETS]
 
 
-def degradation(metric: str) -> tuple[Column, Column]:
-    """How much worse a ``side_by_side`` row is on test, and that in percent of train (0 if train is 0)."""
+class Degradation(NamedTuple):
+    """How much worse a metric is on test than on train, and that in percent of train (0 if train is 0)."""
+
+    difference: Column
+    difference_pct: Column
+
+
+def degradation(metric: str) -> Degradation:
+    """The degradation of one metric in a ``side_by_side`` row."""
     worse = f"train.{metric} - test.{metric}" if metric == "r2" else f"test.{metric} - train.{metric}"
-    return F.expr(worse), F.expr(f"if(train.{metric} = 0, 0d, try_divide(100 * ({worse}), train.{metric}))")
+    percent = f"if(train.{metric} = 0, 0d, try_divide(100 * ({worse}), train.{metric}))"
+    return Degradation(F.expr(worse), F.expr(percent))
 
 
 def overfit_level(r2_drop_pct: Column, rmse_rise_pct: Column, levels: Sequence[str] = ("severe", "moderate")) -> Column:
@@ -120,4 +130,4 @@ def overfit_level(r2_drop_pct: Column, rmse_rise_pct: Column, levels: Sequence[s
 
 def overfit_grade() -> Column:
     """'good', 'moderate' or 'severe' for a ``side_by_side`` row with R2 and RMSE."""
-    return overfit_level(degradation("r2")[1], degradation("rmse")[1])
+    return overfit_level(degradation("r2").difference_pct, degradation("rmse").difference_pct)

@@ -36,7 +36,9 @@ def _on_grid(donors: DataFrame, dimensions: range) -> DataFrame:
     return donors.withColumns({f"_grid{d}": F.floor((F.col(f"_at{d}") - ranges[d][0]) * scale) for d in dimensions})
 
 
-def _cells(donors: DataFrame, keys: Sequence[str], dimensions: range, step: int, leaf_size: int) -> tuple[DataFrame, int]:
+def _cells(
+    donors: DataFrame, keys: Sequence[str], dimensions: range, step: int, leaf_size: int
+) -> tuple[DataFrame, int]:
     """Cells by their number of ``_bits`` per axis, and the number at which none exceeds ``leaf_size``."""
     address = [F.expr(f"shiftright(_grid{d}, {_GRID_BITS} - _bits) as _child{d}") for d in dimensions]
     box = [F.expr(f"{end}(_at{d}) as _{end}{d}") for d in dimensions for end in ("min", "max")]
@@ -81,9 +83,9 @@ def nearest_donors(
     surely_enough = F.min(F.when(F.col("_donors") >= count, farthest)).over(Window.partitionBy(*point))
     within_reach = nearest <= F.col("_reach")
 
-    frontier = queries.select(*point).distinct()
     # Queries are small rows that cause much work, so they are spread over all cores whatever their bytes.
-    frontier = frontier.repartition(queries.sparkSession.sparkContext.defaultParallelism, *point)
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    frontier = queries.select(*point).repartition(cores, *point).distinct()
     frontier = frontier.selectExpr("*", "double('infinity') as _reach", *[f"0L as {name}" for name in cell])
     for bits in range(step, leaf_bits + 1, step):
         parents = {name: F.shiftright(f"_child{d}", step) for d, name in enumerate(cell)}
@@ -96,7 +98,8 @@ def nearest_donors(
             .select(*point, "_reach", *[F.col(f"_child{d}").alias(name) for d, name in enumerate(cell)])
         )
 
-    leaves = placed.withColumns({name: F.shiftright(f"_grid{d}", _GRID_BITS - leaf_bits) for d, name in enumerate(cell)})
+    leaf = {name: F.shiftright(f"_grid{d}", _GRID_BITS - leaf_bits) for d, name in enumerate(cell)}
+    leaves = placed.withColumns(leaf)
     gaps = [f"_at{d} - `{axis}`" for d, axis in enumerate(axes)]
     candidates = frontier.join(leaves, [*keys, *cell]).withColumn("_closeness", _closeness(gaps, compare_squares))
     order = ["_closeness", *[F.col("donor")[name] for name in tie_order]]

@@ -4,13 +4,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.functions.basics import holds, is_constant, lookup, named, quoted
-from skyloom.operators.distributions import beyond_fences, distribution, fences, quantile, quantiles
+from skyloom.functions.basics import holds, named, quoted
+from skyloom.operators import distributions
+from skyloom.operators.distributions import beyond_fences, distribution, fences, quantile
 from skyloom.operators.fitted import Step, learned
-from skyloom.operators.reshape import melt
+from skyloom.operators.reshape import COLUMN_INDEX, melt, with_column_names
+from skyloom.operators.timeline import Timeline
 from skyloom.workspace import materialize
 
 Range = tuple[float | None, float | None]
@@ -18,67 +20,92 @@ Range = tuple[float | None, float | None]
 
 def range_violations(rows: DataFrame, row_key: Sequence[str], ranges: Mapping[str, Range]) -> DataFrame:
     """One row per ``reading`` outside its column's range, with the ``side``, 'low' or 'high'."""
-    low, high = (lookup({name: ends[end] for name, ends in ranges.items()}, "column_name") for end in (0, 1))
+    low, high = (F.lit(list(ends)).cast("array<double>")[F.col(COLUMN_INDEX)] for ends in zip(*ranges.values()))
     side = F.when(F.col("value") < low, "low").when(F.col("value") > high, "high")
-    cells = melt(rows, row_key, list(ranges)).withColumn("side", side)
-    return cells.where("side is not null").withColumnRenamed("value", "reading")
-
-
-def statistical_outliers(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], max_z: float, bounded: bool = False
-) -> DataFrame:
-    """One row per ``reading`` beyond the quartile fences of its group, or over ``max_z`` deviations out."""
-    group = [*keys, "column_name"]
-    cells = melt(rows, [*keys, time], columns)
-    moments = {"mean": F.avg("value"), "deviation": F.when(~is_constant("value"), F.stddev_samp("value"))}
-    quartiles = quantiles(cells, group, {"q25": 0.25, "q75": 0.75}, bounded)
-    norms = cells.groupBy(*group).agg(*named(moments)).join(quartiles, group)
-
-    too_low, too_high = beyond_fences(F.col("value"), F.col("q25"), F.col("q75"))
-    z_score = F.expr("try_divide(value - mean, deviation)")
-    verdicts = {"z_score": z_score, "iqr_outlier": too_low | too_high, "z_outlier": holds(F.abs(z_score) > max_z)}
-    judged = cells.join(norms, group).select(*keys, time, "column_name", F.col("value").alias("reading"), *named(verdicts))
-    return judged.where("iqr_outlier or z_outlier")
+    cells = melt(rows, row_key, list(ranges))
+    judged = cells.select(*row_key, COLUMN_INDEX, F.col("value").alias("reading"), side.alias("side"))
+    return with_column_names(judged.where("side is not null"), list(ranges))
+
+
+def _norms(rows: DataFrame, timeline: Timeline, columns: Sequence[str], norms: Mapping[str, Column]) -> DataFrame:
+    """Aggregates over the ``distribution`` of each series and ``column_index``."""
+    group = [*timeline.keys, COLUMN_INDEX]
+    cells = melt(timeline.colocated(rows), timeline.keys, columns)
+    return distribution(cells, group, timeline.bounded).groupBy(*group).agg(*named(norms))
+
+
+def statistical_outliers(rows: DataFrame, timeline: Timeline, columns: Sequence[str], max_z: float) -> DataFrame:
+    """One row per ``reading`` beyond the quartile fences of its series, or over ``max_z`` deviations out."""
+    wanted = {
+        "q25": quantile(0.25),
+        "q75": quantile(0.75),
+        "mean": distributions.mean(),
+        "deviation": distributions.sample_deviation(),
+    }
+    # One entry per column, so that whole rows are joined rather than their cells.
+    by_column = F.map_from_entries(F.collect_list(F.struct(COLUMN_INDEX, F.struct(*wanted))))
+    norms = _norms(rows, timeline, columns, wanted).groupBy(*timeline.keys).agg(by_column.alias("norms"))
+    cells = melt(rows.join(norms, list(timeline.keys)), [*timeline.row_key, "norms"], columns)
+
+    too_low, too_high = beyond_fences(F.col("value"), F.col("norm.q25"), F.col("norm.q75"))
+    z_score = F.expr("try_divide(value - norm.mean, norm.deviation)")
+    verdicts = {
+        "reading": F.col("value"),
+        "z_score": z_score,
+        "iqr_outlier": too_low | too_high,
+        "z_outlier": holds(F.abs(z_score) > max_z),
+    }
+    compared = cells.withColumn("norm", F.col("norms")[F.col(COLUMN_INDEX)])
+    judged = compared.select(*timeline.row_key, COLUMN_INDEX, *named(verdicts))
+    return with_column_names(judged.where("iqr_outlier or z_outlier"), columns)
 
 
 @dataclass
 class OutlierClipper(Step):
-    """Clips measures to bounds learned per group of ``keys``.
+    """Clips measures to bounds learned per series.
 
     A column in ``fixed`` has those bounds. One in ``long_tailed`` lies between 0 and its 99th percentile.
     Any other stays within the quartile fences. A bound that cannot be learned does not clip.
     """
 
     columns: Sequence[str]
-    keys: Sequence[str]
     fixed: dict[str, Range] = field(default_factory=dict)
     long_tailed: Sequence[str] = ()
-    quantiles: DataFrame = learned()
+    keys: list[str] = learned()
+    bounds: DataFrame = learned()
 
-    def fit(self, train: DataFrame, bounded: bool = False) -> Self:
-        """Learn the quantiles behind the bounds."""
-        group = [*self.keys, "column_name"]
-        open_columns = [name for name in self.columns if name not in self.fixed] or self.columns
+    def fit(self, train: DataFrame, timeline: Timeline) -> Self:
+        """Learn the fences and the 99th percentile of each column without fixed bounds."""
+        open_columns = [name for name in self.columns if name not in self.fixed] or list(self.columns)
         low, high = fences(quantile(0.25), quantile(0.75))
-        bounds = F.struct(*named({"low": low, "high": high, "q99": quantile(0.99)})).alias("bounds")
-        long = distribution(melt(train, self.keys, open_columns), group, bounded).groupBy(*group).agg(bounds)
-        by_column = F.expr("map_from_entries(collect_list(struct(column_name, bounds))) as _learned")
-        self.quantiles = materialize(long.groupBy(*self.keys).agg(by_column))
+        wanted = {"low": low, "high": high, "q99": quantile(0.99)}
+        long = with_column_names(_norms(train, timeline, open_columns, wanted), open_columns)
+        self.keys = list(timeline.keys)
+        wide = long.groupBy(*self.keys).pivot("column_name", open_columns)
+        self.bounds = materialize(wide.agg(*[F.max(name).alias(f"_{name}") for name in wanted]))
         return self
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Clip the columns, and add ``clipped``, a struct that tells for each whether it was changed."""
+        """Clip the columns, and add ``clipped``, an array that tells for each whether it was changed."""
         self.require_fitted()
         values, changes = {}, []
         for name in self.columns:
-            value, (low, high) = quoted(name), self._bounds(name)
+            value, (low, high) = quoted(name), self._bounds_sql(name)
             values[name] = F.expr(f"if({value} is null, null, least(greatest({value}, {low}), {high}))")
-            changes.append(f"coalesce({value} < {low} or {value} > {high}, false) as {value}")
-        bounded = rows.join(self.quantiles, list(self.keys), "left")
-        return bounded.withColumns({**values, "clipped": F.expr(f"struct({', '.join(changes)})")}).drop("_learned")
-
-    def _bounds(self, name: str) -> tuple[str, ...]:
+            changes.append(f"({value} < {low} or {value} > {high}) is true")
+        bounded = rows.join(self.bounds, self.keys, "left")
+        clipped = bounded.withColumns({**values, "clipped": F.expr(f"array({', '.join(changes)})")})
+        return clipped.selectExpr(*map(quoted, rows.columns), "clipped")
+
+    def changes(self, clipped: DataFrame) -> dict[str, int]:
+        """How many values of each column were changed in the rows that ``transform`` returned."""
+        flags = clipped.select(F.posexplode("clipped").alias(COLUMN_INDEX, "is_changed"))
+        counts = dict(flags.where("is_changed").groupBy(COLUMN_INDEX).count().collect())
+        return {name: counts.get(index, 0) for index, name in enumerate(self.columns)}
+
+    def _bounds_sql(self, name: str) -> tuple[str, ...]:
         if name in self.fixed:
             return tuple(f"double({'null' if end is None else end})" for end in self.fixed[name])
-        own = f"try_element_at(_learned, {name!r})"
-        return ("0d", f"{own}.q99") if name in self.long_tailed else (f"{own}.low", f"{own}.high")
+        if name in self.long_tailed:
+            return "0d", quoted(f"{name}__q99")
+        return quoted(f"{name}__low"), quoted(f"{name}__high")

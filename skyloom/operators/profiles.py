@@ -1,101 +1,138 @@
-"""Descriptions of a table's columns. Each is one pass over the rows and gives one row per column."""
+"""Descriptions of a table's columns. Each gives one row per column, and shuffles only partial aggregates."""
 
+import functools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from skyloom.functions.basics import quoted
-from skyloom.operators.reshape import columns_of_type, per_column, text_columns
+from skyloom.errors import require
+from skyloom.functions.basics import holds, is_constant, named, quoted
+from skyloom.operators.distributions import value_counts
+from skyloom.operators.reshape import (
+    COLUMN_INDEX,
+    cells_of,
+    columns_of_type,
+    per_column,
+    text_columns,
+    total,
+    with_column_names,
+)
 
 # Ranks are off by at most 1/1000 of the rows; distinct counts have a standard error of 0.8%.
 QUANTILE_ACCURACY = 1000
 SKETCH_BITS = 14
 
+_MASK_BITS = 60
+
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column its ``kind`` ('numeric', 'text' or 'time'), ``n_rows``, ``n_missing`` and ``pct_missing``."""
-    kinds = dict.fromkeys(columns_of_type(rows, NumericType), "numeric") | dict.fromkeys(text_columns(rows), "text")
-
-    def counts(name: str) -> str:
-        kind = kinds.get(name, "time")
-        return f"'{kind}' as kind, count(*) as n_rows, count(*) - count({quoted(name)}) as n_missing"
-
-    counted = per_column(rows, [], rows.columns, counts)
-    return counted.withColumn("pct_missing", F.expr("try_divide(100d * n_missing, n_rows)"))
-
-
-def missing_flags(columns: Sequence[str]) -> Column:
-    """An array that tells for each of ``columns`` whether it is null in the row."""
-    return F.expr(f"array({', '.join(f'{quoted(name)} is null' for name in columns)})")
-
-
-def flagged_names(columns: Sequence[str], flags: Column) -> Column:
-    """The names of those ``columns`` whose flag is set."""
-    return F.filter(F.lit(list(columns)), lambda _, index: flags[index])
+    flags = cells_of(rows, [], [f"{quoted(name)} is null" for name in rows.columns])
+    counted = per_column(flags, [], rows.columns, {"n_rows": total("n"), "n_missing": F.count_if("value")})
+    name = F.col("column_name")
+    kind = (
+        F.when(name.isin(columns_of_type(rows, NumericType)), "numeric")
+        .when(name.isin(text_columns(rows)), "text")
+        .otherwise("time")
+    )
+    share = F.expr("try_divide(100d * n_missing, n_rows) as pct_missing")
+    return counted.select(name, kind.alias("kind"), "n_rows", "n_missing", share)
+
+
+def missing_pattern(columns: Sequence[str]) -> Column:
+    """The names of those ``columns`` that are null in the row, joined by commas."""
+    return F.concat_ws(",", *[F.when(F.isnull(quoted(name)), name) for name in columns])
+
+
+def moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and numeric column its counts, ``mean``, population ``variance``, range and ``is_constant``."""
+    aggregates = {
+        "n_rows": total("n"),
+        "n_values": F.count("value"),
+        "mean": F.avg("value"),
+        "variance": F.when(is_constant("value"), 0.0).otherwise(F.var_pop("value")),
+        "low": F.min("value"),
+        "high": F.max("value"),
+        "is_constant": holds(is_constant("value")),
+    }
+    return per_column(cells_of(rows, keys, [f"double({quoted(name)})" for name in columns]), keys, columns, aggregates)
+
+
+def distinct_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and column ``n_rows``, ``n_values`` and the exact ``n_distinct``. Null is not a value."""
+    cells = cells_of(rows, keys, [f"string({quoted(name)})" for name in columns])
+    aggregates = {
+        "n_rows": total("n"),
+        "n_values": F.expr("sum(if(value is null, 0, n))"),
+        "n_distinct": F.count("value"),
+    }
+    return per_column(value_counts(cells, [*keys, COLUMN_INDEX]), keys, columns, aggregates)
 
 
 def spreads(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group and column ``n_rows``, ``n_values``, the population ``variance`` and ``is_constant``.
+    """Per group and column of any type ``n_rows``, ``n_values``, ``variance`` and ``is_constant``.
 
     A constant column has exactly one distinct value, so an empty one is not constant.
     """
+    require(bool(columns), "there are no columns to describe")
     numeric = set(columns_of_type(rows, NumericType))
-
-    def spread(name: str) -> str:
-        value = quoted(name)
-        is_constant = f"coalesce(min({value}) = max({value}), false)"
-        variance = f"if({is_constant}, 0d, var_pop({value}))" if name in numeric else "double(null)"
-        return f"count(*) as n_rows, count({value}) as n_values, {variance} as variance, {is_constant} as is_constant"
-
-    return per_column(rows, keys, columns, spread)
-
-
-def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column the exact number of distinct non-null values, ``n_distinct``."""
-    return per_column(rows, [], columns, lambda name: f"count(distinct {quoted(name)}) as n_distinct")
+    parts = []
+    if numbers := [name for name in columns if name in numeric]:
+        parts.append(moments(rows, keys, numbers))
+    if others := [name for name in columns if name not in numeric]:
+        verdicts = {"variance": F.lit(None).cast("double"), "is_constant": F.col("n_distinct") == 1}
+        parts.append(distinct_counts(rows, keys, others).withColumns(verdicts))
+    shared = [*keys, "column_name", "n_rows", "n_values", "variance", "is_constant"]
+    return functools.reduce(DataFrame.unionByName, [part.select(*shared) for part in parts])
 
 
 def sketched_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column ``n_values`` and ``approx_distinct``, from a mergeable HyperLogLog sketch."""
-
-    def sketch(name: str) -> str:
-        value = quoted(name)
-        merged = f"hll_sketch_agg(if({value} is null, null, xxhash64({value})), {SKETCH_BITS})"
-        return f"count({value}) as n_values, hll_sketch_estimate({merged}) as approx_distinct"
-
-    return per_column(rows, [], columns, sketch)
+    hashes = cells_of(rows, [], [f"if({name} is null, null, xxhash64({name}))" for name in map(quoted, columns)])
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_BITS))
+    return per_column(hashes, [], columns, {"n_values": F.count("value"), "approx_distinct": estimate})
 
 
 def sketched_quantiles(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], wanted: Mapping[str, float]
 ) -> DataFrame:
     """Per group and non-empty column ``n_values`` and the ``wanted`` quantiles, from a mergeable sketch."""
-    shares = ", ".join(f"{q!r}d" for q in wanted.values())
 
-    def sketch(name: str) -> str:
-        estimates = f"percentile_approx({quoted(name)}, array({shares}), {QUANTILE_ACCURACY})"
-        return f"count({quoted(name)}) as n_values, {estimates} as estimates"
+    def sketch(name: str) -> Column:
+        estimates = F.percentile_approx(quoted(name), list(wanted.values()), QUANTILE_ACCURACY)
+        return F.struct(*named({"n_values": F.count(quoted(name)), "estimates": estimates}))
 
-    picked = [f"estimates[{index}] as {name}" for index, name in enumerate(wanted)]
-    sketched = per_column(rows, keys, columns, sketch).where("n_values > 0")
-    return sketched.selectExpr(*keys, "column_name", "n_values", *picked)
+    # With many groups Spark sorts the input of a sketch, and rows are far fewer to sort than cells.
+    wide = rows.groupBy(*keys).agg(F.array(*map(sketch, columns)).alias("sketches"))
+    long = wide.select(*keys, F.posexplode("sketches").alias(COLUMN_INDEX, "sketch")).where("sketch.n_values > 0")
+    picked = [f"sketch.estimates[{index}] as {name}" for index, name in enumerate(wanted)]
+    return with_column_names(long.selectExpr(*keys, COLUMN_INDEX, "sketch.n_values", *picked), columns)
 
 
 def repeated_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, the columns that equal an earlier one (``same_as``) in every row; null equals null."""
-    word_bits = 60
-
-    def first_match(name: str) -> str:
-        # Each row sets one bit per earlier column that it agrees with; the bits that survive are copies.
-        earlier, matches = columns[: columns.index(name)], []
-        for start in range(0, len(earlier), word_bits):
-            word = earlier[start : start + word_bits]
-            bits = " | ".join(f"if({quoted(name)} <=> {quoted(other)}, {1 << i}L, 0L)" for i, other in enumerate(word))
-            kept = f"nullif(bit_and({bits}), 0L)"
-            matches.append(f"{start} + bit_count(({kept} & -{kept}) - 1)")
-        return f"coalesce({', '.join(matches)}) as match, count(*) as n_rows"
-
-    matched = per_column(rows, keys, columns[1:], first_match).where("match is not null")
-    return matched.select(*keys, "column_name", F.lit(list(columns))[F.col("match")].alias("same_as"), "n_rows")
+    """Per group, the columns that equal an earlier one (``same_as``) in every row; null equals null.
+
+    Each row sets one bit per earlier column that a column agrees with. The bits that survive mark copies.
+    """
+    require(len(columns) > 1, "a column can only repeat another one")
+    names = list(map(quoted, columns))
+    masks = [(own, first) for own in range(len(names)) for first in range(0, own, _MASK_BITS)]
+
+    def agreement(own: int, first: int) -> str:
+        others = names[first : min(own, first + _MASK_BITS)]
+        return " | ".join(f"if({names[own]} <=> {other}, {1 << bit}L, 0L)" for bit, other in enumerate(others))
+
+    surviving = (
+        cells_of(rows, keys, [agreement(*mask) for mask in masks])
+        .groupBy(*keys, COLUMN_INDEX)
+        .agg(F.bit_and("value").alias("bits"), F.count("*").alias("n_rows"))
+        .where("bits != 0")
+    )
+    own, first = (F.lit(list(side))[F.col(COLUMN_INDEX)] for side in zip(*masks))
+    name_at = F.lit(list(columns))
+    earliest = F.min(first + F.expr("bit_count((bits & -bits) - 1)"))
+    return surviving.groupBy(*keys, name_at[own].alias("column_name")).agg(
+        name_at[earliest].alias("same_as"), F.max("n_rows").alias("n_rows")
+    )

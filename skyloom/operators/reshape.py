@@ -1,14 +1,21 @@
-"""Turning columns into rows, so that one grouped aggregate can treat all columns alike."""
+"""Turning columns into rows, so that one grouped aggregate can treat all columns alike.
 
-from collections.abc import Callable, Sequence
+An aggregate per column makes Spark generate code that is too large for the JVM to optimize. Exploding a row
+into cells in front of one small aggregate is several times faster, and the cells are never shuffled. They
+carry their column's number rather than its name, which is cheaper to group by.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
-from skyloom.functions.basics import quoted
+from skyloom.functions.basics import named, quoted
+
+COLUMN_INDEX = "column_index"
 
 
 def columns_of_type(rows: DataFrame, data_type: type[DataType]) -> list[str]:
@@ -32,33 +39,43 @@ def present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
     return [name for name in dict.fromkeys(columns) if name in available]
 
 
-def melt(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """One row of ``keys``, ``column_name`` and ``value`` per non-null cell of ``columns``."""
-    cells = rows.unpivot(list(keys), [quoted(name) for name in columns], "column_name", "value")
-    return cells.where("value is not null")
+def cells_of(rows: DataFrame, keys: Sequence[str], expressions: Iterable[str]) -> DataFrame:
+    """Per row and SQL expression: ``keys``, the ``column_index``, its ``value`` and a weight ``n`` of 1."""
+    cells = f"posexplode(array({', '.join(expressions)})) as ({COLUMN_INDEX}, value)"
+    return rows.selectExpr(*map(quoted, keys), cells, "1L as n")
 
 
-def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A table of a few local rows, such as one per trial. Through Arrow, it needs no Python task to read."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def melt(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The cells of ``columns`` that are not null."""
+    return cells_of(rows, keys, map(quoted, columns)).where("value is not null")
 
 
-def name_table(spark: SparkSession, columns: Sequence[str]) -> DataFrame:
-    """One ``column_name`` row per column, to report on columns that have no values as well."""
-    return small_table(spark, [(name,) for name in columns], "column_name string")
+def with_column_names(rows: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
+    """Replace ``column_index`` by the name that it stands for."""
+    labelled = rows.withColumn(COLUMN_INDEX, F.lit(list(columns)).cast("array<string>")[F.col(COLUMN_INDEX)])
+    return labelled.withColumnRenamed(COLUMN_INDEX, name)
 
 
 def per_column(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregates: Callable[[str], str]
+    cells: DataFrame, keys: Sequence[str], columns: Sequence[str], aggregates: Mapping[str, Column]
 ) -> DataFrame:
-    """One row per group and ``column_name``, from a single pass that does not multiply the rows.
+    """The ``aggregates`` of the cells, per group and ``column_name``.
 
-    ``aggregates`` maps a column name to an SQL select list, with the same names and types for all columns.
+    Without keys every column gets a row, even if it has no cells. The aggregates then also see one cell of
+    nulls, which they must skip.
     """
-    summaries = ", ".join(f"struct({aggregates(name)})" for name in columns)
-    by_name = F.map_from_arrays(F.lit(list(columns)), F.expr(f"array({summaries})"))
-    wide = rows.groupBy(*keys).agg(by_name.alias("summaries"))
-    long = wide.select(*keys, F.explode("summaries").alias("column_name", "summary"))
-    return long.select(*keys, "column_name", "summary.*")
+    if not keys:
+        indexes = cells.sparkSession.range(0, len(columns), numPartitions=1).selectExpr(f"int(id) as {COLUMN_INDEX}")
+        cells = cells.unionByName(indexes, allowMissingColumns=True)
+    return with_column_names(cells.groupBy(*keys, COLUMN_INDEX).agg(*named(aggregates)), columns)
+
+
+def total(name: str) -> Column:
+    """Aggregate: the sum of a column of counts, 0 if there are none."""
+    return F.coalesce(F.sum(name), F.lit(0))
+
+
+def small_table(spark: SparkSession, records: Sequence[Mapping[str, object]], schema: str) -> DataFrame:
+    """A table of a few local records, such as one per trial. Keys that ``schema`` lacks are ignored."""
+    struct = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(struct)), struct)

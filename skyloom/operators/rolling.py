@@ -9,14 +9,14 @@ size. Unlike differences of running sums this loses no precision: equal values h
 
 import functools
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Literal, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from skyloom.errors import require
 from skyloom.operators.timeline import Timeline
@@ -30,7 +30,6 @@ class Rolling(NamedTuple):
     It is ``default`` with fewer than ``min_values`` values. "std" is the sample deviation and needs two.
     """
 
-    name: str
     column: str
     statistic: Statistic
     size: int
@@ -39,89 +38,96 @@ class Rolling(NamedTuple):
     default: float | None = None
 
 
-class _Summary(NamedTuple):
-    """Count, mean, sum of squared deviations and extremes of the window that ends at each row."""
-
-    count: np.ndarray
-    mean: np.ndarray
-    squares: np.ndarray
-    low: np.ndarray
-    high: np.ndarray
-
-
-def _earlier(summary: _Summary, rows: int, position: np.ndarray) -> _Summary:
-    """Each row's summary from ``rows`` rows before; empty where that precedes the start of its series."""
-    if rows == 0:
-        return summary
-    inside = position >= rows
-    empty = _Summary(0.0, 0.0, 0.0, np.nan, np.nan)
-    return _Summary(*(np.where(inside, np.roll(part, rows), blank) for part, blank in zip(summary, empty)))
-
-
-def _merged(a: _Summary, b: _Summary) -> _Summary:
-    count = a.count + b.count
-    gap = b.mean - a.mean
-    share = b.count / np.maximum(count, 1)
-    squares = a.squares + b.squares + (gap * a.count) * (gap * share)
-    return _Summary(count, a.mean + gap * share, squares, np.fmin(a.low, b.low), np.fmax(a.high, b.high))
-
-
-def _window(known: dict[int, _Summary], size: int, position: np.ndarray) -> _Summary:
-    if size not in known:
-        half = size // 2
-        older = _earlier(_window(known, size - half, position), half, position)
-        known[size] = _merged(_window(known, half, position), older)
-    return known[size]
-
-
-def _statistic(summary: _Summary, spec: Rolling) -> pa.Array:
-    needed = max(spec.min_values, 2 if spec.statistic == "std" else 1)
-    if spec.statistic == "std":
-        values = np.sqrt(summary.squares / np.maximum(summary.count - 1, 1))
-    elif spec.statistic == "sum":
-        values = summary.mean * summary.count
-    else:
-        values = {"mean": summary.mean, "min": summary.low, "max": summary.high}[spec.statistic]
-    if spec.default is None:
-        return pa.array(values, mask=summary.count < needed)
-    return pa.array(np.where(summary.count < needed, spec.default, values))
-
-
-def _roll(specs: Sequence[Rolling], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class _Windows:
+    """The windows over one column of a sorted batch, where ``position`` counts rows from a series' start."""
+
+    def __init__(self, values: np.ndarray, position: np.ndarray):
+        is_present = ~np.isnan(values)
+        self._position = position
+        self._moments = {1: (is_present * 1.0, np.where(is_present, values, 0.0), np.zeros_like(values))}
+        self._extremes = {("min", 1): values, ("max", 1): values}
+
+    def statistic(self, spec: Rolling) -> np.ndarray:
+        """The statistic at every row, NaN where it is undefined."""
+        count, mean, squares = self._count_mean_squares(spec.size)
+        needed = spec.min_values
+        if spec.statistic == "std":
+            values, needed = np.sqrt(squares / np.maximum(count - 1, 1)), max(needed, 2)
+        elif spec.statistic == "mean":
+            values = mean
+        elif spec.statistic == "sum":
+            values = mean * count
+        else:
+            values = self._extreme(spec.statistic, spec.size)
+        undefined = np.nan if spec.default is None else spec.default
+        return self._earlier(np.where(count < needed, undefined, values), spec.skip, undefined)
+
+    def _earlier(self, values: np.ndarray, rows: int, blank: float) -> np.ndarray:
+        if rows == 0:
+            return values
+        shifted = np.roll(values, rows)
+        shifted[self._position < rows] = blank
+        return shifted
+
+    def _count_mean_squares(self, size: int) -> tuple[np.ndarray, ...]:
+        if size not in self._moments:
+            half = size // 2
+            new_count, new_mean, new_squares = self._count_mean_squares(half)
+            older = self._count_mean_squares(size - half)
+            old_count, old_mean, old_squares = (self._earlier(part, half, 0.0) for part in older)
+            count, gap = new_count + old_count, old_mean - new_mean
+            move = gap * (old_count / np.maximum(count, 1))
+            self._moments[size] = (count, new_mean + move, new_squares + old_squares + gap * new_count * move)
+        return self._moments[size]
+
+    def _extreme(self, which: str, size: int) -> np.ndarray:
+        if (which, size) not in self._extremes:
+            half, pick = size // 2, np.fmin if which == "min" else np.fmax
+            older = self._earlier(self._extreme(which, size - half), half, np.nan)
+            self._extremes[which, size] = pick(self._extreme(which, half), older)
+        return self._extremes[which, size]
+
+
+def _as_lists(columns: Sequence[np.ndarray]) -> pa.ListArray:
+    """One list per row with its entry of each column; NaN becomes null."""
+    flat = np.array(columns).T.ravel()
+    offsets = np.arange(0, len(flat) + 1, len(columns), dtype=np.int32)
+    validity = pa.py_buffer(np.packbits(~np.isnan(flat), bitorder="little"))
+    values = pa.Array.from_buffers(pa.float64(), len(flat), [validity, pa.py_buffer(flat)])
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def _roll(
+    arrays: Mapping[str, Sequence[Rolling]], reach: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Extend sorted batches one at a time, remembering only as many rows as the longest window needs."""
-    columns = sorted({spec.column for spec in specs})
-    reach = max(spec.size + spec.skip for spec in specs)
+    columns = sorted({spec.column for specs in arrays.values() for spec in specs})
     recent = np.empty((len(columns) + 1, 0))
     for batch in batches:
         arrived = [batch[name].to_numpy(zero_copy_only=False) for name in ("_position", *columns)]
         table = np.concatenate([recent, np.array(arrived, dtype=float)], axis=1)
-        position, summaries = table[0], {}
-        for name, values in zip(columns, table[1:]):
-            present = ~np.isnan(values)
-            single = _Summary(present * 1.0, np.where(present, values, 0), present * 0.0, values, values)
-            summaries[name] = {1: single}
-        added = []
-        for spec in specs:
-            window = _earlier(_window(summaries[spec.column], spec.size, position), spec.skip, position)
-            added.append(_statistic(window, spec).slice(recent.shape[1]))
-        recent = table[:, -reach:]
-        names = [*batch.schema.names, *(spec.name for spec in specs)]
-        yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=names)
-
-
-def with_rolling(rows: DataFrame, timeline: Timeline, specs: Sequence[Rolling]) -> DataFrame:
-    """Add one double column per spec. Windows count the rows of a series, not its steps."""
-    if not specs:
-        return rows
-    require(all(spec.size >= 1 and spec.skip >= 0 for spec in specs), "windows must cover past rows")
-    added = [StructField(spec.name, DoubleType()) for spec in specs]
+        windows = {name: _Windows(values, table[0]) for name, values in zip(columns, table[1:])}
+        for name, specs in arrays.items():
+            statistics = [windows[spec.column].statistic(spec)[recent.shape[1] :] for spec in specs]
+            batch = batch.append_column(name, _as_lists(statistics))
+        recent = table[:, -reach - 1 :]
+        yield batch
+
+
+def with_rolling(rows: DataFrame, timeline: Timeline, arrays: Mapping[str, Sequence[Rolling]]) -> DataFrame:
+    """Add arrays of doubles with one entry per spec. Windows count the rows of a series, not its steps."""
+    specs = [spec for listed in arrays.values() for spec in listed]
+    require(all(arrays.values()), "every array needs at least one statistic")
+    require(all(min(spec.size, spec.min_values) >= 1 and spec.skip >= 0 for spec in specs), "windows must look back")
+    reach = max(spec.size + spec.skip for spec in specs) - 1
+    added = [StructField(name, ArrayType(DoubleType())) for name in arrays]
 
     def compute(part: DataFrame, line: Timeline) -> DataFrame:
         ordered = line.with_position(part, "_position").sortWithinPartitions(*line.row_key)
         schema = StructType([StructField(field.name, field.dataType) for field in ordered.schema] + added)
-        return ordered.mapInArrow(functools.partial(_roll, list(specs)), schema).drop("_position")
+        return ordered.mapInArrow(functools.partial(_roll, dict(arrays), reach), schema).drop("_position")
 
-    return timeline.with_neighbours(rows, compute, behind=max(spec.size + spec.skip for spec in specs) - 1)
+    return timeline.with_neighbours(rows, compute, behind=reach)
 
 
 # Sends the task code along with the job, so executors need no installed copy of this library.

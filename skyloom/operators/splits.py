@@ -61,16 +61,15 @@ def ahead(name: str, horizon: int) -> str:
     return f"{name}_h{horizon}"
 
 
-def with_row_targets(
-    rows: DataFrame, timeline: Timeline, target: str = "temp", horizons: Sequence[int] = HORIZONS
+def with_next_rows(
+    rows: DataFrame, timeline: Timeline, columns: Sequence[str], horizons: Sequence[int] = HORIZONS
 ) -> DataFrame:
-    """Add the target and time of the next rows, and keep the rows that have a target at every horizon."""
+    """Add ``columns`` as they are so many rows later, whatever the time between, or null beyond the end."""
 
-    def targets(series: WindowSpec) -> dict[str, Column]:
-        return {ahead(name, h): F.lead(name, h).over(series) for h in horizons for name in (target, timeline.time)}
+    def later(series: WindowSpec) -> dict[str, Column]:
+        return {ahead(name, h): F.lead(name, h).over(series) for h in horizons for name in columns}
 
-    extended = timeline.with_windowed(rows, targets, ahead=max(horizons))
-    return extended.dropna(subset=[ahead(target, h) for h in horizons])
+    return timeline.with_windowed(rows, later, ahead=max(horizons))
 
 
 def with_clock_targets(

@@ -84,6 +84,10 @@ class Timeline:
         ends = {"first_time": F.min(self.time), "last_time": F.max(self.time)}
         return rows.groupBy(*self.keys).agg(*named(ends))
 
+    def colocated(self, rows: DataFrame) -> DataFrame:
+        """Bring each series into one partition if it fits, so that further groupings of it need no shuffle."""
+        return rows.repartition(*self.keys) if self.bounded else rows
+
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of its whole series to every row."""
         return groups.with_totals(rows, self.keys, totals, self.bounded)
@@ -96,6 +100,10 @@ class Timeline:
 
     def numbered(self, rows: DataFrame) -> DataFrame:
         """Add ``row_position`` and ``series_rows``, the length of the row's series."""
+        if self.bounded:
+            whole = self.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+            position = F.row_number().over(self.window).cast("long") - 1
+            return rows.withColumns({"row_position": position, "series_rows": F.count("*").over(whole)})
         return self.with_totals(self.with_position(rows), {"series_rows": F.count("*")})
 
     def running(
@@ -136,6 +144,21 @@ class Timeline:
         carries = blocks.groupBy(*block).agg(*named(summaries)).withColumns(carried)
         return blocks.withColumns(in_block).join(carries, block).withColumns(merged).drop("_block", *carried)
 
+    def with_nearest(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
+        """Add ``{name}_before`` and ``{name}_after``: the nearest non-null values of an SQL expression."""
+        if self.bounded:
+            # Both sides come from one sort, as ``lead`` skips nulls without the series being reversed.
+            nearest = {
+                f"{name}_{side}": F.expr(f"{shift}({value}) ignore nulls over ({self.window_sql})")
+                for name, value in values.items()
+                for side, shift in (("before", "lag"), ("after", "lead"))
+            }
+            return rows.withColumns(nearest)
+        for side in ("before", "after"):
+            carried = {f"{name}_{side}": ("last", F.expr(value)) for name, value in values.items()}
+            rows = self.running(rows, carried, backward=side == "after", include_current=False)
+        return rows
+
     def with_neighbours(
         self,
         rows: DataFrame,

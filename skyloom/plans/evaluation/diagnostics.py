@@ -49,7 +49,11 @@ def prediction_head_and_tail(spark: SparkSession, input_dir: str, *, points: int
         place = F.row_number().over(Window.partitionBy(*series).orderBy(order))
         return days.withColumns({"series_end": F.lit(name), "place": place}).where(F.col("place") <= points)
 
-    values = {"target_time": F.coalesce("target_time", "feature_time"), "y_true": finite("y_true"), "y_pred": finite("y_pred")}
+    values = {
+        "target_time": F.coalesce("target_time", "feature_time"),
+        "y_true": finite("y_true"),
+        "y_pred": finite("y_pred"),
+    }
     ends = end("head", F.asc("feature_time")).unionByName(end("tail", F.desc("feature_time")))
     chosen = tested.join(ends, [*series, "feature_time"])
     return chosen.select(*series, "series_end", "place", "feature_time", *named(values))

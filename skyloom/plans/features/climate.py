@@ -13,7 +13,7 @@ from skyloom.operators.splits import TRAIN_RATIO, train_rows, with_split
 from skyloom.sources.tables import ROW_KEY, daily_rows, daily_series, hourly_rows, with_sun_times
 from skyloom.workspace import materialize
 
-_INDICATOR_INPUTS = ("humidity", "precip", "precipprob", "precipcover", "sealevelpressure", "cloudcover", "solarradiation")
+_INDICATOR_INPUTS = "humidity precip precipprob precipcover sealevelpressure cloudcover solarradiation".split()
 
 # Columns of the wide table that are features as they stand, and those that only feed other features.
 _WIDE_AS_OBSERVED = ("dew", "humidity", "precip", "snow", "snowdepth", "windgust", "cloudcover", "solarradiation")
@@ -87,6 +87,7 @@ def wide_daily_feature_table(
     table = indicators.with_season_and_sun(rows, in_split)
     table = indicators.with_indicators(table, in_split, indicators.heavy_rain_thresholds(train, timeline))
     table = indicators.with_anomalies(table, in_split)
-    table = table.withColumns({**wind.monsoon_features("winddir", "windspeed", "datetime"), "conditions_code": encoder.code()})
+    table = table.withColumns(wind.monsoon_features("winddir", "windspeed", "datetime"))
+    table = table.withColumn("conditions_code", encoder.code())
     features = pruner.transform(table).drop("conditions", "monsoon_zone", *_WIDE_INGREDIENTS)
     return features.select(*ROW_KEY, "split", *features.drop(*ROW_KEY, "split").columns).dropna()

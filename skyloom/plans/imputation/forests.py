@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.cleaning.chained import ChainedImputer
-from skyloom.cleaning.weather import PRECIP_PREDICTORS, SOLAR_PREDICTORS, precip_by_rule, radiation_by_rule
+from skyloom.cleaning.weather import PRECIP_PREDICTORS, SOLAR_PREDICTORS, fill_by_rule
 from skyloom.models.learners import TreeSettings
 from skyloom.sources.tables import ROW_KEY, daily_rows, hourly_series, latitudes
 from skyloom.workspace import materialize, output_folder
@@ -16,7 +16,7 @@ _LEAF_ROWS = 20
 def _estimated(ruled: DataFrame, target: str, inputs: tuple[str, ...], trees: int, sweeps: int) -> DataFrame:
     forest = TreeSettings(trees, max_depth=5, min_leaf_rows=_LEAF_ROWS)
     rows = materialize(ruled.withColumn("by_rule", F.col(target)))
-    return ChainedImputer([target], inputs, forest, sweeps).fit(rows, ROW_KEY).transform(rows)
+    return ChainedImputer([target], inputs, forest, sweeps).fit_transform(rows, ROW_KEY)
 
 
 def impute_precipitation(spark: SparkSession, input_dir: str, *, trees: int = 10, sweeps: int = 2) -> DataFrame:
@@ -26,8 +26,9 @@ def impute_precipitation(spark: SparkSession, input_dir: str, *, trees: int = 10
     """
     inputs = (*PRECIP_PREDICTORS, "temp")
     hours, timeline = hourly_series(spark, input_dir, "precip", *inputs)
-    filled = _estimated(precip_by_rule(hours, timeline), "precip", inputs, trees, sweeps)
-    return filled.selectExpr(*ROW_KEY, "by_rule as precip_rule", "precip_source as fill_source", "precip as precip_filled")
+    return _estimated(fill_by_rule(hours, timeline, ["precip"]), "precip", inputs, trees, sweeps).selectExpr(
+        *ROW_KEY, "by_rule as precip_rule", "precip_source as fill_source", "precip as precip_filled"
+    )
 
 
 def impute_solar_by_elevation(spark: SparkSession, input_dir: str, *, trees: int = 10, sweeps: int = 2) -> DataFrame:
@@ -37,7 +38,7 @@ def impute_solar_by_elevation(spark: SparkSession, input_dir: str, *, trees: int
     """
     inputs = (*SOLAR_PREDICTORS, "temp")
     hours, timeline = hourly_series(spark, input_dir, "solarradiation", *inputs)
-    ruled = radiation_by_rule(hours.join(latitudes(spark, input_dir), "location_id", "left"), timeline)
+    ruled = fill_by_rule(hours.join(latitudes(spark, input_dir), "location_id", "left"), timeline, ["solarradiation"])
     return _estimated(ruled, "solarradiation", inputs, trees, sweeps).selectExpr(
         *ROW_KEY,
         "solar_elev",
@@ -63,12 +64,10 @@ def chained_imputation(
     Saves the fitted ``ChainedImputer`` to ``imputer``, from where it can fill new rows.
     """
     measures = ("solarradiation", *SOLAR_PREDICTORS)
-    days = materialize(daily_rows(spark, input_dir, *measures))
+    nulls = F.expr(" + ".join(f"int({name} is null)" for name in measures))
+    days = materialize(daily_rows(spark, input_dir, *measures).withColumn("n_imputed", nulls))
     forest = TreeSettings(trees, max_depth=depth, min_leaf_rows=_LEAF_ROWS, seed=seed)
-    imputer = ChainedImputer(measures, forest=forest, max_sweeps=max_sweeps, tolerance=tolerance).fit(days, ROW_KEY)
+    imputer = ChainedImputer(measures, forest=forest, max_sweeps=max_sweeps, tolerance=tolerance)
+    filled = imputer.fit_transform(days, ROW_KEY)
     imputer.save(spark, f"{output_folder(spark, output_dir, 'chained_imputation')}/imputer")
-    counts = {
-        "n_imputed": F.expr(" + ".join(f"int({name} is null)" for name in measures)),
-        "n_rounds": F.lit(len(imputer.sweeps)),
-    }
-    return imputer.transform(days.withColumns(counts)).select(*ROW_KEY, *counts, *measures)
+    return filled.select(*ROW_KEY, "n_imputed", F.lit(len(imputer.sweeps)).alias("n_rounds"), *measures)

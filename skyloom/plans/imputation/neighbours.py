@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.cleaning.weather import DIRECTION_PARTS, direction_by_rule, direction_imputer, gust_imputer
+from skyloom.cleaning.weather import DIRECTION_PARTS, direction_imputer, fill_by_rule, gust_imputer
 from skyloom.functions import wind
 from skyloom.sources.tables import ROW_KEY, hourly_rows, hourly_series
 from skyloom.workspace import materialize
@@ -19,7 +19,7 @@ def impute_wind_direction(spark: SparkSession, input_dir: str) -> DataFrame:
     speed ('donors'), or without a speed the mean of all hours.
     """
     hours, timeline = hourly_series(spark, input_dir, "winddir", "windspeed")
-    ruled = materialize(direction_by_rule(hours, timeline).drop("winddir"))
+    ruled = materialize(fill_by_rule(hours, timeline, ["winddir"]).drop("winddir"))
     filled = direction_imputer(timeline.keys).fit(ruled).transform(ruled)
     direction = F.when(F.hypot(*DIRECTION_PARTS) >= _NO_LENGTH, wind.direction_of(*DIRECTION_PARTS))
     source = (

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from skyloom.functions.basics import ColumnOrName, column
 from skyloom.functions.calendar import add_hours
 from skyloom.operators import drift
-from skyloom.operators.reshape import measure_columns, melt, name_table
-from skyloom.sources.tables import ROW_KEY, hourly_rows, hourly_series, read_table
+from skyloom.operators.reshape import measure_columns
+from skyloom.operators.timeline import Timeline
+from skyloom.sources.tables import ROW_KEY, current_rows, hourly_series, read_table
 
 WEEK_HOURS = 168
 MAX_PSI = 0.2
@@ -19,23 +20,25 @@ def in_last_weeks(time: ColumnOrName, last_time: ColumnOrName = "last_time", wee
     return column(time) > add_hours(last_time, -weeks * WEEK_HOURS)
 
 
+def with_last_week(hours: DataFrame, timeline: Timeline) -> DataFrame:
+    """Add the ``last_time`` of each series, and mark the week up to it as ``is_current``."""
+    dated = timeline.with_totals(hours, {"last_time": F.max(timeline.time)})
+    return dated.withColumn("is_current", in_last_weeks(timeline.time))
+
+
 def psi_drift(spark: SparkSession, input_dir: str, *, max_psi: float = MAX_PSI) -> DataFrame:
     """Measure how far each location's last week has shifted from its history (population stability index)."""
     hours, timeline = hourly_series(spark, input_dir, *KEY_FEATURES)
-    marked = timeline.with_totals(hours, {"last_time": F.max("datetime")}).withColumn("is_current", in_last_weeks("datetime"))
-    cells = melt(marked, ["location_id", "is_current"], KEY_FEATURES).withColumnRenamed("column_name", "feature_name")
-    indices = drift.stability_index(cells, ["location_id", "feature_name"], bounded=timeline.bounded)
-    return indices.withColumn("is_alert", F.col("psi") > max_psi)
+    indices = drift.stability_index(with_last_week(hours, timeline), timeline, KEY_FEATURES)
+    return indices.withColumnRenamed("column_name", "feature_name").withColumn("is_alert", F.col("psi") > max_psi)
 
 
 def ks_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare every measure in the table's last week with all earlier data (Kolmogorov-Smirnov statistic)."""
-    hours = hourly_rows(spark, input_dir)
-    measures = measure_columns(hours)
-    last_time = read_table(spark, input_dir, "hourly_obs").agg(F.max("datetime")).scalar()
-    cells = melt(hours.withColumn("is_current", in_last_weeks("datetime", last_time)), ["is_current"], measures)
-    tested = name_table(spark, measures).join(drift.kolmogorov_smirnov(cells, ["column_name"]), "column_name", "left")
-    return tested.fillna(0, list(drift.SIDES)).withColumnRenamed("column_name", "feature_name")
+    stored = read_table(spark, input_dir, "hourly_obs")
+    last_time = stored.agg(F.max("datetime")).scalar()
+    hours = current_rows(stored).withColumn("is_current", in_last_weeks("datetime", last_time))
+    return drift.kolmogorov_smirnov(hours, measure_columns(hours)).withColumnRenamed("column_name", "feature_name")
 
 
 def record_temperature_alerts(spark: SparkSession, input_dir: str) -> DataFrame:

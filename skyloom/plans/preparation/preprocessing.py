@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.cleaning.daily import DailyPreprocessor
 from skyloom.cleaning.hourly import HourlyPreprocessor
+from skyloom.cleaning.weather import IMPUTED_MEASURES
 from skyloom.concurrency import together
 from skyloom.operators.profiles import missing_counts
 from skyloom.operators.selection import MAX_CORRELATION, MAX_LABELS
@@ -50,10 +51,9 @@ def preprocess_hourly(
         lambda: preprocessor.save(spark, f"{folder}/preprocessor"),
     )
     prepared = preprocessor.pruner.transform(cleaned).drop("clipped")
-    clips = [f"count_if(clipped.`{name}`) as `{name}`" for name in preprocessor.clipper.columns]
     clipped, nulls_after, _ = together(
         spark,
-        lambda: cleaned.selectExpr(*clips).first().asDict(),
+        lambda: preprocessor.clipper.changes(cleaned),
         lambda: _nulls(prepared),
         lambda: write_splits(prepared, folder, ("train", "val", "test"), write_csv),
     )
@@ -77,5 +77,5 @@ def preprocess_daily(spark: SparkSession, input_dir: str, output_dir: str | None
         lambda: write_parquet(preprocessor.encode(imputed), f"{folder}/prepared"),
         lambda: preprocessor.save(spark, f"{folder}/preprocessor"),
     )
-    filled = [f"{name}{suffix}" for name in ("precip", "winddir", "solarradiation") for suffix in ("", "_source")]
+    filled = [f"{name}{suffix}" for name in IMPUTED_MEASURES for suffix in ("", "_source")]
     return imputed.select(*ROW_KEY, "temp", "conditions", *filled)

@@ -44,7 +44,7 @@ def scaled_train_test_export(spark: SparkSession, input_dir: str, output_dir: st
     scaled = scaler.transform(rows).select(*leading, "conditions", *_UNSCALED)
     folder = output_folder(spark, output_dir, "scaled_train_test_export")
     write_splits(encoder.transform(scaled).drop("conditions"), folder, ("train", "test"), write_parquet)
-    return scaled.select(*leading, encoder.one_hot().alias("conditions_onehot"), *_UNSCALED)
+    return encoder.with_one_hot_array(scaled, "conditions_onehot").select(*leading, "conditions_onehot", *_UNSCALED)
 
 
 def encode_conditions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ def cramers_v_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure for each location how strongly every two of its daily text columns are associated."""
     labels = (*WEATHER_LABELS, "stations")
     days, timeline = daily_series(spark, input_dir, *labels)
-    return association.cramers_v(days, timeline.keys, labels, timeline.bounded)
+    return association.cramers_v(timeline.colocated(days), timeline.keys, labels, timeline.bounded)
 
 
 def correlation_ratio_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

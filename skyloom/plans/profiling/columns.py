@@ -13,6 +13,7 @@ from skyloom.sources.tables import ROW_KEY, current_rows, hourly_rows, read_tabl
 from skyloom.workspace import materialize, output_folder
 
 NEVER_ENCODED = ("stations", "conditions")
+OFTEN_UNREPORTED = ("snow", "snowdepth", "visibility", "severerisk")
 
 
 def low_variance_columns(spark: SparkSession, input_dir: str, *, threshold: float = 0.01) -> DataFrame:
@@ -48,7 +49,7 @@ def high_cardinality_columns(spark: SparkSession, input_dir: str, *, max_labels:
     stored = read_table(spark, input_dir, "daily_obs")
     is_listed = F.col("column_name").isin(*NEVER_ENCODED)
     reason = F.when(F.col("n_distinct") > max_labels, "cardinality").when(is_listed, "listed")
-    counts = profiles.distinct_counts(stored, text_columns(stored))
+    counts = profiles.distinct_counts(stored, [], text_columns(stored)).select("column_name", "n_distinct")
     return counts.withColumns({"reason": reason, "is_dropped": F.isnotnull(reason)})
 
 
@@ -73,14 +74,13 @@ def missing_value_profile(spark: SparkSession, input_dir: str, *, max_percent: f
 def missing_value_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the combinations of hourly measures that are missing together."""
     hours = hourly_rows(spark, input_dir)
-    measures = measure_columns(hours)
-    flagged = hours.select("location_id", profiles.missing_flags(measures).alias("flags"))
+    marked = hours.select("location_id", profiles.missing_pattern(measure_columns(hours)).alias("pattern"))
     sizes = {"n_rows": F.count("*"), "n_locations": F.count_distinct("location_id")}
-    patterns = materialize(flagged.groupBy("flags").agg(*named(sizes)))
-    return patterns.withColumn("names", profiles.flagged_names(measures, F.col("flags"))).select(
-        F.array_join("names", ",").alias("pattern"),
-        F.array_size("names").alias("n_columns"),
-        (F.array_size("names") > 0).alias("any_missing"),
+    patterns = materialize(marked.groupBy("pattern").agg(*named(sizes)))
+    return patterns.select(
+        "pattern",
+        F.regexp_count("pattern", F.lit("[^,]+")).alias("n_columns"),
+        (F.col("pattern") != "").alias("any_missing"),
         *sizes,
         (F.col("n_rows") / patterns.agg(F.sum("n_rows")).scalar()).alias("share"),
     )
@@ -88,11 +88,9 @@ def missing_value_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def incomplete_hours(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the hours that lack a measure which models rely on, with the names of those measures."""
-    hours = hourly_rows(spark, input_dir)
-    measures = measure_columns(hours.drop("snow", "snowdepth", "visibility", "severerisk"))
-    flagged = hours.select(*ROW_KEY, profiles.missing_flags(measures).alias("flags"))
-    incomplete = flagged.where(F.array_contains("flags", True))
-    return incomplete.select(*ROW_KEY, profiles.flagged_names(measures, F.col("flags")).alias("missing_columns"))
+    hours = hourly_rows(spark, input_dir).drop(*OFTEN_UNREPORTED)
+    marked = hours.withColumn("pattern", profiles.missing_pattern(measure_columns(hours)))
+    return marked.where("pattern != ''").select(*ROW_KEY, F.split("pattern", ",").alias("missing_columns"))
 
 
 def approximate_distinct_counts(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,34 +1,33 @@
 """How the values of each column are distributed."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.functions.basics import named
 from skyloom.operators import distributions, profiles
-from skyloom.operators.groups import ranked, with_totals
+from skyloom.operators.groups import running_totals
 from skyloom.operators.outliers import statistical_outliers
-from skyloom.operators.reshape import measure_columns, melt, per_column
-from skyloom.sources.tables import ROW_KEY, daily_rows, daily_series, hourly_rows, hourly_series, read_table
+from skyloom.operators.reshape import COLUMN_INDEX, measure_columns, melt, per_column, total, with_column_names
+from skyloom.operators.seasonality import yearly_decomposition
+from skyloom.sources.tables import daily_rows, daily_series, hourly_rows, hourly_series, read_table
+from skyloom.workspace import materialize
 
 DAILY_LABELS = ("conditions", "description", "icon", "stations")
 SCREENED_MEASURES = ("temp", "dew", "humidity", "windspeed", "sealevelpressure")
 
-_DAYS_PER_CYCLE = 365
-
 
 def numeric_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe every hourly measure over all locations: count, mean, spread and exact quantiles."""
     hours = hourly_rows(spark, input_dir)
     measures = measure_columns(hours)
-    wanted = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9, "q99": 0.99}
-
-    def moments(name: str) -> str:
-        spread = f"count({name}) as n_values, avg({name}) as mean_value, stddev_samp({name}) as std_value"
-        return f"{spread}, min({name}) as min_value, max({name}) as max_value"
-
-    quantiles = distributions.quantiles(melt(hours, [], measures), ["column_name"], wanted)
-    summary = per_column(hours, [], measures, moments).join(quantiles, "column_name", "left")
-    return summary.select("column_name", "n_values", "mean_value", "std_value", "min_value", *wanted, "max_value")
+    summary = {
+        "n_values": total("n"),
+        "mean_value": distributions.mean(),
+        "std_value": distributions.sample_deviation(),
+        "min_value": F.min("value"),
+        **{f"q{percent}": distributions.quantile(percent / 100) for percent in (25, 50, 75, 90, 99)},
+        "max_value": F.max("value"),
+    }
+    return per_column(distributions.distribution(melt(hours, [], measures), [COLUMN_INDEX]), [], measures, summary)
 
 
 def approximate_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -40,58 +39,37 @@ def approximate_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def category_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count and rank the values of each daily text column."""
-    counts = distributions.value_counts(melt(daily_rows(spark, input_dir), [], DAILY_LABELS), ["column_name"])
-    placed = ranked(counts, ["column_name"], [F.desc("n"), "value"])
-    return with_totals(placed, ["column_name"], {"n_total": F.sum("n")}).selectExpr(
-        "column_name", "value as category", "n as n_rows", "n / n_total as share", "place"
+    counts = distributions.value_counts(melt(daily_rows(spark, input_dir), [], DAILY_LABELS), [COLUMN_INDEX])
+    placed = running_totals(counts.withColumn("one", F.lit(1)), [COLUMN_INDEX], [F.desc("n"), "value"], ["n", "one"])
+    return with_column_names(placed, DAILY_LABELS).selectExpr(
+        "column_name", "value as category", "n as n_rows", "n / n_total as share", "one_through as place"
     )
 
 
 def box_plot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outlier counts of every daily measure per location."""
     days, timeline = daily_series(spark, input_dir)
-    cells = melt(days, timeline.keys, measure_columns(days))
-    return distributions.box_plots(cells, [*timeline.keys, "column_name"], timeline.bounded)
+    measures = measure_columns(days)
+    cells = melt(timeline.colocated(days), timeline.keys, measures)
+    return with_column_names(distributions.box_plots(cells, [*timeline.keys, COLUMN_INDEX], timeline.bounded), measures)
 
 
 def value_histograms(spark: SparkSession, input_dir: str, *, bins: int = 50) -> DataFrame:
     """Tabulate the histogram of every hourly measure over all locations."""
     hours = hourly_rows(spark, input_dir)
-    counts = distributions.value_counts(melt(hours, [], measure_columns(hours)), ["column_name"])
-    table = distributions.histogram(counts, ["column_name"], bins)
+    measures = measure_columns(hours)
+    counts = materialize(distributions.value_counts(melt(hours, [], measures), [COLUMN_INDEX]))
+    table = with_column_names(distributions.histogram(counts, [COLUMN_INDEX], bins), measures)
     return table.selectExpr("column_name", "bin", "bin_start", "bin_end", "n as n_values", "density")
 
 
 def outlier_flags(spark: SparkSession, input_dir: str, *, max_z: float = 3.0) -> DataFrame:
     """List the hourly readings that are outliers for their location, by quartile fences or by z-score."""
     hours, timeline = hourly_series(spark, input_dir, *SCREENED_MEASURES)
-    return statistical_outliers(hours, timeline.keys, timeline.time, SCREENED_MEASURES, max_z, timeline.bounded)
+    return statistical_outliers(hours, timeline, SCREENED_MEASURES, max_z)
 
 
 def seasonal_decomposition(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Split each location's daily temperature into ``trend``, ``seasonal`` and ``residual``.
-
-    The trend is the mean over the year centred on the day, where the series covers that year. The season
-    is the mean departure from the trend on that day of the year, shifted to average 0 over the year.
-    """
+    """Split each location's daily temperature into ``trend``, ``seasonal`` and ``residual``."""
     days, timeline = daily_series(spark, input_dir, "temp")
-    half = _DAYS_PER_CYCLE // 2
-    dated = days.withColumns({"day": timeline.tick(), "phase": F.least(F.dayofyear("datetime"), F.lit(_DAYS_PER_CYCLE))})
-    spanned = timeline.with_totals(dated, {"first_day": F.min("day"), "last_day": F.max("day")})
-
-    def trend(series: WindowSpec) -> dict[str, Column]:
-        # Two growing frames cost one update per row each, where a sliding frame would cost 365.
-        def over_year(total: Column) -> Column:
-            through, before = (series.orderBy("day").rangeBetween(Window.unboundedPreceding, end) for end in (half, -half - 1))
-            return total.over(through) - F.coalesce(total.over(before), F.lit(0))
-
-        is_covered = F.expr(f"day - {half} >= first_day and day + {half} <= last_day")
-        return {"trend": F.when(is_covered, F.try_divide(over_year(F.sum("temp")), over_year(F.count("temp"))))}
-
-    trended = timeline.with_windowed(spanned, trend, behind=half, ahead=half)
-    departure = F.expr("temp - trend")
-    phased = timeline.within("phase").with_totals(trended, {"effect": F.avg(departure), "phase_rows": F.count("*")})
-    # Weighting rows by the inverse size of their phase makes every phase count once.
-    sums = {"effects": F.expr("sum(effect / phase_rows)"), "phases": F.expr("sum(nvl2(effect, 1d / phase_rows, null))")}
-    seasonal = timeline.with_totals(phased, sums).withColumn("seasonal", F.expr("effect - effects / phases"))
-    return seasonal.selectExpr(*ROW_KEY, "temp", "trend", "seasonal", "temp - trend - seasonal as residual")
+    return yearly_decomposition(days, timeline, "temp")

@@ -41,17 +41,19 @@ def asof_hourly_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     requests = read_table(spark, input_dir, "forecast_requests", "request_id", "location_id", "requested_at")
     probes = requests.join(timeline.spans(read_table(spark, input_dir, "hourly_obs")), "location_id", "left")
     found = as_of(probes, hours, timeline, F.col("requested_at"), "observed_at")
-    matched = F.expr("case when observed_at is null then 'none' when observed_at > requested_at then 'first' else 'asof' end")
     age = F.floor(seconds_between("observed_at", "requested_at"))
-    return found.select("request_id", "location_id", matched.alias("matched"), "observed_at", *values, age.alias("age_seconds"))
+    matched = F.when(age >= 0, "asof").when(age < 0, "first").otherwise("none").alias("matched")
+    return found.select("request_id", "location_id", matched, "observed_at", *values, age.alias("age_seconds"))
 
 
 def request_context_windows(spark: SparkSession, input_dir: str, *, history_hours: int = 24) -> DataFrame:
     """Fetch the temperatures observed around each request's base hour, to show beside its forecast."""
     hours, timeline = hourly_series(spark, input_dir, "temp")
     requests = hourly_requests(input_dir, hours, timeline)
-    context = rows_around(requests, hours, timeline, "base_time", history_hours - 1, max(HORIZONS))
-    return context.selectExpr("request_id", "datetime", "location_id", "base_time", "offset as offset_hours", "temp")
+    context = rows_around(requests, hours, timeline, "base", history_hours - 1, max(HORIZONS))
+    return context.selectExpr(
+        "request_id", "datetime", "location_id", "base as base_time", "offset as offset_hours", "temp"
+    )
 
 
 def history_range_summary(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -56,7 +56,10 @@ def expanding_time_folds(spark: SparkSession, input_dir: str, output_dir: str |
     rows. Writes the hours of every fold, with their role, to ``fold_rows``.
     """
     hours, timeline = hourly_series(spark, input_dir, *ROW_KEY)
-    schemes = {"even": layouts.trailing_blocks(5), "yearly": layouts.trailing_blocks(6, HOURS_PER_YEAR, HOURS_PER_MONTH)}
+    schemes = {
+        "even": layouts.trailing_blocks(5),
+        "yearly": layouts.trailing_blocks(6, HOURS_PER_YEAR, gap=HOURS_PER_MONTH),
+    }
     members = layouts.fold_rows(timeline.numbered(hours), schemes, "scheme").replace("val", "test", ["fold_role"])
     written = write_parquet(members, f"{output_folder(spark, output_dir, 'expanding_time_folds')}/fold_rows")
     return layouts.fold_extents(written, timeline, "scheme", roles=("train", "test"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.operators.groups import ranked
-from skyloom.operators.splits import HORIZONS, TRAIN_RATIO, by_horizon, split_label, with_row_targets
+from skyloom.operators.splits import HORIZONS, TRAIN_RATIO, ahead, by_horizon, split_label, with_next_rows
 from skyloom.sources.sinks import write_parquet
 from skyloom.sources.tables import ROW_KEY, current_rows, daily_series, hourly_series, read_table
 from skyloom.workspace import output_folder
@@ -42,5 +42,6 @@ def embargo_split(
 def multi_horizon_targets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pair each day with the temperature of each of its next five rows, if all five have one."""
     days, timeline = daily_series(spark, input_dir, "temp")
-    pairs = with_row_targets(days, timeline).select("*", by_horizon(HORIZONS, target_time="datetime", target="temp"))
+    labelled = with_next_rows(days, timeline, ["temp", "datetime"]).dropna(subset=[ahead("temp", h) for h in HORIZONS])
+    pairs = labelled.select("*", by_horizon(HORIZONS, target_time="datetime", target="temp"))
     return pairs.selectExpr("location_id", "datetime as feature_time", "horizon", "temp", "target_time", "target")

@@ -7,10 +7,10 @@ from skyloom.plans.training.baselines import (
     compare_learners,
     forest_feature_importance,
     hourly_forest_nowcast,
-    next_hour_forecast,
     ridge_baseline,
 )
 from skyloom.plans.training.forecasters import train_daily_forecaster, train_hourly_forecaster
+from skyloom.plans.training.next_hour import next_hour_forecast
 from skyloom.plans.training.tuning import (
     adaptive_parameter_search,
     early_stopping_fit,

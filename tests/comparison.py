@@ -40,7 +40,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         if got != wanted:
-            wrong = {name: (a, b) for name, a, b in zip(actual.column_names, got, wanted) if not is_close(a, b, tolerance)}
+            cells = zip(actual.column_names, got, wanted)
+            wrong = {name: (a, b) for name, a, b in cells if not is_close(a, b, tolerance)}
             assert not wrong, f"row {wanted[:4]} differs in {wrong}"
 
 
