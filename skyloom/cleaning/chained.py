@@ -10,16 +10,24 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.concurrency import in_parallel
+from skyloom.concurrency import MAX_PARALLEL_JOBS, in_parallel
 from skyloom.errors import require
-from skyloom.functions.basics import clamp, column, doubles, quoted
+from skyloom.functions.basics import clamp, column, doubles, named, quoted
 from skyloom.models.learners import TreeSettings, laid_out_for_fitting
 from skyloom.operators.fitted import Step, learned
-from skyloom.operators.profiles import moments
+from skyloom.operators.profiles import Description, describe
 from skyloom.workspace import materialize
 
 SMALL_FOREST = TreeSettings(max_trees=10, max_depth=5, min_leaf_rows=20)
 
+# The grid on which rows are summed up, about how many cells five measures fill, and the share a tree sees.
+_CELLS_PER_DEVIATION = 3
+_TYPICAL_CELLS = 50_000
+_CELLS_PER_TREE = 0.9
+
+# Spark ML wants leaves to hold less than half of the total weight.
+_MAX_LEAF_SHARE = 0.25
+
 
 def _guess(name: str) -> str:
     return f"_guess_{name}"
@@ -45,17 +53,17 @@ class ChainedImputer(Step):
     max_sweeps: int = 5
     tolerance: float = 0.1
     refine_inputs: bool = True
-    summaries: dict[str, dict[str, float]] = learned()
+    described: dict[str, Description] = learned()
     sweeps: list[dict[str, RandomForestRegressionModel]] = learned()
 
-    def fit(self, train: DataFrame, row_key: Sequence[str]) -> Self:
-        """Fit the forests. ``row_key`` fixes the order of the rows, so that a seed fixes the result."""
-        self._fit_sweeps(train.select(*map(column, [*row_key, *self.inputs, *self.targets])), row_key)
+    def fit(self, train: DataFrame) -> Self:
+        """Fit the forests on materialized rows."""
+        self._fit_sweeps(train.select(*map(column, [*self.inputs, *self.targets])))
         return self
 
-    def fit_transform(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
-        """``fit`` and ``transform`` on the same materialized rows, without replaying the sweeps."""
-        return self._filled(self._fit_sweeps(rows, row_key), rows.columns)
+    def fit_transform(self, rows: DataFrame) -> DataFrame:
+        """``fit`` and ``transform`` on the same rows, without replaying the sweeps."""
+        return self._filled(self._fit_sweeps(rows), rows.columns)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill the targets by replaying the fitted sweeps. No shuffle is involved."""
@@ -65,13 +73,10 @@ class ChainedImputer(Step):
             guesses = self._reestimated(guesses, forests)
         return self._filled(guesses, rows.columns)
 
-    def _fit_sweeps(self, train: DataFrame, row_key: Sequence[str]) -> DataFrame:
+    def _fit_sweeps(self, train: DataFrame) -> DataFrame:
         require(self.max_sweeps >= 1, "at least one sweep is needed")
-        columns = [*self.inputs, *self.targets]
-        described = {row.column_name: row.asDict() for row in moments(train, [], columns).collect()}
-        self.summaries, self.sweeps = {name: described[name] for name in columns}, []
-        values_per_pass = described[columns[0]]["n_rows"] * len(columns) * self.forest.max_trees
-        guesses = laid_out_for_fitting(self._with_means(train), row_key, values_per_pass)
+        self.described, self.sweeps = describe(train, [*self.inputs, *self.targets]), []
+        guesses = self._with_means(train)
         while True:
             guesses = self._sweep(guesses)
             if len(self.sweeps) == self.max_sweeps:
@@ -92,22 +97,39 @@ class ChainedImputer(Step):
 
     def _stages(self) -> list[list[str]]:
         """The columns of a sweep, in groups whose forests are fitted at the same time."""
-        nulls = {name: own["n_rows"] - own["n_values"] for name, own in self.summaries.items() if own["n_values"]}
+        nulls = {name: own.n_rows - own.n_values for name, own in self.described.items() if own.n_values}
         inputs = [name for name in self.inputs if self.refine_inputs and nulls.get(name)]
         targets = sorted((name for name in self.targets if name in nulls), key=nulls.get)
-        return [inputs, *([name] for name in targets)] if len(self.summaries) > 1 else []
+        return [inputs, *([name] for name in targets)] if len(self.described) > 1 else []
 
     def _fit_forest(self, guesses: DataFrame, name: str) -> RandomForestRegressionModel:
-        examples = self._with_features(guesses, name).select("features", column(name).alias("label"))
-        return self.forest.forest().fit(examples.dropna(subset="label"))
+        """Fit on grid cells in place of rows, each with the mean of its rows and their number as its weight.
+
+        Every row counts, but is read only once: the number of cells does not grow with the table.
+        """
+        steps = {_guess(other): own.deviation / _CELLS_PER_DEVIATION or 1.0 for other, own in self.described.items()}
+        centre = {other: F.rint(column(other) / steps[other]) * steps[other] for other in self._predictors(name)}
+        totals = {"label": F.round(F.avg(column(name)), 6), "weight": F.count("*").cast("double")}
+        cells = guesses.where(F.isnotnull(column(name))).groupBy(*named(centre)).agg(*named(totals))
+
+        n_rows = self.described[name].n_values
+        values = min(n_rows, _TYPICAL_CELLS) * len(centre) * self.forest.max_trees
+        examples = laid_out_for_fitting(self._with_features(cells, name), list(centre), values, MAX_PARALLEL_JOBS)
+        leaf_share = min(self.forest.min_leaf_rows / n_rows, _MAX_LEAF_SHARE)
+        weighted = {"weightCol": "weight", "minInstancesPerNode": 1, "minWeightFractionPerNode": leaf_share}
+        # A bootstrap would deprive each tree of a third of the cells, however many rows they stand for.
+        sampled = {"bootstrap": False, "subsamplingRate": self.forest.subsample * _CELLS_PER_TREE}
+        return self.forest.forest().setParams(**weighted, **sampled).fit(examples)
+
+    def _predictors(self, name: str) -> list[str]:
+        return [_guess(other) for other in self.described if other != name]
 
     def _with_means(self, rows: DataFrame) -> DataFrame:
-        means = {name: F.lit(summary["mean"] or 0.0) for name, summary in self.summaries.items()}
-        return rows.withColumns({_guess(name): F.coalesce(column(name), mean) for name, mean in means.items()})
+        guesses = {_guess(name): F.coalesce(column(name), F.lit(own.mean)) for name, own in self.described.items()}
+        return rows.withColumns(guesses)
 
     def _with_features(self, guesses: DataFrame, name: str) -> DataFrame:
-        others = doubles(_guess(other) for other in self.summaries if other != name)
-        return guesses.withColumn("features", array_to_vector(others))
+        return guesses.withColumn("features", array_to_vector(doubles(self._predictors(name))))
 
     def _reestimated(self, guesses: DataFrame, forests: Mapping[str, RandomForestRegressionModel]) -> DataFrame:
         for name, forest in forests.items():
@@ -119,7 +141,7 @@ class ChainedImputer(Step):
     def _filled(self, guesses: DataFrame, columns: Sequence[str]) -> DataFrame:
         filled = {}
         for name in self.targets:
-            estimate = clamp(_guess(name), self.summaries[name]["low"], self.summaries[name]["high"])
+            estimate = clamp(_guess(name), self.described[name].low, self.described[name].high)
             filled[name] = F.coalesce(column(name), estimate)
         return guesses.withColumns(filled).selectExpr(*map(quoted, columns))
 
@@ -128,5 +150,5 @@ class ChainedImputer(Step):
             return F.avg(F.when(F.isnull(column(name)), (column(_guess(name)) - column(_previous(name))) ** 2))
 
         moves = guesses.agg(*map(squared_move, self.targets)).first()
-        allowed = [self.tolerance**2 * (self.summaries[name]["variance"] or 0.0) for name in self.targets]
+        allowed = [(self.tolerance * self.described[name].deviation) ** 2 for name in self.targets]
         return all((move or 0.0) <= limit for move, limit in zip(moves, allowed))

@@ -119,7 +119,7 @@ class WeatherImputer(Step):
 
     def fit(self, train: DataFrame, timeline: Timeline) -> Self:
         """Learn the estimators."""
-        return self._learn(materialize(fill_by_rule(train, timeline)), timeline)
+        return self._learn(materialize(fill_by_rule(train, timeline)))
 
     def transform(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         """Fill the three columns and add their ``_source`` columns."""
@@ -129,12 +129,12 @@ class WeatherImputer(Step):
     def fit_transform(self, rows: DataFrame, timeline: Timeline, is_train: Column) -> DataFrame:
         """Learn from the rows that are train and fill all rows, applying the rules only once."""
         ruled = materialize(fill_by_rule(rows, timeline))
-        return self._learn(ruled.where(is_train), timeline)._estimated(ruled)
+        return self._learn(ruled.where(is_train))._estimated(ruled)
 
-    def _learn(self, train: DataFrame, timeline: Timeline) -> Self:
+    def _learn(self, train: DataFrame) -> Self:
         def forest(target: str, predictors: Sequence[str]) -> ChainedImputer:
             imputer = ChainedImputer([target], present(train, predictors), max_sweeps=1, refine_inputs=False)
-            return imputer.fit(train, timeline.row_key)
+            return imputer.fit(train)
 
         self.precip, self.direction, self.radiation = together(
             train.sparkSession,

@@ -20,14 +20,18 @@ from pyspark.sql import functions as F
 from skyloom.errors import require
 from skyloom.functions.basics import ColumnOrName, is_finite, quoted
 from skyloom.operators.fitted import Step, learned
-from skyloom.operators.profiles import moments
+from skyloom.operators.profiles import describe
 from skyloom.operators.reshape import small_table
 from skyloom.workspace import materialize
 
 # A task gets at least enough values to outweigh its start, and at most as many as are cheap to cache.
-_MIN_VALUES_PER_TASK = 250_000
+_MIN_VALUES_PER_TASK = 500_000
 _MAX_VALUES_PER_TASK = 16_000_000
 
+# The resolution of features for trees. The upper limit keeps a few huge values from blurring all others.
+_STEPS_PER_DEVIATION = 16
+_MAX_STEP = 1.0
+
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -75,12 +79,16 @@ class TreeSettings:
 class FeatureVector(Step):
     """Packs those ``candidates`` that vary on train into the vector ``features``.
 
-    Spark ML takes no nulls, so they become train means.
+    Features are centred on their train means, so the 0 that stands in for a null is a neutral value. Unless
+    ``exact``, they are also counted in whole steps of a small fraction of their deviation. Trees split at
+    only a few dozen values anyway, and finding those among fewer distinct ones is much faster.
     """
 
     candidates: Sequence[str]
     target: str
+    exact: bool = False
     means: dict[str, float] = learned()
+    steps: dict[str, float] = learned()
     target_mean: float = learned()
     train_rows: int = learned()
 
@@ -96,24 +104,28 @@ class FeatureVector(Step):
         return self.train_rows * len(self.columns)
 
     def fit(self, train: DataFrame) -> Self:
-        """Learn the means of the features and of the target, in one pass."""
-        described = {row.column_name: row for row in moments(train, [], [*self.candidates, self.target]).collect()}
-        # Rounding removes the last digits, which depend on the order of summation.
-        means = {name: round(row.mean or 0.0, 6) for name, row in described.items()}
-        self.means = {name: means[name] for name in self.candidates if described[name].variance}
-        self.target_mean, self.train_rows = means[self.target], described[self.target].n_rows
+        """Learn the means and deviations of the features and the mean of the target, in one pass."""
+        described = describe(train, [*self.candidates, self.target])
+        varying = [name for name in self.candidates if described[name].deviation]
+        self.means = {name: described[name].mean for name in varying}
+        self.steps = {name: min(described[name].deviation / _STEPS_PER_DEVIATION, _MAX_STEP) for name in varying}
+        self.target_mean, self.train_rows = described[self.target].mean, described[self.target].n_rows
         return self
 
     def transform(self, rows: DataFrame, *keep: ColumnOrName) -> DataFrame:
         """The columns to ``keep`` and ``features``, whose entries are taken by name. Fails if one is missing."""
         missing = sorted(set(self.columns) - set(rows.columns))
         require(not missing, f"the model's features {missing} are missing")
-        values = [f"coalesce(double({quoted(name)}), {mean!r}d)" for name, mean in self.means.items()] or ["0d"]
+        entries = [self._entry_sql(name) for name in self.columns] or ["0d"]
         # With the size on record, Spark ML needs no job to find it out.
-        size = {"ml_attr": {"num_attrs": len(values)}}
-        vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+        size = {"ml_attr": {"num_attrs": len(entries)}}
+        vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
         return rows.select(*keep, vector.alias("features", metadata=size))
 
+    def _entry_sql(self, name: str) -> str:
+        centred = f"{quoted(name)} - ({self.means[name]!r}d)"
+        return f"coalesce({centred if self.exact else f'rint(({centred}) * {1 / self.steps[name]!r}d)'}, 0d)"
+
 
 def require_finite(examples: DataFrame) -> None:
     """Fail if any ``label`` or element of ``features`` is not a finite number."""
@@ -123,13 +135,18 @@ def require_finite(examples: DataFrame) -> None:
     require(examples.where(~is_usable).isEmpty(), "the model inputs hold missing or infinite values")
 
 
+def partitions_for(spark: SparkSession, values: int, parallel_fits: int = 1) -> int:
+    """How many tasks suit a fit that reads so many ``values`` in each pass, while it shares the cluster."""
+    cores = math.ceil(spark.sparkContext.defaultParallelism / parallel_fits)
+    return max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
+
+
 def laid_out_for_fitting(examples: DataFrame, row_key: Sequence[str], values: int, parallel_fits: int = 1) -> DataFrame:
-    """Materialize examples in even partitions of a size that suits the ``values`` that a pass reads.
+    """Materialize examples in as many even partitions as ``partitions_for`` their values.
 
-    Partition and order of a row depend only on its key, so a lost task redraws the same random samples.
+    Partition and order of a row depend only on its key, so a seed always draws the same random samples.
     """
-    cores = math.ceil(examples.sparkSession.sparkContext.defaultParallelism / parallel_fits)
-    partitions = max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
+    partitions = partitions_for(examples.sparkSession, values, parallel_fits)
     return materialize(examples.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
 
 

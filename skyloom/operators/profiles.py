@@ -1,7 +1,9 @@
 """Descriptions of a table's columns. Each gives one row per column, and shuffles only partial aggregates."""
 
 import functools
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +62,27 @@ def moments(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> Dat
     return per_column(cells_of(rows, keys, [f"double({quoted(name)})" for name in columns]), keys, columns, aggregates)
 
 
+@dataclass(frozen=True)
+class Description:
+    """The figures of one numeric column. Mean and population deviation are 0 if it has no values."""
+
+    n_rows: int
+    n_values: int
+    mean: float
+    deviation: float
+    low: float | None
+    high: float | None
+
+
+def describe(rows: DataFrame, columns: Sequence[str]) -> dict[str, Description]:
+    """The ``moments`` of the whole table, without the last digits, which depend on the order of summation."""
+    described = {}
+    for row in moments(rows, [], columns).collect():
+        mean, deviation = (float(f"{figure:.11g}") for figure in (row.mean or 0.0, math.sqrt(row.variance or 0.0)))
+        described[row.column_name] = Description(row.n_rows, row.n_values, mean, deviation, row.low, row.high)
+    return {name: described[name] for name in columns}
+
+
 def distinct_counts(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group and column ``n_rows``, ``n_values`` and the exact ``n_distinct``. Null is not a value."""
     cells = cells_of(rows, keys, [f"string({quoted(name)})" for name in columns])

@@ -41,8 +41,10 @@ def present(rows: DataFrame, columns: Sequence[str]) -> list[str]:
 
 def cells_of(rows: DataFrame, keys: Sequence[str], expressions: Iterable[str]) -> DataFrame:
     """Per row and SQL expression: ``keys``, the ``column_index``, its ``value`` and a weight ``n`` of 1."""
-    cells = f"posexplode(array({', '.join(expressions)})) as ({COLUMN_INDEX}, value)"
-    return rows.selectExpr(*map(quoted, keys), cells, "1L as n")
+    # Packing first keeps the explosion compiled however wide the table is. As an outer one, it is spared the
+    # check for empty arrays, for which Spark would build each array twice.
+    packed = rows.selectExpr(*map(quoted, keys), f"array({', '.join(expressions)}) as _cells")
+    return packed.selectExpr(*map(quoted, keys), f"posexplode_outer(_cells) as ({COLUMN_INDEX}, value)", "1L as n")
 
 
 def melt(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ _LEAF_ROWS = 20
 def _estimated(ruled: DataFrame, target: str, inputs: tuple[str, ...], trees: int, sweeps: int) -> DataFrame:
     forest = TreeSettings(trees, max_depth=5, min_leaf_rows=_LEAF_ROWS)
     rows = materialize(ruled.withColumn("by_rule", F.col(target)))
-    return ChainedImputer([target], inputs, forest, sweeps).fit_transform(rows, ROW_KEY)
+    return ChainedImputer([target], inputs, forest, sweeps).fit_transform(rows)
 
 
 def impute_precipitation(spark: SparkSession, input_dir: str, *, trees: int = 10, sweeps: int = 2) -> DataFrame:
@@ -68,6 +68,6 @@ def chained_imputation(
     days = materialize(daily_rows(spark, input_dir, *measures).withColumn("n_imputed", nulls))
     forest = TreeSettings(trees, max_depth=depth, min_leaf_rows=_LEAF_ROWS, seed=seed)
     imputer = ChainedImputer(measures, forest=forest, max_sweeps=max_sweeps, tolerance=tolerance)
-    filled = imputer.fit_transform(days, ROW_KEY)
+    filled = imputer.fit_transform(days)
     imputer.save(spark, f"{output_folder(spark, output_dir, 'chained_imputation')}/imputer")
     return filled.select(*ROW_KEY, "n_imputed", F.lit(len(imputer.sweeps)).alias("n_rounds"), *measures)

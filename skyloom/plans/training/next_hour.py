@@ -33,7 +33,7 @@ def next_hour_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     rows = materialize(observed.select(*ROW_KEY, "temp", "known", "temp_h1", "datetime_h1", *named(features)))
 
     train = rows.dropna(subset="temp_h1")
-    vector = FeatureVector(list(features), "temp_h1").fit(train)
+    vector = FeatureVector(list(features), "temp_h1", exact=True).fit(train)
     start = F.coalesce("known", F.lit(vector.target_mean))
     latest = vector.transform(rows.where("datetime_h1 is null"), *ROW_KEY, "temp", "known")
     if vector.train_rows:

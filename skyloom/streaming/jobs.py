@@ -26,12 +26,13 @@ def stream_payload_upsert(
     """
     folder = output_folder(spark, output_dir, "stream_payload_upsert")
     table = StoredTable(spark, f"{folder}/hourly", "datetime", period)
+    precedence = [VERSION, "pull_id", "day_index", "hour_index"]
 
     def apply_batch(pulls: DataFrame, batch_id: int) -> None:
         parsed = materialize(payloads.parse_pulls(pulls, payloads.HOURS))
         together(
             pulls.sparkSession,
-            lambda: table.upsert(payloads.pulled_hours(parsed), ROW_KEY, [VERSION, "pull_id", "day_index", "hour_index"]),
+            lambda: table.upsert(payloads.pulled_hours(parsed), ROW_KEY, precedence),
             lambda: write_parquet(payloads.rejected_bodies(parsed), f"{folder}/quarantine/batch={batch_id}"),
         )
 
@@ -108,5 +109,6 @@ def stream_forecast_errors(
         sums.replace(metrics.score(outcomes, [*series, "period"], per_period), touched)
         errors.replace(sums.read().groupBy(*series).agg(*named(overall)))
 
-    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batches, *ROW_KEY, VERSION, "temp"), apply_batch, folder)
+    columns = (*ROW_KEY, VERSION, "temp")
+    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batches, *columns), apply_batch, folder)
     return errors.read()

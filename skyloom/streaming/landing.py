@@ -27,7 +27,8 @@ def table_stream(spark: SparkSession, input_dir: str, name: str, folder: str, ba
             deliveries = table.withColumn("delivery", F.pmod(F.xxhash64(VERSION), batches))
             deliveries.write.mode("overwrite").partitionBy("delivery").parquet(source)
     landed = spark.read.schema(table.schema).parquet(source, recursiveFileLookup=True).inputFiles()
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", max(1, math.ceil(len(landed) / batches)))
+    files_per_batch = max(1, math.ceil(len(landed) / batches))
+    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(source, recursiveFileLookup=True)
 
 
