@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.basics import column, quoted
 from skyloom.operators.fitted import Step, learned
-from skyloom.operators.groups import with_statistics
+from skyloom.operators.groups import join_groups, with_statistics
 from skyloom.operators.neighbours import nearest_donors
 from skyloom.workspace import materialize
 
@@ -69,9 +69,10 @@ class DonorImputer(Step):
 
     def _neighbour_estimates(self, points: DataFrame) -> DataFrame:
         space, coordinates = [*self.keys, "_space"], self._coordinates()
-        # A donor enters only the spaces in which someone of its group is looking, a handful at most.
+        # A donor enters only the spaces in which its group is looking. Without groups there are under 2^axes in all.
         donors = self.donors.withColumn("_space", F.expr(f"explode(sequence(1, {2 ** len(self.axes) - 1}))"))
-        sought = donors.join(points.select(*space).distinct(), space, "semi")
+        spaces = points.select(*space).distinct()
+        sought = join_groups(donors, spaces if self.keys else F.broadcast(spaces), space, "semi")
         placed = sought.withColumns(coordinates).dropna(subset=list(coordinates)).drop(*self.axes)
         nearest = nearest_donors(
             points, placed, space, list(coordinates), self.neighbours, self.tie_order, self.compare_squares

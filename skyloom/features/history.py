@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import has_no_nulls, quoted
+from skyloom.functions.basics import doubles, has_no_nulls, quoted
 from skyloom.operators.rolling import Rolling, Statistic, with_rolling
 from skyloom.operators.timeline import Timeline
 
@@ -74,6 +74,10 @@ class History:
         others = [quoted(name) for name in rows.columns if name not in arrays]
         return rows.selectExpr(*others, *[f"{entries[name]} as {quoted(name)}" for name in self.names()])
 
+    def packed(self) -> list[Column]:
+        """The arrays, put together again from spread columns."""
+        return [doubles(specs).alias(array) for array, specs in self.arrays().items()]
+
     def add_columns(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         """Add one column per feature."""
         return self.spread(self.add_arrays(rows, timeline))

@@ -39,12 +39,8 @@ def feature_columns(rows: DataFrame, timeline: Timeline) -> list[str]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Materialized examples with a ``split``.
+    """Materialized examples with a ``split``, one column per feature, and their label one-hot encoded."""
 
-    ``packed`` holds their history as arrays. In ``rows`` it is spread to columns, and the label is encoded.
-    """
-
-    packed: DataFrame
     rows: DataFrame
     timeline: Timeline
     encoder: CategoryEncoder
@@ -52,8 +48,8 @@ class TrainingSet:
     @classmethod
     def of(cls, featured: DataFrame, timeline: Timeline, history: History, encoder: CategoryEncoder) -> Self:
         """Compute ``featured``, and learn the categories of its label from the train rows."""
-        packed = materialize(featured)
-        return cls(packed, history.spread(encoder.fit(train_rows(packed)).transform(packed)), timeline, encoder)
+        rows = materialize(history.spread(featured))
+        return cls(encoder.fit(train_rows(rows)).transform(rows), timeline, encoder)
 
     @property
     def features(self) -> list[str]:

@@ -35,7 +35,11 @@ _MAX_STEP = 1.0
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of a tree ensemble. ``subsample`` is a share of rows per tree, ``feature_share`` per node."""
+    """Settings of a tree ensemble. ``subsample`` is a share of rows per tree, ``feature_share`` per node.
+
+    Boosting reads all rows once for every level of every tree. ``max_passes`` limits that number, and with it
+    the run time, whatever the depth: deeper trees are then fewer.
+    """
 
     max_trees: int = 30
     learning_rate: float = 0.1
@@ -44,16 +48,19 @@ class TreeSettings:
     subsample: float = 1.0
     feature_share: float = 1.0
     min_gain: float = 0.0
+    max_passes: int | None = None
     seed: int = 42
 
     def __post_init__(self) -> None:
         require(min(self.max_trees, self.max_depth, self.min_leaf_rows) >= 1, f"tree sizes must be positive: {self}")
+        require(self.max_passes is None or self.max_passes >= 1, "a fit needs at least one pass")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(all(0 < share <= 1 for share in shares), f"rate and shares must lie in (0, 1]: {self}")
 
     def booster(self) -> GBTRegressor:
         """Gradient-boosted trees on ``features`` and ``label``."""
-        return GBTRegressor(maxIter=self.max_trees, stepSize=self.learning_rate, **self._shared())
+        affordable = self.max_trees if self.max_passes is None else math.ceil(self.max_passes / self.max_depth)
+        return GBTRegressor(maxIter=min(self.max_trees, affordable), stepSize=self.learning_rate, **self._shared())
 
     def boost_until_level(self, train: DataFrame, val: DataFrame, min_improvement: float) -> GBTRegressionModel:
         """Add trees for as long as each lowers the squared error on ``val`` by the share ``min_improvement``."""

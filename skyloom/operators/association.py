@@ -29,8 +29,7 @@ def cramers_v(rows: DataFrame, keys: Sequence[str], labels: Sequence[str], bound
     observed = F.expr("double(count_if(a is not null and b is not null)) as observed")
     cells = rows.select(*keys, F.inline(F.array(*pairs))).groupBy(*table, "a", "b").agg(observed)
     for margin, total in ((table, "n"), ([*table, "a"], "n_a"), ([*table, "b"], "n_b")):
-        # Incomplete pairs count 0, so the empty label can stand in for their nulls.
-        cells = with_totals(cells.fillna("", ["a", "b"]), margin, {total: F.sum("observed")}, bounded)
+        cells = with_totals(cells, margin, {total: F.sum("observed")}, bounded)
 
     filled = "filter (where observed > 0)"
     sums = cells.withColumn("gap", F.expr("abs(observed - try_divide(n_a * n_b, n))")).groupBy(*table).agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skyloom.errors import require
 from skyloom.functions.basics import is_constant, named
-from skyloom.operators.groups import running_totals, with_totals
+from skyloom.operators.groups import join_groups, running_totals, with_totals
 
 FENCE_WIDTH = 1.5
 
@@ -102,7 +102,7 @@ def binned(
     ranges = ranges.withColumn("width", F.expr(f"(high - low) / {bins}"))
     index = F.floor(F.try_divide(F.expr("value - low"), "width") + TOLERANCE).cast("int")
     filled = (
-        values.join(ranges.select(*keys, "low", "width"), list(keys))
+        join_groups(values, ranges.select(*keys, "low", "width"), keys)
         .groupBy(*keys, (F.least(index, F.lit(bins - 1)) if include_max else index).alias("bin"))
         .agg(*named(totals))
     )

@@ -39,14 +39,25 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: Sequence[str]
     return first_rows(rows, keys, [F.desc(name) for name in version])
 
 
+def join_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a table with one row per group to rows among which a single group may be huge.
+
+    Adaptive execution splits a skewed join only if no later step relies on its partitioning, as any grouping
+    by these keys would. Joining on the keys as one struct rules that out.
+    """
+    group = F.struct(*keys)
+    others = per_group.withColumn("_group", group).drop(*keys)
+    return rows.withColumn("_group", group).join(others, "_group", how).drop("_group")
+
+
 def with_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], bounded: bool = False
 ) -> DataFrame:
-    """Add aggregates of its whole group to every row. Keys must not be null."""
+    """Add aggregates of its whole group to every row."""
     if bounded:
         group = Window.partitionBy(*keys)
         return rows.withColumns({name: total.over(group) for name, total in totals.items()})
-    return rows.join(rows.groupBy(*keys).agg(*named(totals)), list(keys))
+    return join_groups(rows, rows.groupBy(*keys).agg(*named(totals)), keys)
 
 
 def with_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str]) -> DataFrame:

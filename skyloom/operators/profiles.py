@@ -135,27 +135,19 @@ def sketched_quantiles(
 
 
 def repeated_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per group, the columns that equal an earlier one (``same_as``) in every row; null equals null.
+    """Per group, the numeric columns that equal an earlier one (``same_as``) in every row; null equals null.
 
-    Each row sets one bit per earlier column that a column agrees with. The bits that survive mark copies.
+    Each cell sets one bit per column of its row that it agrees with. The bits that survive mark copies.
     """
-    require(len(columns) > 1, "a column can only repeat another one")
-    names = list(map(quoted, columns))
-    masks = [(own, first) for own in range(len(names)) for first in range(0, own, _MASK_BITS)]
-
-    def agreement(own: int, first: int) -> str:
-        others = names[first : min(own, first + _MASK_BITS)]
-        return " | ".join(f"if({names[own]} <=> {other}, {1 << bit}L, 0L)" for bit, other in enumerate(others))
-
-    surviving = (
-        cells_of(rows, keys, [agreement(*mask) for mask in masks])
-        .groupBy(*keys, COLUMN_INDEX)
-        .agg(F.bit_and("value").alias("bits"), F.count("*").alias("n_rows"))
-        .where("bits != 0")
-    )
-    own, first = (F.lit(list(side))[F.col(COLUMN_INDEX)] for side in zip(*masks))
-    name_at = F.lit(list(columns))
-    earliest = F.min(first + F.expr("bit_count((bits & -bits) - 1)"))
-    return surviving.groupBy(*keys, name_at[own].alias("column_name")).agg(
-        name_at[earliest].alias("same_as"), F.max("n_rows").alias("n_rows")
-    )
+    packed = rows.select(*keys, doubles(columns).alias("cells"))
+    cells = packed.select("*", F.posexplode_outer("cells").alias(COLUMN_INDEX, "value"))
+    masks, lowest_bits = [], []
+    for first in range(0, len(columns), _MASK_BITS):
+        others = range(first, min(first + _MASK_BITS, len(columns)))
+        agreement = " | ".join(f"if(value <=> get(cells, {other}), {1 << (other - first)}L, 0L)" for other in others)
+        masks.append(F.expr(f"nullif(bit_and({agreement}), 0L) as mask{first}"))
+        lowest_bits.append(F.expr(f"{first} + bit_count((mask{first} & -mask{first}) - 1)"))
+    merged = cells.groupBy(*keys, COLUMN_INDEX).agg(F.count("*").alias("n_rows"), *masks)
+    repeats = merged.withColumn("earliest", F.coalesce(*lowest_bits)).where(F.col("earliest") < F.col(COLUMN_INDEX))
+    same_as = F.lit(list(columns))[F.col("earliest")].alias("same_as")
+    return with_column_names(repeats.select(*keys, COLUMN_INDEX, same_as, "n_rows"), columns)

@@ -84,6 +84,10 @@ class Timeline:
         ends = {"first_time": F.min(self.time), "last_time": F.max(self.time)}
         return rows.groupBy(*self.keys).agg(*named(ends))
 
+    def with_spans(self, probes: DataFrame, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Give each probe the ``first_time`` and ``last_time`` that its series has in ``rows``."""
+        return groups.join_groups(probes, self.spans(rows), self.keys, how)
+
     def colocated(self, rows: DataFrame) -> DataFrame:
         """Bring each series into one partition if it fits, so that further groupings of it need no shuffle."""
         return rows.repartition(*self.keys) if self.bounded else rows

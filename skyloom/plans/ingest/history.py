@@ -65,7 +65,7 @@ def merge_overlapping_pulls(
     _, pulled = together(spark, start_history, read_days)
     history.upsert(pulled, ROW_KEY, [VERSION, *no_pull])
 
-    was_stored = stored.select(*ROW_KEY).join(pulled, list(ROW_KEY), "semi").distinct()
+    was_stored = stored.select(*ROW_KEY).distinct().join(pulled.select(*ROW_KEY).distinct(), list(ROW_KEY), "semi")
     action = F.when(F.isnull("pull_id"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     merged = history.read().join(was_stored.withColumn("was_stored", F.lit(True)), list(ROW_KEY), "left")
     return merged.select(*ROW_KEY, VERSION, "pull_id", action.alias("action"), *_MERGE_REPORT_VALUES)

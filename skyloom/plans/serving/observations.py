@@ -39,7 +39,7 @@ def asof_hourly_lookup(spark: SparkSession, input_dir: str) -> DataFrame:
     values = ("temp", "humidity", "conditions")
     hours, timeline = hourly_series(spark, input_dir, *values)
     requests = read_table(spark, input_dir, "forecast_requests", "request_id", "location_id", "requested_at")
-    probes = requests.join(timeline.spans(read_table(spark, input_dir, "hourly_obs")), "location_id", "left")
+    probes = timeline.with_spans(requests, read_table(spark, input_dir, "hourly_obs"))
     found = as_of(probes, hours, timeline, F.col("requested_at"), "observed_at")
     age = F.floor(seconds_between("observed_at", "requested_at"))
     matched = F.when(age >= 0, "asof").when(age < 0, "first").otherwise("none").alias("matched")
@@ -68,9 +68,9 @@ def history_range_summary(spark: SparkSession, input_dir: str) -> DataFrame:
         "end_date": F.when(is_unreadable, F.col("last_time")).otherwise(F.greatest(*typed)),
         "used_fallback": is_unreadable,
     }
-    spans = DAILY.spans(read_table(spark, input_dir, "daily_obs"))
-    requests = read_table(spark, input_dir, "history_requests").withColumns(typed).join(spans, "location_id", "left")
-    ranges = requests.withColumns(period).select("query_id", "location_id", "first_time", "last_time", *period)
+    requests = read_table(spark, input_dir, "history_requests").withColumns(typed)
+    located = DAILY.with_spans(requests, read_table(spark, input_dir, "daily_obs"))
+    ranges = located.withColumns(period).select("query_id", "location_id", "first_time", "last_time", *period)
     answers = range_summaries(ranges, daily_rows(spark, input_dir, "temp"), DAILY, "temp", ["start_date", "end_date"])
     return answers.selectExpr(
         "query_id", "location_id", *period, "n_rows as n_days", "mean as avg_temp", "max as max_temp", "min as min_temp"

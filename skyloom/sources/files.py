@@ -29,10 +29,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def folder_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly inside ``path``."""
+def names_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly inside ``path``."""
     system, location = _locate(spark, path)
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location) if entry.isDirectory())
+    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
 def read_document(spark: SparkSession, path: str) -> Any:

@@ -1,13 +1,16 @@
 """Exports in CSV, JSON and Parquet, written so that they read back unchanged. A rerun replaces them."""
 
+import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from skyloom.concurrency import in_parallel
+from skyloom.errors import require
 from skyloom.operators.reshape import columns_of_type
+from skyloom.sources import files
 
 # Spark's defaults would trim labels, escape quotes with a backslash and cut times to milliseconds.
 _TIME_FORMAT = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
@@ -20,11 +23,23 @@ CSV_DIALECT = {
     **_TIME_FORMAT,
 }
 
+# What Spark leaves in a folder that it writes: parts, markers and partition folders.
+_EXPORT_PART = re.compile(r"part-.*|_.*|\w+=.*")
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier export at ``path``, and of nothing else."""
+    spark = rows.sparkSession
+    names = files.names_in(spark, path) if files.exists(spark, path) else []
+    foreign = [name for name in names if not _EXPORT_PART.fullmatch(name)]
+    require(not foreign, f"refusing to replace {path}, which holds other files than an export: {foreign[:3]}")
+    return rows.write.mode("overwrite")
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write UTF-8 CSV with a header. Lists become JSON text."""
     flat = rows.withColumns({name: F.to_json(name) for name in columns_of_type(rows, ArrayType)})
-    flat.write.mode("overwrite").options(**CSV_DIALECT).csv(path)
+    _replacing(flat, path).options(**CSV_DIALECT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -34,7 +49,7 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON record per line."""
-    rows.write.mode("overwrite").options(**_TIME_FORMAT, ignoreNullFields="false").json(path)
+    _replacing(rows, path).options(**_TIME_FORMAT, ignoreNullFields="false").json(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -44,7 +59,7 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet and return the written table, which later steps can read instead of recomputing it."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    _replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

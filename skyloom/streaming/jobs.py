@@ -86,7 +86,7 @@ def stream_forecast_errors(
     hours = StoredTable(spark, f"{folder}/hours", "datetime", period)
     sums = StoredTable(spark, f"{folder}/error_sums", "last_target", period)
     errors = StoredTable(spark, f"{folder}/errors")
-    forecasts = issued_forecasts(spark, input_dir).withColumn("period", hours.period_of("target_time"))
+    forecasts = materialize(issued_forecasts(spark, input_dir).withColumn("period", hours.period_of("target_time")))
     series = ["location_id", "horizon"]
     per_period = {
         "n": F.count("*"),

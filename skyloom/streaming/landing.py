@@ -33,10 +33,15 @@ def table_stream(spark: SparkSession, input_dir: str, name: str, folder: str, ba
 
 
 def catch_up(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], folder: str) -> None:
-    """Apply every batch that has landed and not been applied yet, remembering them in ``{folder}/progress``."""
+    """Apply every batch that has landed and not been applied yet, remembering them in ``{folder}/progress``.
+
+    As long as nothing has ever landed, an empty batch is applied, which sets up the stored tables.
+    """
     writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/progress")
     query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
+    if not files.names_in(stream.sparkSession, f"{folder}/progress/commits"):
+        apply_batch(stream.sparkSession.createDataFrame([], stream.schema), 0)

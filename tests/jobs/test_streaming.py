@@ -26,6 +26,10 @@ def test_a_table_is_taken_in_several_batches(run):
     assert len(list((run.folder / "progress" / "commits").glob("[0-9]*"))) > 1
 
 
+def test_a_stream_on_which_nothing_has_landed_keeps_an_empty_table(spark, land):
+    assert streaming.stream_daily_aggregates(spark, land("hourly_obs", [])).collect() == []
+
+
 def test_a_late_pull_fills_gaps_but_never_overwrites_a_newer_one(spark, land, tmp_path):
     def catch_up(delivery: str, pulls: list[dict]) -> list[tuple]:
         table = streaming.stream_payload_upsert(spark, land("api_payloads", pulls, delivery), tmp_path)

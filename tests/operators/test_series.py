@@ -133,7 +133,7 @@ def probes(frame, series) -> DataFrame:
         start = datetime(1969, 12, 23) + pd.Timedelta(minutes=int(generator.integers(0, 300) ** 2))
         rows.append((number, location, start, start + pd.Timedelta(hours=int(generator.integers(0, 40) ** 2))))
     asked = frame(rows, "probe int, location_id bigint, start timestamp_ntz, end timestamp_ntz")
-    return asked.join(HOURLY.spans(series), "location_id", "left")
+    return HOURLY.with_spans(asked, series)
 
 
 def test_a_lookup_finds_the_latest_earlier_row_or_else_the_first(series, hours, probes, timeline):

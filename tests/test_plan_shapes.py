@@ -2,6 +2,7 @@
 
 import pytest
 
+from skyloom.operators.residuals import sigma_bands
 from skyloom.plans import evaluation, features, imputation, profiling, serving
 from skyloom.sources.tables import hourly_rows
 
@@ -49,5 +50,17 @@ def test_lookups_are_partitioned_equi_joins(plan_of, job):
     assert not [step for step in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition") if step in plan]
 
 
+def test_a_huge_group_is_split_in_a_join_even_if_it_is_grouped_again_afterwards(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    scored = session.range(0, 50_000, 1, 8).selectExpr("if(id % 50 = 0, id, 1) as run", "sin(id) as residual")
+    bands = sigma_bands(scored, ["run"])
+    assert sum(row.n_samples for row in bands.collect()) == 50_000
+    bands.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "EqualTo(dataset,test)" in plan_of(evaluation.prediction_head_and_tail)

@@ -10,6 +10,7 @@ from skyloom.operators import groups
 from skyloom.operators.encoding import CategoryEncoder
 from skyloom.operators.scaling import Scaler
 from skyloom.sources import files
+from skyloom.sources.sinks import write_csv
 from skyloom.sources.store import StoredTable
 from skyloom.workspace import CHECKPOINT_SETTING, materialize, shared_folder
 
@@ -20,12 +21,12 @@ JANUARY, MARCH = date(2024, 1, 5), date(2024, 3, 5)
 def test_an_upsert_keeps_the_newest_row_and_leaves_other_periods_untouched(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path), "day")
     table.upsert(frame([(JANUARY, 1, 1.0), (MARCH, 2, 2.0)], SCHEMA), ["day"], ["revision"])
-    january_files = table.read(["2024-01"]).inputFiles()
+    january_files = table.read([202401]).inputFiles()
     touched = table.upsert(frame([(MARCH, 1, 9.0), (MARCH, 3, None)], SCHEMA), ["day"], ["revision"])
 
-    assert touched == ["2024-03"] and table.version() == 2
+    assert touched == [202403] and table.version() == 2
     assert sorted(map(tuple, table.read().collect())) == [(JANUARY, 1, 1.0), (MARCH, 3, None)]
-    assert table.read(["2024-01"]).inputFiles() == january_files
+    assert table.read([202401]).inputFiles() == january_files
 
 
 @pytest.mark.parametrize("broadcast_limit", [0, 10], ids=["shuffled", "broadcast"])
@@ -45,6 +46,13 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_named(spark, fram
     assert table.read().columns == ["day", "revision", "temp"] and table.read().isEmpty()
 
 
+def test_an_export_never_replaces_someone_elses_files(frame, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(InputError, match="notes.txt"):
+        write_csv(frame([], SCHEMA), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_version_cannot_be_published_twice(spark, tmp_path):
     files.publish_document(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(SkyloomError, match="another process"):
