@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skyloom.errors import require
-from skyloom.functions.basics import holds, is_constant, named, quoted
+from skyloom.functions.basics import doubles, holds, is_constant, named, quoted
 from skyloom.operators.distributions import value_counts
 from skyloom.operators.reshape import (
     COLUMN_INDEX,
