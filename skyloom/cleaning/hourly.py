@@ -74,11 +74,12 @@ class HourlyPreprocessor(Step):
         return self
 
     def clean(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
-        """Clip and fill, keeping all columns and adding the clipper's ``clipped``.
+        """Clip and fill, adding the clipper's ``clipped``. Only the columns that are never features go.
 
         No value is carried across the series of ``timeline``; divide it by split to keep splits apart.
         """
         self.require_fitted()
+        rows = rows.drop(*NEVER_FEATURES)
         clipped = with_statistics(self.clipper.transform(rows), self.precip_medians, self.clipper.keys)
         precip = F.coalesce(dry_where_rain_is_ruled_out(rows), "_median", F.lit(0.0))
         filled = clipped.withColumn("precip", precip).drop("_median")

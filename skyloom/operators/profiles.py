@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from skyloom.errors import require
-from skyloom.functions.basics import doubles, holds, is_constant, named, quoted
+from skyloom.functions.basics import column, holds, is_constant, named, quoted
 from skyloom.operators.distributions import value_counts
 from skyloom.operators.reshape import (
     COLUMN_INDEX,
@@ -139,12 +139,13 @@ def repeated_columns(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
 
     Each cell sets one bit per column of its row that it agrees with. The bits that survive mark copies.
     """
-    packed = rows.select(*keys, doubles(columns).alias("cells"))
-    cells = packed.select("*", F.posexplode_outer("cells").alias(COLUMN_INDEX, "value"))
+    # In Spark NaN equals NaN, and comparing values that cannot be null takes far less code.
+    known = {f"_c{index}": F.coalesce(column(name), F.lit(math.nan)) for index, name in enumerate(columns)}
+    cells = cells_of(rows.select(*keys, *named(known)), [*keys, *known], known)
     masks, lowest_bits = [], []
     for first in range(0, len(columns), _MASK_BITS):
         others = range(first, min(first + _MASK_BITS, len(columns)))
-        agreement = " | ".join(f"if(value <=> get(cells, {other}), {1 << (other - first)}L, 0L)" for other in others)
+        agreement = " | ".join(f"if(value = _c{other}, {1 << (other - first)}L, 0L)" for other in others)
         masks.append(F.expr(f"nullif(bit_and({agreement}), 0L) as mask{first}"))
         lowest_bits.append(F.expr(f"{first} + bit_count((mask{first} & -mask{first}) - 1)"))
     merged = cells.groupBy(*keys, COLUMN_INDEX).agg(F.count("*").alias("n_rows"), *masks)

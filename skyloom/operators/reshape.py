@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from skyloom.functions.basics import named, quoted
+from skyloom.operators.groups import first_rows
 
 COLUMN_INDEX = "column_index"
 
@@ -63,13 +64,15 @@ def per_column(
 ) -> DataFrame:
     """The ``aggregates`` of the cells, per group and ``column_name``.
 
-    Without keys every column gets a row, even if it has no cells. The aggregates then also see one cell of
-    nulls, which they must skip.
+    Without keys, a column that has no cells gets a row too, with the aggregates of nothing.
     """
+    summaries = cells.groupBy(*keys, COLUMN_INDEX).agg(*named(aggregates))
     if not keys:
-        indexes = cells.sparkSession.range(0, len(columns), numPartitions=1).selectExpr(f"int(id) as {COLUMN_INDEX}")
-        cells = cells.unionByName(indexes, allowMissingColumns=True)
-    return with_column_names(cells.groupBy(*keys, COLUMN_INDEX).agg(*named(aggregates)), columns)
+        every_index = F.expr(f"explode(sequence(0, {len(columns) - 1})) as {COLUMN_INDEX}")
+        blanks = cells.limit(0).agg(*named(aggregates)).select("*", every_index, F.lit(True).alias("_is_blank"))
+        both = summaries.withColumn("_is_blank", F.lit(False)).unionByName(blanks)
+        summaries = first_rows(both, [COLUMN_INDEX], ["_is_blank"]).drop("_is_blank")
+    return with_column_names(summaries, columns)
 
 
 def total(name: str) -> Column:

@@ -66,7 +66,8 @@ def chained_imputation(
     measures = ("solarradiation", *SOLAR_PREDICTORS)
     nulls = F.expr(" + ".join(f"int({name} is null)" for name in measures))
     days = materialize(daily_rows(spark, input_dir, *measures).withColumn("n_imputed", nulls))
-    forest = TreeSettings(trees, max_depth=depth, min_leaf_rows=_LEAF_ROWS, seed=seed)
+    # The solar measures tend to be missing together. Hiding some from each split lets cloud and humidity speak.
+    forest = TreeSettings(trees, max_depth=depth, min_leaf_rows=_LEAF_ROWS, feature_share=0.5, seed=seed)
     imputer = ChainedImputer(measures, forest=forest, max_sweeps=max_sweeps, tolerance=tolerance)
     filled = imputer.fit_transform(days)
     imputer.save(spark, f"{output_folder(spark, output_dir, 'chained_imputation')}/imputer")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyloom.errors import InputError
 from skyloom.features.history import History
 from skyloom.operators import gaps, lookups, splits
-from skyloom.operators.timeline import BLOCK_STEPS_SETTING, HOURLY
+from skyloom.operators.timeline import BLOCK_STEPS_SETTING, HOURLY, Timeline
 from tests.brute_force import ROW_KEY, assert_close, interpolated, interpolated_in_time
 
 
@@ -115,6 +115,15 @@ def test_rolling_statistics_carry_over_between_batches_and_forget_a_spike_exactl
     assert set(rolled.value_roll10d_std[15:]) == {0.0} and set(rolled.value_roll10d_mean[15:]) == {0.1}
 
 
+def test_series_may_have_any_key_and_time_columns(frame):
+    rows = [("tank", datetime(2024, 1, 1, hour), level) for hour, level in {0: 1.0, 2: 3.0}.items()]
+    readings = frame(rows, "sensor string, at timestamp_ntz, level double")
+    timeline = Timeline("hour", keys=("sensor",), time="at").sized_for(readings)
+    filled = gaps.interpolate(gaps.regular_grid(readings, timeline), timeline, ["level"])
+    featured = in_order(History(["level"], (1,), (2,), window_unit="h").add_columns(filled, timeline), ["at"])
+    assert_close(featured[["level_lag1", "level_roll2h_mean"]], [[np.nan, 1], [1, 1.5], [2, 2.5]])
+
+
 def test_targets_are_taken_by_rows_or_by_the_clock(series, hours, timeline):
     by_rows = in_order(splits.with_next_rows(series, timeline, ["value"], [1, 9]))
     by_clock = in_order(splits.with_clock_targets(series, timeline, "value", [1, 9]))
