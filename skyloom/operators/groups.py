@@ -5,21 +5,34 @@ large group over many. Those that take ``bounded`` use the plain window when the
 every group fits in a task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, NumericType, StructType, TimestampNTZType, TimestampType
 
 from skyloom.functions.basics import ColumnOrName, named
 from skyloom.workspace import materialize
 
-# So many rows of a few fixed-width keys make a hash table of about a hundred megabytes.
-MAX_BROADCAST_KEYS = 2_000_000
+MAX_BROADCAST_BYTES = 48 << 20
 
+_BYTES_PER_FIELD = 8
 
-def broadcast_if_few(keys: DataFrame, n_rows: int) -> DataFrame:
-    """``keys``, marked for broadcast if its counted ``n_rows`` allow that. Otherwise a join shuffles them."""
-    return F.broadcast(keys) if n_rows <= MAX_BROADCAST_KEYS else keys
+
+def _max_bytes(data_type: DataType) -> float:
+    if isinstance(data_type, StructType):
+        return _BYTES_PER_FIELD + sum(_max_bytes(field.dataType) for field in data_type)
+    is_fixed = isinstance(data_type, NumericType | BooleanType | DateType | TimestampType | TimestampNTZType)
+    return _BYTES_PER_FIELD if is_fixed else math.inf
+
+
+def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
+    """``rows``, marked for broadcast if their counted number and fixed width prove them small.
+
+    Any other table is joined by a shuffle as usual.
+    """
+    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_BYTES / _max_bytes(rows.schema) else rows
 
 
 def first_rows(

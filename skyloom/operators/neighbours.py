@@ -8,10 +8,11 @@ whether it lies in the thick of the data or far outside it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skyloom.operators.groups import first_rows
+from skyloom.functions.basics import named
+from skyloom.operators.groups import broadcast_if_small, first_rows
 from skyloom.workspace import materialize
 
 _GRID_BITS = 48
@@ -38,18 +39,19 @@ def _on_grid(donors: DataFrame, dimensions: range) -> DataFrame:
 
 def _cells(
     donors: DataFrame, keys: Sequence[str], dimensions: range, step: int, leaf_size: int
-) -> tuple[DataFrame, int]:
-    """Cells by their number of ``_bits`` per axis, and the number at which none exceeds ``leaf_size``."""
+) -> tuple[DataFrame, list[Row]]:
+    """Cells by their number of ``_bits`` per axis, and the sizes of the levels down to the first roomy one."""
     address = [F.expr(f"shiftright(_grid{d}, {_GRID_BITS} - _bits) as _child{d}") for d in dimensions]
     box = [F.expr(f"{end}(_at{d}) as _{end}{d}") for d in dimensions for end in ("min", "max")]
+    sizes = {"n_cells": F.count("*"), "n_donors": F.sum("_donors"), "fullest": F.max("_donors")}
     for finest in range(_BITS_PER_ATTEMPT, _GRID_BITS + 1, _BITS_PER_ATTEMPT):
-        levels = donors.withColumn("_bits", F.expr(f"explode(sequence({step}, {finest}, {step}))"))
-        cells = materialize(levels.groupBy(*keys, "_bits", *address).agg(F.count("*").alias("_donors"), *box))
-        fullest = dict(cells.groupBy("_bits").agg(F.max("_donors")).collect())
-        roomy = [bits for bits in range(step, finest + 1, step) if fullest.get(bits, 0) <= leaf_size]
-        if roomy:
-            return cells, roomy[0]
-    return cells, _GRID_BITS
+        copies = donors.withColumn("_bits", F.expr(f"explode(sequence({step}, {finest}, {step}))"))
+        cells = materialize(copies.groupBy(*keys, "_bits", *address).agg(F.count("*").alias("_donors"), *box))
+        levels = sorted(cells.groupBy(F.col("_bits").alias("bits")).agg(*named(sizes)).collect())
+        crowded = sum(level.fullest > leaf_size for level in levels)
+        if not levels or crowded < len(levels):
+            break
+    return cells, levels[: crowded + 1]
 
 
 def nearest_donors(
@@ -75,7 +77,7 @@ def nearest_donors(
     eligible = first_rows(donors, point, tie_order, count)
     located = [F.col(axis).alias(f"_at{d}") for d, axis in enumerate(axes)]
     placed = _on_grid(materialize(eligible.select(*keys, *located, F.struct("*").alias("donor"))), dimensions)
-    cells, leaf_bits = _cells(placed, keys, dimensions, step, _DONORS_PER_LEAF_AND_NEIGHBOUR * count)
+    cells, levels = _cells(placed, keys, dimensions, step, _DONORS_PER_LEAF_AND_NEIGHBOUR * count)
 
     sides = [(f"_min{d} - `{axis}`", f"`{axis}` - _max{d}") for d, axis in enumerate(axes)]
     nearest = _closeness([f"greatest({below}, {above}, 0d)" for below, above in sides], compare_squares)
@@ -87,19 +89,20 @@ def nearest_donors(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     frontier = queries.select(*point).repartition(cores, *point).distinct()
     frontier = frontier.selectExpr("*", "double('infinity') as _reach", *[f"0L as {name}" for name in cell])
-    for bits in range(step, leaf_bits + 1, step):
+    for level in levels:
         parents = {name: F.shiftright(f"_child{d}", step) for d, name in enumerate(cell)}
-        children = cells.where(F.col("_bits") == bits).withColumns(parents)
+        children = cells.where(F.col("_bits") == level.bits).withColumns(parents)
         frontier = (
-            frontier.join(children, [*keys, *cell])
+            frontier.join(broadcast_if_small(children, level.n_cells), [*keys, *cell])
             .where(within_reach)
             .withColumn("_reach", F.least("_reach", surely_enough))
             .where(within_reach)
             .select(*point, "_reach", *[F.col(f"_child{d}").alias(name) for d, name in enumerate(cell)])
         )
 
+    leaf_bits, n_donors = (levels[-1].bits, levels[-1].n_donors) if levels else (0, 0)
     leaf = {name: F.shiftright(f"_grid{d}", _GRID_BITS - leaf_bits) for d, name in enumerate(cell)}
-    leaves = placed.withColumns(leaf)
+    leaves = broadcast_if_small(placed.withColumns(leaf), n_donors)
     gaps = [f"_at{d} - `{axis}`" for d, axis in enumerate(axes)]
     candidates = frontier.join(leaves, [*keys, *cell]).withColumn("_closeness", _closeness(gaps, compare_squares))
     order = ["_closeness", *[F.col("donor")[name] for name in tie_order]]

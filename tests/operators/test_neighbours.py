@@ -2,11 +2,14 @@ import numpy as np
 import pytest
 
 from skyloom.cleaning.donors import DonorImputer
+from skyloom.operators import groups
 from skyloom.operators.neighbours import nearest_donors
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, groups.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
 @pytest.mark.parametrize("axes", [["x"], ["x", "y"]], ids=["line", "plane"])
-def test_the_nearest_donors_are_those_of_a_full_comparison(frame, axes):
+def test_the_nearest_donors_are_those_of_a_full_comparison(frame, monkeypatch, axes, broadcast_limit):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_limit)
     generator = np.random.default_rng(11)
     # A third of the donors share one point, one lies far out, and one group has fewer than five.
     points = np.vstack([generator.normal(size=(600, 2)).round(1), np.zeros((300, 2)), [[4000.0, -4000.0]]]).tolist()

@@ -65,6 +65,13 @@ def test_quantiles_are_exact(sliced_rows, table, bounded):
     assert_close(found[list(wanted)], table.groupby("key").value.quantile(list(wanted.values())).unstack())
 
 
+def test_only_few_rows_of_a_fixed_width_are_marked_for_broadcast(rows):
+    numbers = rows.drop("label")
+    assert groups.broadcast_if_small(numbers, 900) is not numbers
+    assert groups.broadcast_if_small(numbers, 10**7) is numbers
+    assert groups.broadcast_if_small(rows, 900) is rows
+
+
 def test_correlations_use_the_rows_that_each_pair_shares(rows, table):
     pairs = correlations(rows, MEASURES).toPandas()
     expected = table[MEASURES].assign(offset=table.offset - 1e9).corr()

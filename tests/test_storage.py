@@ -29,9 +29,9 @@ def test_an_upsert_keeps_the_newest_row_and_leaves_other_periods_untouched(spark
     assert table.read([202401]).inputFiles() == january_files
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10], ids=["shuffled", "broadcast"])
+@pytest.mark.parametrize("broadcast_limit", [0, 1000], ids=["shuffled", "broadcast"])
 def test_put_replaces_rows_by_key(spark, frame, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(groups, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_limit)
     table = StoredTable(spark, str(tmp_path), "day", "year")
     table.replace(frame([(JANUARY, 5, 1.0), (MARCH, 5, 2.0)], SCHEMA))
     table.put(frame([(MARCH, 1, 3.0)], SCHEMA), ["day"])
