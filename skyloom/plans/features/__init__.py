@@ -1,4 +1,4 @@
-"""Feature tables."""
+"""What models learn from: calendar, sun, wind and rain features, lags and rolling statistics."""
 
 from skyloom.plans.features.climate import (
     condition_season_interactions,

@@ -38,6 +38,13 @@ def test_put_replaces_rows_by_key(spark, frame, tmp_path, monkeypatch, broadcast
     assert sorted(map(tuple, table.read().collect())) == [(JANUARY, 5, 1.0), (MARCH, 1, 3.0)]
 
 
+def test_a_table_cannot_be_updated_by_another_period_than_its_own(spark, frame, tmp_path):
+    rows = frame([(JANUARY, 1, 1.0)], SCHEMA)
+    StoredTable(spark, str(tmp_path), "day", "year").replace(rows)
+    with pytest.raises(InputError, match="divided by year"):
+        StoredTable(spark, str(tmp_path), "day", "month").upsert(rows, ["day"], ["revision"])
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_named(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path), "day")
     with pytest.raises(InputError, match="no table"):
