@@ -76,7 +76,7 @@ def canonical_url(url: Column) -> Column:
     origin = F.regexp_replace(F.lower(F.concat(scheme, host)), r"^(http:.*):80$|^(https:.*):443$", "$1$2")
     kept = F.filter(F.split(query, "&"), lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETERS))
     resource = F.concat(origin, F.when(path == "", "/").otherwise(path))
-    rebuilt = F.rtrim(F.concat(resource, F.lit("?"), F.array_join(F.sort_array(kept), "&")), F.lit("?"))
+    rebuilt = F.concat_ws("?", resource, F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit("")))
     return F.when(scheme != "", rebuilt).otherwise(url)
 
 
