@@ -19,6 +19,8 @@ STATUS_OF_BODY = {
     '{"days": []} and more': "malformed",
     '{"days": []}, {"days": []}': "malformed",
     '[{"days": []}]': "malformed",
+    '{"days":[]}],"x":[1': "malformed",
+    '{"days":[]},{}],"x":[1': "malformed",
     "{'days': []}": "malformed",
     "null": "malformed",
     "Too many requests": "malformed",
