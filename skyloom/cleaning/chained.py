@@ -10,23 +10,18 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.concurrency import MAX_PARALLEL_JOBS, in_parallel
+from skyloom.concurrency import in_parallel
 from skyloom.errors import require
-from skyloom.functions.basics import clamp, column, doubles, named, quoted
+from skyloom.functions.basics import clamp, column, doubles, quoted
 from skyloom.models.learners import TreeSettings, laid_out_for_fitting
 from skyloom.operators.fitted import Step, learned
 from skyloom.operators.profiles import Description, describe
+from skyloom.operators.reshape import present
 from skyloom.workspace import materialize
 
-SMALL_FOREST = TreeSettings(max_trees=10, max_depth=5, min_leaf_rows=20)
-
-# The grid on which rows are summed up, about how many cells five measures fill, and the share a tree sees.
-_CELLS_PER_DEVIATION = 3
-_TYPICAL_CELLS = 50_000
-_CELLS_PER_TREE = 0.9
-
-# Spark ML wants leaves to hold less than half of the total weight.
-_MAX_LEAF_SHARE = 0.25
+# Leaves of this size keep a single faulty reading from becoming an estimate.
+FOREST = TreeSettings(max_trees=50, max_depth=5, min_leaf_rows=20)
+MAX_SWEEPS = 5
 
 
 def _guess(name: str) -> str:
@@ -41,24 +36,25 @@ def _previous(name: str) -> str:
 class ChainedImputer(Step):
     """Fills the nulls of ``targets`` with random forests over each other and the ``inputs``.
 
-    Nulls start as their column's mean. A sweep re-estimates the inputs side by side (if ``refine_inputs``)
-    and then the targets one by one, those with the fewest nulls first, each from a forest fitted on the rows
-    where it was observed. Sweeps end when no target's estimates move by more than ``tolerance`` standard
-    deviations. Only the targets are changed in the result; one that was never observed becomes 0.
+    Nulls start as their column's mean. A sweep re-estimates the inputs side by side and then the targets one by
+    one, those with the fewest nulls first, each from a forest fitted on all rows where it was observed. Sweeps end
+    when no target's estimates move by more than ``tolerance`` standard deviations. Only the targets are changed in
+    the result; one that was never observed becomes 0. Columns of the ``row_key``, where present, help to spread
+    rows with equal measures over the tasks.
     """
 
     targets: Sequence[str]
     inputs: Sequence[str] = ()
-    forest: TreeSettings = SMALL_FOREST
-    max_sweeps: int = 5
+    forest: TreeSettings = FOREST
+    max_sweeps: int = MAX_SWEEPS
     tolerance: float = 0.1
-    refine_inputs: bool = True
+    row_key: Sequence[str] = ("location_id", "datetime")
     described: dict[str, Description] = learned()
     sweeps: list[dict[str, RandomForestRegressionModel]] = learned()
 
     def fit(self, train: DataFrame) -> Self:
         """Fit the forests on materialized rows."""
-        self._fit_sweeps(train.select(*map(column, [*self.inputs, *self.targets])))
+        self._fit_sweeps(train.select(*map(column, [*present(train, self.row_key), *self.inputs, *self.targets])))
         return self
 
     def fit_transform(self, rows: DataFrame) -> DataFrame:
@@ -98,28 +94,15 @@ class ChainedImputer(Step):
     def _stages(self) -> list[list[str]]:
         """The columns of a sweep, in groups whose forests are fitted at the same time."""
         nulls = {name: own.n_rows - own.n_values for name, own in self.described.items() if own.n_values}
-        inputs = [name for name in self.inputs if self.refine_inputs and nulls.get(name)]
+        inputs = [name for name in self.inputs if nulls.get(name)]
         targets = sorted((name for name in self.targets if name in nulls), key=nulls.get)
         return [inputs, *([name] for name in targets)] if len(self.described) > 1 else []
 
     def _fit_forest(self, guesses: DataFrame, name: str) -> RandomForestRegressionModel:
-        """Fit on grid cells in place of rows, each with the mean of its rows and their number as its weight.
-
-        Every row counts, but is read only once: the number of cells does not grow with the table.
-        """
-        steps = {_guess(other): own.deviation / _CELLS_PER_DEVIATION or 1.0 for other, own in self.described.items()}
-        centre = {other: F.rint(column(other) / steps[other]) * steps[other] for other in self._predictors(name)}
-        totals = {"label": F.round(F.avg(column(name)), 6), "weight": F.count("*").cast("double")}
-        cells = guesses.where(F.isnotnull(column(name))).groupBy(*named(centre)).agg(*named(totals))
-
-        n_rows = self.described[name].n_values
-        values = min(n_rows, _TYPICAL_CELLS) * len(centre) * self.forest.max_trees
-        examples = laid_out_for_fitting(self._with_features(cells, name), list(centre), values, MAX_PARALLEL_JOBS)
-        leaf_share = min(self.forest.min_leaf_rows / n_rows, _MAX_LEAF_SHARE)
-        weighted = {"weightCol": "weight", "minInstancesPerNode": 1, "minWeightFractionPerNode": leaf_share}
-        # A bootstrap would deprive each tree of a third of the cells, however many rows they stand for.
-        sampled = {"bootstrap": False, "subsamplingRate": self.forest.subsample * _CELLS_PER_TREE}
-        return self.forest.forest().setParams(**weighted, **sampled).fit(examples)
+        order = [*present(guesses, self.row_key), *self._predictors(name), "label"]
+        observed = guesses.withColumn("label", column(name)).where("label is not null").select(*order)
+        values = self.described[name].n_values * self.forest.max_trees
+        return self.forest.forest().fit(self._with_features(laid_out_for_fitting(observed, order, values), name))
 
     def _predictors(self, name: str) -> list[str]:
         return [_guess(other) for other in self.described if other != name]

@@ -41,7 +41,8 @@ class DonorImputer(Step):
     def transform(self, rows: DataFrame) -> DataFrame:
         """Fill materialized ``rows``. ``n_donors`` is null where nothing was missing."""
         is_missing = F.isnull(column(self.targets[0]))
-        return rows.where(~is_missing).unionByName(self.estimate(rows.where(is_missing)), allowMissingColumns=True)
+        estimated = materialize(self.estimate(rows.where(is_missing)))
+        return rows.where(~is_missing).unionByName(estimated, allowMissingColumns=True)
 
     def estimate(self, recipients: DataFrame) -> DataFrame:
         """Replace the targets of all ``recipients``, and add ``n_donors``, the number of neighbours used."""

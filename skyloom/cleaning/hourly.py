@@ -18,7 +18,7 @@ from skyloom.operators.outliers import OutlierClipper
 from skyloom.operators.reshape import measure_columns, present
 from skyloom.operators.selection import MAX_CORRELATION, MAX_LABELS, ColumnPruner
 from skyloom.operators.timeline import Timeline
-from skyloom.workspace import materialize
+from skyloom.workspace import materialize, stage
 
 # Bounds that hold for any place.
 CLIP_RANGES = {
@@ -85,7 +85,7 @@ class HourlyPreprocessor(Step):
         filled = clipped.withColumn("precip", precip).drop("_median")
         filled = fill_from_nearest(filled, timeline, present(rows, SLOWLY_CHANGING))
         is_dark = F.col("is_night").cast("boolean") if "is_night" in rows.columns else F.lit(False)
-        return self.gusts.transform(materialize(fill_solar_measures(filled, timeline, is_dark))).drop("n_donors")
+        return self.gusts.transform(stage(fill_solar_measures(filled, timeline, is_dark))).drop("n_donors")
 
     def transform(self, rows: DataFrame, timeline: Timeline) -> DataFrame:
         """Prepare any rows with what was learned."""

@@ -133,8 +133,7 @@ class WeatherImputer(Step):
 
     def _learn(self, train: DataFrame) -> Self:
         def forest(target: str, predictors: Sequence[str]) -> ChainedImputer:
-            imputer = ChainedImputer([target], present(train, predictors), max_sweeps=1, refine_inputs=False)
-            return imputer.fit(train)
+            return ChainedImputer([target], present(train, predictors)).fit(train)
 
         self.precip, self.direction, self.radiation = together(
             train.sparkSession,

@@ -40,17 +40,19 @@ def _calendar_features(rows: DataFrame, time: str) -> dict[str, Column]:
     }
 
 
-def _wind_features(rows: DataFrame) -> dict[str, Column]:
+def _wind_features(rows: DataFrame, calm_speed: float) -> dict[str, Column]:
     unknown = F.lit(None).cast("double")
     if "winddir" not in rows.columns:
         return wind.wind_features(unknown, unknown) | {"is_calm": F.lit(0)}
-    return wind.wind_features("winddir", "windspeed" if "windspeed" in rows.columns else unknown)
+    return wind.wind_features("winddir", "windspeed" if "windspeed" in rows.columns else unknown, calm_speed)
 
 
-def with_daily_features(rows: DataFrame, timeline: Timeline, history: History = DAILY_HISTORY) -> DataFrame:
+def with_daily_features(
+    rows: DataFrame, timeline: Timeline, history: History = DAILY_HISTORY, calm_speed: float = wind.CALM_SPEED
+) -> DataFrame:
     """Add calendar, day length and wind features and the ``history`` arrays, in place of sun times and direction."""
     extended = history.add_arrays(with_day_length(rows, timeline), timeline)
-    features = _calendar_features(rows, timeline.time) | _wind_features(rows)
+    features = _calendar_features(rows, timeline.time) | _wind_features(rows, calm_speed)
     kept = rows.drop("sunrise", "sunset", "winddir", *features).columns
     return extended.withColumns(features).selectExpr(*map(quoted, [*kept, *features, *history.arrays()]))
 

@@ -15,11 +15,12 @@ from skyloom.cleaning.weather import WeatherImputer
 from skyloom.features.daily import DAILY_HISTORY, temp_implied_by_moisture, with_daily_features
 from skyloom.features.history import History
 from skyloom.features.hourly import HOURLY_HISTORY, recent_temp, with_hourly_features
-from skyloom.models.forecaster import FIRST_GUESS
+from skyloom.functions.wind import CALM_SPEED
+from skyloom.models.forecaster import FIRST_GUESS, Forecaster
 from skyloom.operators.encoding import CategoryEncoder
 from skyloom.operators.gaps import regular_grid
 from skyloom.operators.reshape import columns_of_type
-from skyloom.operators.splits import HORIZONS, ahead, train_rows, with_next_rows, with_split
+from skyloom.operators.splits import HORIZONS, TRAIN_RATIO, ahead, train_rows, with_next_rows, with_split
 from skyloom.operators.timeline import Timeline
 from skyloom.sources.schemas import HOURLY_MEASURES
 from skyloom.workspace import materialize
@@ -28,7 +29,8 @@ TARGET = "temp"
 TARGETS = tuple(ahead(TARGET, h) for h in HORIZONS)
 
 # The observations that hourly models read. The risk of severe weather is missing far too often.
-HOURLY_INPUTS = (*(name for name in HOURLY_MEASURES if name != "severerisk"), "icon")
+MODEL_MEASURES = tuple(name for name in HOURLY_MEASURES if name != "severerisk")
+HOURLY_INPUTS = (*MODEL_MEASURES, "icon")
 
 
 def feature_columns(rows: DataFrame, timeline: Timeline) -> list[str]:
@@ -39,11 +41,13 @@ def feature_columns(rows: DataFrame, timeline: Timeline) -> list[str]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Materialized examples with a ``split``, one column per feature, and their label one-hot encoded."""
+    """Materialized examples with a ``split`` and one column per feature, and the fitted steps that made them."""
 
     rows: DataFrame
     timeline: Timeline
     encoder: CategoryEncoder
+    imputer: WeatherImputer | None = None
+    calm_speed: float = CALM_SPEED
 
     @classmethod
     def of(cls, featured: DataFrame, timeline: Timeline, history: History, encoder: CategoryEncoder) -> Self:
@@ -61,41 +65,65 @@ class TrainingSet:
         """The columns that tell about later rows: their temperature and their time."""
         return [ahead(name, h) for h in HORIZONS for name in (TARGET, self.timeline.time)]
 
+    def forecaster(self) -> Forecaster:
+        """A forecaster of these features, yet to be fitted, that keeps the steps which made them."""
+        return Forecaster(self.features, encoder=self.encoder, imputer=self.imputer, calm_speed=self.calm_speed)
 
-def daily_set(days: DataFrame, timeline: Timeline) -> TrainingSet:
+    def with_first_guess(self) -> DataFrame:
+        """``rows`` with the guess that a forecaster starts from."""
+        guess = temp_implied_by_moisture() if self.timeline.step == "day" else recent_temp()
+        return self.rows.withColumn(FIRST_GUESS, guess)
+
+
+def daily_set(days: DataFrame, timeline: Timeline, calm_speed: float = CALM_SPEED) -> TrainingSet:
     """The days that have every feature, with the next five such days as targets."""
     in_split = timeline.within("split")
-    featured = with_daily_features(with_split(days, timeline), in_split)
+    featured = with_daily_features(with_split(days, timeline), in_split, calm_speed=calm_speed)
     complete = DAILY_HISTORY.complete(featured).dropna(subset=[TARGET, "sealevelpressure"])
     labelled = with_next_rows(complete, in_split, [TARGET, timeline.time]).dropna(subset=TARGETS)
-    return TrainingSet.of(labelled, timeline, DAILY_HISTORY, CategoryEncoder("conditions", drop_first=True))
+    encoder = CategoryEncoder("conditions", drop_first=True)
+    return replace(TrainingSet.of(labelled, timeline, DAILY_HISTORY, encoder), calm_speed=calm_speed)
 
 
-def imputed_grid(split_hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> DataFrame:
-    """Every hour of each split, after rain, wind direction and radiation were imputed as learned on train."""
-    in_split = timeline.within("split")
+def imputed_grid(split_hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> tuple[DataFrame, WeatherImputer]:
+    """Every hour of each split with rain, wind direction and radiation imputed, and the imputer, fitted on train."""
+    in_split, imputer = timeline.within("split"), WeatherImputer(timeline.keys)
     located = split_hours.join(latitudes, "location_id", "left")
-    imputed = WeatherImputer(timeline.keys).fit_transform(located, in_split, F.col("split") == "train")
-    return regular_grid(imputed.select(*split_hours.columns), in_split)
+    imputed = imputer.fit_transform(located, in_split, F.col("split") == "train")
+    return regular_grid(imputed.select(*split_hours.columns), in_split), imputer
 
 
-def hourly_set(hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> TrainingSet:
+def hourly_set(
+    hours: DataFrame, timeline: Timeline, latitudes: DataFrame, train_ratio: float = TRAIN_RATIO
+) -> TrainingSet:
     """Every hour, observed or not, whose next five hours all have a temperature, with those as targets."""
     in_split = timeline.within("split")
-    grid = with_next_rows(imputed_grid(with_split(hours, timeline), timeline, latitudes), in_split, [TARGET])
-    labelled = with_hourly_features(grid, in_split, latitudes).dropna(subset=TARGETS)
+    grid, imputer = imputed_grid(with_split(hours, timeline, train_ratio), timeline, latitudes)
+    labelled = with_hourly_features(with_next_rows(grid, in_split, [TARGET]), in_split, latitudes).dropna(subset=TARGETS)
     timed = labelled.withColumns({ahead(timeline.time, h): timeline.advance(timeline.time, h) for h in HORIZONS})
-    return TrainingSet.of(timed, timeline, HOURLY_HISTORY, CategoryEncoder("icon"))
+    return replace(TrainingSet.of(timed, timeline, HOURLY_HISTORY, CategoryEncoder("icon")), imputer=imputer)
 
 
-def with_daily_outlook(days: DataFrame, timeline: Timeline, history: History = DAILY_HISTORY) -> DataFrame:
+def with_daily_outlook(days: DataFrame, timeline: Timeline, calm_speed: float = CALM_SPEED) -> DataFrame:
     """Feature columns and a first guess for every day, however short or patchy the history before it."""
-    lenient = replace(history, whole_windows=False)
-    featured = lenient.spread(with_daily_features(days, timeline, lenient))
+    lenient = replace(DAILY_HISTORY, whole_windows=False)
+    featured = lenient.spread(with_daily_features(days, timeline, lenient, calm_speed))
     return featured.withColumn(FIRST_GUESS, temp_implied_by_moisture())
 
 
-def with_hourly_outlook(hours: DataFrame, timeline: Timeline, latitudes: DataFrame) -> DataFrame:
-    """Feature columns and a first guess for every observed hour, from that hour and earlier ones only."""
+def with_hourly_outlook(
+    hours: DataFrame, timeline: Timeline, latitudes: DataFrame, imputer: WeatherImputer | None = None
+) -> DataFrame:
+    """Feature columns and a first guess for every observed hour, from that hour and earlier ones only.
+
+    Pass the ``imputer`` of a forecaster to give it the inputs that it was trained on. That bridges short gaps
+    towards the next value, but never touches the temperature.
+    """
+    hours = imputed_hours(hours, timeline, latitudes, imputer) if imputer else hours
     featured = with_hourly_features(regular_grid(hours, timeline), timeline, latitudes).where("not is_inserted")
     return HOURLY_HISTORY.spread(featured).withColumn(FIRST_GUESS, recent_temp())
+
+
+def imputed_hours(hours: DataFrame, timeline: Timeline, latitudes: DataFrame, imputer: WeatherImputer) -> DataFrame:
+    """``hours`` with rain, wind direction and radiation completed by a fitted imputer."""
+    return imputer.transform(hours.join(latitudes, "location_id", "left"), timeline).select(*hours.columns)

@@ -44,7 +44,7 @@ def monsoon_zone(direction: ColumnOrName) -> Column:
     )
 
 
-def wind_features(direction: ColumnOrName, speed: ColumnOrName) -> dict[str, Column]:
+def wind_features(direction: ColumnOrName, speed: ColumnOrName, calm_speed: float = CALM_SPEED) -> dict[str, Column]:
     """Zone flags, the direction's sine and cosine, the vector in which the air moves, and a calm flag.
 
     A null speed counts as calm, and a null direction makes everything but the calm flag 0.
@@ -61,7 +61,7 @@ def wind_features(direction: ColumnOrName, speed: ColumnOrName) -> dict[str, Col
         "winddir_cos": cosine,
         "u_wind": zero - speed * sine,
         "v_wind": zero - speed * cosine,
-        "is_calm": flag(speed <= CALM_SPEED),
+        "is_calm": flag(speed <= calm_speed),
     }
 
 

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.concurrency import in_parallel
+from skyloom.cleaning.weather import WeatherImputer
 from skyloom.errors import require
-from skyloom.models.learners import FeatureVector, TreeSettings, laid_out_for_fitting
+from skyloom.functions.wind import CALM_SPEED
+from skyloom.models.boosting import Booster, Examples, Order
+from skyloom.models.learners import FeatureVector, TreeSettings
 from skyloom.operators.encoding import CategoryEncoder
 from skyloom.operators.fitted import Step, learned
 from skyloom.operators.splits import HORIZONS, ahead
@@ -21,14 +22,18 @@ log = logging.getLogger(__name__)
 FIRST_GUESS = "first_guess"
 FORECAST = "forecast"
 
+# For forecasters that are fitted without a search.
+USUAL_SETTINGS = TreeSettings(max_trees=150, learning_rate=0.1, max_depth=4, min_leaf_rows=10, feature_share=0.5)
+
 
 @dataclass
 class Forecaster(Step):
     """Predicts ``{target}_h{h}`` for every horizon h from the same features, with shared settings.
 
     Rows bring a ``first_guess`` of the target, from which boosting starts. The trees then only learn the
-    correction, so that one model suits cold and warm places alike. If some features are one-hot columns,
-    their ``encoder`` is kept with the models and applied to rows that lack them.
+    correction, so that one model suits cold and warm places alike. Whatever else shaped the features in training is
+    kept with the models, so that serving can repeat it: the ``encoder`` of the label, the ``imputer`` of the measures,
+    and the ``calm_speed`` up to which wind counts as calm.
 
     Fitting takes three calls, so that a search can reuse the examples: ``fit_inputs``, ``examples``, ``fit``.
     """
@@ -37,8 +42,10 @@ class Forecaster(Step):
     horizons: Sequence[int] = HORIZONS
     target: str = "temp"
     encoder: CategoryEncoder | None = None
+    imputer: WeatherImputer | None = None
+    calm_speed: float = CALM_SPEED
     vector: FeatureVector = learned()
-    models: dict[str, GBTRegressionModel | None] = learned()
+    models: dict[str, Booster] = learned()
 
     @property
     def labels(self) -> dict[int, str]:
@@ -50,36 +57,33 @@ class Forecaster(Step):
         self.vector = FeatureVector(self.features, ahead(self.target, self.horizons[0])).fit(train)
         return self
 
-    def examples(self, rows: DataFrame, row_key: Sequence[str], *keep: str) -> DataFrame:
-        """``rows`` as materialized ``features`` and ``labels``, the form that searches and ``fit`` read."""
+    def examples(self, rows: DataFrame, row_key: Sequence[str], roles: str | None = None) -> Examples:
+        """``rows`` in the form that searches and ``fit`` read."""
         labels = [(F.col(ahead(self.target, h)) - self._guess()).alias(name) for h, name in self.labels.items()]
-        packed = self.vector.transform(rows, *row_key, *keep, *labels)
-        return laid_out_for_fitting(packed, row_key, self.vector.train_values, len(self.horizons))
-
-    def fit(self, examples: DataFrame, settings: TreeSettings) -> Self:
-        """Fit all horizons side by side, each on the examples that have its target."""
-
-        def fit_one(label: str) -> GBTRegressionModel | None:
-            labelled = examples.select("features", F.col(label).alias("label")).dropna(subset="label")
-            if labelled.isEmpty():
-                log.warning("no train row has a value for %s; its forecast is the first guess", label)
-                return None
-            return settings.booster().fit(labelled)
-
-        fitted = in_parallel(examples.sparkSession, fit_one, self.labels.values())
-        self.models = {f"h{h}": model for h, model in zip(self.horizons, fitted)}
+        packed = self.vector.transform(rows, *row_key, *([roles] if roles else []), *labels)
+        return Examples(packed, row_key, list(self.labels.values()), roles)
+
+    def fit(self, examples: Examples, settings: TreeSettings) -> Self:
+        """Fit all horizons side by side, each on the examples of fold 0 that have its target."""
+        outcomes = examples.fit([Order(settings, label) for label in self.labels.values()])
+        self.models = {f"h{h}": outcome.model for h, outcome in zip(self.horizons, outcomes)}
+        for name, model in self.models.items():
+            if not model.n_trees:
+                log.warning("no train row has a target for %s; its forecast is the first guess", name)
         return self
 
+    def fit_rows(self, train: DataFrame, row_key: Sequence[str], settings: TreeSettings) -> Self:
+        """All three calls at once, on materialized rows."""
+        return self.fit_inputs(train).fit(self.examples(train, row_key), settings)
+
     def predict(self, rows: DataFrame, *keep: str, horizons: Sequence[int] | None = None) -> DataFrame:
         """The columns to ``keep``, and ``forecast_h{h}`` for the given horizons, by default all."""
         self.require_fitted()
-        rows = self.vector.transform(self.encoded(rows), *keep, self._guess().alias("_guess"))
+        forecasts = []
         for h in horizons or self.horizons:
             require(f"h{h}" in self.models, f"there is no model for horizon {h}, only for {list(self.horizons)}")
-            model = self.models[f"h{h}"]
-            corrected = rows.withColumn("prediction", F.lit(0.0)) if model is None else model.transform(rows)
-            rows = corrected.withColumn(ahead(FORECAST, h), F.expr("_guess + prediction")).drop("prediction")
-        return rows.drop("features", "_guess")
+            forecasts.append((F.col("_guess") + self.models[f"h{h}"].prediction()).alias(ahead(FORECAST, h)))
+        return self.vector.transform(self.encoded(rows), *keep, self._guess().alias("_guess")).select(*keep, *forecasts)
 
     def encoded(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the one-hot columns of the fit."""
@@ -93,8 +97,8 @@ class Forecaster(Step):
         return {"missing": sorted(used - offered), "extra": sorted(offered - used)}
 
     def model_paths(self, folder: str) -> dict[str, str]:
-        """Where ``save`` puts each horizon's Spark ML model."""
-        return {name: f"{folder}/models/{name}" for name, model in self.models.items() if model is not None}
+        """Where ``save`` puts each horizon's model."""
+        return {name: f"{folder}/models/{name}" for name in self.models}
 
     def _guess(self) -> Column:
         return F.coalesce(FIRST_GUESS, F.lit(self.vector.target_mean))

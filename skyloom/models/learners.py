@@ -1,19 +1,12 @@
-"""Spark ML's regressors behind one set of settings, and the feature vectors that they read."""
+"""The settings of tree ensembles, Spark ML's forests and ridge regression, and the feature vectors that they read."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    LinearRegression,
-    LinearRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,78 +17,62 @@ from skyloom.operators.profiles import describe
 from skyloom.operators.reshape import small_table
 from skyloom.workspace import materialize
 
-# A task gets at least enough values to outweigh its start, and at most as many as are cheap to cache.
+IMPORTANCE_SCHEMA = "feature_name string, importance double, place int"
+
+# A task gets at least enough values to outweigh its start. Beyond the first few, tasks grow to what is cheap to cache.
 _MIN_VALUES_PER_TASK = 500_000
 _MAX_VALUES_PER_TASK = 16_000_000
-
-# The resolution of features for trees. The upper limit keeps a few huge values from blurring all others.
-_STEPS_PER_DEVIATION = 16
-_MAX_STEP = 1.0
+_SMALL_TASKS = 8
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Settings of a tree ensemble. ``subsample`` is a share of rows per tree, ``feature_share`` per node.
+    """Settings of a tree ensemble.
 
-    Boosting reads all rows once for every level of every tree. ``max_passes`` limits that number, and with it
-    the run time, whatever the depth: deeper trees are then fewer.
+    ``subsample`` is a share of rows per tree. ``feature_share`` applies per tree in boosting and per node in a forest.
+    The penalties ``l1`` and ``l2`` on leaf values apply to boosting only.
     """
 
-    max_trees: int = 30
+    max_trees: int = 100
     learning_rate: float = 0.1
     max_depth: int = 4
     min_leaf_rows: int = 3
     subsample: float = 1.0
     feature_share: float = 1.0
     min_gain: float = 0.0
-    max_passes: int | None = None
+    l1: float = 0.0
+    l2: float = 1.0
     seed: int = 42
 
     def __post_init__(self) -> None:
         require(min(self.max_trees, self.max_depth, self.min_leaf_rows) >= 1, f"tree sizes must be positive: {self}")
-        require(self.max_passes is None or self.max_passes >= 1, "a fit needs at least one pass")
+        require(min(self.min_gain, self.l1, self.l2, self.seed) >= 0, f"penalties and seed must not be negative: {self}")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(all(0 < share <= 1 for share in shares), f"rate and shares must lie in (0, 1]: {self}")
 
-    def booster(self) -> GBTRegressor:
-        """Gradient-boosted trees on ``features`` and ``label``."""
-        affordable = self.max_trees if self.max_passes is None else math.ceil(self.max_passes / self.max_depth)
-        return GBTRegressor(maxIter=min(self.max_trees, affordable), stepSize=self.learning_rate, **self._shared())
-
-    def boost_until_level(self, train: DataFrame, val: DataFrame, min_improvement: float) -> GBTRegressionModel:
-        """Add trees for as long as each lowers the squared error on ``val`` by the share ``min_improvement``."""
-        examples = train.withColumn("_is_val", F.lit(False)).unionByName(val.withColumn("_is_val", F.lit(True)))
-        return self.booster().setParams(validationIndicatorCol="_is_val", validationTol=min_improvement).fit(examples)
-
     def forest(self) -> RandomForestRegressor:
         """A random forest on ``features`` and ``label``."""
-        return RandomForestRegressor(numTrees=self.max_trees, **self._shared())
-
-    def _shared(self) -> dict:
-        return {
-            "maxDepth": self.max_depth,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "minInfoGain": self.min_gain,
-            "subsamplingRate": self.subsample,
-            "featureSubsetStrategy": "all" if self.feature_share == 1 else str(self.feature_share),
-            "seed": self.seed,
-        }
+        return RandomForestRegressor(
+            numTrees=self.max_trees,
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            minInfoGain=self.min_gain,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
+            seed=self.seed,
+        )
 
 
 @dataclass
 class FeatureVector(Step):
     """Packs those ``candidates`` that vary on train into the vector ``features``.
 
-    Features are centred on their train means, so the 0 that stands in for a null is a neutral value. Unless
-    ``exact``, they are also counted in whole steps of a small fraction of their deviation. Trees split at
-    only a few dozen values anyway, and finding those among fewer distinct ones is much faster.
+    Features are centred on their train means, so the 0 that stands in for a null is a neutral value.
     """
 
     candidates: Sequence[str]
     target: str
-    exact: bool = False
     means: dict[str, float] = learned()
-    steps: dict[str, float] = learned()
     target_mean: float = learned()
     train_rows: int = learned()
 
@@ -111,11 +88,10 @@ class FeatureVector(Step):
         return self.train_rows * len(self.columns)
 
     def fit(self, train: DataFrame) -> Self:
-        """Learn the means and deviations of the features and the mean of the target, in one pass."""
+        """Learn the means of the features and of the target, in one pass."""
         described = describe(train, [*self.candidates, self.target])
         varying = [name for name in self.candidates if described[name].deviation]
         self.means = {name: described[name].mean for name in varying}
-        self.steps = {name: min(described[name].deviation / _STEPS_PER_DEVIATION, _MAX_STEP) for name in varying}
         self.target_mean, self.train_rows = described[self.target].mean, described[self.target].n_rows
         return self
 
@@ -123,16 +99,12 @@ class FeatureVector(Step):
         """The columns to ``keep`` and ``features``, whose entries are taken by name. Fails if one is missing."""
         missing = sorted(set(self.columns) - set(rows.columns))
         require(not missing, f"the model's features {missing} are missing")
-        entries = [self._entry_sql(name) for name in self.columns] or ["0d"]
+        entries = [f"coalesce({quoted(name)} - ({mean!r}d), 0d)" for name, mean in self.means.items()] or ["0d"]
         # With the size on record, Spark ML needs no job to find it out.
         size = {"ml_attr": {"num_attrs": len(entries)}}
         vector = array_to_vector(F.expr(f"array({', '.join(entries)})"))
         return rows.select(*keep, vector.alias("features", metadata=size))
 
-    def _entry_sql(self, name: str) -> str:
-        centred = f"{quoted(name)} - ({self.means[name]!r}d)"
-        return f"coalesce({centred if self.exact else f'rint(({centred}) * {1 / self.steps[name]!r}d)'}, 0d)"
-
 
 def require_finite(examples: DataFrame) -> None:
     """Fail if any ``label`` or element of ``features`` is not a finite number."""
@@ -142,18 +114,13 @@ def require_finite(examples: DataFrame) -> None:
     require(examples.where(~is_usable).isEmpty(), "the model inputs hold missing or infinite values")
 
 
-def partitions_for(spark: SparkSession, values: int, parallel_fits: int = 1) -> int:
-    """How many tasks suit a fit that reads so many ``values`` in each pass, while it shares the cluster."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / parallel_fits)
-    return max(1, min(cores, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
-
-
-def laid_out_for_fitting(examples: DataFrame, row_key: Sequence[str], values: int, parallel_fits: int = 1) -> DataFrame:
-    """Materialize examples in as many even partitions as ``partitions_for`` their values.
+def laid_out_for_fitting(examples: DataFrame, row_key: Sequence[str], values: int) -> DataFrame:
+    """Materialize examples in even partitions, as many as suit a fit that handles so many ``values`` in each pass.
 
-    Partition and order of a row depend only on its key, so a seed always draws the same random samples.
+    Spark ML samples by partition. Their number depends only on the data, and the partition and order of a row only on
+    its key, so a seed draws the same samples on any cluster.
     """
-    partitions = partitions_for(examples.sparkSession, values, parallel_fits)
+    partitions = max(1, min(_SMALL_TASKS, values // _MIN_VALUES_PER_TASK), math.ceil(values / _MAX_VALUES_PER_TASK))
     return materialize(examples.repartition(partitions, *row_key).sortWithinPartitions(*row_key))
 
 
@@ -166,12 +133,15 @@ def fit_ridge(examples: DataFrame, alpha: float = 1.0) -> LinearRegressionModel:
     return LinearRegression(solver="normal", standardization=False, regParam=penalty).fit(examples)
 
 
-def importance_table(spark: SparkSession, model: Model, vector: FeatureVector) -> DataFrame:
+def importance_ranking(importances: Sequence[float], vector: FeatureVector) -> list[dict]:
     """Each candidate feature's share of a tree ensemble's error reduction, and its ``place`` by that share."""
-    used = zip(vector.columns, model.featureImportances.toArray().tolist())
-    shares = dict.fromkeys(vector.candidates, 0.0) | dict(used)
-    ranking = [
+    shares = dict.fromkeys(vector.candidates, 0.0) | dict(zip(vector.columns, map(float, importances)))
+    return [
         {"feature_name": name, "importance": shares[name], "place": place}
         for place, name in enumerate(sorted(shares, key=lambda name: (-shares[name], name)), start=1)
     ]
-    return small_table(spark, ranking, "feature_name string, importance double, place int")
+
+
+def importance_table(spark: SparkSession, importances: Sequence[float], vector: FeatureVector) -> DataFrame:
+    """The ``importance_ranking`` as a table."""
+    return small_table(spark, importance_ranking(importances, vector), IMPORTANCE_SCHEMA)

@@ -6,14 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.errors import require
 from skyloom.functions.basics import column, named
 from skyloom.operators.groups import with_totals
 from skyloom.operators.reshape import COLUMN_INDEX, melt, small_table, with_column_names
 from skyloom.workspace import materialize
 
-MAX_TABLE_WIDTH = 10_000
-
 
 def cramers_v(rows: DataFrame, keys: Sequence[str], labels: Sequence[str], bounded: bool = False) -> DataFrame:
     """Pearson's ``chi2`` and ``cramers_v`` for every pair of label columns, per group.
@@ -89,17 +86,12 @@ def correlation_ratios(rows: DataFrame, measures: Sequence[str], labels: Sequenc
 def cross_table(rows: DataFrame, down: str, across: str) -> DataFrame:
     """Count and ``expected`` count of every combination of two labels, with both margins.
 
-    As in a pivot, the values of ``across`` must be few, which is checked; ``down`` may have any number.
+    The margins are tables, so either label may have any number of values. Their product is the result itself.
     """
     counts = materialize(rows.dropna(subset=[down, across]).groupBy(down, across).agg(F.count("*").alias("n_rows")))
-    margin = counts.groupBy(across).agg(F.sum("n_rows")).limit(MAX_TABLE_WIDTH + 1).collect()
-    require(len(margin) <= MAX_TABLE_WIDTH, f"{across} has over {MAX_TABLE_WIDTH} values; tabulate it downwards")
-    values, totals = [row[0] for row in margin], [row[1] for row in margin]
-    header = F.map_from_arrays(F.lit(values).cast("array<string>"), F.lit(totals).cast("array<bigint>"))
-
     down_total, across_total = f"{down}_total", f"{across}_total"
-    lines = counts.groupBy(down).agg(F.sum("n_rows").alias(down_total))
-    cells = lines.select("*", F.explode(header).alias(across, across_total)).join(counts, [down, across], "left")
-    expected = F.try_divide(column(down_total).cast("double") * column(across_total), F.lit(sum(totals)))
+    lines, header = (counts.groupBy(label).agg(F.sum("n_rows").alias(f"{label}_total")) for label in (down, across))
+    cells = lines.crossJoin(header).join(counts, [down, across], "left")
+    expected = F.try_divide(column(down_total).cast("double") * column(across_total), counts.agg(F.sum("n_rows")).scalar())
     table = cells.select(down, across, "n_rows", down_total, across_total, expected.alias("expected"))
     return table.fillna(0, ["n_rows"])

@@ -1,7 +1,6 @@
 """Labels as numbers: codes, one-hot columns and interactions with the season."""
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -13,16 +12,18 @@ from skyloom.errors import require
 from skyloom.functions.basics import column, named, quoted
 from skyloom.functions.calendar import year_cycle
 from skyloom.operators.fitted import Step, learned
+from skyloom.operators.groups import join_groups, ranked, with_totals
+from skyloom.workspace import materialize
 
-# Every category becomes a column, so their number is checked before they are gathered.
-MAX_CATEGORIES = 5_000
-
+MAX_ONE_HOT_COLUMNS = 5_000
 UNSEEN = -1
 
+_UNCLEAN = "[^0-9a-zA-Z_]"
+
 
 def clean_name(name: str) -> str:
     """``name`` with an underscore for each character other than an ASCII letter, digit or underscore."""
-    return re.sub(r"[^0-9a-zA-Z_]", "_", name)
+    return re.sub(_UNCLEAN, "_", name)
 
 
 def distinct_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]:
@@ -38,57 +39,65 @@ def distinct_names(names: Sequence[str], taken: Iterable[str] = ()) -> list[str]
     return result
 
 
+@dataclass
+class LabelCoder(Step):
+    """Numbers the values that a label has on train, however many, in code point order and with null last."""
+
+    label: str
+    codes: DataFrame = learned()
+
+    def fit(self, train: DataFrame) -> Self:
+        """Learn the codes."""
+        numbered = ranked(train.select(column(self.label)).distinct(), [], [column(self.label).asc_nulls_last()], first=0)
+        self.codes = materialize(numbered.select(column(self.label), F.col("place").cast("int").alias("label_code")))
+        return self
+
+    def transform(self, rows: DataFrame, name: str = "label_code") -> DataFrame:
+        """Add the number of each row's value, from 0, or ``UNSEEN``."""
+        self.require_fitted()
+        return join_groups(rows, self.codes.withColumnRenamed("label_code", name), [self.label], "left").fillna(UNSEEN, name)
+
+    def with_dummy_names(self, rows: DataFrame) -> DataFrame:
+        """``transform``, and add the clean ``dummy_name`` of each value but the first, and whether it has a clash."""
+        self.require_fitted()
+        spelled = F.concat(F.lit(f"{self.label}_"), F.coalesce(column(self.label), F.lit("nan")))
+        names = self.codes.withColumn("dummy_name", F.when(F.col("label_code") > 0, F.regexp_replace(spelled, _UNCLEAN, "_")))
+        described = with_totals(names, ["dummy_name"], {"name_clash": F.count("*") > 1})
+        return join_groups(rows, described, [self.label], "left").fillna({"label_code": UNSEEN, "name_clash": False})
+
+
 @dataclass
 class CategoryEncoder(Step):
-    """Freezes the values that a label has on train, in code point order and with null last."""
+    """Gives a column to each value that a label has on train, in code point order and with null last.
+
+    A table can only be so wide, so fitting fails beyond ``max_columns`` values. A ``LabelCoder`` has no such limit.
+    """
 
     label: str
     drop_first: bool = False
+    max_columns: int = MAX_ONE_HOT_COLUMNS
     categories: list[str | None] = learned()
 
     def fit(self, train: DataFrame) -> Self:
         """Learn the categories."""
-        values = [row[0] for row in train.select(column(self.label)).distinct().limit(MAX_CATEGORIES + 1).collect()]
-        require(len(values) <= MAX_CATEGORIES, f"{self.label} has over {MAX_CATEGORIES} values; prune it instead")
+        values = [row[0] for row in train.select(column(self.label)).distinct().limit(self.max_columns + 1).collect()]
+        require(len(values) <= self.max_columns, f"{self.label} would need over {self.max_columns} one-hot columns")
         self.categories = sorted(values, key=lambda value: (value is None, value))
         return self
 
-    def code(self) -> Column:
-        """The number of the row's category, from 0, or ``UNSEEN``."""
-        self.require_fitted()
-        known = F.lit([value for value in self.categories if value is not None]).cast("array<string>")
-        null_code = self.categories.index(None) if None in self.categories else UNSEEN
-        return F.coalesce(F.array_position(known, column(self.label)).cast("int") - 1, F.lit(null_code))
-
-    def dummy_name(self) -> Column:
-        """The clean name of the row's one-hot column before clashes are resolved; null if it has none."""
-        code, names = self.code(), self._names()
-        return F.get(F.lit([names.get(own) for own in range(len(self.categories))]).cast("array<string>"), code)
-
-    def has_name_clash(self) -> Column:
-        """Whether another category has the same ``dummy_name``."""
-        code, names = self.code(), self._names()
-        uses = Counter(names.values())
-        return code.isin([own for own, name in names.items() if uses[name] > 1])
-
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add one 0/1 column per category, each with a name of its own."""
-        names = self._names()
-        unique = distinct_names(list(names.values()), rows.columns)
-        return self._with_flags(rows, [f"int(_code = {own}) as {quoted(name)}" for own, name in zip(names, unique)])
+        flags = self._flags()
+        names = [clean_name(f"{self.label}_{'nan' if value is None else value}") for value in flags]
+        return rows.withColumns(dict(zip(distinct_names(names, rows.columns), flags.values())))
 
     def with_one_hot_array(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the columns of ``transform`` as one array."""
-        flags = ", ".join(f"int(_code = {own})" for own in self._names())
-        return self._with_flags(rows, [f"cast(array({flags}) as array<int>) as {quoted(name)}"])
-
-    def _with_flags(self, rows: DataFrame, flags: Sequence[str]) -> DataFrame:
-        return rows.withColumn("_code", self.code()).selectExpr("*", *flags).drop("_code")
+        return rows.withColumn(name, F.array(*self._flags().values()).cast("array<int>"))
 
-    def _names(self) -> dict[int, str]:
+    def _flags(self) -> dict[str | None, Column]:
         self.require_fitted()
-        names = [clean_name(f"{self.label}_{'nan' if value is None else value}") for value in self.categories]
-        return dict(list(enumerate(names))[self.drop_first :])
+        return {value: column(self.label).eqNullSafe(value).cast("int") for value in self.categories[self.drop_first :]}
 
 
 def season_interactions(label: str, time: str) -> Column:

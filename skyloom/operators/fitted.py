@@ -14,6 +14,7 @@ from skyloom.sources import files
 from skyloom.sources.sinks import write_parquet
 
 _STATE_FILE = "state.json"
+_DOCUMENT = "json"
 _LOADABLE_PACKAGES = ("skyloom.", "pyspark.ml.")
 
 
@@ -27,7 +28,8 @@ class Step:
     """A dataclass of settings and ``learned`` fields, with ``fit`` and ``transform`` methods.
 
     Fields may hold JSON values, DataFrames, Spark ML models and other dataclasses of this library.
-    Whatever grows with the data, such as statistics per location, is a DataFrame.
+    Whatever grows with the data, such as statistics per location, is a DataFrame. A dataclass whose ``saved_apart``
+    is true gets a folder of its own, as tables and Spark ML models do.
     """
 
     def require_fitted(self) -> None:
@@ -38,12 +40,14 @@ class Step:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the step to ``folder``: tables and models in subfolders, the rest as JSON."""
         self.require_fitted()
-        parts: dict[str, DataFrame | Model] = {}
+        parts: dict[str, DataFrame | Model | dict] = {}
         state = _describe(self, "", parts)
 
         def write(name: str) -> None:
             if isinstance(parts[name], DataFrame):
                 write_parquet(parts[name], folder + name)
+            elif isinstance(parts[name], dict):
+                files.write_document(spark, f"{folder}{name}/{_STATE_FILE}", parts[name], indent=None)
             else:
                 parts[name].write().overwrite().save(folder + name)
 
@@ -56,8 +60,10 @@ class Step:
         state = files.read_document(spark, f"{folder}/{_STATE_FILE}")
         kinds = {part["$part"]: part["kind"] for part in _part_entries(state)}
 
-        def read(name: str) -> DataFrame | Model:
+        def read(name: str) -> Any:
             require(files.exists(spark, folder + name), f"the saved {cls.__name__} lacks {folder + name}")
+            if kinds[name] == _DOCUMENT:
+                return _restore(files.read_document(spark, f"{folder}{name}/{_STATE_FILE}"), {})
             return _class_named(kinds[name]).load(folder + name) if kinds[name] else spark.read.parquet(folder + name)
 
         step = _restore(state, dict(zip(kinds, in_parallel(spark, read, kinds))))
@@ -78,14 +84,18 @@ def _class_named(name: str) -> Any:
     return found
 
 
-def _describe(value: Any, name: str, parts: dict[str, DataFrame | Model]) -> Any:
+def _describe(value: Any, name: str, parts: dict[str, DataFrame | Model | dict]) -> Any:
     """``value`` as JSON, with its tables and models moved to ``parts`` under their place in the step."""
     if isinstance(value, DataFrame | Model):
         parts[name] = value
         return {"$part": name, "kind": _class_name(value) if isinstance(value, Model) else None}
     if dataclasses.is_dataclass(value):
         content = {field.name: getattr(value, field.name) for field in dataclasses.fields(value)}
-        return {"$class": _class_name(value), "fields": _describe(content, name, parts)}
+        described = {"$class": _class_name(value), "fields": _describe(content, name, parts)}
+        if not getattr(value, "saved_apart", False):
+            return described
+        parts[name] = described
+        return {"$part": name, "kind": _DOCUMENT}
     if isinstance(value, dict):
         return {key: _describe(item, f"{name}/{key}", parts) for key, item in value.items()}
     if isinstance(value, list | tuple):
@@ -101,7 +111,7 @@ def _part_entries(state: Any) -> Iterator[dict]:
             yield from _part_entries(item)
 
 
-def _restore(state: Any, parts: dict[str, DataFrame | Model]) -> Any:
+def _restore(state: Any, parts: dict[str, Any]) -> Any:
     if isinstance(state, list):
         return [_restore(item, parts) for item in state]
     if not isinstance(state, dict):

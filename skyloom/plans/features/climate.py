@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.concurrency import together
 from skyloom.features import indicators
 from skyloom.functions import calendar, solar, weather, wind
 from skyloom.functions.basics import named
-from skyloom.operators.encoding import CategoryEncoder, season_interactions
+from skyloom.operators.encoding import LabelCoder, season_interactions
 from skyloom.operators.selection import ColumnPruner
 from skyloom.operators.splits import TRAIN_RATIO, train_rows, with_split
 from skyloom.sources.tables import ROW_KEY, daily_rows, daily_series, hourly_rows, with_sun_times
@@ -74,20 +73,20 @@ def wide_daily_feature_table(
     """Combine all climate features into one table for same-day temperature models, split three ways.
 
     Each split is treated as a series of its own. The heavy-rain threshold, the label codes and the constant
-    columns to drop are learned on train. Rows with any null are left out.
+    columns to drop are learned on train. Rows with a null in any other column are left out, and then the columns
+    that this has made constant.
     """
     days, timeline = daily_series(spark, input_dir, "temp", "conditions", *_WIDE_AS_OBSERVED, *_WIDE_INGREDIENTS)
     rows = materialize(with_split(days, timeline, train_ratio, val_ratio))
     train, in_split = train_rows(rows), timeline.within("split")
-    pruner, encoder = together(
-        spark,
-        lambda: ColumnPruner().fit(train.select(*_WIDE_AS_OBSERVED)),
-        lambda: CategoryEncoder("conditions").fit(train),
-    )
     table = indicators.with_season_and_sun(rows, in_split)
     table = indicators.with_indicators(table, in_split, indicators.heavy_rain_thresholds(train, timeline))
     table = indicators.with_anomalies(table, in_split)
     table = table.withColumns(wind.monsoon_features("winddir", "windspeed", "datetime"))
-    table = table.withColumn("conditions_code", encoder.code())
-    features = pruner.transform(table).drop("conditions", "monsoon_zone", *_WIDE_INGREDIENTS)
-    return features.select(*ROW_KEY, "split", *features.drop(*ROW_KEY, "split").columns).dropna()
+    coded = LabelCoder("conditions").fit(train).transform(table, "conditions_code")
+
+    def pruned(own: DataFrame) -> DataFrame:
+        return ColumnPruner(keep=[*ROW_KEY, "split", "temp"]).fit(train_rows(own)).transform(own)
+
+    features = pruned(pruned(materialize(coded.drop("conditions", "monsoon_zone", *_WIDE_INGREDIENTS))).dropna())
+    return features.select(*ROW_KEY, "split", *features.drop(*ROW_KEY, "split").columns)

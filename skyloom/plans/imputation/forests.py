@@ -1,25 +1,25 @@
 """Fills that random forests estimate from a row's other measures."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.cleaning.chained import ChainedImputer
+from skyloom.cleaning.chained import FOREST, MAX_SWEEPS, ChainedImputer
 from skyloom.cleaning.weather import PRECIP_PREDICTORS, SOLAR_PREDICTORS, fill_by_rule
-from skyloom.models.learners import TreeSettings
 from skyloom.sources.tables import ROW_KEY, daily_rows, hourly_series, latitudes
 from skyloom.workspace import materialize, output_folder
 
-# Leaves of this size keep a single faulty reading from becoming an estimate.
-_LEAF_ROWS = 20
-
 
 def _estimated(ruled: DataFrame, target: str, inputs: tuple[str, ...], trees: int, sweeps: int) -> DataFrame:
-    forest = TreeSettings(trees, max_depth=5, min_leaf_rows=_LEAF_ROWS)
+    forest = replace(FOREST, max_trees=trees)
     rows = materialize(ruled.withColumn("by_rule", F.col(target)))
     return ChainedImputer([target], inputs, forest, sweeps).fit_transform(rows)
 
 
-def impute_precipitation(spark: SparkSession, input_dir: str, *, trees: int = 10, sweeps: int = 2) -> DataFrame:
+def impute_precipitation(
+    spark: SparkSession, input_dir: str, *, trees: int = FOREST.max_trees, sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """Fill missing hourly rain: 0 where it was ruled out, then across short gaps, then by chained forests.
 
     ``precip_rule`` is the value before the forests, and ``fill_source`` names the step that gave it.
@@ -31,7 +31,9 @@ def impute_precipitation(spark: SparkSession, input_dir: str, *, trees: int = 10
     )
 
 
-def impute_solar_by_elevation(spark: SparkSession, input_dir: str, *, trees: int = 10, sweeps: int = 2) -> DataFrame:
+def impute_solar_by_elevation(
+    spark: SparkSession, input_dir: str, *, trees: int = FOREST.max_trees, sweeps: int = MAX_SWEEPS
+) -> DataFrame:
     """Set radiation to 0 while the sun is down, bridge short daytime gaps, and estimate the rest by forests.
 
     ``solar_rule`` is the value before the forests, and ``fill_source`` names the step that gave it.
@@ -53,8 +55,8 @@ def chained_imputation(
     input_dir: str,
     output_dir: str | None = None,
     *,
-    trees: int = 10,
-    depth: int = 6,
+    trees: int = FOREST.max_trees,
+    depth: int = 8,
     max_sweeps: int = 10,
     tolerance: float = 0.1,
     seed: int = 0,
@@ -67,7 +69,7 @@ def chained_imputation(
     nulls = F.expr(" + ".join(f"int({name} is null)" for name in measures))
     days = materialize(daily_rows(spark, input_dir, *measures).withColumn("n_imputed", nulls))
     # The solar measures tend to be missing together. Hiding some from each split lets cloud and humidity speak.
-    forest = TreeSettings(trees, max_depth=depth, min_leaf_rows=_LEAF_ROWS, feature_share=0.5, seed=seed)
+    forest = replace(FOREST, max_trees=trees, max_depth=depth, feature_share=0.5, seed=seed)
     imputer = ChainedImputer(measures, forest=forest, max_sweeps=max_sweeps, tolerance=tolerance)
     filled = imputer.fit_transform(days)
     imputer.save(spark, f"{output_folder(spark, output_dir, 'chained_imputation')}/imputer")

@@ -45,8 +45,8 @@ def merge_overlapping_pulls(
     The latest fetch wins whole. On a tie a pull beats the stored row, and the higher pull and later list
     position beat the lower. ``action`` is 'kept', 'updated' or 'inserted', compared with ``daily_obs``.
 
-    The first run copies ``daily_obs`` to the stored table ``history``. Every run rewrites only the periods
-    that the pulls touch, and can be repeated or restarted at will. Unusable bodies go to ``quarantine``.
+    The first run copies ``daily_obs`` to the stored table ``history``. Every run writes only the pulled
+    days, and can be repeated or restarted at will. Unusable bodies go to ``quarantine``.
     """
     folder = output_folder(spark, output_dir, "merge_overlapping_pulls")
     stored = read_table(spark, input_dir, "daily_obs")

@@ -1,12 +1,13 @@
 """Watching published forecasts and incoming data, and retraining when they call for it."""
 
-from skyloom.plans.monitoring.drift import ks_drift, psi_drift, record_temperature_alerts
+from skyloom.plans.monitoring.drift import extreme_weather_events, ks_drift, psi_drift, record_temperature_alerts
 from skyloom.plans.monitoring.forecasts import align_forecasts_with_actuals, mae_growth_alerts, weekly_r2_alerts
 from skyloom.plans.monitoring.promotion import retrain_and_promote
 from skyloom.plans.monitoring.retraining import retrain_decision
 
 __all__ = [
     "align_forecasts_with_actuals",
+    "extreme_weather_events",
     "ks_drift",
     "mae_growth_alerts",
     "psi_drift",

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.functions.basics import ColumnOrName, column
+from skyloom.functions.basics import ColumnOrName, column, named
 from skyloom.functions.calendar import add_hours
 from skyloom.operators import drift
 from skyloom.operators.reshape import measure_columns
 from skyloom.operators.timeline import Timeline
-from skyloom.sources.tables import ROW_KEY, current_rows, hourly_series, read_table
+from skyloom.sources.tables import ROW_KEY, current_rows, daily_series, hourly_series, read_table
 
 WEEK_HOURS = 168
 MAX_PSI = 0.2
@@ -45,3 +45,29 @@ def record_temperature_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the hours that were colder or hotter than anything their location had seen before."""
     records = drift.broken_records(*hourly_series(spark, input_dir, "temp"), "temp")
     return records.select(*ROW_KEY, "temp", "side", "history_min", "history_max", "n_history", "margin")
+
+
+def extreme_weather_events(
+    spark: SparkSession, input_dir: str, *, heat_from: float = 40.0, cold_up_to: float = 5.4, alert_days: int = 7
+) -> DataFrame:
+    """List each location's heat waves and cold snaps, and mark the recent ones, which call for retraining.
+
+    An event is a longest run of calendar days whose maximum is at least ``heat_from``, or whose minimum is at most
+    ``cold_up_to``. It is an alert if it ended less than ``alert_days`` before the location's last observed day.
+    """
+    days, timeline = daily_series(spark, input_dir, "tempmax", "tempmin")
+    sides = "stack(2, 'heat', tempmax, -tempmax, 'cold', tempmin, tempmin) as (kind, value, mildness)"
+    both = timeline.with_totals(days, {"last_day": F.max("datetime")}).selectExpr(*ROW_KEY, "last_day", sides)
+    extremes = both.where(F.col("mildness") <= F.when(F.col("kind") == "heat", -heat_from).otherwise(cold_up_to))
+    # Within a run of days, the date and the position rise together.
+    runs = timeline.within("kind").with_position(extremes).withColumn("run", timeline.tick() - F.col("row_position"))
+    peak = F.min(F.struct("mildness", "datetime", "value"))
+    figures = {
+        "start_date": F.min("datetime"),
+        "end_date": F.max("datetime"),
+        "n_days": F.count("*").cast("int"),
+        "peak_value": peak["value"],
+        "peak_date": peak["datetime"],
+        "is_alert": F.datediff(F.max("last_day"), F.max("datetime")) < alert_days,
+    }
+    return runs.groupBy("location_id", "kind", "run").agg(*named(figures)).drop("run")

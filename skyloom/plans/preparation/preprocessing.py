@@ -1,18 +1,20 @@
 """Cleaning whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from skyloom.cleaning.daily import DailyPreprocessor
-from skyloom.cleaning.hourly import HourlyPreprocessor
+from skyloom.cleaning.hourly import NEVER_FEATURES, HourlyPreprocessor
 from skyloom.cleaning.weather import IMPUTED_MEASURES
 from skyloom.concurrency import together
-from skyloom.operators.profiles import missing_counts
+from skyloom.operators.reshape import text_columns
 from skyloom.operators.selection import MAX_CORRELATION, MAX_LABELS
 from skyloom.operators.splits import TRAIN_RATIO, train_rows, with_split
+from skyloom.operators.timeline import HOURLY
 from skyloom.sources.files import report
 from skyloom.sources.sinks import write_csv, write_parquet, write_splits
-from skyloom.sources.tables import ROW_KEY, daily_series, hourly_series
-from skyloom.workspace import materialize, output_folder
+from skyloom.sources.tables import ROW_KEY, VERSION, current_rows, daily_series, read_table
+from skyloom.workspace import materialize, output_folder, stage
 
 _HOURLY_RESULT = (
     "split temp dew humidity precip precipprob windgust windspeed winddir sealevelpressure cloudcover "
@@ -20,8 +22,8 @@ _HOURLY_RESULT = (
 ).split()
 
 
-def _nulls(rows: DataFrame) -> dict[str, int]:
-    return {row.column_name: row.n_missing for row in missing_counts(rows).collect()}
+def _null_counts(rows: DataFrame) -> list[Column]:
+    return [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
 
 
 def preprocess_hourly(
@@ -40,25 +42,28 @@ def preprocess_hourly(
     ``HourlyPreprocessor`` to ``preprocessor``, and what was changed to ``changes.json``. The result holds
     the main measures, pruned or not.
     """
-    hours, timeline = hourly_series(spark, input_dir)
-    folder = output_folder(spark, output_dir, "preprocess_hourly")
-    rows = materialize(with_split(hours, timeline, train_ratio, val_ratio))
+    stored = read_table(spark, input_dir, "hourly_obs")
+    timeline, folder = HOURLY.sized_for(stored), output_folder(spark, output_dir, "preprocess_hourly")
+    # Of the texts that are never features only the nulls are reported, so the texts need not be shuffled.
+    blanks = {name: F.when(F.isnotnull(name), "") for name in text_columns(stored) if name in NEVER_FEATURES}
+    hours = with_split(current_rows(stored.withColumns(blanks)).drop(VERSION), timeline, train_ratio, val_ratio)
+    nulls_before = Observation()
+    rows = stage(hours.observe(nulls_before, *_null_counts(hours)), ["split"])
     preprocessor = HourlyPreprocessor(max_correlation, max_labels).fit(train_rows(rows), timeline)
-    cleaned, nulls_before, _ = together(
+    cleaned, _ = together(
         spark,
-        lambda: materialize(preprocessor.clean(rows, timeline.within("split"))),
-        lambda: _nulls(rows),
+        lambda: preprocessor.clean(rows, timeline.within("split")),
         lambda: preprocessor.save(spark, f"{folder}/preprocessor"),
     )
     prepared = preprocessor.pruner.transform(cleaned).drop("clipped")
     clipped, nulls_after, _ = together(
         spark,
         lambda: preprocessor.clipper.changes(cleaned),
-        lambda: _nulls(prepared),
+        lambda: prepared.agg(*_null_counts(prepared)).first().asDict(),
         lambda: write_splits(prepared, folder, ("train", "val", "test"), write_csv),
     )
     changes = {"dropped_columns": preprocessor.pruner.dropped, "clipped_values": clipped}
-    report(spark, folder, "changes", {**changes, "nulls_before": nulls_before, "nulls_after": nulls_after})
+    report(spark, folder, "changes", {**changes, "nulls_before": nulls_before.get, "nulls_after": nulls_after})
     return cleaned.select(*ROW_KEY, *_HOURLY_RESULT)
 
 

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.concurrency import together
-from skyloom.functions.basics import named
-from skyloom.operators.encoding import CategoryEncoder
+from skyloom.operators.encoding import MAX_ONE_HOT_COLUMNS, CategoryEncoder, LabelCoder
 from skyloom.operators.scaling import Scaler, Scaling
 from skyloom.operators.splits import train_rows, with_split
 from skyloom.sources.sinks import write_parquet, write_splits
@@ -47,18 +46,26 @@ def scaled_train_test_export(spark: SparkSession, input_dir: str, output_dir: st
     return encoder.with_one_hot_array(scaled, "conditions_onehot").select(*leading, "conditions_onehot", *_UNSCALED)
 
 
-def encode_conditions(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def encode_conditions(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    one_hot: bool = True,
+    max_columns: int = MAX_ONE_HOT_COLUMNS,
+) -> DataFrame:
     """Give each day's weather label its code and one-hot column, with the categories frozen on train.
 
-    Writes the one-hot columns to ``one_hot``. Labels that clean up to the same name, or differ only in
-    case, get numbered columns there.
+    The result takes any number of labels. Unless turned off, their columns are also written to ``one_hot``, which
+    fails beyond ``max_columns``. Labels that clean up to the same name, or differ only in case, are numbered there.
     """
     days, timeline = daily_series(spark, input_dir, "conditions")
     rows = materialize(with_split(days, timeline).select(*ROW_KEY, "split", "conditions"))
-    encoder = CategoryEncoder("conditions", drop_first=True).fit(train_rows(rows))
-    write_parquet(encoder.transform(rows), f"{output_folder(spark, output_dir, 'encode_conditions')}/one_hot")
-    encoded = {"label_code": encoder.code(), "dummy_name": encoder.dummy_name(), "name_clash": encoder.has_name_clash()}
-    return rows.select("*", *named(encoded))
+    coder = LabelCoder("conditions").fit(train_rows(rows))
+    if one_hot:
+        encoder = CategoryEncoder("conditions", drop_first=True, max_columns=max_columns).fit(coder.codes)
+        write_parquet(encoder.transform(rows), f"{output_folder(spark, output_dir, 'encode_conditions')}/one_hot")
+    return coder.with_dummy_names(rows)
 
 
 def standardize_measures(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

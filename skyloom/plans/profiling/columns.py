@@ -1,8 +1,11 @@
 """Which columns are sparse, constant, redundant or too varied to be features."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyloom.features.training_sets import MODEL_MEASURES
 from skyloom.functions.basics import holds, named
 from skyloom.operators import profiles
 from skyloom.operators.distributions import TOLERANCE
@@ -13,7 +16,6 @@ from skyloom.sources.tables import ROW_KEY, current_rows, hourly_rows, read_tabl
 from skyloom.workspace import materialize, output_folder
 
 NEVER_ENCODED = ("stations", "conditions")
-OFTEN_UNREPORTED = ("snow", "snowdepth", "visibility", "severerisk")
 
 
 def low_variance_columns(spark: SparkSession, input_dir: str, *, threshold: float = 0.01) -> DataFrame:
@@ -86,10 +88,9 @@ def missing_value_patterns(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def incomplete_hours(spark: SparkSession, input_dir: str) -> DataFrame:
+def incomplete_hours(spark: SparkSession, input_dir: str, *, measures: Sequence[str] = MODEL_MEASURES) -> DataFrame:
     """List the hours that lack a measure which models rely on, with the names of those measures."""
-    hours = hourly_rows(spark, input_dir).drop(*OFTEN_UNREPORTED)
-    marked = hours.withColumn("pattern", profiles.missing_pattern(measure_columns(hours)))
+    marked = hourly_rows(spark, input_dir, *measures).withColumn("pattern", profiles.missing_pattern(measures))
     return marked.where("pattern != ''").select(*ROW_KEY, F.split("pattern", ",").alias("missing_columns"))
 
 

@@ -12,5 +12,5 @@ WITH hours AS (
 )
 SELECT location_id, datetime, list(column_name ORDER BY position) AS missing_columns
 FROM cells JOIN measures USING (column_name)
-WHERE x IS NULL AND column_name NOT IN ('snow', 'snowdepth', 'visibility', 'severerisk')
+WHERE x IS NULL AND column_name <> 'severerisk'
 GROUP BY location_id, datetime

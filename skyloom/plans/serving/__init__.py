@@ -1,18 +1,22 @@
 """Answering whole tables of user requests at once."""
 
 from skyloom.plans.serving.forecasts import serve_daily_forecasts, serve_hourly_forecasts
+from skyloom.plans.serving.fresh_pulls import forecast_fresh_pulls
 from skyloom.plans.serving.observations import (
     asof_hourly_lookup,
     history_range_summary,
     latest_observations,
     request_context_windows,
 )
+from skyloom.plans.serving.rollout import serve_promoted_versions
 
 __all__ = [
     "asof_hourly_lookup",
+    "forecast_fresh_pulls",
     "history_range_summary",
     "latest_observations",
     "request_context_windows",
     "serve_daily_forecasts",
     "serve_hourly_forecasts",
+    "serve_promoted_versions",
 ]

@@ -1,7 +1,4 @@
-"""Fitting and tuning temperature models, each over all locations together.
-
-The default numbers of trees and trials are small, so that a run is quick. Raise them for production.
-"""
+"""Fitting and tuning temperature models, each over all locations together."""
 
 from skyloom.plans.training.baselines import (
     compare_learners,
@@ -9,7 +6,12 @@ from skyloom.plans.training.baselines import (
     hourly_forest_nowcast,
     ridge_baseline,
 )
-from skyloom.plans.training.forecasters import train_daily_forecaster, train_hourly_forecaster
+from skyloom.plans.training.forecasters import (
+    forecaster_feature_importance,
+    train_daily_forecaster,
+    train_hourly_forecaster,
+)
+from skyloom.plans.training.logs import evaluate_and_log_run
 from skyloom.plans.training.next_hour import next_hour_forecast
 from skyloom.plans.training.tuning import (
     adaptive_parameter_search,
@@ -22,6 +24,8 @@ __all__ = [
     "adaptive_parameter_search",
     "compare_learners",
     "early_stopping_fit",
+    "evaluate_and_log_run",
+    "forecaster_feature_importance",
     "forest_feature_importance",
     "hourly_forest_nowcast",
     "next_hour_forecast",

@@ -35,6 +35,12 @@ def names_in(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in the file or folder at ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_document(spark: SparkSession, path: str) -> Any:
     """The content of one JSON file."""
     system, location = _locate(spark, path)
@@ -46,9 +52,9 @@ def read_document(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_document(spark: SparkSession, path: str, content: Any) -> None:
+def write_document(spark: SparkSession, path: str, content: Any, indent: int | None = 2) -> None:
     """Write ``content`` as one JSON file."""
-    encoded = json.dumps(content, indent=2, ensure_ascii=False, default=str).encode()
+    encoded = json.dumps(content, indent=indent, ensure_ascii=False, default=str).encode()
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:

@@ -1,23 +1,30 @@
 """The streaming jobs. Each takes in what has landed, and continues from there when it is run again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.concurrency import together
 from skyloom.functions.basics import named
+from skyloom.functions.calendar import add_hours
 from skyloom.operators import metrics
-from skyloom.plans.monitoring.forecasts import issued_forecasts, with_actuals
+from skyloom.operators.groups import broadcast_if_small, first_rows
+from skyloom.plans.monitoring.forecasts import with_actuals, with_targets
 from skyloom.sources import payloads
 from skyloom.sources.schemas import HOURLY_VALUES, PULL_TYPES
 from skyloom.sources.sinks import write_parquet
 from skyloom.sources.store import StoredTable
-from skyloom.sources.tables import ROW_KEY, VERSION
-from skyloom.streaming.landing import BATCHES, catch_up, table_stream
+from skyloom.sources.tables import ROW_KEY, VERSION, read_table
+from skyloom.streaming.landing import BATCH_MEGABYTES, catch_up, table_stream
 from skyloom.workspace import materialize, output_folder
 
 
 def stream_payload_upsert(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, period: str = "month"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    period: str = "month",
 ) -> DataFrame:
     """Keep the stored table ``hourly`` up to date from the payloads as they land, and return it.
 
@@ -36,7 +43,7 @@ def stream_payload_upsert(
             lambda: write_parquet(payloads.rejected_bodies(parsed), f"{folder}/quarantine/batch={batch_id}"),
         )
 
-    catch_up(table_stream(spark, input_dir, "api_payloads", folder, batches, *PULL_TYPES), apply_batch, folder)
+    catch_up(table_stream(spark, input_dir, "api_payloads", folder, batch_megabytes, *PULL_TYPES), apply_batch, folder)
     return table.read().select(*ROW_KEY, VERSION, "pull_id", *HOURLY_VALUES)
 
 
@@ -54,46 +61,69 @@ def daily_figures(hours: DataFrame) -> DataFrame:
     return hours.groupBy("location_id", F.col("datetime").cast("date").alias("obs_date")).agg(*named(figures))
 
 
+def _store_hours(hours: StoredTable, arrived: DataFrame, **stretch: Column) -> tuple[list[int], DataFrame]:
+    """Upsert a batch, and return the periods that it touched and each location's touched ``stretch`` of time."""
+    periods, touched = together(
+        arrived.sparkSession,
+        lambda: hours.upsert(arrived, ROW_KEY, [VERSION]),
+        lambda: materialize(arrived.select("location_id", *named(stretch)).distinct()),
+    )
+    return periods, broadcast_if_small(touched, touched.count())
+
+
 def stream_daily_aggregates(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, period: str = "month"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    period: str = "month",
 ) -> DataFrame:
     """Keep the stored table ``daily`` current from hourly observations that repeat and correct themselves.
 
-    A corrected hour may take back a day's extreme, so days are summed up anew from the stored ``hours``.
+    A corrected hour may take back a day's extreme, so the days that a batch touches, and no others, are summed up
+    anew from the stored ``hours``.
     """
     folder = output_folder(spark, output_dir, "stream_daily_aggregates")
     hours = StoredTable(spark, f"{folder}/hours", "datetime", period)
     days = StoredTable(spark, f"{folder}/daily", "obs_date", period)
 
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        touched = hours.upsert(arrived, ROW_KEY, [VERSION])
-        days.replace(daily_figures(hours.read(touched)), touched)
+        obs_date = F.col("datetime").cast("date")
+        periods, touched = _store_hours(hours, arrived, obs_date=obs_date)
+        days.upsert(daily_figures(hours.read(periods, touched, obs_date=obs_date)), touched.columns)
 
     columns = (*ROW_KEY, VERSION, "temp", "humidity", "precip")
-    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batches, *columns), apply_batch, folder)
+    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batch_megabytes, *columns), apply_batch, folder)
     return days.read()
 
 
 def stream_forecast_errors(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, batches: int = BATCHES, period: str = "month"
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    batch_megabytes: float = BATCH_MEGABYTES,
+    period: str = "month",
 ) -> DataFrame:
     """Keep the stored table ``errors`` of the published forecasts current as observations arrive.
 
-    Errors are summed per period. A batch scores its periods anew from the stored ``hours``, so a corrected
-    hour replaces its earlier errors and an erased temperature withdraws them.
+    Errors are summed per location and period. A batch scores those that it touches anew from the stored ``hours``, so
+    a corrected hour replaces its earlier errors and an erased temperature withdraws them.
     """
     folder = output_folder(spark, output_dir, "stream_forecast_errors")
     hours = StoredTable(spark, f"{folder}/hours", "datetime", period)
-    sums = StoredTable(spark, f"{folder}/error_sums", "last_target", period)
+    sums = StoredTable(spark, f"{folder}/error_sums", "period_start", period)
     errors = StoredTable(spark, f"{folder}/errors")
-    forecasts = materialize(issued_forecasts(spark, input_dir).withColumn("period", hours.period_of("target_time")))
+    issued = read_table(spark, input_dir, "issued_forecasts")
+    nearest, furthest = issued.agg(F.min("horizon"), F.max("horizon")).fillna(0).first()
     series = ["location_id", "horizon"]
     per_period = {
-        "n": F.count("*"),
+        "n": F.count("residual"),
         "signed": F.sum("residual"),
         "absolute": F.expr("sum(abs(residual))"),
         "squared": F.expr("sum(residual * residual)"),
-        "last_target": F.max("target_time"),
+        "last_target": F.expr("max(if(residual is null, null, target_time))"),
     }
     overall = {
         "n_scored": F.sum("n"),
@@ -103,12 +133,26 @@ def stream_forecast_errors(
         "last_target": F.max("last_target"),
     }
 
+    def start_of(time: str) -> Column:
+        return F.col(time).cast("date") if period == "day" else F.trunc(time, period)
+
+    def aimed_at(touched: DataFrame) -> DataFrame:
+        """The forecasts for the touched periods. The bounds on their base time let the scan skip the others."""
+        first, end = touched.agg(F.min("period_start"), F.expr(f"max(period_start) + interval 1 {period}")).first()
+        since, until = (F.lit(day).cast("timestamp_ntz") for day in (first, end))
+        near = with_targets(issued.where(F.col("base_time").between(add_hours(since, -furthest), add_hours(until, -nearest))))
+        aimed = near.withColumn("period_start", start_of("target_time")).join(touched, touched.columns, "semi")
+        return first_rows(aimed, ["forecast_id"], ["feature_time"])
+
     def apply_batch(arrived: DataFrame, _: int) -> None:
-        touched = hours.upsert(arrived, ROW_KEY, [VERSION])
-        outcomes = with_actuals(forecasts.where(F.col("period").isin(touched)), hours.read(touched))
-        sums.replace(metrics.score(outcomes, [*series, "period"], per_period), touched)
-        errors.replace(sums.read().groupBy(*series).agg(*named(overall)))
+        periods, touched = _store_hours(hours, arrived, period_start=start_of("datetime"))
+        outcomes = with_actuals(aimed_at(touched), hours.read(periods, touched, period_start=start_of("datetime")))
+        keys = [*series, "period_start"]
+        sums.upsert(metrics.with_residual(outcomes).groupBy(*keys).agg(*named(per_period)), keys)
+        locations = touched.select("location_id")
+        current = sums.read(among=locations).where("n > 0").groupBy(*series).agg(*named(overall))
+        errors.replace(current.union(errors.read().join(locations, "location_id", "anti")) if errors.version() else current)
 
     columns = (*ROW_KEY, VERSION, "temp")
-    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batches, *columns), apply_batch, folder)
+    catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batch_megabytes, *columns), apply_batch, folder)
     return errors.read()

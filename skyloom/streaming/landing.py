@@ -1,6 +1,5 @@
 """Reading a table as a stream of files, and running a stream until it has caught up."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,28 +7,43 @@ from pyspark.sql import functions as F
 
 from skyloom.errors import require
 from skyloom.sources import files
-from skyloom.sources.tables import VERSION, read_table, table_path
+from skyloom.sources.schemas import PULL_TYPES, TABLE_TYPES
+from skyloom.sources.sinks import write_parquet
+from skyloom.sources.tables import ROW_KEY, VERSION, read_table, table_path
 
-BATCHES = 3
+BATCH_MEGABYTES = 1024.0
 
+_DELIVERIES = 3
+_NEVER_NULL = (*ROW_KEY, VERSION, "pull_id")
 
-def table_stream(spark: SparkSession, input_dir: str, name: str, folder: str, batches: int, *columns: str) -> DataFrame:
-    """The ``columns`` of a table as a stream that takes the present files in about so many ``batches``.
 
-    A table that is a folder is watched for new files. A single file cannot grow, so it is replayed: its
-    pulls are copied once to ``{folder}/landing``, in several deliveries.
+def _replay(table: DataFrame, landing: str) -> int:
+    """Copy a table to ``landing`` once, in several deliveries, and return the bytes of the largest."""
+    spark = table.sparkSession
+    if not files.exists(spark, f"{landing}/_SUCCESS"):
+        write_parquet(table.withColumn("delivery", F.pmod(F.xxhash64(VERSION), _DELIVERIES)), landing, ["delivery"])
+    return max(files.size_of(spark, f"{landing}/{name}") for name in files.names_in(spark, landing))
+
+
+def table_stream(
+    spark: SparkSession, input_dir: str, name: str, folder: str, batch_megabytes: float, *columns: str
+) -> DataFrame:
+    """The ``columns`` of a table as a stream, in batches of at most so many megabytes, or else a single file.
+
+    A table that is a folder, partitioned or not, is watched for new files. A single file cannot grow, so it is replayed
+    from ``{folder}/landing`` in several deliveries. A row without its key fails the stream.
     """
-    require(batches >= 1, "a stream needs at least one batch")
+    require(batch_megabytes > 0, "a batch needs a positive size")
     table, source = read_table(spark, input_dir, name, *columns), table_path(input_dir, name)
+    batch_bytes = int(batch_megabytes * 2**20)
     if not files.is_folder(spark, source):
         source = f"{folder}/landing"
-        if not files.exists(spark, f"{source}/_SUCCESS"):
-            deliveries = table.withColumn("delivery", F.pmod(F.xxhash64(VERSION), batches))
-            deliveries.write.mode("overwrite").partitionBy("delivery").parquet(source)
-    landed = spark.read.schema(table.schema).parquet(source, recursiveFileLookup=True).inputFiles()
-    files_per_batch = max(1, math.ceil(len(landed) / batches))
-    reader = spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source, recursiveFileLookup=True)
+        batch_bytes = min(batch_bytes, _replay(table, source))
+    types = TABLE_TYPES.get(name, PULL_TYPES)
+    reader = spark.readStream.schema(", ".join(f"{column} {types[column]}" for column in columns))
+    stream = reader.option("maxBytesPerTrigger", max(batch_bytes, 1)).parquet(source).select(*columns)
+    keys = [key for key in columns if key in _NEVER_NULL]
+    return stream.withColumns({key: F.coalesce(key, F.raise_error(f"a row of {name} has no {key}")) for key in keys})
 
 
 def catch_up(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], folder: str) -> None:

@@ -1,5 +1,7 @@
 from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
+
 from skyloom.features.daily import DAILY_HISTORY, with_day_length
 from skyloom.plans import features
 from skyloom.sources.store import StoredTable
@@ -81,3 +83,11 @@ def test_the_wide_table_is_complete_and_looks_back_only_within_a_split(run):
     assert run.rows.split.equals(expected.split)
     assert_close(run.rows[expected.columns[3:]], expected[expected.columns[3:]])
     assert (run.rows[run.rows.split == "train"].drop(columns=[*ROW_KEY, "split"]).nunique() > 1).all()
+
+
+def test_the_wide_table_drops_columns_that_are_constant_once_it_is_finished(spark, sample, land):
+    usual = next(row for row in pq.read_table(sample / "daily_obs.parquet").to_pylist() if None not in (row | {"severerisk": 0}).values())
+    days = [usual | {"datetime": date(2024, 1, day), "dew": day, "snow": 0} for day in range(1, 31)]
+    days[15] |= {"dew": None, "snow": 5}
+    table = features.wide_daily_feature_table(spark, land("daily_obs", days)).where("split = 'train'").toPandas()
+    assert "dew" in table and (table.drop(columns=[*ROW_KEY, "split", "temp"]).nunique() > 1).all()

@@ -2,11 +2,14 @@ import json
 from datetime import datetime
 
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from skyloom import streaming
 from skyloom.sources import files
+from tests.comparison import assert_same_rows
 from tests.jobs.runs import runs
 
 
@@ -71,3 +74,33 @@ def test_a_corrected_hour_replaces_its_errors_and_an_erased_one_withdraws_them(s
 
     assert catch_up("first", [observation(1, 1, 11.0), observation(2, 1, 12.0)]) == {1: (1, 1.0), 2: (1, 2.0)}
     assert catch_up("second", [observation(1, 2, 7.0), observation(2, 2, None)]) == {1: (1, -3.0)}
+
+
+@pytest.mark.parametrize("layout", [["location_id"], ["fetch_month", "location_id"]], ids="-".join)
+@runs(streaming.stream_payload_upsert, streaming.stream_daily_aggregates, streaming.stream_forecast_errors)
+def test_a_partitioned_folder_gives_the_same_table_also_after_a_restart(spark, run, tmp_path, layout):
+    name = "api_payloads" if run.job is streaming.stream_payload_upsert else "hourly_obs"
+    table = spark.read.parquet(f"{run.tables}/{name}.parquet").withColumn("fetch_month", F.trunc("fetched_at", "month"))
+    (tmp_path / "issued_forecasts.parquet").symlink_to(run.tables / "issued_forecasts.parquet")
+    for half in (0, 1):
+        delivery = table.where(F.pmod(F.hash("fetched_at"), 2) == half)
+        delivery.write.mode("append").partitionBy(*layout).parquet(f"{tmp_path}/{name}.parquet")
+        result = run.job(spark, tmp_path, tmp_path / "out")
+    assert_same_rows(result, run.result)
+
+
+def test_a_row_without_its_key_fails_the_stream(spark, land):
+    with pytest.raises(StreamingQueryException, match="has no location_id"):
+        streaming.stream_daily_aggregates(spark, land("hourly_obs", [observation(0, 1, 5.0) | {"location_id": None}], "a"))
+
+
+def test_one_late_row_costs_one_row_in_each_table(spark, land, tmp_path):
+    def stored_rows() -> dict:
+        return {path: pq.read_metadata(path).num_rows for path in tmp_path.glob("*/data/*/*/*.parquet")}
+
+    history = [observation(hour, 1, 5.0) | {"location_id": place} for place in range(1, 50) for hour in range(24)]
+    streaming.stream_daily_aggregates(spark, land("hourly_obs", history, "history"), tmp_path)
+    before = stored_rows()
+    days = streaming.stream_daily_aggregates(spark, land("hourly_obs", [observation(3, 2, 29.0)], "late"), tmp_path)
+    assert [size for path, size in stored_rows().items() if path not in before] == [1, 1]
+    assert [day.temp_mean for day in sorted(days.collect())] == [6.0] + [5.0] * 48

@@ -70,19 +70,23 @@ def test_a_training_run_is_summarized(run):
     assert reported == pytest.approx({key: rmse(part.y_true, part.y_pred) for key, part in groups})
     assert [Path(path).is_dir() for path in summary["model_paths"].values()] == [True] * run.rows.horizon.nunique()
     assert summary["series_too_short_for_folds"] == len(run.parquet("too_short_for_folds")) > 0
+    assert set(summary["trees"].values()) == {summary["best_settings"]["max_trees"]}
     for trial in summary["trials"]:
-        assert len(trial["fits"]) == len(summary["folds"]) * len(HORIZONS)
+        assert trial["is_pruned"] or len(trial["fits"]) == len(summary["folds"]) * len(HORIZONS)
         assert trial["is_best"] == (trial["learning_rate"] == summary["best_settings"]["learning_rate"])
 
 
 @runs(training.train_daily_forecaster)
-def test_reloaded_models_predict_the_same(spark, run):
+def test_reloaded_models_predict_the_same_and_beat_their_first_guess(spark, run):
     rows = daily_set(*daily_series(spark, run.tables, *DAILY_INPUTS)).rows
     forecaster = Forecaster.load(spark, f"{run.folder}/forecaster")
-    again = forecaster.predict(rows.withColumn(FIRST_GUESS, temp_implied_by_moisture()), *ROW_KEY)
+    kept = ["split", FIRST_GUESS, "temp_h1"]
+    again = forecaster.predict(rows.withColumn(FIRST_GUESS, temp_implied_by_moisture()), *ROW_KEY, *kept)
     forecasts = again.toArrow().to_pandas().sort_values(ROW_KEY)
     for h in HORIZONS:
         assert_close(forecasts[f"forecast_h{h}"], run.rows.y_pred[run.rows.horizon == h])
+    tested = forecasts[forecasts.split == "test"]
+    assert rmse(tested.temp_h1, tested.forecast_h1) < rmse(tested.temp_h1, tested.first_guess)
 
 
 @runs(training.ridge_baseline)
@@ -163,7 +167,7 @@ def test_early_stopping_keeps_a_model_that_beats_the_baseline(run):
         targets = origins.merge(days).dropna()
         assert (row.n_train, row.n_val) == ((targets.split == "train").sum(), (targets.split == "test").sum())
         assert row.baseline_rmse == pytest.approx(error_of_the_train_mean(targets), rel=1e-9)
-        assert 1 <= row.best_round <= row.rounds_fitted < 800
+        assert 1 <= row.best_round <= row.rounds_fitted == min(800, row.best_round + 100)
         assert 0 < row.val_rmse < row.baseline_rmse
 
 

@@ -1,16 +1,19 @@
 from dataclasses import replace
 from statistics import fmean
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skyloom.cleaning.chained import ChainedImputer
+from skyloom.cleaning.chained import FOREST, ChainedImputer
 from skyloom.errors import InputError
 from skyloom.models import sampling
+from skyloom.models.boosting import Examples, Order
 from skyloom.models.forecaster import Forecaster
 from skyloom.models.learners import FeatureVector, TreeSettings, require_finite
+from skyloom.operators import groups
 from skyloom.operators.trials import MedianRule
 from tests.comparison import assert_same_rows
 
@@ -45,17 +48,17 @@ def test_grid_draws_are_distinct_and_fixed_by_the_seed():
 
 def test_the_median_rule_waits_for_its_warm_up_and_credits_the_best_error_so_far():
     rule = MedianRule(startup_trials=2, warmup_steps=1)
-    rule.add_complete(enumerate([1.0, 1.0, 1.0]))
-    assert rule.stopping_step(enumerate([9.0, 9.0, 9.0])) is None
-    rule.add_complete(enumerate([1.0, 3.0, 1.0]))
-    assert rule.stopping_step(enumerate([9.0, 9.0, 9.0])) == 1
-    assert rule.stopping_step(enumerate([2.0, 9.0, 9.0])) == 2
-    assert rule.stopping_step(enumerate([1.0, 9.0, 9.0])) is None
+    rule.add_complete(range(3), [1.0, 1.0, 1.0])
+    assert rule.stopping_step(range(3), [9.0, 9.0, 9.0]) is None
+    rule.add_complete(range(3), [1.0, 3.0, 1.0])
+    assert rule.stopping_step(range(3), [9.0, 9.0, 9.0]) == 1
+    assert rule.stopping_step(range(3), [2.0, 9.0, 9.0]) == 2
+    assert rule.stopping_step(range(3), [1.0, 9.0, 9.0]) is None
 
 
 def test_the_feature_vector_drops_constants_fills_nulls_and_takes_columns_by_name(frame):
     train = frame([(1.0, 5.0, -2, 0.0), (3.0, 5.0, -4, 0.0)], "a double, level double, b int, label double")
-    vector = FeatureVector(["a", "level", "b"], "label", exact=True).fit(train)
+    vector = FeatureVector(["a", "level", "b"], "label").fit(train)
     examples = vector.transform(frame([(0, None, float("nan"))], "b int, a double, label double"), "label")
     assert list(examples.first().features) == [0.0, 3.0]
     with pytest.raises(InputError, match="missing or infinite"):
@@ -70,7 +73,7 @@ def test_a_forecaster_corrects_its_first_guess_where_it_has_targets_to_learn_fro
     )
     train, held_out = rows.where("id < 40"), rows.where("id >= 40")
     forecaster = Forecaster(["odd"], horizons=(1, 2)).fit_inputs(train)
-    forecaster.fit(forecaster.examples(train, ["id"]), TreeSettings(max_trees=1))
+    forecaster.fit(forecaster.examples(train, ["id"]), TreeSettings(max_trees=1, learning_rate=1.0, l2=0.0))
     for row in forecaster.predict(held_out, "first_guess", "temp_h1").collect():
         assert (row.forecast_h1, row.forecast_h2) == (row.temp_h1, row.first_guess)
     assert forecaster.alignment(["even"]) == {"missing": ["odd"], "extra": ["even"]}
@@ -88,3 +91,47 @@ def test_chained_forests_recover_hidden_values_whatever_the_partitioning(spark):
     (error,) = first.join(truth, "id").where("id % 7 = 0").agg(F.expr("avg(abs(sun - hidden))")).first()
     assert error < 50
     assert first.where("heat is null or not snow <=> 0").isEmpty()
+
+
+def test_chained_forests_are_as_good_as_a_plain_forest_on_the_rows(spark):
+    truth = spark.range(4000).selectExpr("id", "exp(id * 37 % 1000 / 200d) as heat").selectExpr("*", "9 * sqrt(heat) as label")
+    rows = truth.withColumn("sun", F.expr("if(id % 7 = 0, null, label)"))
+    examples = FeatureVector(["heat"], "label").fit(rows).transform(rows, "id", "label")
+    plain = FOREST.forest().fit(examples.where("id % 7 > 0")).transform(examples).withColumnRenamed("prediction", "sun")
+    chained = ChainedImputer(["sun"], ["heat"]).fit_transform(rows)
+    errors = [own.where("id % 7 = 0").agg(F.expr("avg(abs(sun - label))")).first()[0] for own in (chained, plain)]
+    assert errors[0] < 1.1 * errors[1]
+
+
+@pytest.fixture(scope="module")
+def noisy(frame):
+    """Examples of a wave and a step with noise, of which every fourth validates."""
+    draw = np.random.default_rng(0)
+    a, b, noise = draw.integers(0, 12, 1200), draw.integers(0, 5, 1200), draw.normal(size=(2, 1200))
+    columns = [range(1200), a, b, noise[0], np.sin(a) + 2 * (b > 2) + noise[1] / 2]
+    rows = frame(list(zip(*columns)), "id long, a long, b long, c double, label double").repartition(3)
+    roles = F.expr("array(if(id % 4 = 0, 'val', 'train'), 'train') as roles")
+    packed = FeatureVector(["a", "b", "c"], "label").fit(rows).transform(rows, "id", "b", "label", roles)
+    return Examples(packed, ["id"], ["label"], "roles")
+
+
+def test_one_stump_predicts_the_means_of_the_best_split(noisy):
+    ((model, _),) = noisy.fit([Order(TreeSettings(1, learning_rate=1.0, max_depth=1, l2=0.0), "label", fold=1)])
+    rows = model.transform(noisy.rows).drop("features").toPandas()
+    assert list(rows.prediction) == pytest.approx(list(rows.label.groupby(rows.b > 2).transform("mean")), abs=1e-4)
+    assert model.importances == [0, 1, 0]
+
+
+def test_growth_outlasts_a_plateau_and_keeps_the_best_round(noisy):
+    ((model, errors),) = noisy.fit([Order(TreeSettings(500, max_depth=3, feature_share=0.34), "label")], patience=25)
+    assert model.n_trees == np.argmin(errors) + 1 == len(errors) - 25
+    assert (np.diff(errors[: model.n_trees]) > 0).any()
+    squares = model.transform(noisy.rows).where("id % 4 = 0").agg(F.expr("sum(pow(label - prediction, 2))"))
+    assert squares.first()[0] == pytest.approx(min(errors), rel=1e-4) and min(errors) / 300 < 0.33
+
+
+def test_both_plans_grow_the_same_trees_and_as_many_as_asked(noisy, monkeypatch):
+    orders = [Order(TreeSettings(trees, max_depth=3, subsample=0.7, l1=1.0), "label", trees % 2) for trees in (2, 5)]
+    broadcast = noisy.fit(orders)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    assert noisy.fit(orders) == broadcast and [model.n_trees for model, _ in broadcast] == [2, 5]

@@ -6,10 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyloom.errors import InputError, SkyloomError
-from skyloom.operators import groups
 from skyloom.operators.encoding import CategoryEncoder
 from skyloom.operators.scaling import Scaler
-from skyloom.sources import files
+from skyloom.sources import files, store
 from skyloom.sources.sinks import write_csv
 from skyloom.sources.store import StoredTable
 from skyloom.workspace import CHECKPOINT_SETTING, materialize, shared_folder
@@ -29,15 +28,27 @@ def test_an_upsert_keeps_the_newest_row_and_leaves_other_periods_untouched(spark
     assert table.read([202401]).inputFiles() == january_files
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000], ids=["shuffled", "broadcast"])
-def test_put_replaces_rows_by_key(spark, frame, tmp_path, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", broadcast_limit)
+def test_without_version_columns_the_latest_update_counts(spark, frame, tmp_path):
     table = StoredTable(spark, str(tmp_path), "day", "year")
     table.replace(frame([(JANUARY, 5, 1.0), (MARCH, 5, 2.0)], SCHEMA))
-    table.put(frame([(MARCH, 1, 3.0)], SCHEMA), ["day"])
+    table.upsert(frame([(MARCH, 1, 3.0)], SCHEMA), ["day"])
     assert sorted(map(tuple, table.read().collect())) == [(JANUARY, 5, 1.0), (MARCH, 1, 3.0)]
 
 
+def test_small_updates_are_merged_with_each_other_and_can_then_be_expired(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MAX_FOLDERS", 3)
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(20_000).selectExpr("id", "sin(id) as temp"))
+    base_files = set(table.read().inputFiles())
+    for number in range(4):
+        table.upsert(spark.range(number, number + 2).selectExpr("id", f"{number + 10}d as temp"), ["id"])
+
+    assert dict(table.read().where("temp > 1").collect()) == {0: 10, 1: 11, 2: 12, 3: 13, 4: 13}
+    needed = set(table.read().inputFiles())
+    assert table.read().count() == 20_000 and base_files < needed and len(table.superseded()) == 3
+    assert not [name for name in needed for folder in table.superseded() if folder in name]
+
+
 def test_a_table_cannot_be_updated_by_another_period_than_its_own(spark, frame, tmp_path):
     rows = frame([(JANUARY, 1, 1.0)], SCHEMA)
     StoredTable(spark, str(tmp_path), "day", "year").replace(rows)
