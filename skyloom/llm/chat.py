@@ -124,7 +124,7 @@ def validate_turns(turns: DataFrame, order: TurnOrder = ALTERNATING, block_turns
     """Every turn's ``conv_id``, ``position`` (from 0), ``role``, ``text`` and whether it is ``in_order``.
 
     A turn is out of order if the machine has no such transition, or if it is the last and the machine does not accept.
-    Turns are sorted by ``turn`` with null last, then by role and text. Null roles and texts are empty, repeated rows are
+    Turns are sorted by ``turn``, null last, then by role and text. Null roles and texts are empty, repeated rows are
     turns of their own, and the rows without a ``conv_id`` form one conversation.
 
     The machine runs on blocks of ``block_turns`` turn numbers side by side, so a conversation may be of any length.

@@ -57,7 +57,8 @@ def _contract(block_size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 def _are_stars(links: DataFrame) -> bool:
     ends = links.selectExpr("stack(2, node, 1, root, 0) as (node, is_below)")
-    return ends.groupBy("node").agg(F.expr("max(is_below) = 1 and count(*) > 1 as is_inner")).where("is_inner").isEmpty()
+    nodes = ends.groupBy("node").agg(F.expr("max(is_below) = 1 and count(*) > 1 as is_inner"))
+    return nodes.where("is_inner").isEmpty()
 
 
 def _lowest(links: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     wanted = _windows(tests, "item_id").select("fingerprint", "window", "item_id").distinct()
     shared = join_groups(_windows(hits, "identity"), wanted, ["fingerprint", "window"])
 
-    covered = "flatten(transform(collect_set(struct(start, width)), hit -> sequence(hit.start, hit.start + hit.width - 1)))"
+    covered = "flatten(transform(collect_set(struct(start, width)), at -> sequence(at.start, at.start + at.width - 1)))"
     findings = shared.groupBy("identity").agg(
         F.sort_array(F.array_distinct(F.expr(covered))).alias("places"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),

@@ -119,7 +119,8 @@ class GraceHash:
                     for bucket in np.unique(buckets):
                         if bucket not in writers:
                             file = stack.enter_context(system.open_output_stream(f"{folder}/{bucket}"))
-                            writers[bucket] = stack.enter_context(pa.ipc.new_stream(file, table.schema, options=options))
+                            writer = pa.ipc.new_stream(file, table.schema, options=options)
+                            writers[bucket] = stack.enter_context(writer)
                         writers[bucket].write_table(table.filter(buckets == bucket))
             for bucket in writers:
                 with system.open_input_stream(f"{folder}/{bucket}") as file:
@@ -140,7 +141,9 @@ class GraceHash:
             yield from pa.table(columns, ["text_sha256", "keep_id", "group_size"]).to_batches()
 
 
-def _shuffled(docs: DataFrame, tie: Column, carried: Sequence[Column], bucket_bytes: int) -> tuple[DataFrame, GraceHash]:
+def _shuffled(
+    docs: DataFrame, tie: Column, carried: Sequence[Column], bucket_bytes: int
+) -> tuple[DataFrame, GraceHash]:
     require(bucket_bytes > 0, "bucket_bytes must be positive")
     counters = [F.lit(1).cast("long").alias(name) for name in ("copies", "bucket")]
     own = [F.col("doc_id").cast("long"), F.col("text").cast("string"), tie.alias("tie")]

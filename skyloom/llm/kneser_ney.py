@@ -35,7 +35,7 @@ _COUNTING_BYTES = 6 << 20
 _SCORING_BYTES = 3 << 20
 _TEXT_BYTES_PER_WORD_RECORD = 24
 
-# Tasks exchange blocks of records. A task that has stored a shard reports it in a row of its own, which later tasks pass
+# Tasks exchange blocks of records. One that has stored a shard reports it in a row of its own, which later tasks pass
 # on: the level, the number of entries, the sum of their counts, and how many have each count from 1 to 4.
 _EXCHANGE = "shard int, block array<binary>, report array<long>"
 _ARROW_EXCHANGE = pa.schema({"shard": pa.int32(), "block": pa.list_(pa.binary()), "report": pa.list_(pa.int64())})

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from skyloom.errors import require
 from skyloom.functions.basics import named
@@ -63,7 +63,9 @@ class BestFit:
         self._may_open -= 1
 
 
-def _pack_lanes(capacity: int, open_bins: int, lanes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_lanes(
+    capacity: int, open_bins: int, lanes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     current_lane, bins = None, None
     for batch in batches:
         sequences, offsets = [], []
@@ -95,9 +97,10 @@ def pack(
     require(n_pieces == n_fitting, f"every piece must have 1 to {capacity} tokens")
     lanes, luck = parts_for(n_pieces, pieces_per_lane), F.xxhash64("doc_id", "piece", "length")
     wave = F.pmod(luck, F.lit(lanes * parts_for(n_pieces, lanes * open_bins)))
-    dealt = stored.select(*named({"lane": (wave % lanes).cast("int"), "wave": wave, "luck": luck, "row": F.struct("*")}))
+    queue = {"lane": (wave % lanes).cast("int"), "wave": wave, "luck": luck}
+    dealt = stored.select(*named(queue), F.struct("*").alias("row"))
     queued = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "luck")
-    schema = StructType([dealt.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = queued.mapInArrow(functools.partial(_pack_lanes, capacity, open_bins, lanes), schema)
     return placed.select("row.*", "sequence_id", "offset")
 

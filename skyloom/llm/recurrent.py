@@ -39,7 +39,8 @@ def _gru(
     from_input, from_state, bias = (weights[f"{direction}_{part}"] for part in ("input", "state", "bias"))
     states = np.zeros((len(inputs) + 1, inputs.shape[1], bias.shape[-1]), inputs.dtype)
     # Broadcasting along so short an axis is slow, so it is done once here.
-    bias, present = bias.repeat(mask.shape[1], axis=1), mask[..., None].astype(inputs.dtype).repeat(bias.shape[-1], axis=2)
+    bias = bias.repeat(mask.shape[1], axis=1)
+    present = mask[..., None].astype(inputs.dtype).repeat(bias.shape[-1], axis=2)
     trace = []
     for step, state in enumerate(states[:-1]):
         driven, recalled = inputs[step] @ from_input + bias, state @ from_state
@@ -73,7 +74,7 @@ def _gru(
 
 
 def forward(weights: Weights, inputs: np.ndarray, mask: np.ndarray, training: bool) -> tuple[np.ndarray, Callable]:
-    """The logit of each sequence and, for ``training``, a function from their gradient to those of weights and inputs."""
+    """Each sequence's logit and, for ``training``, a function from their gradient to those of weights and inputs."""
     runs = {name: _gru(weights, name, inputs[order], mask[order], training) for name, order in _DIRECTIONS.items()}
     states = np.concatenate([runs[name][0][order] for name, order in _DIRECTIONS.items()], axis=-1)
     keys = np.tanh(states @ weights["keys"])

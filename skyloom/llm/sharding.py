@@ -149,7 +149,8 @@ def partition_graph(
 
 def _equal_text_links(rows: DataFrame) -> DataFrame:
     """A star for each group of equal texts, which needs one link per copy instead of one per pair."""
-    centres = rows.groupBy("digest").agg(F.min("node").alias("centre"), F.count("*").alias("copies")).where("copies > 1")
+    texts = rows.groupBy("digest").agg(F.min("node").alias("centre"), F.count("*").alias("copies"))
+    centres = texts.where("copies > 1")
     return join_groups(rows.select("node", "digest"), centres, ["digest"]).select("node", "centre")
 
 

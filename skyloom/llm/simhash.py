@@ -54,7 +54,11 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The ``simhash`` of the column ``text``."""
     require(shingle_words >= 1, "a shingle needs at least one word")
-    return text_udf(lambda: lambda texts: pa.array([simhash(text, shingle_words) for text in texts], pa.int64()), "long")
+
+    def fingerprints(texts: list[bytes]) -> pa.Array:
+        return pa.array([simhash(text, shingle_words) for text in texts], pa.int64())
+
+    return text_udf(lambda: fingerprints, "long")
 
 
 def _cuts(open_bits: list[int], n_segments: int) -> Iterator[dict]:

@@ -74,7 +74,9 @@ def _encoder(shared: Broadcast) -> Encoder:
     return shared.value["encoder"]
 
 
-def _cut(shared: Broadcast, end_id: int, max_tokens: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(
+    shared: Broadcast, end_id: int, max_tokens: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
     for batch in text_slices(batches, SLICE_BYTES):
         rows = []

@@ -120,7 +120,13 @@ def _worst(texts: Windowed, windows: np.ndarray, values: np.ndarray) -> np.ndarr
 
 
 def _learn(
-    network: Network, optimizer: Adam, texts: Windowed, evidence: np.ndarray, batch: np.ndarray, targets: np.ndarray, pace: float
+    network: Network,
+    optimizer: Adam,
+    texts: Windowed,
+    evidence: np.ndarray,
+    batch: np.ndarray,
+    targets: np.ndarray,
+    pace: float,
 ) -> None:
     """One step on the cross-entropy of the numbered windows in ``batch``."""
     words, mask = texts.windows(batch)
@@ -147,7 +153,8 @@ def fit(clean: list[bytes], toxic: list[bytes], toxic_share: float, settings: Se
     clean, toxic = _varied(clean), _varied(toxic)
     if not clean or not toxic:
         return Constant(toxic_share)
-    texts, labels = Windowed.of(clean + toxic, settings.window, settings.stride), np.repeat([0, 1], [len(clean), len(toxic)])
+    texts = Windowed.of(clean + toxic, settings.window, settings.stride)
+    labels = np.repeat([0, 1], [len(clean), len(toxic)])
     random, counted = np.random.default_rng(settings.seed), Evidence.count(texts, labels)
     vectors = [np.zeros((rows, settings.embedding), np.float32) for rows in (WORD_BUCKETS, TRIGRAM_BUCKETS)]
     weights = initial_weights(2 * settings.embedding + N_TRAITS, settings.hidden, random)
@@ -177,7 +184,7 @@ def _peak_evidence(texts: Windowed, evidence: np.ndarray, windows: np.ndarray) -
 def _sample(docs: DataFrame, labelled: DataFrame, settings: Settings) -> pa.Table:
     """Whole labelled texts in hash order, as many as the bounds of ``settings`` allow."""
     luck = F.xxhash64("doc_id", F.lit(settings.seed))
-    classes = [labelled.where(F.col("toxic") == label).orderBy(luck).limit(settings.sample_documents) for label in (0, 1)]
+    classes = [labelled.where(f"toxic = {label}").orderBy(luck).limit(settings.sample_documents) for label in (0, 1)]
     drawn = docs.select("doc_id", "text").join(F.broadcast(functools.reduce(DataFrame.union, classes)), "doc_id")
     allowance = F.lit(settings.sample_bytes) / (1 + F.col("toxic"))
     fitting = drawn.withColumn("size", F.octet_length("text")).where(F.col("size") <= allowance)

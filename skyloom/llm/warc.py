@@ -141,19 +141,15 @@ def _outcome() -> Column:
 
 
 def _merged_head() -> Column:
-    """The original's header lines, with the updatable fields that the revisit has taken from the revisit."""
+    """The original's header lines, with the lines in ``updates`` in place of those of the same name."""
 
     def name(line: Column) -> Column:
         return F.lower(F.substring_index(line, ":", 1))
 
-    return F.transform(
-        F.array(F.regexp_extract_all("http_head", F.lit(rf"(?i)\n((?:{'|'.join(UPDATABLE_HEADERS)}):[^\r\n]*)"))),
-        lambda updates: F.concat_ws(
-            "\r\n",
-            F.filter(F.split("original_head", "\r\n"), lambda line: ~F.exists(updates, lambda new: name(new) == name(line))),
-            updates,
-        ),
-    )[0]
+    kept = F.filter(
+        F.split("original_head", "\r\n"), lambda line: ~F.exists("updates", lambda update: name(update) == name(line))
+    )
+    return F.concat_ws("\r\n", kept, "updates")
 
 
 def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_TASK) -> DataFrame:
@@ -168,13 +164,17 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_T
     Spark can spread over many tasks.
     """
     revisits = records.where("type = 'revisit' and profile like '%/server-not-modified%'")
-    responses = records.where("type = 'response' and http_status = 200 and not is_truncated").dropna(subset=["url", "date"])
+    is_full = "type = 'response' and http_status = 200 and not is_truncated"
+    responses = records.where(is_full).dropna(subset=["url", "date"])
     dates = materialize(_as_of(revisits, responses))
     waiting = join_groups(revisits.select("record_id", "url", "date", "http_head"), dates, ["url", "date"])
     waiting = waiting.withColumn("capture", F.struct(*_CAPTURE))
 
     offered = responses.selectExpr(
-        "struct(url, date as original_date) as capture", "record_id as original_id", "http_head as original_head", "payload"
+        "struct(url, date as original_date) as capture",
+        "record_id as original_id",
+        "http_head as original_head",
+        "payload",
     )
     originals = first_rows(offered, ["capture"], [F.desc("original_id"), "original_head", "payload"])
     demand = dates.groupBy(F.struct(*_CAPTURE).alias("capture")).agg(F.sum("revisits").alias("revisits"))
@@ -187,7 +187,8 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_T
         paired = waiting.join(originals, "capture", "left")
 
     is_resolved = F.col("outcome") == "resolved"
-    return paired.withColumn("outcome", _outcome()).select(
+    updates = F.regexp_extract_all("http_head", F.lit(rf"(?i)\n((?:{'|'.join(UPDATABLE_HEADERS)}):[^\r\n]*)"))
+    return paired.withColumns({"outcome": _outcome(), "updates": updates}).select(
         "record_id",
         "url",
         "date",

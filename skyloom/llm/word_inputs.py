@@ -28,7 +28,7 @@ class Windowed:
     """Some texts as windows of words. Each distinct word is described once, and ``tokens`` refer to it by number.
 
     ``traits`` are the hashes of a word and its affixes. Word ``i`` has ``n_trigrams[i]`` of the ``trigrams``, from
-    ``first_trigram[i]`` on. Window ``j`` has ``lengths[j]`` tokens from ``starts[j]`` on, and belongs to ``text_of[j]``.
+    ``first_trigram[i]`` on. Window ``j`` has ``lengths[j]`` tokens from ``starts[j]`` on, in text ``text_of[j]``.
     """
 
     tokens: np.ndarray
@@ -90,7 +90,8 @@ class Evidence:
             pairs = np.sort(numbers[texts.tokens] * len(labels) + text_of_token)
             trait, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(labels))
             hashes.append(distinct)
-            counts.append(np.bincount(2 * trait + labels[text], minlength=2 * len(distinct)).reshape(-1, 2).astype("i4"))
+            per_class = np.bincount(2 * trait + labels[text], minlength=2 * len(distinct))
+            counts.append(per_class.reshape(-1, 2).astype(np.int32))
         return cls(hashes, counts, float(counts[0][:, 1].sum() / counts[0].sum()))
 
     def of(self, traits: np.ndarray, own_label: int | None = None) -> np.ndarray:

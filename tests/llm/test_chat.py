@@ -13,7 +13,7 @@ from tests.llm.conftest import bag
 
 TURNS = "conv_id long, turn long, role string, text string, block string, segments string"
 HEADED = Template("### ", ": ", "<end>\n", reserved=(), loss_on_closing=True)
-FRAGMENTS = ["\\", "0", "1", "3", "<turn>", "</turn>", "<says>", "</", "turn>", "<|endoftext|>", "#", " ", ":", "\n", "🙂"]
+FRAGMENTS = [*"\\013# :\n🙂", "<turn>", "</turn>", "<says>", "</", "turn>", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("template", [TAGGED, HEADED])
@@ -36,9 +36,11 @@ def test_turn_order_is_judged_alike_across_blocks(frame, block_turns):
             allowed = ALTERNATING.transitions[role]
         return None if roles[-1] == "assistant" else len(roles) - 1
 
-    orders = [roles for size in range(1, 5) for roles in product(["system", "user", "assistant", "tool", None], repeat=size)]
+    speakers = ["system", "user", "assistant", "tool", None]
+    orders = [roles for size in range(1, 5) for roles in product(speakers, repeat=size)]
     rows = [(number, turn - 1, role, "") for number, roles in enumerate(orders) for turn, role in enumerate(roles)]
-    judged = assemble(format_turns(frame(rows, TURNS), block_turns=block_turns)).select("conv_id", "first_violation", "valid")
+    conversations = assemble(format_turns(frame(rows, TURNS), block_turns=block_turns))
+    judged = conversations.select("conv_id", "first_violation", "valid")
     assert bag(judged) == bag((number, at, at is None) for number, at in enumerate(map(first_violation, orders)))
 
 

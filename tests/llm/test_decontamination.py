@@ -72,7 +72,8 @@ def test_exactly_the_clean_rows_stay(documents, benchmark):
     docs = documents(ROWS)
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert bag(kept.select("doc_id", "text")) == bag(row for row, found in zip(ROWS, overlaps(ROWS, ITEMS)) if not found[2])
+    clean = [row for row, found in zip(ROWS, overlaps(ROWS, ITEMS)) if not found[2]]
+    assert bag(kept.select("doc_id", "text")) == bag(clean)
 
 
 def test_empty_tables(documents, benchmark):
@@ -81,9 +82,13 @@ def test_empty_tables(documents, benchmark):
 
 
 def test_the_job_matches_brute_force(spark, sample):
+    def digest(ids):
+        return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+    items = spark.read.parquet(f"{sample}/benchmark.parquet").collect()
     rows = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
-        for doc_id, n_words, n_hit, _, ids in overlaps(rows, spark.read.parquet(f"{sample}/benchmark.parquet").collect())
+        (doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0)
+        for doc_id, n_words, n_hit, _, ids in overlaps(rows, items)
     ]
     assert bag(jobs.benchmark_overlap(spark, str(sample))) == bag(expected)

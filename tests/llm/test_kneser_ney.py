@@ -97,5 +97,5 @@ def test_the_job_learns_only_from_its_training_part(spark, sample):
     for row in scored:
         seen = [counts[token] for token in tokens_of(texts[row.doc_id])]
         assert row[1:5] == (row.doc_id in held_out, len(seen), np.count_nonzero(seen), total)
-        assert row.base_score == pytest.approx(sum(math.log10((count + 1) / (total + len(counts) + 1)) for count in seen))
+        assert row.base_score == pytest.approx(np.log10(np.add(seen, 1) / (total + len(counts) + 1)).sum())
     assert sum(row.score - row.base_score for row in scored if row.held_out) > 0

@@ -90,7 +90,9 @@ def test_the_job_matches_the_plain_patterns(spark, sample):
     def report(doc_id, text):
         spans = plain_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
-        return doc_id, *counts, hashlib.sha256(",".join(":".join(map(str, span)) for span in spans).encode()).hexdigest()
+        written = ",".join(":".join(map(str, span)) for span in spans)
+        return doc_id, *counts, hashlib.sha256(written.encode()).hexdigest()
 
     rows = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text").collect()
-    assert bag(jobs.personal_data_report(spark, str(sample)).drop("spans", "max_score")) == bag(report(*row) for row in rows)
+    found = jobs.personal_data_report(spark, str(sample)).drop("spans", "max_score")
+    assert bag(found) == bag(report(*row) for row in rows)

@@ -48,7 +48,8 @@ def labelled(rows):
 
 
 def test_classes_match_brute_force(documents):
-    found = [(doc_id, value % 2**64, component) for doc_id, value, component in near_duplicates(documents(ROWS)).collect()]
+    rows = near_duplicates(documents(ROWS)).collect()
+    found = [(doc_id, value % 2**64, component) for doc_id, value, component in rows]
     assert bag(found) == bag(row[:3] for row in labelled(ROWS))
     assert len({row[2] for row in found}) < len({row[1] for row in found}) - 10
 

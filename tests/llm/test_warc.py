@@ -60,7 +60,8 @@ def test_each_revisit_gets_the_latest_earlier_response(resolve, revisits_per_tas
         return name, original, original and original.encode()
 
     found = resolve(records, revisits_per_task=revisits_per_task)
-    assert bag((row.record_id, row.original_id, row.payload) for row in found) == bag(expected(*visit) for visit in empty)
+    pairs = [(row.record_id, row.original_id, row.payload) for row in found]
+    assert bag(pairs) == bag(expected(*visit) for visit in empty)
 
 
 def test_validators_decide(resolve):
@@ -76,7 +77,8 @@ def test_validators_decide(resolve):
         ([], [], "resolved"),
     ]
     records = [response("full", f"urn:{number}", 1, *case[0]) for number, case in enumerate(cases)]
-    found = sorted(resolve(records + [revisit(number, f"urn:{number}", 2, *case[1]) for number, case in enumerate(cases)]))
+    records += [revisit(number, f"urn:{number}", 2, *case[1]) for number, case in enumerate(cases)]
+    found = sorted(resolve(records))
     assert [row.outcome for row in found] == [case[2] for case in cases]
     assert all((row.payload is not None) == (row.outcome == "resolved") for row in found)
 
