@@ -99,7 +99,8 @@ def hourly_set(
     """Every hour, observed or not, whose next five hours all have a temperature, with those as targets."""
     in_split = timeline.within("split")
     grid, imputer = imputed_grid(with_split(hours, timeline, train_ratio), timeline, latitudes)
-    labelled = with_hourly_features(with_next_rows(grid, in_split, [TARGET]), in_split, latitudes).dropna(subset=TARGETS)
+    featured = with_hourly_features(with_next_rows(grid, in_split, [TARGET]), in_split, latitudes)
+    labelled = featured.dropna(subset=TARGETS)
     timed = labelled.withColumns({ahead(timeline.time, h): timeline.advance(timeline.time, h) for h in HORIZONS})
     return replace(TrainingSet.of(timed, timeline, HOURLY_HISTORY, CategoryEncoder("icon")), imputer=imputer)
 

@@ -23,7 +23,20 @@ from pyspark.sql import functions as F
 
 from skyloom.functions.basics import doubles
 from skyloom.models.learners import TreeSettings
-from skyloom.models.trees import BINS, TRAIN, UNUSED, VAL, Answer, Block, Growth, Respondent, Tree, binned, boost, matrix_of
+from skyloom.models.trees import (
+    BINS,
+    TRAIN,
+    UNUSED,
+    VAL,
+    Answer,
+    Block,
+    Growth,
+    Respondent,
+    Tree,
+    binned,
+    boost,
+    matrix_of,
+)
 from skyloom.operators import groups
 from skyloom.workspace import materialize
 
@@ -83,7 +96,8 @@ class Outcome(NamedTuple):
 def _store(edges: list[list[float]], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         features, labels, roles = (matrix_of(batch[name]) for name in ("features", "labels", "roles"))
-        yield pa.record_batch({"block": [pickle.dumps((binned(features, edges), labels, roles, batch["luck"].to_numpy()))]})
+        arrays = binned(features, edges), labels, roles, batch["luck"].to_numpy()
+        yield pa.record_batch({"block": [pickle.dumps(arrays)]})
 
 
 def _block(stored: bytes) -> Block:
@@ -139,7 +153,7 @@ class Examples:
         Examples that prove small enough to broadcast go to the fits, which then run side by side, each without further
         passes. Larger ones stay where they are and answer the fits' questions. Both plans give the same trees.
         """
-        plain = [(SimpleNamespace(**asdict(settings)), self._labels.index(label), fold) for settings, label, fold in orders]
+        plain = [(SimpleNamespace(**asdict(own)), self._labels.index(label), fold) for own, label, fold in orders]
         if not self._bytes or not orders:
             growths = [Growth([Tree.leaf(0.0)], []) for _ in orders]
         elif self._bytes <= groups.MAX_BROADCAST_BYTES:

@@ -46,7 +46,7 @@ class TreeSettings:
 
     def __post_init__(self) -> None:
         require(min(self.max_trees, self.max_depth, self.min_leaf_rows) >= 1, f"tree sizes must be positive: {self}")
-        require(min(self.min_gain, self.l1, self.l2, self.seed) >= 0, f"penalties and seed must not be negative: {self}")
+        require(min(self.min_gain, self.l1, self.l2, self.seed) >= 0, f"no penalty or seed may be negative: {self}")
         shares = (self.learning_rate, self.subsample, self.feature_share)
         require(all(0 < share <= 1 for share in shares), f"rate and shares must lie in (0, 1]: {self}")
 

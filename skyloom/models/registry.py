@@ -73,7 +73,8 @@ class Registry:
     def with_live_version(self, days: DataFrame, usable: Mapping[int, Forecaster]) -> DataFrame:
         """Add the ``version`` that is live at each row's location and date, of those that are ``usable``, or null."""
         entries = self.entries().where(F.col(VERSION).isin(list(usable)))
-        listed = entries.groupBy("location_id").agg(F.expr("collect_list(struct(entry, live_from, version)) as _entries"))
+        made = F.collect_list(F.struct("entry", "live_from", VERSION))
+        listed = entries.groupBy("location_id").agg(made.alias("_entries"))
         live = F.expr("array_max(filter(_entries, made -> made.live_from <= datetime)).version")
         return join_groups(days, listed, ["location_id"], "left").withColumn(VERSION, live).drop("_entries")
 

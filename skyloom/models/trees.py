@@ -186,7 +186,7 @@ def _grow(question: Question, histograms: np.ndarray, settings: SimpleNamespace)
 
 
 class Growth(NamedTuple):
-    """The mean label as a leaf and then all trees grown, and the summed squared validation error after each of these."""
+    """The mean label as a leaf and then all trees grown, and the summed squared validation error after each tree."""
 
     trees: list[Tree]
     val_errors: list[float]

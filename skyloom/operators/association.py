@@ -92,6 +92,7 @@ def cross_table(rows: DataFrame, down: str, across: str) -> DataFrame:
     down_total, across_total = f"{down}_total", f"{across}_total"
     lines, header = (counts.groupBy(label).agg(F.sum("n_rows").alias(f"{label}_total")) for label in (down, across))
     cells = lines.crossJoin(header).join(counts, [down, across], "left")
-    expected = F.try_divide(column(down_total).cast("double") * column(across_total), counts.agg(F.sum("n_rows")).scalar())
+    total = counts.agg(F.sum("n_rows")).scalar()
+    expected = F.try_divide(column(down_total).cast("double") * column(across_total), total)
     table = cells.select(down, across, "n_rows", down_total, across_total, expected.alias("expected"))
     return table.fillna(0, ["n_rows"])

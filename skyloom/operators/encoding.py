@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
-from skyloom.functions.basics import column, named, quoted
+from skyloom.functions.basics import column, named
 from skyloom.functions.calendar import year_cycle
 from skyloom.operators.fitted import Step, learned
 from skyloom.operators.groups import join_groups, ranked, with_totals
@@ -48,20 +48,23 @@ class LabelCoder(Step):
 
     def fit(self, train: DataFrame) -> Self:
         """Learn the codes."""
-        numbered = ranked(train.select(column(self.label)).distinct(), [], [column(self.label).asc_nulls_last()], first=0)
+        values = train.select(column(self.label)).distinct()
+        numbered = ranked(values, [], [column(self.label).asc_nulls_last()], first=0)
         self.codes = materialize(numbered.select(column(self.label), F.col("place").cast("int").alias("label_code")))
         return self
 
     def transform(self, rows: DataFrame, name: str = "label_code") -> DataFrame:
         """Add the number of each row's value, from 0, or ``UNSEEN``."""
         self.require_fitted()
-        return join_groups(rows, self.codes.withColumnRenamed("label_code", name), [self.label], "left").fillna(UNSEEN, name)
+        codes = self.codes.withColumnRenamed("label_code", name)
+        return join_groups(rows, codes, [self.label], "left").fillna(UNSEEN, name)
 
     def with_dummy_names(self, rows: DataFrame) -> DataFrame:
         """``transform``, and add the clean ``dummy_name`` of each value but the first, and whether it has a clash."""
         self.require_fitted()
         spelled = F.concat(F.lit(f"{self.label}_"), F.coalesce(column(self.label), F.lit("nan")))
-        names = self.codes.withColumn("dummy_name", F.when(F.col("label_code") > 0, F.regexp_replace(spelled, _UNCLEAN, "_")))
+        cleaned = F.regexp_replace(spelled, _UNCLEAN, "_")
+        names = self.codes.withColumn("dummy_name", F.when(F.col("label_code") > 0, cleaned))
         described = with_totals(names, ["dummy_name"], {"name_clash": F.count("*") > 1})
         return join_groups(rows, described, [self.label], "left").fillna({"label_code": UNSEEN, "name_clash": False})
 

@@ -140,7 +140,8 @@ def stream_forecast_errors(
         """The forecasts for the touched periods. The bounds on their base time let the scan skip the others."""
         first, end = touched.agg(F.min("period_start"), F.expr(f"max(period_start) + interval 1 {period}")).first()
         since, until = (F.lit(day).cast("timestamp_ntz") for day in (first, end))
-        near = with_targets(issued.where(F.col("base_time").between(add_hours(since, -furthest), add_hours(until, -nearest))))
+        is_near = F.col("base_time").between(add_hours(since, -furthest), add_hours(until, -nearest))
+        near = with_targets(issued.where(is_near))
         aimed = near.withColumn("period_start", start_of("target_time")).join(touched, touched.columns, "semi")
         return first_rows(aimed, ["forecast_id"], ["feature_time"])
 
@@ -151,7 +152,9 @@ def stream_forecast_errors(
         sums.upsert(metrics.with_residual(outcomes).groupBy(*keys).agg(*named(per_period)), keys)
         locations = touched.select("location_id")
         current = sums.read(among=locations).where("n > 0").groupBy(*series).agg(*named(overall))
-        errors.replace(current.union(errors.read().join(locations, "location_id", "anti")) if errors.version() else current)
+        if errors.version():
+            current = current.union(errors.read().join(locations, "location_id", "anti"))
+        errors.replace(current)
 
     columns = (*ROW_KEY, VERSION, "temp")
     catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batch_megabytes, *columns), apply_batch, folder)

@@ -86,7 +86,8 @@ def test_the_wide_table_is_complete_and_looks_back_only_within_a_split(run):
 
 
 def test_the_wide_table_drops_columns_that_are_constant_once_it_is_finished(spark, sample, land):
-    usual = next(row for row in pq.read_table(sample / "daily_obs.parquet").to_pylist() if None not in (row | {"severerisk": 0}).values())
+    observed = pq.read_table(sample / "daily_obs.parquet").drop_columns("severerisk")
+    (usual,) = observed.drop_null().slice(0, 1).to_pylist()
     days = [usual | {"datetime": date(2024, 1, day), "dew": day, "snow": 0} for day in range(1, 31)]
     days[15] |= {"dew": None, "snow": 5}
     table = features.wide_daily_feature_table(spark, land("daily_obs", days)).where("split = 'train'").toPandas()

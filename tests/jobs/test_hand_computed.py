@@ -27,7 +27,8 @@ def backtests(pairs, dataset="test"):
 
 def test_cramers_v_corrects_two_by_two_tables_only(spark, land):
     folder = land("daily_obs", days(conditions="aaaabbbb", description="xxxyxyyy", icon="ppqqrrrr", stations="s" * 8))
-    found = {row.column_b: (row.chi2, row.cramers_v) for row in profiling.cramers_v_matrix(spark, folder).collect() if row.column_a == "conditions"}
+    pairs = profiling.cramers_v_matrix(spark, folder).where("column_a = 'conditions'")
+    found = {row.column_b: (row.chi2, row.cramers_v) for row in pairs.collect()}
     assert found == {"description": approx((0.5, 0.25)), "icon": approx((8, 1)), "stations": (0, 0)}
 
 
@@ -69,7 +70,8 @@ def test_one_reading_among_eleven_can_be_three_deviations_out(spark, land):
 
 def test_a_linear_trend_and_a_yearly_spike_are_taken_apart(spark, land):
     temps = [n / 100 + 365 * (n % 365 == 200) for n in range(730)]
-    rows = sorted(profiling.seasonal_decomposition(spark, land("daily_obs", days(date(2021, 1, 1), temp=temps))).collect())
+    folder = land("daily_obs", days(date(2021, 1, 1), temp=temps))
+    rows = sorted(profiling.seasonal_decomposition(spark, folder).collect())
     assert rows[200][3:] == approx((3, 364, 0), abs=1e-9) and rows[182][3:] == approx((2.82, -1, 0), abs=1e-9)
     assert rows[181].trend is None and rows[548].trend is None
 
@@ -109,7 +111,11 @@ def test_an_eighth_more_error_on_test_is_moderate_overfitting(spark, land):
 def test_trials_are_ranked_by_the_mean_of_horizon_means(spark, land):
     errors = [(1, 3, 6), (5, 5, 1), (3, 3, 3), (0, None, 0)]
     fit = {"run_id": 1, "fold": 1}
-    fits = [dict(fit, trial=n, step=step, horizon=step // 2, rmse=own[step]) for n, own in enumerate(errors) for step in range(3)]
+    fits = [
+        dict(fit, trial=trial, step=step, horizon=step // 2, rmse=error)
+        for trial, own in enumerate(errors)
+        for step, error in enumerate(own)
+    ]
     ranking = sorted(evaluation.trial_ranking(spark, land("trial_scores", fits)).collect())
     assert [(row.score, row.place) for row in ranking] == [(4, 3), (3, 1), (3, 2), (None, None)]
 
@@ -129,7 +135,7 @@ def test_equalling_a_record_is_no_alert(spark, land):
 def test_a_missing_day_ends_an_event_and_a_day_can_be_of_both_kinds(spark, land):
     rows = days(tempmax=[40, 42, 42, 41, 41, *[20] * 6], tempmin=[9, 9, 9, 9, 5.4, None, *[9] * 5])
     events = sorted(monitoring.extreme_weather_events(spark, land("daily_obs", rows[:3] + rows[4:])).collect())
-    found = [(row.kind, row.start_date.day, row.n_days, row.peak_value, row.peak_date.day, row.is_alert) for row in events]
+    found = [(e.kind, e.start_date.day, e.n_days, e.peak_value, e.peak_date.day, e.is_alert) for e in events]
     assert found == [("cold", 5, 1, 5.4, 5, True), ("heat", 1, 3, 42, 2, False), ("heat", 5, 1, 41, 5, True)]
 
 

@@ -90,8 +90,9 @@ def test_a_partitioned_folder_gives_the_same_table_also_after_a_restart(spark, r
 
 
 def test_a_row_without_its_key_fails_the_stream(spark, land):
+    folder = land("hourly_obs", [observation(0, 1, 5.0) | {"location_id": None}], "first")
     with pytest.raises(StreamingQueryException, match="has no location_id"):
-        streaming.stream_daily_aggregates(spark, land("hourly_obs", [observation(0, 1, 5.0) | {"location_id": None}], "a"))
+        streaming.stream_daily_aggregates(spark, folder)
 
 
 def test_one_late_row_costs_one_row_in_each_table(spark, land, tmp_path):

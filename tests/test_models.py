@@ -94,7 +94,7 @@ def test_chained_forests_recover_hidden_values_whatever_the_partitioning(spark):
 
 
 def test_chained_forests_are_as_good_as_a_plain_forest_on_the_rows(spark):
-    truth = spark.range(4000).selectExpr("id", "exp(id * 37 % 1000 / 200d) as heat").selectExpr("*", "9 * sqrt(heat) as label")
+    truth = spark.range(4000).selectExpr("id", "exp(id * 37 % 1000 / 200d) as heat", "9 * sqrt(heat) as label")
     rows = truth.withColumn("sun", F.expr("if(id % 7 = 0, null, label)"))
     examples = FeatureVector(["heat"], "label").fit(rows).transform(rows, "id", "label")
     plain = FOREST.forest().fit(examples.where("id % 7 > 0")).transform(examples).withColumnRenamed("prediction", "sun")
