@@ -191,9 +191,10 @@ def test_the_search_prunes_by_the_median_rule_and_scores_the_other_trials(run):
 @runs(training.walk_forward_search)
 def test_the_seed_fixes_the_settings_that_are_tried(run):
     drawn = pd.DataFrame(map(asdict, sampling.random_settings(sampling.DAILY_SPACE, len(run.rows), TreeSettings())))
+    tried = run.rows.combine_first(pd.DataFrame(run.document("trials")["trials"]))
     for name, interval in sampling.DAILY_SPACE.items():
-        assert list(run.rows[name]) == list(drawn[name])
-        assert run.rows[name].between(interval.low, interval.high).all()
+        assert list(tried[name]) == list(drawn[name])
+        assert tried[name].between(interval.low, interval.high).all()
 
 
 @runs(training.adaptive_parameter_search)
