@@ -19,8 +19,8 @@ from skyloom.operators.profiles import Description, describe
 from skyloom.operators.reshape import present
 from skyloom.workspace import materialize
 
-# Leaves of this size keep a single faulty reading from becoming an estimate.
-FOREST = TreeSettings(max_trees=50, max_depth=5, min_leaf_rows=20)
+# More trees do not estimate hidden values better. Leaves of this size keep a faulty reading from becoming an estimate.
+FOREST = TreeSettings(max_trees=25, max_depth=5, min_leaf_rows=20)
 MAX_SWEEPS = 5
 
 
