@@ -127,9 +127,9 @@ def stream_forecast_errors(
     }
     overall = {
         "n_scored": F.sum("n"),
-        "mae": F.expr("sum(absolute) / sum(n)"),
-        "rmse": F.expr("sqrt(sum(squared) / sum(n))"),
-        "bias": F.expr("sum(signed) / sum(n)"),
+        "mae": F.expr("try_divide(sum(absolute), sum(n))"),
+        "rmse": F.expr("sqrt(try_divide(sum(squared), sum(n)))"),
+        "bias": F.expr("try_divide(sum(signed), sum(n))"),
         "last_target": F.max("last_target"),
     }
 
@@ -150,12 +150,8 @@ def stream_forecast_errors(
         outcomes = with_actuals(aimed_at(touched), hours.read(periods, touched, period_start=start_of("datetime")))
         keys = [*series, "period_start"]
         sums.upsert(metrics.with_residual(outcomes).groupBy(*keys).agg(*named(per_period)), keys)
-        locations = touched.select("location_id")
-        current = sums.read(among=locations).where("n > 0").groupBy(*series).agg(*named(overall))
-        if errors.version():
-            current = current.union(errors.read().join(locations, "location_id", "anti"))
-        errors.replace(current)
+        errors.upsert(sums.read(among=touched.select("location_id")).groupBy(*series).agg(*named(overall)), series)
 
     columns = (*ROW_KEY, VERSION, "temp")
     catch_up(table_stream(spark, input_dir, "hourly_obs", folder, batch_megabytes, *columns), apply_batch, folder)
-    return errors.read()
+    return errors.read().where("n_scored > 0")
