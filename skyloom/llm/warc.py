@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyloom.functions.basics import named
 from skyloom.llm.rows import SLICE_BYTES
 from skyloom.llm.task_files import locate
 from skyloom.operators.groups import broadcast_if_small, first_rows, join_groups, running_totals
-from skyloom.workspace import materialize
+from skyloom.workspace import materialize, stage
 
 # The fields that a 304 response carries to refresh a stored one (RFC 9110, section 15.4.5).
 UPDATABLE_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
@@ -27,6 +28,8 @@ REVISITS_PER_TASK = 1_000
 
 _CONTENT_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})\s*$")
 _GZIP_MAGIC = b"\x1f\x8b"
+_IS_REVISIT = "type = 'revisit' and profile like '%/server-not-modified%'"
+_IS_FULL = "type = 'response' and http_status = 200 and not is_truncated and url is not null and date is not null"
 _CAPTURE = ["url", "original_date"]
 
 
@@ -82,15 +85,20 @@ def canonical_url(url: Column) -> Column:
 
 def _field(head: str, name: str) -> Column:
     """The first value of a field in the column ``head``, a block of header lines."""
-    return F.nullif(F.trim(F.regexp_extract(head, rf"(?i)\n{name}:[ \t]*([^\r\n]*)", 1)), F.lit(""))
+    return F.get(F.regexp_extract_all(head, F.lit(rf"\n(?i){name}:[ \t]*+([^\r\n]*\S)")), 0)
+
+
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """A projection into which the optimizer cannot push filters, each of which would repeat the work."""
+    return rows.select(F.array(F.struct(*named(columns))).alias("row")).select(F.inline_outer("row"))
 
 
 def _cut_head(records: DataFrame, name: str) -> DataFrame:
     """Move the lines before the first empty one from ``payload`` to the column ``name``, with folded lines joined."""
-    end = F.nullif(F.instr(F.decode("payload", "ISO-8859-1"), "\r\n\r\n"), F.lit(0))
-    marked = records.withColumn("head_end", F.coalesce(end, F.length("payload") + 1))
-    head = F.regexp_replace(F.decode(F.expr("substring(payload, 1, head_end - 1)"), "ISO-8859-1"), r"\r\n[ \t]+", " ")
-    return marked.withColumns({name: head, "payload": F.expr("substring(payload, head_end + 4)")}).drop("head_end")
+    lines = F.substring_index(F.col("payload").cast("string"), "\r\n\r\n", 1).cast("binary")
+    head = F.regexp_replace(F.decode(name, "ISO-8859-1"), r"\r\n[ \t]+", " ")
+    rest = F.expr(f"substring(payload, length({name}) + 5)")
+    return records.withColumn(name, lines).withColumns({name: head, "payload": rest})
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -98,28 +106,28 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     Fields that are missing or malformed are null; no record is dropped.
     """
-    parts = _cut_head(_cut_head(records.select(F.col("record").cast("binary").alias("payload")), "head"), "http_head")
+    parts = _cut_head(_cut_head(_computed_once(records, payload=F.col("record").cast("binary")), "head"), "http_head")
     target = F.make_valid_utf8(F.encode(_field("head", "WARC-Target-URI"), "ISO-8859-1").cast("string"))
-    return parts.withColumn("target", target).select(
-        _field("head", "WARC-Record-ID").alias("record_id"),
-        F.lower(_field("head", "WARC-Type")).alias("type"),
-        _field("head", "WARC-Profile").alias("profile"),
-        canonical_url(F.col("target")).alias("url"),
-        _field("head", "WARC-Date").try_cast("timestamp").alias("date"),
-        _field("head", "WARC-Truncated").isNotNull().alias("is_truncated"),
-        F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int").alias("http_status"),
-        "http_head",
-        "payload",
+    return _computed_once(
+        parts.withColumn("target", target),
+        record_id=_field("head", "WARC-Record-ID"),
+        type=F.lower(_field("head", "WARC-Type")),
+        profile=_field("head", "WARC-Profile"),
+        url=canonical_url(F.col("target")),
+        date=_field("head", "WARC-Date").try_cast("timestamp"),
+        is_truncated=_field("head", "WARC-Truncated").isNotNull(),
+        http_status=F.regexp_extract("http_head", r"^HTTP/\S+ (\d{3})", 1).try_cast("int"),
+        http_head=F.col("http_head"),
+        payload=F.col("payload"),
     )
 
 
-def _as_of(revisits: DataFrame, responses: DataFrame) -> DataFrame:
+def _as_of(captures: DataFrame) -> DataFrame:
     """Each ``url`` and ``date`` with its number of ``revisits`` and the date of the latest earlier response.
 
     Counting the responses along each URL numbers its versions, which makes the as-of join an equality join. The count
     runs over range partitions, so a URL may have any number of captures.
     """
-    captures = revisits.selectExpr("url", "date", "0 as full").union(responses.selectExpr("url", "date", "1"))
     distinct = captures.groupBy("url", "date", "full").agg(F.count("*").alias("revisits"))
     numbered = running_totals(distinct, ["url"], ["date", "full"], ["full"])
     versions = numbered.where("full = 1").selectExpr("url", "full_through", "date as original_date")
@@ -160,17 +168,17 @@ def resolve_revisits(records: DataFrame, revisits_per_task: int = REVISITS_PER_T
     ``unverifiable`` (the two have no validator in common) or ``no_original``, as it also is without a URL or date.
     Only resolved revisits have the merged ``http_head`` and the ``payload``.
 
-    Payloads are shuffled once. Only the originals of more than ``revisits_per_task`` revisits take a second join, which
-    Spark can spread over many tasks.
+    The records are read twice and payloads are shuffled once. Only the originals of more than ``revisits_per_task``
+    revisits take a second join, which Spark can spread over many tasks.
     """
-    revisits = records.where("type = 'revisit' and profile like '%/server-not-modified%'")
-    is_full = "type = 'response' and http_status = 200 and not is_truncated"
-    responses = records.where(is_full).dropna(subset=["url", "date"])
-    dates = materialize(_as_of(revisits, responses))
-    waiting = join_groups(revisits.select("record_id", "url", "date", "http_head"), dates, ["url", "date"])
+    own = "if(full = 0, struct(record_id, http_head), null) as revisit"
+    relevant = records.where(f"{_IS_REVISIT} or {_IS_FULL}")
+    captures = stage(relevant.selectExpr("url", "date", "int(type = 'response') as full", own))
+    dates = materialize(_as_of(captures))
+    waiting = join_groups(captures.where("full = 0").select("url", "date", "revisit.*"), dates, ["url", "date"])
     waiting = waiting.withColumn("capture", F.struct(*_CAPTURE))
 
-    offered = responses.selectExpr(
+    offered = records.where(_IS_FULL).selectExpr(
         "struct(url, date as original_date) as capture",
         "record_id as original_id",
         "http_head as original_head",
