@@ -62,17 +62,17 @@ class Tree:
         self.gain += [0.0, 0.0]
         return children
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
+    def descend(self, bins: np.ndarray, nodes: np.ndarray, levels: int) -> np.ndarray:
+        """Where rows that are in these ``nodes`` are so many ``levels`` further down."""
         feature, limit, left = np.array([self.feature, self.limit, self.left])
-        nodes, row_starts = np.zeros(len(bins), np.intp), np.arange(len(bins)) * bins.shape[1]
-        for _ in range(self.depth):
+        row_starts = np.arange(len(bins)) * bins.shape[1]
+        for _ in range(levels):
             nodes = left[nodes] + (bins.take(row_starts + feature[nodes]) > limit[nodes])
         return nodes
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        return np.take(self.value, self.leaves(bins))
+        return np.take(self.value, self.descend(bins, np.zeros(len(bins), np.intp), self.depth))
 
 
 class Question(NamedTuple):
@@ -126,10 +126,11 @@ class Respondent:
         """The sums of this block."""
         if (len(question.finished), question.draw) != (self._trees_applied, self._draw):
             self._start_tree(question)
-        leaves, width = question.growing.leaves(self._sampled_bins), len(question.features)
+        tree, width = question.growing, len(question.features)
+        self._nodes, self._depth = tree.descend(self._sampled_bins, self._nodes, tree.depth - self._depth), tree.depth
         histograms, offsets = np.zeros((len(question.nodes), 2, width * BINS)), np.arange(width) * BINS
         for (counts, sums), node in zip(histograms, question.nodes):
-            members = np.flatnonzero(leaves == node)
+            members = np.flatnonzero(self._nodes == node)
             for start in range(0, len(members), _ROWS_AT_ONCE):
                 rows = members[start : start + _ROWS_AT_ONCE]
                 cells = (self._offered_bins[rows] + offsets).ravel()
@@ -143,6 +144,7 @@ class Respondent:
         self._trees_applied, self._draw = len(question.finished), question.draw
         is_sampled = self._is_train & (self._luck * np.uint64(question.draw) <= question.subsample * 2.0**64)
         self._sampled_bins = self._bins[is_sampled]
+        self._nodes, self._depth = np.zeros(len(self._sampled_bins), np.intp), 0
         self._offered_bins = self._sampled_bins.take(question.features, axis=1)
         self._sampled_residuals = np.rint(self._residuals[is_sampled] * _GRID) / _GRID
         self._val_error = np.rint(self._residuals[~self._is_train] ** 2 * _GRID).sum() / _GRID
