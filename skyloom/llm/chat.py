@@ -107,6 +107,10 @@ ALTERNATING = TurnOrder(
 TAGGED = Template()
 
 
+def _role_and_text() -> list[Column]:
+    return [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+
+
 def _block_entries(turns: DataFrame) -> DataFrame:
     """For each block of turns, the state in which the machine enters it and the number of turns before it."""
     blocks = turns.groupBy("block").agg(F.count("*").alias("size"), F.max(F.struct("turn", "role")).alias("last"))
@@ -130,7 +134,7 @@ def validate_turns(turns: DataFrame, order: TurnOrder = ALTERNATING, block_turns
     The machine runs on blocks of ``block_turns`` turn numbers side by side, so a conversation may be of any length.
     """
     block = F.struct("conv_id", F.floor(F.col("turn") / block_turns).alias("number")).alias("block")
-    turns = turns.select(block, "turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")])
+    turns = turns.select(block, "turn", *_role_and_text())
     within = Window.partitionBy("block").orderBy("turn", "role", "text")
     place, role = F.row_number().over(within), F.col("role")
     is_allowed = order.allows(F.coalesce(F.lag(role).over(within), "entry_state"), role)
@@ -152,15 +156,24 @@ def format_turns(
     return validated.withColumn("segments", template.segments(F.col("role"), F.col("text"))).drop("text")
 
 
-def assemble(formatted_turns: DataFrame) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, template: Template = TAGGED, order: TurnOrder = ALTERNATING, block_turns: int = TURNS_PER_BLOCK
+) -> DataFrame:
     """One row per conversation: whether it is ``valid``, its ``first_violation``, ``segments`` and whole ``text``.
 
-    This is the one step that needs a conversation to fit in a row. Longer ones can be used turn by turn.
+    The segments are those of ``format_turns`` in a row. The machine needs no texts, so these are shuffled only once.
+    This is the one step that needs a conversation to fit in a row; longer ones can be used turn by turn.
     """
-    in_sequence = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    conversations = formatted_turns.groupBy("conv_id").agg(
-        F.bool_and("in_order").alias("valid"),
-        F.min(F.when(~F.col("in_order"), F.col("position"))).alias("first_violation"),
-        F.flatten(in_sequence["segments"]).alias("segments"),
+    conversation = F.struct("conv_id").alias("conversation")
+    judged = validate_turns(turns.withColumn("text", F.lit("")), order, block_turns)
+    verdicts = judged.groupBy(conversation).agg(F.expr("min(position) filter (where not in_order) as first_violation"))
+    in_sequence = F.sort_array(F.collect_list(F.struct(F.col("turn").isNull(), "turn", *_role_and_text())))
+    segments = F.flatten(F.transform(in_sequence, lambda turn: template.segments(turn["role"], turn["text"])))
+    formatted = turns.groupBy(conversation).agg(segments.alias("segments"))
+    return formatted.join(verdicts, "conversation").select(
+        "conversation.conv_id",
+        F.col("first_violation").isNull().alias("valid"),
+        "first_violation",
+        "segments",
+        F.array_join("segments.text", "").alias("text"),
     )
-    return conversations.withColumn("text", F.array_join("segments.text", ""))

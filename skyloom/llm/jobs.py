@@ -50,7 +50,7 @@ def toxicity_scores(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def chat_digests(turns: DataFrame, template: chat.Template = chat.TAGGED) -> DataFrame:
     """Format conversations, read the turns and the text under the loss back from the output, and digest both."""
-    conversations = chat.assemble(chat.format_turns(turns, template))
+    conversations = chat.format_conversations(turns, template)
     learned = F.filter("segments", lambda segment: segment["loss"])["text"]
     read_back = conversations.withColumns(
         {"turns": template.parse(F.col("text")), "learned": template.unescape(F.array_join(learned, ""))}

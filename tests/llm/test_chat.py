@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 
 from skyloom.errors import InputError
-from skyloom.llm.chat import ALTERNATING, TAGGED, Template, assemble, format_turns
+from skyloom.llm.chat import ALTERNATING, TAGGED, Template, format_conversations, format_turns
 from skyloom.llm.jobs import chat_digests
 from tests.llm.conftest import bag
 
@@ -21,7 +21,7 @@ def test_any_role_and_text_can_be_read_back(frame, template):
     draw = random.Random(0)
     texts = ["".join(draw.choices(FRAGMENTS, k=draw.randint(0, 8))) for _ in range(1200)]
     rows = [(number // 6, number, texts[number], texts[-number]) for number in range(600)]
-    formatted = assemble(format_turns(frame(rows, TURNS), template, block_turns=4))
+    formatted = format_conversations(frame(rows, TURNS), template, block_turns=4)
     read_back = formatted.select("conv_id", template.parse(formatted["text"])).orderBy("conv_id").collect()
     assert [(conv_id, *turn) for conv_id, turns in read_back for turn in turns] == [(row[0], *row[2:]) for row in rows]
 
@@ -39,14 +39,16 @@ def test_turn_order_is_judged_alike_across_blocks(frame, block_turns):
     speakers = ["system", "user", "assistant", "tool", None]
     orders = [roles for size in range(1, 5) for roles in product(speakers, repeat=size)]
     rows = [(number, turn - 1, role, "") for number, roles in enumerate(orders) for turn, role in enumerate(roles)]
-    conversations = assemble(format_turns(frame(rows, TURNS), block_turns=block_turns))
+    conversations = format_conversations(frame(rows, TURNS), block_turns=block_turns)
     judged = conversations.select("conv_id", "first_violation", "valid")
     assert bag(judged) == bag((number, at, at is None) for number, at in enumerate(map(first_violation, orders)))
 
 
 def test_the_template_decides_what_is_under_the_loss(frame):
     turns = frame([(1, 1, "assistant", "b: c"), (1, 0, "user", "a")], TURNS)
-    assert [tuple(segment) for segment in assemble(format_turns(turns, HEADED)).first().segments] == [
+    segments = [segment for turn in sorted(format_turns(turns, HEADED).collect()) for segment in turn.segments]
+    assert format_conversations(turns, HEADED).first().segments == segments
+    assert list(map(tuple, segments)) == [
         ("### user: ", False),
         ("a", False),
         ("<end>\n", False),
