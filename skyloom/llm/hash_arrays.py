@@ -16,6 +16,7 @@ Columns = list[np.ndarray]
 
 _HALF = np.uint64(32)
 _KEYS_PER_BUCKET = 16
+_RARE = 255
 _MAPPED_FILES = 8192
 
 
@@ -87,14 +88,19 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Columns, wh
 
     The upper half of a hash picks a bucket, inside which the keys are sorted. Unless ``whole_hashes`` are asked for, a
     key is the lower half alone; an absent hash is then mistaken for a stored one about once in 2^28 lookups. Each key
-    has a code into the few distinct rows of ``values``.
+    has a code into the few distinct rows of ``values``. That is one byte, but for the rare codes listed apart.
     """
     n_buckets = len(hashes) // _KEYS_PER_BUCKET + 1
     buckets, keys = _buckets(hashes, n_buckets), hashes if whole_hashes else hashes.astype(np.uint32)
     order = np.argsort(keys if whole_hashes else buckets << 32 | keys)
-    _, firsts, codes = np.unique(hash_columns(values), return_index=True, return_inverse=True)
+    _, firsts, rows, uses = np.unique_all(hash_columns(values))
+    common_first = np.argsort(-uses, kind="stable")
+    codes = np.argsort(common_first)[rows[order]]
+    rare_places = np.flatnonzero(codes >= _RARE)
     bucket_starts = np.searchsorted(buckets[order], np.arange(n_buckets + 1))
-    arrays = [narrowed(bucket_starts), keys[order], narrowed(codes)[order], *(column[firsts] for column in values)]
+    arrays = [narrowed(bucket_starts), keys[order], np.minimum(codes, _RARE).astype(np.uint8)]
+    arrays += [narrowed(rare_places), narrowed(codes[rare_places])]
+    arrays += [column[firsts[common_first]] for column in values]
     batch = pa.record_batch(
         {str(place): pa.LargeListArray.from_arrays([0, len(array)], array) for place, array in enumerate(arrays)}
     )
@@ -123,14 +129,17 @@ class MappedTable:
         for shard, rows in by_shard(hashes, self._shards):
             if shard in self._empty:
                 continue
-            bucket_starts, keys, codes, *values = self._arrays(shard)
+            bucket_starts, keys, codes, rare_places, rare_codes, *values = self._arrays(shard)
             buckets, wanted = _buckets(hashes[rows], len(bucket_starts) - 1), hashes[rows].astype(keys.dtype)
             places, ends = bucket_starts[buckets].astype(np.int64), bucket_starts[buckets + 1].astype(np.int64)
             for power in reversed(range(int((ends - places).max()).bit_length())):
                 further = places + (1 << power)
                 places = np.where((further < ends) & (keys.take(further, mode="clip") <= wanted), further, places)
             is_found = (places < ends) & (keys.take(places, mode="clip") == wanted)
-            rows, row_codes = rows[is_found], codes[places[is_found]]
+            rows, places = rows[is_found], places[is_found]
+            row_codes = codes[places].astype(np.int64)
+            is_rare = row_codes == _RARE
+            row_codes[is_rare] = rare_codes[np.searchsorted(rare_places, places[is_rare].astype(rare_places.dtype))]
             for column, stored in zip(found, values):
                 column[rows] = stored[row_codes]
         return found

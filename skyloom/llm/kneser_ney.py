@@ -200,7 +200,7 @@ def train(
 ) -> LanguageModel:
     """Count all texts of ``docs``, repeated ones too, into a model in the new ``folder``, by default a shared one.
 
-    N-grams take about six bytes each. Without any document, the model gives every token the probability 1.
+    N-grams take about five bytes each. Without any document, the model gives every token the probability 1.
     """
     require(order >= 1, "the order must be at least 1")
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
