@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyloom.errors import require
-from skyloom.functions.basics import named
 from skyloom.llm.rows import parts_for
 from skyloom.workspace import materialize
 
@@ -86,19 +85,20 @@ def pack(
 ) -> DataFrame:
     """Give every piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and a gapless ``offset`` in it.
 
-    Pieces are dealt by a hash into lanes, which are packed independently, so the packing mixes the documents and does
-    not depend on how they were stored. They arrive in waves of about ``open_bins``, the long ones first, so that the
-    short ones find gaps to fill. Repeated pieces are each placed. Other columns are carried along, except that the two
-    new ones replace any of their names.
+    Pieces are dealt into lanes, which are packed independently, by a hash of their id, or of their place if they have
+    none. They arrive in waves of about ``open_bins``, the long ones first, so that the short ones find gaps to fill.
+    Repeated pieces are each placed. Other columns are carried along, except that the two new ones replace any of their
+    names.
     """
     require(min(open_bins, pieces_per_lane) >= 1, "need at least one open bin and one piece per lane")
     stored = materialize(pieces.drop("sequence_id", "offset"))
     n_pieces, n_fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     require(n_pieces == n_fitting, f"every piece must have 1 to {capacity} tokens")
-    lanes, luck = parts_for(n_pieces, pieces_per_lane), F.xxhash64("doc_id", "piece", "length")
-    wave = F.pmod(luck, F.lit(lanes * parts_for(n_pieces, lanes * open_bins)))
-    queue = {"lane": (wave % lanes).cast("int"), "wave": wave, "luck": luck}
-    dealt = stored.select(*named(queue), F.struct("*").alias("row"))
+    lanes = parts_for(n_pieces, pieces_per_lane)
+    luck = F.xxhash64(F.coalesce("doc_id", F.monotonically_increasing_id()), "piece", "length")
+    wave = F.pmod("luck", F.lit(lanes * parts_for(n_pieces, lanes * open_bins)))
+    queue = {"lane": (wave % lanes).cast("int"), "wave": wave}
+    dealt = stored.select(luck.alias("luck"), F.struct("*").alias("row")).withColumns(queue)
     queued = dealt.repartitionById(lanes, "lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "luck")
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     placed = queued.mapInArrow(functools.partial(_pack_lanes, capacity, open_bins, lanes), schema)
