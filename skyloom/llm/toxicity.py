@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
@@ -19,6 +19,7 @@ from skyloom.llm.rows import text_udf
 from skyloom.llm.word_inputs import N_TRAITS, TRIGRAM_BUCKETS, WORD_BUCKETS, Evidence, Windowed
 from skyloom.llm.words import NON_ALPHANUMERIC, Words, hash_columns, run_bounds, shifted, utf8
 from skyloom.operators.groups import first_rows
+from skyloom.operators.reshape import small_table
 from skyloom.workspace import materialize
 
 THRESHOLD = 0.3
@@ -189,9 +190,11 @@ def _sample(docs: DataFrame, labelled: DataFrame, settings: Settings) -> pa.Tabl
     allowance = F.lit(settings.sample_bytes) / (1 + F.col("toxic"))
     fitting = drawn.withColumn("size", F.octet_length("text")).where(F.col("size") <= allowance)
     candidates = materialize(first_rows(fitting, ["doc_id"], ["text"]))
-    spent = F.sum("size").over(Window.partitionBy("toxic").orderBy(luck, "doc_id"))
-    chosen = candidates.select("doc_id", (spent <= allowance).alias("fits")).where("fits")
-    return candidates.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+    sizes = candidates.select("doc_id", "toxic", luck.alias("luck"), (F.col("size") / allowance).alias("share"))
+    queue = sizes.toArrow().to_pandas().sort_values("luck")
+    chosen = queue["doc_id"][queue.groupby("toxic")["share"].cumsum() <= 1]
+    wanted = small_table(docs.sparkSession, [{"doc_id": doc_id} for doc_id in chosen], "doc_id long")
+    return candidates.join(F.broadcast(wanted), "doc_id").toArrow().sort_by("doc_id")
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> Classifier:
