@@ -208,7 +208,11 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     share = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     sample = _sample(docs, labelled, settings)
     clean, toxic = (utf8(sample["text"].filter(sample["toxic"].to_numpy() == label)) for label in (0, 1))
-    return fit(clean, toxic, share, settings)
+    classifier = fit(clean, toxic, share, settings)
+    # The allocators would otherwise keep the memory of the fit for the rest of the application.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return classifier
 
 
 def toxicity(classifier: Classifier) -> Column:
