@@ -97,7 +97,7 @@ def hourly_set(
     hours: DataFrame, timeline: Timeline, latitudes: DataFrame, train_ratio: float = TRAIN_RATIO
 ) -> TrainingSet:
     """Every hour, observed or not, whose next five hours all have a temperature, with those as targets."""
-    in_split = timeline.within("split")
+    in_split = timeline.on_grid.within("split")
     grid, imputer = imputed_grid(with_split(hours, timeline, train_ratio), timeline, latitudes)
     featured = with_hourly_features(with_next_rows(grid, in_split, [TARGET]), in_split, latitudes)
     labelled = featured.dropna(subset=TARGETS)
@@ -121,8 +121,8 @@ def with_hourly_outlook(
     towards the next value, but never touches the temperature.
     """
     hours = imputed_hours(hours, timeline, latitudes, imputer) if imputer else hours
-    featured = with_hourly_features(regular_grid(hours, timeline), timeline, latitudes).where("not is_inserted")
-    return HOURLY_HISTORY.spread(featured).withColumn(FIRST_GUESS, recent_temp())
+    featured = with_hourly_features(regular_grid(hours, timeline), timeline.on_grid, latitudes)
+    return HOURLY_HISTORY.spread(featured.where("not is_inserted")).withColumn(FIRST_GUESS, recent_temp())
 
 
 def imputed_hours(hours: DataFrame, timeline: Timeline, latitudes: DataFrame, imputer: WeatherImputer) -> DataFrame:

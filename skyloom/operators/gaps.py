@@ -17,7 +17,7 @@ def regular_grid(rows: DataFrame, timeline: Timeline) -> DataFrame:
     """Insert the steps missing between the first and last row of each series, marked ``is_inserted``.
 
     Each row generates the gap that follows it, so no calendar has to be joined. Two rows in one step
-    fail the job.
+    fail the job. Further work on the result should use ``timeline.on_grid``.
     """
     steps_to_next = F.lead(timeline.tick())
     measured = timeline.with_windowed(

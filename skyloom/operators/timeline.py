@@ -3,7 +3,7 @@
 A series holds at most one row per step, so a stretch of ``block_steps`` steps bounds the work of a task
 however busy a key is. Longer series are cut into such blocks: running values are carried from block to
 block through a small summary table, and finite windows get copies of the rows next to their block.
-``Timeline.sized_for`` measures a table's time span and skips the cutting if one block covers it.
+``Timeline.sized_for`` measures a table and skips the cutting if each of its series fits one block.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +22,8 @@ from skyloom.workspace import materialize
 BLOCK_STEPS_SETTING = "spark.skyloom.blockSteps"
 DEFAULT_BLOCK_STEPS = 100_000
 
+_STRETCHES_PER_BLOCK = 1000
+
 Accumulation = tuple[Literal["sum", "min", "max", "last"], Column]
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max, "last": lambda value: F.last(value, ignorenulls=True)}
@@ -36,12 +38,18 @@ class Timeline:
     keys: tuple[str, ...] = ("location_id",)
     time: str = "datetime"
     block_steps: int | None = DEFAULT_BLOCK_STEPS
+    grid_block_steps: int | None = None
 
     @property
     def bounded(self) -> bool:
         """Whether every series is known to fit in one task."""
         return self.block_steps is None
 
+    @property
+    def on_grid(self) -> Self:
+        """The timeline for these series with their missing steps inserted, which may make them outgrow a task."""
+        return replace(self, block_steps=self.block_steps or self.grid_block_steps)
+
     @property
     def row_key(self) -> list[str]:
         """The columns that identify one row."""
@@ -60,10 +68,19 @@ class Timeline:
         return f"partition by {', '.join(map(quoted, self.keys))} order by {quoted(self.time)}"
 
     def sized_for(self, rows: DataFrame) -> Self:
-        """This timeline, cutting series into blocks only if the time span of ``rows`` calls for it."""
+        """This timeline, cutting series into blocks only if one of those in ``rows`` calls for it.
+
+        The time span of the table mostly settles that. Where it is too wide, as after one stray timestamp, a second
+        pass counts the stretches of time in which each series has rows.
+        """
         limit = int(rows.sparkSession.conf.get(BLOCK_STEPS_SETTING, str(DEFAULT_BLOCK_STEPS)))
         span = rows.agg(self.tick(F.max(self.time)) - self.tick(F.min(self.time))).first()[0]
-        return replace(self, block_steps=None if (span or 0) < limit else limit)
+        if (span or 0) < limit:
+            return replace(self, block_steps=None, grid_block_steps=None)
+        stretch = max(1, limit // _STRETCHES_PER_BLOCK)
+        occupied = rows.select(*self.keys, F.floor(self.tick() / stretch)).distinct()
+        (longest,) = occupied.groupBy(*self.keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()
+        return replace(self, block_steps=None if longest * stretch <= limit else limit, grid_block_steps=limit)
 
     def within(self, *keys: str) -> Self:
         """The same timeline with each series divided by further keys, such as its split."""
@@ -111,21 +128,12 @@ class Timeline:
         return self.with_totals(self.with_position(rows), {"series_rows": F.count("*")})
 
     def running(
-        self,
-        rows: DataFrame,
-        accumulations: Mapping[str, Accumulation],
-        *,
-        backward: bool = False,
-        include_current: bool = True,
+        self, rows: DataFrame, accumulations: Mapping[str, Accumulation], *, include_current: bool = True
     ) -> DataFrame:
-        """Add aggregates over all earlier rows of the series (all later ones, if ``backward``).
-
-        Nulls are skipped, so "last" is the nearest value in that direction.
-        """
-        direction = F.desc if backward else F.asc
+        """Add aggregates over all earlier rows of the series. Nulls are skipped, so "last" is the latest value."""
 
         def so_far(partition: Sequence[str], order: str, end: int) -> WindowSpec:
-            ordered = Window.partitionBy(*partition).orderBy(direction(order))
+            ordered = Window.partitionBy(*partition).orderBy(order)
             return ordered.rowsBetween(Window.unboundedPreceding, end)
 
         block = [*self.keys] if self.bounded else [*self.keys, "_block"]
@@ -138,30 +146,34 @@ class Timeline:
         for name, (kind, value) in accumulations.items():
             carry = f"_carried_{name}"
             if kind == "last":
-                at_far_end = F.min_by if backward else F.max_by
-                summaries[carry] = at_far_end(value, F.when(F.isnotnull(value), F.col(self.time)))
+                summaries[carry] = F.max_by(value, F.when(F.isnotnull(value), F.col(self.time)))
             else:
                 summaries[carry] = _AGGREGATES[kind](value)
             carried[carry] = _AGGREGATES[kind](carry).over(so_far(self.keys, "_block", -1))
             merged[name] = _MERGES[kind](F.col(name), F.col(carry))
-        blocks = materialize(rows.withColumn("_block", F.floor(self.tick() / self.block_steps)))
+        blocks = self._in_blocks(rows)
         carries = blocks.groupBy(*block).agg(*named(summaries)).withColumns(carried)
         return blocks.withColumns(in_block).join(carries, block).withColumns(merged).drop("_block", *carried)
 
     def with_nearest(self, rows: DataFrame, values: Mapping[str, str]) -> DataFrame:
         """Add ``{name}_before`` and ``{name}_after``: the nearest non-null values of an SQL expression."""
+        whole = replace(self, block_steps=None)
+        part = whole if self.bounded else whole.within("_block")
+        across_blocks = replace(whole, time="_block").window_sql
+        nearest, ends, carried, merged = {}, {}, {}, {}
+        # Both sides come from one sort, as ``lead`` skips nulls without the series being reversed.
+        for stem, value in values.items():
+            for side, shift, end in (("before", "lag", "max_by"), ("after", "lead", "min_by")):
+                name, carry = f"{stem}_{side}", f"_carried_{stem}_{side}"
+                nearest[name] = F.expr(f"{shift}({value}) ignore nulls over ({part.window_sql})")
+                ends[carry] = F.expr(f"{end}({value}, if(({value}) is null, null, {quoted(self.time)}))")
+                carried[carry] = F.expr(f"{shift}({quoted(carry)}) ignore nulls over ({across_blocks})")
+                merged[name] = F.coalesce(name, carry)
         if self.bounded:
-            # Both sides come from one sort, as ``lead`` skips nulls without the series being reversed.
-            nearest = {
-                f"{name}_{side}": F.expr(f"{shift}({value}) ignore nulls over ({self.window_sql})")
-                for name, value in values.items()
-                for side, shift in (("before", "lag"), ("after", "lead"))
-            }
             return rows.withColumns(nearest)
-        for side in ("before", "after"):
-            carried = {f"{name}_{side}": ("last", F.expr(value)) for name, value in values.items()}
-            rows = self.running(rows, carried, backward=side == "after", include_current=False)
-        return rows
+        blocks = self._in_blocks(rows)
+        carries = blocks.groupBy(*part.keys).agg(*named(ends)).withColumns(carried)
+        return blocks.withColumns(nearest).join(carries, list(part.keys)).withColumns(merged).drop("_block", *carried)
 
     def with_neighbours(
         self,
@@ -199,6 +211,9 @@ class Timeline:
             rows, lambda part, line: part.withColumns(dict(columns(line.window))), behind=behind, ahead=ahead
         )
 
+    def _in_blocks(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("_block", F.floor(self.tick() / self.block_steps)))
+
 
 HOURLY = Timeline("hour")
 DAILY = Timeline("day")

@@ -17,7 +17,7 @@ def regular_grid_interpolation(spark: SparkSession, input_dir: str, *, limit: in
     hours, timeline = hourly_series(spark, input_dir, *SMOOTH_MEASURES)
     nulls = F.expr(" + ".join(f"int({name} is null)" for name in SMOOTH_MEASURES))
     grid = regular_grid(hours, timeline).withColumn("n_missing", nulls)
-    filled = interpolate(grid, timeline, SMOOTH_MEASURES, limit=limit)
+    filled = interpolate(grid, timeline.on_grid, SMOOTH_MEASURES, limit=limit)
     return filled.select(*ROW_KEY, "is_inserted", *SMOOTH_MEASURES, (F.col("n_missing") - nulls).alias("n_filled"))
 
 

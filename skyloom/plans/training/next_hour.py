@@ -22,6 +22,7 @@ def next_hour_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     how the temperatures of the last hours and of the day before differ from it.
     """
     hours, timeline = hourly_series(spark, input_dir, "temp")
+    timeline = timeline.on_grid
     grid = timeline.running(regular_grid(hours, timeline), {"known": ("last", F.col("temp"))})
     extended = RECENT_TEMPS.add_columns(with_next_rows(grid, timeline, ["temp", "datetime"], [1]), timeline)
     features = {

@@ -27,7 +27,19 @@ def test_a_timeline_is_bounded_only_once_its_span_was_measured(spark, series):
     strict = spark.newSession()
     strict.conf.set(BLOCK_STEPS_SETTING, "24")
     two_days = strict.sql("values (timestamp_ntz'2024-01-01'), (timestamp_ntz'2024-01-02') as hours(datetime)")
-    assert HOURLY.sized_for(two_days).block_steps == 24
+    assert HOURLY.sized_for(two_days.withColumn("location_id", F.lit(1))).on_grid.block_steps == 24
+
+
+@pytest.mark.parametrize(("n_hours", "block_steps"), [(2990, None), (3001, 3000)])
+def test_only_a_long_series_calls_for_blocks_and_not_a_stray_timestamp(spark, n_hours, block_steps):
+    strict = spark.newSession()
+    strict.conf.set(BLOCK_STEPS_SETTING, "3000")
+    readings = strict.range(n_hours).selectExpr(
+        "explode(array(1L, 1L, 2L)) as location_id",
+        "if(id = 0, timestamp_ntz'1900-01-01', timestamp_ntz'2024-01-01' + make_dt_interval(0, int(id))) as datetime",
+    )
+    timeline = HOURLY.sized_for(readings)
+    assert (timeline.block_steps, timeline.on_grid.block_steps) == (block_steps, 3000)
 
 
 def test_rows_are_numbered_within_their_series(series, hours, timeline):
