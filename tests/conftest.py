@@ -31,6 +31,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def crowded(spark: SparkSession) -> SparkSession:
+    """A session to which small tables are large: it broadcasts none unasked, and takes some kilobytes for skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def split_joins(capsys: pytest.CaptureFixture) -> Callable[[DataFrame], str]:
+    """Runs a query and returns the plan lines of the joins whose hot partitions were spread over several tasks."""
+
+    def run(rows: DataFrame) -> str:
+        rows.toArrow()
+        rows.explain()
+        return "\n".join(line for line in capsys.readouterr().out.splitlines() if "skew=true" in line)
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def sample(request: pytest.FixtureRequest) -> Path:
     """The folder of the sample tables."""
