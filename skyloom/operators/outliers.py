@@ -97,11 +97,9 @@ class OutlierClipper(Step):
         clipped = bounded.withColumns({**values, "clipped": F.expr(f"array({', '.join(changes)})")})
         return clipped.selectExpr(*map(quoted, rows.columns), "clipped")
 
-    def changes(self, clipped: DataFrame) -> dict[str, int]:
-        """How many values of each column were changed in the rows that ``transform`` returned."""
-        flags = clipped.select(F.posexplode("clipped").alias(COLUMN_INDEX, "is_changed"))
-        counts = dict(flags.where("is_changed").groupBy(COLUMN_INDEX).count().collect())
-        return {name: counts.get(index, 0) for index, name in enumerate(self.columns)}
+    def change_counts(self) -> list[Column]:
+        """Aggregates over the result of ``transform``: how many values of each column were changed."""
+        return [F.count_if(F.get("clipped", index)).alias(name) for index, name in enumerate(self.columns)]
 
     def _bounds_sql(self, name: str) -> tuple[str, ...]:
         if name in self.fixed:

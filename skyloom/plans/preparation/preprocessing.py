@@ -1,6 +1,8 @@
 """Cleaning whole tables."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.cleaning.daily import DailyPreprocessor
@@ -26,6 +28,10 @@ def _null_counts(rows: DataFrame) -> list[Column]:
     return [F.count_if(F.isnull(name)).alias(name) for name in rows.columns]
 
 
+def _added_up(counts: Sequence[Row]) -> dict[str, int]:
+    return {name: sum(part[name] for part in counts) for name in counts[0].asDict()}
+
+
 def preprocess_hourly(
     spark: SparkSession,
     input_dir: str,
@@ -55,13 +61,15 @@ def preprocess_hourly(
         lambda: preprocessor.clean(rows, timeline.within("split")),
         lambda: preprocessor.save(spark, f"{folder}/preprocessor"),
     )
-    prepared = preprocessor.pruner.transform(cleaned).drop("clipped")
-    clipped, nulls_after, _ = together(
-        spark,
-        lambda: preprocessor.clipper.changes(cleaned),
-        lambda: prepared.agg(*_null_counts(prepared)).first().asDict(),
-        lambda: write_splits(prepared, folder, ("train", "val", "test"), write_csv),
-    )
+
+    def export(split: DataFrame, path: str) -> tuple[Row, Row]:
+        seen, nulls = Observation(), F.struct(*_null_counts(split.drop("clipped"))).alias("nulls")
+        clips = F.struct(*preprocessor.clipper.change_counts()).alias("clips")
+        write_csv(split.observe(seen, clips, nulls).drop("clipped"), path)
+        return seen.get["clips"], seen.get["nulls"]
+
+    per_split = write_splits(preprocessor.pruner.transform(cleaned), folder, ("train", "val", "test"), export)
+    clipped, nulls_after = map(_added_up, zip(*per_split))
     changes = {"dropped_columns": preprocessor.pruner.dropped, "clipped_values": clipped}
     report(spark, folder, "changes", {**changes, "nulls_before": nulls_before.get, "nulls_after": nulls_after})
     return cleaned.select(*ROW_KEY, *_HOURLY_RESULT)
