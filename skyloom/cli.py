@@ -10,7 +10,7 @@ import logging
 import sys
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -39,18 +39,19 @@ def _reading(annotation: object) -> dict:
     return {"type": date.fromisoformat if annotation is date else annotation}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="skyloom", description="Run one job on a folder of weather tables.")
+def build_parser(jobs: Mapping[str, catalog.Job] | None = None, program: str = "skyloom") -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of ``jobs``, by default those of the catalog."""
+    parser = argparse.ArgumentParser(prog=program, description="Run one job on a folder of tables.")
     parser.add_argument("--master", help="Spark master URL, unless spark-submit has given one")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in catalog.jobs().items():
+    commands = parser.add_subparsers(dest="command", metavar="JOB", required=True)
+    for name, job in (jobs or catalog.jobs()).items():
         command = commands.add_parser(
             name,
             help=catalog.summary(job),
             description=inspect.getdoc(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
+        command.set_defaults(job=job)
         command.add_argument("input_dir", help="folder that holds the input tables")
         command.add_argument("output_dir", help="folder for the result and the job's other outputs")
         for option in _options(job):
@@ -61,21 +62,22 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the job that the parsed ``arguments`` name, and write its result."""
-    job = catalog.jobs()[arguments.job]
+    job = arguments.job
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = arguments.output_dir
     write_parquet(job(spark, arguments.input_dir, **options), f"{arguments.output_dir.rstrip('/')}/result")
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run a job. Unusable input ends with a one-line message and a failure code."""
-    arguments = build_parser().parse_args(argv)
+    parser = parser or build_parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("skyloom").setLevel(logging.INFO)
     try:
         run_job(build_session(arguments.master), arguments)
     except SkyloomError as error:
-        print(f"skyloom {arguments.job}: {error}", file=sys.stderr)
+        print(f"{parser.prog} {arguments.command}: {error}", file=sys.stderr)
         return FAILURE
     return 0
