@@ -1,18 +1,31 @@
 """Files that tasks read and write themselves in the shared folder."""
 
 import os
-from urllib.parse import urlparse
+import re
+from urllib.parse import quote
 
 from pyarrow import fs
 
+# Hadoop's names for the stores that Arrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+# Spark's paths look like URIs, but spaces, "#", "?" and "%" in them stand for themselves.
+_PATH = re.compile(r"(?:(?P<scheme>[A-Za-z][A-Za-z0-9+.-]*):(?=/)(?://(?P<host>[^/]*))?)?(?P<location>.*)", re.DOTALL)
+
 
 def is_mounted(path: str) -> bool:
     """Whether the operating system reaches ``path`` directly, as it does a network drive."""
-    return urlparse(path).scheme in ("", "file")
+    return _PATH.fullmatch(path)["scheme"] in (None, "file")
+
+
+def arrow_uri(path: str) -> str:
+    """The URI by which Arrow reaches one of Spark's remote paths."""
+    scheme, host, location = _PATH.fullmatch(path).groups("")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(location)}"
 
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
+    """The file system of a path as Spark writes it, and the path within it."""
     if is_mounted(path):
-        return fs.LocalFileSystem(), os.path.abspath(urlparse(path).path)
-    return fs.FileSystem.from_uri(path)
+        return fs.LocalFileSystem(), os.path.abspath(_PATH.fullmatch(path)["location"])
+    return fs.FileSystem.from_uri(arrow_uri(path))
