@@ -113,7 +113,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tu
     found = text_udf(lambda: functools.partial(_winnow_documents, widths, gram, bitmap.value), _WINNOWED)
     scanned = materialize(docs.select(identity(), found.alias("found")))
     prints = scanned.select("identity", F.inline("found.prints"))
-    hits = prints.join(broadcast_if_small(tests.select("fingerprint").distinct(), n_tests), "fingerprint")
+    hits = join_groups(prints, broadcast_if_small(tests.select("fingerprint").distinct(), n_tests), ["fingerprint"])
     wanted = _windows(tests, "item_id").select("fingerprint", "window", "item_id").distinct()
     shared = join_groups(_windows(hits, "identity"), wanted, ["fingerprint", "window"])
 
@@ -142,7 +142,7 @@ def find_contamination(
     summaries = findings.select(
         "identity", F.size("places").cast("long").alias("n_hit"), _runs(F.col("places")).alias("spans"), "item_ids"
     )
-    return sizes.join(summaries, "identity", "left").selectExpr(
+    return join_groups(sizes, summaries, ["identity"], "left").selectExpr(
         "identity.doc_id",
         "n_words",
         "nvl(n_hit, 0) as n_hit",

@@ -6,6 +6,7 @@ import pytest
 
 from skyloom.llm import jobs
 from skyloom.llm.decontamination import drop_contaminated, find_contamination
+from skyloom.operators import groups
 from tests.llm.conftest import ODD_ROWS, bag, prose
 
 PASSAGE = [f"q{number}" for number in range(30)]
@@ -76,6 +77,15 @@ def test_exactly_the_clean_rows_stay(documents, benchmark):
     assert bag(kept.select("doc_id", "text")) == bag(clean)
 
 
+def test_a_passage_and_a_row_that_fill_the_corpus_are_spread_over_tasks(crowded, split_joins, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    numbers = crowded.range(0, 8000, 1, 8).selectExpr("if(id % 40 = 0, id, 0) as id")
+    passage = "concat_ws(' ', transform(sequence(1, 10), word -> hash(id, word))) as text"
+    items = numbers.distinct().selectExpr("id as item_id", passage)
+    split = split_joins(find_contamination(numbers.selectExpr("id as doc_id", passage), items))
+    assert (split.count("Inner"), split.count("LeftOuter")) == (2, 1)
+
+
 def test_empty_tables(documents, benchmark):
     assert find_contamination(documents([]), benchmark).isEmpty()
     assert drop_contaminated(documents(ROWS), benchmark.limit(0)).count() == len(ROWS)
