@@ -35,18 +35,19 @@ class Settings:
     """The shape of the network and of its training.
 
     The sample has at most ``sample_documents`` texts of each class, and at most ``sample_bytes`` of clean and half as
-    many of toxic text.
+    many of toxic text. A ``window`` is about a paragraph of words, so that cues which prove little alone, and lie
+    sentences apart, are weighed together.
     """
 
     sample_documents: int = 5_000
     sample_bytes: int = 10 << 20
-    window: int = 32
-    stride: int = 16
+    window: int = 128
+    stride: int = 96
     embedding: int = 8
     hidden: int = 16
     rounds: int = 3
     steps_per_round: int = 100
-    batch: int = 96
+    batch: int = 48
     learning_rate: float = 0.01
     embedding_rate: float = 0.3
     seed: int = 0

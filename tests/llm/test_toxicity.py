@@ -56,6 +56,20 @@ def test_held_out_texts_are_told_apart_also_with_unseen_endings(classifier, endi
     assert np.mean((classifier.scores(texts) >= toxicity.THRESHOLD) == labels) > 0.97
 
 
+def test_cues_that_lie_sentences_apart_are_weighed_together():
+    def with_cues(seed, n_cues):
+        words = prose(seed, 120, vocabulary=50).split()
+        for place in random.Random(seed).sample([10, 60, 110], n_cues):
+            words[place] = "grubnok"
+        return " ".join(words).encode()
+
+    clean = [with_cues(seed, int(seed % 4 == 0)) for seed in range(400)]
+    fitted = toxicity.fit(clean, [with_cues(seed, 3) for seed in range(400, 600)], 1 / 3, toxicity.Settings())
+    for n_cues in (1, 3):
+        rejected = fitted.scores([with_cues(seed, n_cues) for seed in range(1000, 1100)]) >= toxicity.THRESHOLD
+        assert np.mean(rejected == (n_cues == 3)) > 0.95
+
+
 def test_a_score_depends_on_its_own_text_alone(classifier):
     texts = [b"w1", example(7, True).encode(), b"", example(8, False).encode()]
     assert classifier.scores(texts) == pytest.approx([classifier.scores([text])[0] for text in texts], abs=1e-5)
