@@ -6,11 +6,12 @@ every text in Spark tasks.
 """
 
 import functools
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyloom.errors import require
@@ -20,6 +21,7 @@ from skyloom.llm.word_inputs import N_TRAITS, TRIGRAM_BUCKETS, WORD_BUCKETS, Evi
 from skyloom.llm.words import NON_ALPHANUMERIC, Words, hash_columns, run_bounds, shifted, utf8
 from skyloom.operators.groups import first_rows
 from skyloom.operators.reshape import small_table
+from skyloom.sources import files
 from skyloom.workspace import materialize
 
 THRESHOLD = 0.3
@@ -216,6 +218,38 @@ def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -
     return classifier
 
 
+def _serialized(array: np.ndarray) -> bytes:
+    np.save(buffer := io.BytesIO(), array)
+    return buffer.getvalue()
+
+
+def save(spark: SparkSession, classifier: Classifier, folder: str) -> None:
+    """Keep a classifier in the new ``folder``. It can be loaded only once it is complete."""
+    require(not files.exists(spark, folder), f"{folder} exists already")
+    if isinstance(classifier, Constant):
+        figures = asdict(classifier)
+    else:
+        evidence = classifier.evidence
+        arrays = {"words": classifier.word_vectors, "trigrams": classifier.trigram_vectors, **classifier.weights}
+        for trait, (hashes, counts) in enumerate(zip(evidence.hashes, evidence.counts)):
+            arrays |= {f"hashes{trait}": hashes, f"counts{trait}": counts}
+        rows = [{"name": name, "array": _serialized(array)} for name, array in arrays.items()]
+        small_table(spark, rows, "name string, array binary").write.parquet(f"{folder}/arrays")
+        figures = {"settings": asdict(classifier.settings), "base_rate": evidence.base_rate, "shift": classifier.shift}
+    files.publish_document(spark, f"{folder}/classifier.json", figures)
+
+
+def load(spark: SparkSession, folder: str) -> Classifier:
+    """The classifier that ``save`` left in ``folder``."""
+    figures = files.read_document(spark, f"{folder}/classifier.json")
+    if "settings" not in figures:
+        return Constant(**figures)
+    arrays = {name: np.load(io.BytesIO(array)) for name, array in spark.read.parquet(f"{folder}/arrays").collect()}
+    traits = ([arrays.pop(f"{part}{trait}") for trait in range(N_TRAITS)] for part in ("hashes", "counts"))
+    evidence, vectors = Evidence(*traits, figures["base_rate"]), [arrays.pop("words"), arrays.pop("trigrams")]
+    return Network(Settings(**figures["settings"]), evidence, arrays, *vectors, figures["shift"])
+
+
 def toxicity(classifier: Classifier) -> Column:
     """The probability that the column ``text`` is toxic. Null counts as empty."""
     return text_udf(lambda: lambda texts: pa.array(classifier.scores(texts)), "double", _SCORING_BYTES)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from skyloom.errors import InputError
 from skyloom.llm import jobs, toxicity
 from skyloom.llm.recurrent import forward, initial_weights
 from skyloom.llm.word_inputs import Windowed
@@ -75,6 +76,15 @@ def test_a_score_depends_on_its_own_text_alone(classifier):
     assert classifier.scores(texts) == pytest.approx([classifier.scores([text])[0] for text in texts], abs=1e-5)
 
 
+def test_a_saved_classifier_scores_the_same(spark, classifier, tmp_path):
+    texts = [example(seed, seed % 2).encode() for seed in range(2000, 2020)]
+    for name, fitted in {"network": classifier, "constant": toxicity.Constant(0.25)}.items():
+        toxicity.save(spark, fitted, folder := str(tmp_path / name))
+        assert toxicity.load(spark, folder).scores(texts).tolist() == fitted.scores(texts).tolist()
+        with pytest.raises(InputError, match="exists already"):
+            toxicity.save(spark, fitted, folder)
+
+
 def test_one_insult_at_the_end_of_a_long_text_is_caught_and_odd_rows_stay(documents, classifier):
     docs = documents([*ODD_ROWS, (907, prose(0, 40_000) + " Snarvela!")])
     kept = toxicity.drop_toxic(docs, classifier)
