@@ -104,7 +104,7 @@ def benchmark_overlap(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def document_shards(spark: SparkSession, input_dir: str, shards: int = SHARDS) -> DataFrame:
+def document_shards(spark: SparkSession, input_dir: str, *, shards: int = SHARDS) -> DataFrame:
     """Each document's shard and slot. Shards are near equal in bytes, and equal texts share one where they fit."""
     return sharding.assign_shards(_documents(spark, input_dir), shards).selectExpr(
         "identity.doc_id", "size", "text_crc32", "'bytes' as law", "shard", "slot", "int(null) as grown_shard"
@@ -126,17 +126,19 @@ def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(_documents(spark, input_dir))
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its token ids.
-
-    ``tokenizer_dir`` defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+def usual_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """The path of ``TOKENIZER`` in ``tokenizer_dir``, which defaults to the environment variable ``TOKENIZER_DIR``."""
     tokenizer_dir = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     require(bool(tokenizer_dir), f"set TOKENIZER_DIR to the folder of {TOKENIZER}")
-    pieces = token_pieces(docs, f"{tokenizer_dir}/{TOKENIZER}", END_OF_DOCUMENT_ID, packing.SEQUENCE_TOKENS)
+    return f"{tokenizer_dir}/{TOKENIZER}"
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ``usual_tokenizer`` ids."""
+    pieces = token_pieces(docs, usual_tokenizer(tokenizer_dir), END_OF_DOCUMENT_ID, packing.SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def packed_documents(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_documents(spark: SparkSession, input_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The ``packing_plan`` of all documents."""
     return packing_plan(_documents(spark, input_dir), tokenizer_dir)
