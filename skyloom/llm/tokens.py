@@ -3,18 +3,18 @@
 import functools
 import os
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from skyloom.errors import require
-from skyloom.llm.rows import SLICE_BYTES
 from skyloom.llm.words import text_slices, utf8
 
 ID_TYPE = np.dtype("<u4")
@@ -24,6 +24,8 @@ _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ARROW_PIECE = pa.struct(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
+_ENCODING_BYTES = 4 << 20
+_KEPT_SHARE = 0.75
 _WORDS_PER_CALL = 256
 _PROBE = " It's  a\tplain,\n\nsmall test: 12 3 . , é \u0301e\r\n\v\fend ".encode()
 
@@ -49,11 +51,19 @@ class Encoder:
         if not self._by_word:
             return [self._ids(text).tobytes() for text in texts]
         if len(self._known) > self._cached_words:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        for words in batched(set(chain.from_iterable(split)).difference(self._known), _WORDS_PER_CALL):
-            self._learn(words)
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            # The words that came first are the frequent ones, so the newest make room.
+            while len(self._known) > _KEPT_SHARE * self._cached_words:
+                self._known.popitem()
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        is_new = np.equal(ids, None)
+        for new in batched(distinct[is_new], _WORDS_PER_CALL):
+            self._learn(new)
+        ids[is_new] = np.fromiter(map(self._known.get, distinct[is_new]), object)
+        per_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(words.indices))
+        return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
@@ -78,7 +88,7 @@ def _cut(
     shared: Broadcast, end_id: int, max_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     end, piece_bytes = np.array([end_id], ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
-    for batch in text_slices(batches, SLICE_BYTES):
+    for batch in text_slices(batches, _ENCODING_BYTES):
         rows = []
         for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoder(shared)(utf8(batch["text"]))):
             ids += end
