@@ -1,10 +1,12 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import functools
+import json
 import os
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import batched, pairwise, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,21 @@ _ENCODING_BYTES = 4 << 20
 _KEPT_SHARE = 0.75
 _WORDS_PER_CALL = 256
 _PROBE = " It's  a\tplain,\n\nsmall test: 12 3 . , é \u0301e\r\n\v\fend ".encode()
+_LETTER_PAIRS = "".join(map("".join, product(ascii_lowercase, repeat=2)))
+
+
+def _ids(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
+    (encoded,) = tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+    return np.array(encoded.ids, ID_TYPE)
+
+
+def _for_plain_words(tokenizer: Tokenizer) -> Tokenizer:
+    """``tokenizer`` without its normalizing and splitting, if these leave a run of the letters a to z as it is."""
+    normal = tokenizer.normalizer.normalize_str(_LETTER_PAIRS) if tokenizer.normalizer else _LETTER_PAIRS
+    parts = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else []
+    if [part for part, _ in parts] != [_LETTER_PAIRS]:
+        return tokenizer
+    return Tokenizer.from_str(json.dumps(json.loads(tokenizer.to_str()) | {"normalizer": None, "pre_tokenizer": None}))
 
 
 class Encoder:
@@ -43,13 +60,15 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[bytes, bytes] = {}
         self._cached_words = cached_words
-        self._by_word = self._ids(_PROBE).tobytes() == b"".join(self._ids(word).tobytes() for word in _PROBE.split())
+        whole, *words = (_ids(self._tokenizer, text).tobytes() for text in (_PROBE, *_PROBE.split()))
+        self._by_word = whole == b"".join(words)
         if self._by_word:
             self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
+            self._plain_tokenizer = _for_plain_words(self._tokenizer)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         if not self._by_word:
-            return [self._ids(text).tobytes() for text in texts]
+            return [_ids(self._tokenizer, text).tobytes() for text in texts]
         if len(self._known) > self._cached_words:
             # The words that came first are the frequent ones, so the newest make room.
             while len(self._known) > _KEPT_SHARE * self._cached_words:
@@ -59,19 +78,18 @@ class Encoder:
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
         is_new = np.equal(ids, None)
-        for new in batched(distinct[is_new], _WORDS_PER_CALL):
-            self._learn(new)
-        ids[is_new] = np.fromiter(map(self._known.get, distinct[is_new]), object)
+        new = distinct[is_new]
+        is_plain = np.fromiter(map(bytes.isalpha, new), bool) & np.fromiter(map(bytes.islower, new), bool)
+        for tokenizer, its_words in ((self._plain_tokenizer, new[is_plain]), (self._tokenizer, new[~is_plain])):
+            for some in batched(its_words, _WORDS_PER_CALL):
+                self._learn(tokenizer, some)
+        ids[is_new] = np.fromiter(map(self._known.get, new), object)
         per_text = pa.ListArray.from_arrays(split.offsets, pa.array(ids, pa.large_binary()).take(words.indices))
         return pc.binary_join(per_text, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoded.ids, ID_TYPE)
-
-    def _learn(self, words: tuple[bytes, ...]) -> None:
+    def _learn(self, tokenizer: Tokenizer, words: tuple[bytes, ...]) -> None:
         """Encode the words in one call, between line breaks, which were given a token of their own."""
-        ids = self._ids(b"\n".join([b"", *words, b""]))
+        ids = _ids(tokenizer, b"\n".join([b"", *words, b""]))
         breaks, data = np.flatnonzero(ids == ids[0]) * ID_TYPE.itemsize, ids.tobytes()
         self._known.update(zip(words, [data[start + ids.itemsize : end] for start, end in pairwise(breaks.tolist())]))
 
