@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 
 from skyloom.features.daily import DAILY_HISTORY, with_day_length
 from skyloom.plans import features
+from skyloom.sources.sinks import read_csv
 from skyloom.sources.store import StoredTable
 from skyloom.sources.tables import daily_series
 from tests.brute_force import ROW_KEY, assert_close, current, with_split
@@ -92,3 +93,15 @@ def test_the_wide_table_drops_columns_that_are_constant_once_it_is_finished(spar
     days[15] |= {"dew": None, "snow": 5}
     table = features.wide_daily_feature_table(spark, land("daily_obs", days)).where("split = 'train'").toPandas()
     assert "dew" in table and (table.drop(columns=[*ROW_KEY, "split", "temp"]).nunique() > 1).all()
+
+
+def test_a_long_hourly_table_is_exported_compressed_and_not_stored_a_second_time(spark, land, tmp_path, capsys):
+    land("locations", [])
+    hours = [{**PULL, "datetime": datetime(2024, 1, 1, hour), "temp": float(hour), "icon": "fog"} for hour in (0, 3)]
+    table = features.hourly_features(spark, land("hourly_obs", hours), f"{tmp_path}/out", max_plain_rows=3)
+    assert {part.suffix for part in (tmp_path / "out" / "features").glob("part-*")} == {".gz"}
+    written = read_csv(spark, f"{tmp_path}/out/features").orderBy("datetime").collect()
+    assert [row.icon_missing for row in written] == ["0", "1", "1", "0"]
+    assert [row.temp_lag3h for row in written] == [None, None, None, "0.0"]
+    table.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
