@@ -11,6 +11,7 @@ from skyloom.models import boosting, forests, passes, trees
 from skyloom.models.boosting import Examples, Order
 from skyloom.models.learners import FeatureVector, TreeSettings
 from skyloom.operators import groups
+from skyloom.plans import imputation, training
 from tests.comparison import assert_same_rows
 
 
@@ -62,3 +63,18 @@ def test_a_large_block_gives_the_same_trees_as_its_small_parts(bagged):
         return passes.grow_together([growing], ask)
 
     assert grown(n_rows) == grown(800)
+
+
+@pytest.fixture
+def large(sample, monkeypatch):
+    """The sample tables, treated as too large for the forests of Spark ML."""
+    monkeypatch.setattr(forests, "MAX_UNBINNED_ROWS", 0)
+    monkeypatch.delattr(TreeSettings, "forest")
+    return str(sample)
+
+
+def test_a_large_table_gets_its_features_ranked_by_a_binned_forest(spark, large):
+    ranking = training.forest_feature_importance(spark, large, trees=5, depth=3).toPandas()
+    shares = ranking.set_index("feature_name").importance
+    assert len(shares) == 40 and shares.min() >= 0 and shares.sum() == pytest.approx(1)
+    assert shares.filter(like="dew").sum() > shares.filter(like="windspeed").sum()
