@@ -78,3 +78,21 @@ def test_a_large_table_gets_its_features_ranked_by_a_binned_forest(spark, large)
     shares = ranking.set_index("feature_name").importance
     assert len(shares) == 40 and shares.min() >= 0 and shares.sum() == pytest.approx(1)
     assert shares.filter(like="dew").sum() > shares.filter(like="windspeed").sum()
+
+
+def test_a_binned_imputer_recovers_hidden_values_on_any_partitioning_and_after_loading(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forests, "MAX_UNBINNED_ROWS", 0)
+    truth = spark.range(2000).selectExpr("id", "double(id * 37 % 1000) as hidden")
+    rows = truth.selectExpr(
+        "id", "if(id % 7 = 0, null, hidden) as sun", "if(id % 45 = 1, null, hidden / 9) as heat", "double(null) as snow"
+    )
+    imputer = ChainedImputer(["sun", "snow"], ["heat"])
+    filled = imputer.fit_transform(rows.repartition(1))
+    assert isinstance(imputer.sweeps[0]["sun"], forests.Forest) and len(imputer.sweeps) == 2
+    assert_same_rows(filled, ChainedImputer(["sun", "snow"], ["heat"]).fit_transform(rows.repartition(5)))
+    compared = filled.join(truth, "id")
+    assert compared.where("id % 7 = 0").agg(F.expr("avg(abs(sun - hidden))")).first()[0] < 50
+    assert compared.where("(id % 7 > 0 and sun != hidden) or sun is null or not snow <=> 0").isEmpty()
+    imputer.save(spark, str(tmp_path))
+    assert_same_rows(filled, ChainedImputer.load(spark, str(tmp_path)).transform(rows))
+    assert_same_rows(imputer.transform(rows.fillna(1.0)), rows.fillna(1.0))
