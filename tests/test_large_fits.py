@@ -96,3 +96,11 @@ def test_a_binned_imputer_recovers_hidden_values_on_any_partitioning_and_after_l
     imputer.save(spark, str(tmp_path))
     assert_same_rows(filled, ChainedImputer.load(spark, str(tmp_path)).transform(rows))
     assert_same_rows(imputer.transform(rows.fillna(1.0)), rows.fillna(1.0))
+
+
+def test_a_large_table_gets_its_hours_imputed_and_estimated_by_binned_forests(spark, large):
+    rows = training.hourly_forest_nowcast(spark, large, trees=5, depth=4, embargo_hours=24).toPandas()
+    mean = rows.temp_true[rows.split == "train"].mean()
+    assert np.isfinite(rows.temp_pred).all() and set(rows.split) == {"train", "test"}
+    for _, own in rows.groupby("split"):
+        assert ((own.temp_pred - own.temp_true) ** 2).mean() < ((mean - own.temp_true) ** 2).mean()
