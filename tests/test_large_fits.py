@@ -104,3 +104,20 @@ def test_a_large_table_gets_its_hours_imputed_and_estimated_by_binned_forests(sp
     assert np.isfinite(rows.temp_pred).all() and set(rows.split) == {"train", "test"}
     for _, own in rows.groupby("split"):
         assert ((own.temp_pred - own.temp_true) ** 2).mean() < ((mean - own.temp_true) ** 2).mean()
+
+
+def test_a_pass_replays_only_the_latest_trees_and_leaves_nothing_cached(examples, monkeypatch):
+    orders = [Order(TreeSettings(size, max_depth=depth, subsample=0.7), "label") for size, depth in ((3, 2), (12, 1))]
+    broadcast, replayed, used, answers = examples.fit(orders), [], [], passes.CachedBlocks.answers
+
+    def counted(blocks, questions):
+        replayed.extend(len(question.finished) for _, _, question in questions.values())
+        used.extend(blocks._cached)
+        return answers(blocks, questions)
+
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(boosting, "TREES_PER_UPDATE", 3)
+    monkeypatch.setattr(boosting, "UPDATES_IN_A_ROW", 3)
+    monkeypatch.setattr(passes.CachedBlocks, "answers", counted)
+    assert examples.fit(orders) == broadcast
+    assert max(replayed) == 2 and not any(blocks.is_cached for blocks in used)
