@@ -13,6 +13,7 @@ from skyloom.models.learners import FeatureVector, TreeSettings
 from skyloom.operators import groups
 from skyloom.plans import imputation, training
 from tests.comparison import assert_same_rows
+from tests.jobs.test_imputation import assert_estimates_complete_the_rules
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,8 @@ def test_a_pass_replays_only_the_latest_trees_and_leaves_nothing_cached(examples
     monkeypatch.setattr(passes.CachedBlocks, "answers", counted)
     assert examples.fit(orders) == broadcast
     assert max(replayed) == 2 and not any(blocks.is_cached for blocks in used)
+
+
+def test_binned_forests_complete_the_rain_of_a_large_table(spark, large):
+    rows = imputation.impute_precipitation(spark, large, trees=3, sweeps=1).toPandas()
+    assert_estimates_complete_the_rules(rows.precip_rule, rows.precip_filled)
