@@ -127,3 +127,8 @@ def test_a_pass_replays_only_the_latest_trees_and_leaves_nothing_cached(examples
 def test_binned_forests_complete_the_rain_of_a_large_table(spark, large):
     rows = imputation.impute_precipitation(spark, large, trees=3, sweeps=1).toPandas()
     assert_estimates_complete_the_rules(rows.precip_rule, rows.precip_filled)
+
+
+def test_binned_forests_complete_the_radiation_of_a_large_table(spark, large):
+    rows = imputation.impute_solar_by_elevation(spark, large, trees=3, sweeps=1).toPandas()
+    assert_estimates_complete_the_rules(rows.solar_rule, rows.solar_filled)
