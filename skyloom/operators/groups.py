@@ -16,6 +16,7 @@ from skyloom.functions.basics import ColumnOrName, named
 from skyloom.workspace import materialize
 
 MAX_BROADCAST_BYTES = 48 << 20
+VALUES_PER_TASK = 5_000_000
 
 _BYTES_PER_FIELD = 8
 
@@ -35,6 +36,21 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_BYTES / _max_bytes(rows.schema) else rows
 
 
+def tasks_for(rows: DataFrame, n_rows: int, width: int | None = None) -> int | None:
+    """Among how many tasks to divide so many rows for a sort or an aggregation; none if they all fit in one.
+
+    Spark sizes tasks by compressed bytes, which take many times as much memory. ``width`` is the number of columns
+    that the rows will grow to.
+    """
+    values, cores = n_rows * (width or len(rows.columns)), rows.sparkSession.sparkContext.defaultParallelism
+    return cores * math.ceil(values / (cores * VALUES_PER_TASK)) if values > VALUES_PER_TASK else None
+
+
+def divided(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """``rows`` shuffled by ``keys`` to so many ``tasks``, or to as many as Spark chooses."""
+    return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+
+
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], count: int = 1
 ) -> DataFrame:
@@ -83,13 +99,14 @@ def with_statistics(rows: DataFrame, statistics: DataFrame, keys: Sequence[str])
     return rows.withColumns({name: statistics.select(name).scalar() for name in statistics.columns})
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], tasks: int | None = None) -> DataFrame:
     """Sort the rows into evenly filled slices, numbered ``_slice``, with ``_serial`` rising inside each.
 
     Range boundaries are sampled, so the result is materialized: all readers must see the same slices.
     """
     grouped = rows.withColumn("_group", F.struct(*keys) if keys else F.lit(0))
-    ordered = grouped.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    ranges = grouped.repartitionByRange(tasks, *keys, *order) if tasks else grouped.repartitionByRange(*keys, *order)
+    ordered = ranges.sortWithinPartitions(*keys, *order)
     return materialize(
         ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
     )
@@ -111,9 +128,10 @@ def ranked(
     name: str = "place",
     first: int = 1,
     size: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number the rows of each group (of the whole table, without keys), and add its ``size`` if named."""
-    sliced = _slices(rows, keys, order)
+    sliced = _slices(rows, keys, order, tasks)
     counts = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("n"), F.min("_serial").alias("start"))
     shift = _in_earlier_slices("n") - F.col("start") + first
     total = {size: F.sum("n").over(Window.partitionBy("_group"))} if size else {}

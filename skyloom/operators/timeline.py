@@ -7,7 +7,7 @@ block through a small summary table, and finite windows get copies of the rows n
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -39,6 +39,7 @@ class Timeline:
     time: str = "datetime"
     block_steps: int | None = DEFAULT_BLOCK_STEPS
     grid_block_steps: int | None = None
+    n_rows: int = field(default=0, compare=False)
 
     @property
     def bounded(self) -> bool:
@@ -74,13 +75,14 @@ class Timeline:
         pass counts the stretches of time in which each series has rows.
         """
         limit = int(rows.sparkSession.conf.get(BLOCK_STEPS_SETTING, str(DEFAULT_BLOCK_STEPS)))
-        span = rows.agg(self.tick(F.max(self.time)) - self.tick(F.min(self.time))).first()[0]
+        span, n_rows = rows.agg(self.tick(F.max(self.time)) - self.tick(F.min(self.time)), F.count("*")).first()
+        counted = replace(self, n_rows=n_rows)
         if (span or 0) < limit:
-            return replace(self, block_steps=None, grid_block_steps=None)
+            return replace(counted, block_steps=None, grid_block_steps=None)
         stretch = max(1, limit // _STRETCHES_PER_BLOCK)
         occupied = rows.select(*self.keys, F.floor(self.tick() / stretch)).distinct()
         (longest,) = occupied.groupBy(*self.keys).agg(F.count("*").alias("_n")).agg(F.max("_n")).first()
-        return replace(self, block_steps=None if longest * stretch <= limit else limit, grid_block_steps=limit)
+        return replace(counted, block_steps=None if longest * stretch <= limit else limit, grid_block_steps=limit)
 
     def within(self, *keys: str) -> Self:
         """The same timeline with each series divided by further keys, such as its split."""
@@ -105,9 +107,12 @@ class Timeline:
         """Give each probe the ``first_time`` and ``last_time`` that its series has in ``rows``."""
         return groups.join_groups(probes, self.spans(rows), self.keys, how)
 
-    def colocated(self, rows: DataFrame) -> DataFrame:
-        """Bring each series into one partition if it fits, so that further groupings of it need no shuffle."""
-        return rows.repartition(*self.keys) if self.bounded else rows
+    def colocated(self, rows: DataFrame, width: int | None = None) -> DataFrame:
+        """Bring each series into one partition if it fits, so that further groupings of it need no shuffle.
+
+        The number of partitions follows from the measured rows and the ``width`` that they will grow to.
+        """
+        return groups.divided(rows, self.keys, groups.tasks_for(rows, self.n_rows, width)) if self.bounded else rows
 
     def with_totals(self, rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
         """Add aggregates of its whole series to every row."""

@@ -17,6 +17,8 @@ _INDICATOR_INPUTS = "humidity precip precipprob precipcover sealevelpressure clo
 # Columns of the wide table that are features as they stand, and those that only feed other features.
 _WIDE_AS_OBSERVED = ("dew", "humidity", "precip", "snow", "snowdepth", "windgust", "cloudcover", "solarradiation")
 _WIDE_INGREDIENTS = ("sunrise", "sunset", "winddir", "windspeed", "precipprob", "precipcover", "sealevelpressure")
+# About as many values of a row as the sorts behind its features hold at the same time.
+_WIDE_VALUES_PER_ROW = 100
 
 
 def season_and_sun_features(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -79,7 +81,7 @@ def wide_daily_feature_table(
     days, timeline = daily_series(spark, input_dir, "temp", "conditions", *_WIDE_AS_OBSERVED, *_WIDE_INGREDIENTS)
     rows = materialize(with_split(days, timeline, train_ratio, val_ratio))
     train, in_split = train_rows(rows), timeline.within("split")
-    table = indicators.with_season_and_sun(rows, in_split)
+    table = indicators.with_season_and_sun(timeline.colocated(rows, _WIDE_VALUES_PER_ROW), in_split)
     table = indicators.with_indicators(table, in_split, indicators.heavy_rain_thresholds(train, timeline))
     table = indicators.with_anomalies(table, in_split)
     table = table.withColumns(wind.monsoon_features("winddir", "windspeed", "datetime"))
