@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyloom.operators.groups import divided, tasks_for
 from skyloom.operators.outliers import range_violations
 from skyloom.sources.files import report
 from skyloom.sources.tables import ROW_KEY, VERSION, hourly_rows, read_table
@@ -36,7 +37,8 @@ def drop_repeated_rows(spark: SparkSession, input_dir: str, output_dir: str | No
     Versions of an hour that differ in any value all stay. ``n_copies`` counts a row's deliveries.
     """
     stored = read_table(spark, input_dir, "hourly_obs")
-    repeats = stored.groupBy(*stored.drop(VERSION).columns)
+    # Most rows are distinct, so grouping them before the shuffle would hold a whole input split in memory.
+    repeats = divided(stored, ROW_KEY, tasks_for(stored, stored.count())).groupBy(*stored.drop(VERSION).columns)
     firsts = repeats.agg(F.min(VERSION).alias(VERSION), F.count("*").alias("n_copies"))
     kept = materialize(firsts.select(*stored.columns, "n_copies"))
     sizes = kept.selectExpr("count(*) as rows_kept", "coalesce(sum(n_copies - 1), 0) as rows_removed").first()

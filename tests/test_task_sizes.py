@@ -24,3 +24,7 @@ def in_small_tasks(spark, sample, monkeypatch):
 
 def test_the_tasks_of_the_wide_table_grow_with_its_rows(in_small_tasks):
     assert in_small_tasks(features.wide_daily_feature_table, 5000).rdd.getNumPartitions() > 8
+
+
+def test_the_tasks_that_drop_repeats_grow_with_the_rows(in_small_tasks):
+    assert in_small_tasks(ingest.drop_repeated_rows, 4000).rdd.getNumPartitions() > 8
