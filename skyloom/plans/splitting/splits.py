@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyloom.operators.groups import ranked
+from skyloom.operators.groups import divided, ranked, tasks_for
 from skyloom.operators.splits import HORIZONS, TRAIN_RATIO, ahead, by_horizon, split_label, with_next_rows
 from skyloom.sources.sinks import write_parquet
 from skyloom.sources.tables import ROW_KEY, current_rows, daily_series, hourly_series, read_table
@@ -23,8 +23,11 @@ def chronological_splits(
     ``splits``, one folder per three-way role.
     """
     roles = {"two_way": split_label(train_ratio), "three_way": split_label(train_ratio, val_ratio)}
-    hours = current_rows(read_table(spark, input_dir, "hourly_obs"))
-    ordered = ranked(hours, [], ["datetime", "location_id"], "row_position", first=0, size="series_rows")
+    stored = read_table(spark, input_dir, "hourly_obs")
+    # Whole rows are sorted twice, both times in tasks of a counted size rather than in whole input splits.
+    tasks = tasks_for(stored, stored.count())
+    hours = current_rows(divided(stored, ROW_KEY, tasks))
+    ordered = ranked(hours, [], ["datetime", "location_id"], "row_position", first=0, size="series_rows", tasks=tasks)
     folder = output_folder(spark, output_dir, "chronological_splits")
     written = write_parquet(ordered.withColumns(roles).drop("series_rows"), f"{folder}/splits", ["three_way"])
     return written.select(*ROW_KEY, "row_position", *roles)

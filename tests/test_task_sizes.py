@@ -28,3 +28,7 @@ def test_the_tasks_of_the_wide_table_grow_with_its_rows(in_small_tasks):
 
 def test_the_tasks_that_drop_repeats_grow_with_the_rows(in_small_tasks):
     assert in_small_tasks(ingest.drop_repeated_rows, 4000).rdd.getNumPartitions() > 8
+
+
+def test_the_tasks_that_order_the_splits_grow_with_the_rows(in_small_tasks):
+    assert len(in_small_tasks(splitting.chronological_splits, 4000).inputFiles()) > 8
