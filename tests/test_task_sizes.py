@@ -32,3 +32,7 @@ def test_the_tasks_that_drop_repeats_grow_with_the_rows(in_small_tasks):
 
 def test_the_tasks_that_order_the_splits_grow_with_the_rows(in_small_tasks):
     assert len(in_small_tasks(splitting.chronological_splits, 4000).inputFiles()) > 8
+
+
+def test_the_tasks_of_the_box_plots_grow_with_the_rows(in_small_tasks):
+    assert in_small_tasks(profiling.box_plot_table, 1500).rdd.getNumPartitions() > 8
