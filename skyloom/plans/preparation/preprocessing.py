@@ -41,12 +41,13 @@ def preprocess_hourly(
     val_ratio: float = 0.1,
     max_correlation: float = MAX_CORRELATION,
     max_labels: int = MAX_LABELS,
+    max_plain_rows: int = 1_000_000,
 ) -> DataFrame:
     """Split each hourly series in three, prune columns, clip outliers and fill gaps.
 
     Writes ``train``, ``val`` and ``test`` as CSV without the pruned columns, the fitted
     ``HourlyPreprocessor`` to ``preprocessor``, and what was changed to ``changes.json``. The result holds
-    the main measures, pruned or not.
+    the main measures, pruned or not. Beyond ``max_plain_rows`` stored rows, the CSV parts are compressed with gzip.
     """
     stored = read_table(spark, input_dir, "hourly_obs")
     timeline, folder = HOURLY.sized_for(stored), output_folder(spark, output_dir, "preprocess_hourly")
@@ -65,7 +66,7 @@ def preprocess_hourly(
     def export(split: DataFrame, path: str) -> tuple[Row, Row]:
         seen, nulls = Observation(), F.struct(*_null_counts(split.drop("clipped"))).alias("nulls")
         clips = F.struct(*preprocessor.clipper.change_counts()).alias("clips")
-        write_csv(split.observe(seen, clips, nulls).drop("clipped"), path)
+        write_csv(split.observe(seen, clips, nulls).drop("clipped"), path, gzip=timeline.n_rows > max_plain_rows)
         return seen.get["clips"], seen.get["nulls"]
 
     per_split = write_splits(preprocessor.pruner.transform(cleaned), folder, ("train", "val", "test"), export)

@@ -36,3 +36,10 @@ def test_the_tasks_that_order_the_splits_grow_with_the_rows(in_small_tasks):
 
 def test_the_tasks_of_the_box_plots_grow_with_the_rows(in_small_tasks):
     assert in_small_tasks(profiling.box_plot_table, 1500).rdd.getNumPartitions() > 8
+
+
+def test_long_hourly_splits_are_exported_compressed_and_whole(spark, sample, tmp_path):
+    rows = preparation.preprocess_hourly(spark, str(sample), str(tmp_path), max_plain_rows=100)
+    for split, count in rows.groupBy("split").count().collect():
+        assert {part.suffix for part in (tmp_path / split).glob("part-*")} == {".gz"}
+        assert read_csv(spark, str(tmp_path / split)).count() == count
