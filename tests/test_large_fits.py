@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from skyloom.cleaning.chained import ChainedImputer
@@ -132,3 +133,18 @@ def test_binned_forests_complete_the_rain_of_a_large_table(spark, large):
 def test_binned_forests_complete_the_radiation_of_a_large_table(spark, large):
     rows = imputation.impute_solar_by_elevation(spark, large, trees=3, sweeps=1).toPandas()
     assert_estimates_complete_the_rules(rows.solar_rule, rows.solar_filled)
+
+
+def test_a_pass_releases_its_shuffle_files(examples, monkeypatch):
+    released, release = [], RDD.cleanShuffleDependencies
+    monkeypatch.setattr(passes, "ANSWER_BYTES", 1)
+    monkeypatch.setattr(RDD, "cleanShuffleDependencies", lambda sums, **how: released.append(release(sums, **how)))
+    forest_of(examples, TreeSettings(1, max_depth=2))
+    assert len(released) == 2
+
+
+@pytest.mark.parametrize("n_train", [3000, 1_000_000])
+def test_the_announced_number_of_rows_does_not_change_the_bin_edges(examples, monkeypatch, n_train):
+    monkeypatch.setattr(boosting, "EDGE_ROWS", 100)
+    told, untold = (Examples(examples.rows, ["id"], ["label"], n_train=count) for count in (n_train, 0))
+    assert told.edges == untold.edges != examples.edges
