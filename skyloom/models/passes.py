@@ -21,8 +21,10 @@ def _add(this: tuple, that: tuple) -> tuple:
 def _answers(asked: Broadcast, blocks: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
     questions, sums = pickle.loads(asked.value), {}
     for block in blocks:
+        # The trees of a forest learn the same residuals, and mostly try the same forks.
+        of_forest = functools.cache(anew := functools.partial(Respondent, Block(*block)))
         for number, (label, fold, question) in questions.items():
-            answer = tuple(Respondent(Block(*block), label, fold).answer(question))
+            answer = tuple((of_forest if question.bagged else anew)(label, fold).answer(question))
             sums[number] = _add(sums[number], answer) if number in sums else answer
     yield from sums.items()
 

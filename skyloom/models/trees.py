@@ -5,6 +5,7 @@ answers for itself, and the answers are added. Residuals are rounded to a fine b
 hash of their key, so the sums, and with them the trees, do not depend on how the rows are divided.
 """
 
+import functools
 import math
 import sys
 from collections.abc import Callable, Generator, Sequence
@@ -26,6 +27,7 @@ _MAX_MASKED_FORKS = 32
 _ROWS_PER_MASKED_FORK = 1000
 _MAX_COPIES = 10
 _CHANCE_BITS = 16
+_REMEMBERED_FORKS = 512
 
 
 def matrix_of(lists: pa.Array) -> np.ndarray:
@@ -68,16 +70,14 @@ class Tree:
         self.gain += [0.0, 0.0]
         return children
 
-    def descend(self, bins: np.ndarray, nodes: np.ndarray | None = None, start: int = 0) -> np.ndarray:
-        """The leaf of each row, found from the root or from its ``nodes`` at the depth ``start``."""
+    def descend(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row."""
         n_rows, level = bins.shape[1], [0]
-        nodes = np.zeros(n_rows, np.uint8) if nodes is None else nodes
+        nodes = np.zeros(n_rows, np.uint8)
         few = min(_MAX_MASKED_FORKS, n_rows // _ROWS_PER_MASKED_FORK)
-        for depth in range(self.depth):
+        for _ in range(self.depth):
             forks = [node for node in level if self.left[node] != node]
             level = [self.left[node] + side for node in forks for side in (0, 1)]
-            if depth < start:
-                continue
             if len(forks) <= few and nodes.dtype == np.uint8 and max(level) < 2**8:
                 # Comparing whole lines of bytes for a few forks is faster than looking up each row's own.
                 for node in forks:
@@ -92,6 +92,18 @@ class Tree:
         """The value of each row's leaf."""
         return np.take(self.value, self.descend(bins))
 
+    def members(self, nodes: Sequence[int], among: np.ndarray, above: Callable[[int, int], np.ndarray]) -> np.ndarray:
+        """For each of some leaves, which rows ``among`` the given ones reach it. All sets of rows are packed bits.
+
+        ``above`` gives the rows in which a feature exceeds a limit.
+        """
+        reached = {0: among}
+        for node, left in enumerate(self.left):
+            if left != node:
+                reached[left + 1] = reached[node] & above(self.feature[node], self.limit[node])
+                reached[left] = reached.pop(node) ^ reached[left + 1]
+        return np.array([reached[node] for node in nodes])
+
 
 class Question(NamedTuple):
     """Asks for the histograms of some ``nodes`` of a ``growing`` tree, over the residuals of the ``finished`` ones.
@@ -142,6 +154,23 @@ class Block(NamedTuple):
         return cls(*(np.ascontiguousarray(np.concatenate(arrays, axis=-1)) for arrays in zip(*parts)))
 
 
+def _above(bins: np.ndarray, feature: int, limit: int) -> np.ndarray:
+    return np.packbits(bins[feature] > limit)
+
+
+def _rows_and_slots(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in any of some disjoint sets of packed bits, and the number of the set that each is in."""
+
+    def union(sets: np.ndarray) -> np.ndarray:
+        return np.unpackbits(np.bitwise_or.reduce(sets))
+
+    numbers = np.arange(len(members), dtype=np.min_scalar_type(len(members)))
+    rows, slots = np.flatnonzero(union(members).view(bool)), np.zeros(members.shape[1] * 8, numbers.dtype)
+    for bit in range((len(members) - 1).bit_length()):
+        slots += union(members[numbers & (1 << bit) > 0]) * numbers[1 << bit]
+    return rows, slots.take(rows)
+
+
 def _histograms(
     bins: np.ndarray, features: np.ndarray, rows: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray
 ) -> np.ndarray:
@@ -184,39 +213,32 @@ class Respondent:
         self._is_train, self._is_val = (has_label & (block.roles[fold] == role) for role in (TRAIN, VAL))
         self._trees_applied = 0
         self._draw = None
+        self._above = functools.lru_cache(_REMEMBERED_FORKS)(functools.partial(_above, block.bins))
 
     def answer(self, question: Question) -> Answer:
         """The sums of this block. The validation error comes with the root of a tree only."""
         if (len(question.finished), question.draw) != (self._trees_applied, self._draw):
             self._start_tree(question)
         tree, n_slots = question.growing, len(question.nodes)
-        self._nodes, self._depth = tree.descend(self._bins, self._nodes, self._depth), tree.depth
-        slots = np.full(len(tree.left), -1)
-        slots[question.nodes] = range(n_slots)
-        if self._nodes.dtype == np.uint8:
-            is_asked = np.any([self._nodes == node for node in question.nodes], axis=0)
-        else:
-            is_asked = (slots >= 0).take(self._nodes)
-        rows = np.flatnonzero(is_asked & self._is_sampled)
+        rows, slots = _rows_and_slots(tree.members(question.nodes, self._sampled, self._above))
         copies = self._copies.take(self._chances.take(rows)) if question.bagged else 1
         amounts = np.empty(len(rows), complex)
         amounts.real, amounts.imag = copies, np.rint(self._residuals.take(rows) * _GRID) * (copies * (1 / _GRID))
-        own_slots = slots.take(self._nodes.take(rows))
-        histograms = _histograms(self._bins, question.features, rows, own_slots, n_slots, amounts)
+        histograms = _histograms(self._bins, question.features, rows, slots.astype(np.intp), n_slots, amounts)
         val_error = 0.0 if tree.depth else np.rint(self._residuals[self._is_val] ** 2 * _GRID).sum() / _GRID
         return Answer(histograms, val_error)
 
     def _start_tree(self, question: Question) -> None:
         self._residuals = unexplained(self._residuals, question.finished[self._trees_applied :], self._bins)
         self._trees_applied, self._draw = len(question.finished), question.draw
-        self._nodes, self._depth = None, 0
         chances = self._luck * np.uint64(question.draw)
         if question.bagged:
             chances >>= 64 - _CHANCE_BITS
             self._chances, self._copies = chances.view(np.int64), _copies_by_chance(question.subsample)
-            self._is_sampled = self._is_train & (self._chances >= np.count_nonzero(self._copies == 0))
+            is_drawn = self._chances >= np.count_nonzero(self._copies == 0)
         else:
-            self._is_sampled = self._is_train & (chances <= question.subsample * 2.0**64)
+            is_drawn = chances <= int(question.subsample * 2**64)
+        self._sampled = np.packbits(self._is_train & is_drawn)
 
 
 def unexplained(labels: np.ndarray, trees: Sequence[Tree], bins: np.ndarray) -> np.ndarray:

@@ -148,3 +148,15 @@ def test_the_announced_number_of_rows_does_not_change_the_bin_edges(examples, mo
     monkeypatch.setattr(boosting, "EDGE_ROWS", 100)
     told, untold = (Examples(examples.rows, ["id"], ["label"], n_train=count) for count in (n_train, 0))
     assert told.edges == untold.edges != examples.edges
+
+
+def test_bit_sets_place_rows_in_the_leaves_that_they_descend_to():
+    draw, tree = np.random.default_rng(0), trees.Tree.leaf(0.0)
+    bins, is_sampled = draw.integers(0, trees.BINS, (40, 5003), np.uint8), draw.random(5003) < 0.6
+    for node in range(2**9 - 1):
+        tree.split(node, int(draw.integers(40)), int(draw.integers(12, 20)), 1.0, [0.0, 0.0])
+    tree.depth, asked = 9, draw.permutation(range(2**9 - 1, 2**10 - 1))[:300]
+    members = tree.members(asked, np.packbits(is_sampled), lambda *fork: trees._above(bins, *fork))
+    (rows, slots), leaves = trees._rows_and_slots(members), tree.descend(bins)
+    assert list(rows) == list(np.flatnonzero(is_sampled & np.isin(leaves, asked)))
+    assert list(asked[slots]) == list(leaves[rows])
