@@ -22,12 +22,13 @@ UNUSED, TRAIN, VAL = range(3)
 
 _GRID = 2.0**16
 _CELLS_AT_ONCE = 32_768
-_ROWS_PER_CROSSED_CELL = 2
+_MAX_EXACT_SUM = 2.0**53
 _MAX_MASKED_FORKS = 32
 _ROWS_PER_MASKED_FORK = 1000
 _MAX_COPIES = 10
 _CHANCE_BITS = 16
 _REMEMBERED_FORKS = 512
+_MAX_PICKED_SHARE = 0.7
 
 
 def matrix_of(lists: pa.Array) -> np.ndarray:
@@ -171,30 +172,57 @@ def _rows_and_slots(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, slots.take(rows)
 
 
-def _histograms(
+def _totals_in_pairs(
+    lines: Sequence[np.ndarray], rows: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray
+) -> np.ndarray:
+    """Two histograms are the margins of one cross table, which takes half the additions."""
+    totals, n_rows = np.empty((len(amounts), len(lines), n_slots, BINS)), len(lines[0])
+    starts = slots.astype(np.min_scalar_type(n_slots * BINS**2 - 1)) * BINS**2
+    if uses_all := n_slots == 1 and len(rows) > _MAX_PICKED_SHARE * n_rows:
+        # Adding zeros for a few rows is faster than picking all the others from every line.
+        picked, amounts = amounts, np.zeros((len(amounts), n_rows))
+        amounts[:, rows] = picked
+    for at in range(0, len(lines), 2):
+        cells = lines[at].astype(np.uint16) * BINS + lines[at + 1]
+        cells = (cells if uses_all else starts + cells.take(rows)).astype(np.intp)
+        for own, weights in zip(totals, amounts):
+            crossed = np.bincount(cells, weights, n_slots * BINS**2).reshape(n_slots, BINS, BINS)
+            own[at], own[at + 1] = np.einsum("sab->sa", crossed), np.einsum("sab->sb", crossed)
+    return totals
+
+
+def _totals(
     bins: np.ndarray, features: np.ndarray, rows: np.ndarray, slots: np.ndarray, n_slots: int, amounts: np.ndarray
 ) -> np.ndarray:
-    """The ``amounts`` of some ``rows``, added up by slot, feature and bin.
-
-    An amount is a count and a residual as one complex number, so that one addition serves both.
-    """
-    totals, paired = np.zeros((len(features), n_slots, BINS), complex), 0
-    if len(rows) >= _ROWS_PER_CROSSED_CELL * n_slots * BINS**2:
-        # Two histograms are the margins of one cross table, which takes half the additions.
-        paired, starts = len(features) // 2 * 2, slots * BINS**2
-        for at in range(0, paired, 2):
-            cells = bins[features[at]] * np.uint16(BINS) + bins[features[at + 1]]
-            crossed = np.zeros((n_slots, BINS, BINS), complex)
-            np.add.at(crossed.ravel(), starts + cells.take(rows), amounts)
-            totals[at], totals[at + 1] = crossed.sum(axis=2), crossed.sum(axis=1)
+    """Each line of ``amounts`` of some ``rows``, added up by slot, feature and bin."""
+    totals, paired = np.zeros((len(amounts), len(features), n_slots, BINS)), 0
+    if len(features) > 1 and len(rows) >= n_slots * BINS**2:
+        paired = len(features) // 2 * 2
+        totals[:, :paired] = _totals_in_pairs([bins[at] for at in features[:paired]], rows, slots, n_slots, amounts)
     if len(rows) and paired < len(features):
         step = min(len(features) - paired, math.ceil(_CELLS_AT_ONCE / len(rows)))
         starts, repeated = (np.arange(step)[:, None] * n_slots + slots) * BINS, np.tile(amounts, step)
         for at in range(paired, len(features), step):
             some = features[at : at + step]
             cells = (starts[: len(some)] + bins[some].take(rows, axis=1)).ravel()
-            np.add.at(totals[at : at + step].ravel(), cells, repeated[: len(cells)])
-    return totals.view(float).reshape(*totals.shape, 2).transpose(1, 3, 0, 2)
+            for own, weights in zip(totals[:, at : at + step], repeated):
+                own[:] = np.bincount(cells, weights[: len(cells)], own.size).reshape(own.shape)
+    return totals.swapaxes(1, 2)
+
+
+def _counts_and_sums(
+    add_up: Callable[[np.ndarray], np.ndarray], copies: np.ndarray, steps: np.ndarray
+) -> Sequence[np.ndarray]:
+    """The totals of two whole numbers per row.
+
+    Where no digit can be lost, the ``copies`` are carried as a fraction of the ``steps``, and one addition serves both.
+    """
+    scale = 2.0 ** int(copies.sum()).bit_length()
+    if (np.abs(steps).sum() + 1) * scale < _MAX_EXACT_SUM:
+        (both,) = add_up((steps + copies * (1 / scale))[None])
+        sums = np.floor(both)
+        return (both - sums) * scale, sums
+    return add_up(np.array([copies, steps]))
 
 
 def _copies_by_chance(mean: float) -> np.ndarray:
@@ -212,7 +240,8 @@ class Respondent:
         has_label = ~np.isnan(self._residuals)
         self._is_train, self._is_val = (has_label & (block.roles[fold] == role) for role in (TRAIN, VAL))
         self._trees_applied = 0
-        self._draw = None
+        self._draw = self._steps = None
+        self._copies_by_chance = functools.cache(_copies_by_chance)
         self._above = functools.lru_cache(_REMEMBERED_FORKS)(functools.partial(_above, block.bins))
 
     def answer(self, question: Question) -> Answer:
@@ -221,23 +250,30 @@ class Respondent:
             self._start_tree(question)
         tree, n_slots = question.growing, len(question.nodes)
         rows, slots = _rows_and_slots(tree.members(question.nodes, self._sampled, self._above))
-        copies = self._copies.take(self._chances.take(rows)) if question.bagged else 1
-        amounts = np.empty(len(rows), complex)
-        amounts.real, amounts.imag = copies, np.rint(self._residuals.take(rows) * _GRID) * (copies * (1 / _GRID))
-        histograms = _histograms(self._bins, question.features, rows, slots.astype(np.intp), n_slots, amounts)
+        if question.bagged:
+            copies = self._copies.take((self._chances[rows] >> 64 - _CHANCE_BITS).view(np.int64)).astype(float)
+        else:
+            copies = np.ones(len(rows))
+        add_up = functools.partial(_totals, self._bins, question.features, rows, slots, n_slots)
+        counts, sums = _counts_and_sums(add_up, copies, self._steps[rows] * copies)
+        histograms = np.stack([counts, (sums + counts * self._centre) * (1 / _GRID)], axis=1)
         val_error = 0.0 if tree.depth else np.rint(self._residuals[self._is_val] ** 2 * _GRID).sum() / _GRID
         return Answer(histograms, val_error)
 
     def _start_tree(self, question: Question) -> None:
-        self._residuals = unexplained(self._residuals, question.finished[self._trees_applied :], self._bins)
+        if self._steps is None or len(question.finished) > self._trees_applied:
+            self._residuals = unexplained(self._residuals, question.finished[self._trees_applied :], self._bins)
+            # Residuals are counted in steps of the grid from their mean, which keeps their sums short.
+            steps = np.rint(np.where(self._is_train, self._residuals, 0.0) * _GRID)
+            self._centre = np.rint(steps.sum() / max(np.count_nonzero(self._is_train), 1))
+            self._steps = steps - self._centre
         self._trees_applied, self._draw = len(question.finished), question.draw
-        chances = self._luck * np.uint64(question.draw)
+        self._chances = self._luck * np.uint64(question.draw)
         if question.bagged:
-            chances >>= 64 - _CHANCE_BITS
-            self._chances, self._copies = chances.view(np.int64), _copies_by_chance(question.subsample)
-            is_drawn = self._chances >= np.count_nonzero(self._copies == 0)
+            self._copies = self._copies_by_chance(question.subsample)
+            is_drawn = self._chances >= int(self._copies.searchsorted(np.uint8(1))) << 64 - _CHANCE_BITS
         else:
-            is_drawn = chances <= int(question.subsample * 2**64)
+            is_drawn = self._chances <= int(question.subsample * 2**64)
         self._sampled = np.packbits(self._is_train & is_drawn)
 
 

@@ -160,3 +160,18 @@ def test_bit_sets_place_rows_in_the_leaves_that_they_descend_to():
     (rows, slots), leaves = trees._rows_and_slots(members), tree.descend(bins)
     assert list(rows) == list(np.flatnonzero(is_sampled & np.isin(leaves, asked)))
     assert list(asked[slots]) == list(leaves[rows])
+
+
+@pytest.mark.parametrize("scale, additions", [(1.0, 1), (2.0**14, 2)])
+@pytest.mark.parametrize("unlabelled", [0.1, 0.6])
+def test_counts_and_sums_share_an_addition_only_where_both_stay_exact(monkeypatch, scale, additions, unlabelled):
+    added, totals = [], trees._totals
+    monkeypatch.setattr(trees, "_totals", lambda *given: added.extend(given[-1]) or totals(*given))
+    draw, n_rows = np.random.default_rng(0), 9000
+    bins, is_known = draw.integers(0, trees.BINS, (3, n_rows), np.uint8), draw.random(n_rows) > unlabelled
+    labels = np.where(is_known, draw.integers(-99, 99, n_rows) * scale / 4, np.nan)
+    block = trees.Block(bins, labels[None], np.full((1, n_rows), trees.TRAIN), np.arange(n_rows))
+    answer = trees.Respondent(block, 0, 0).answer(trees.Question([], trees.Tree.leaf(0.0), [0], np.arange(3), 1.0, 1))
+    expected = [[np.bincount(line[is_known], weights) for line in bins] for weights in (None, labels[is_known])]
+    assert np.array_equal(answer.histograms[0], expected)
+    assert len(added) == additions
