@@ -25,7 +25,7 @@ from pyspark.sql.types import ArrayType
 
 from skyloom.functions.basics import doubles
 from skyloom.models.learners import TreeSettings
-from skyloom.models.passes import CachedBlocks, grow_together
+from skyloom.models.passes import CachedBlocks, grow_together, shelved
 from skyloom.models.trees import (
     BINS,
     TRAIN,
@@ -43,7 +43,7 @@ from skyloom.models.trees import (
     unexplained,
 )
 from skyloom.operators import groups
-from skyloom.workspace import materialize
+from skyloom.workspace import materialize, mounted_folder
 
 # Bin edges are quantiles of this many rows, chosen by a hash of their key. Splits and leaves are learned from all rows.
 EDGE_ROWS = 10_000
@@ -125,8 +125,10 @@ def _block(stored: Iterable[bytes]) -> Block:
     return Block.joined(list(map(pickle.loads, stored)))
 
 
-def _large_blocks(rows: Iterable[tuple[bytes]]) -> Iterator[Block]:
-    return (_block(stored for (stored,) in some) for some in batched(rows, _BATCHES_PER_BLOCK))
+def _large_blocks(folder: str | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    stored = (block.as_py() for batch in batches for block in batch["block"])
+    for some in batched(stored, _BATCHES_PER_BLOCK):
+        yield pa.record_batch({"block": [pickle.dumps(shelved(folder, _block(some)))]})
 
 
 def _with_residuals(fits: Sequence[tuple[int, list[Tree]]], block: Block) -> Block:
@@ -248,7 +250,9 @@ class Examples:
         firsts = list(accumulate((counts.get(partition, 0) for partition in range(max(counts))), initial=0))
         serial = F.lit(firsts)[F.spark_partition_id()] + F.monotonically_increasing_id() % _IDS_PER_PARTITION
         dealt = self._blocks.withColumn("task", (serial % tasks).cast("int")).repartitionById(tasks, F.col("task"))
-        return dealt.select("block").rdd.mapPartitions(_large_blocks)
+        join = functools.partial(_large_blocks, mounted_folder(dealt.sparkSession, "binned"))
+        joined = materialize(dealt.select("block").mapInArrow(join, "block binary"))
+        return joined.rdd.map(lambda row: pickle.loads(row.block))
 
     @functools.cached_property
     def _broadcast_blocks(self) -> Broadcast:

@@ -3,9 +3,12 @@
 import functools
 import pickle
 import sys
+import uuid
 from collections.abc import Callable, Generator, Iterable, Iterator, Mapping, Sequence
+from pathlib import Path
 from typing import Self
 
+import numpy as np
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 
 from skyloom.models.trees import Answer, Block, Question, Respondent
@@ -14,15 +17,35 @@ from skyloom.models.trees import Answer, Block, Question, Respondent
 ANSWER_BYTES = 32 << 20
 
 
+def shelved(folder: str | None, block: Block) -> tuple:
+    """The block in the form that is cached: with the paths of files in a mounted ``folder`` in place of its arrays.
+
+    What Spark caches is unpacked and piped to Python in every pass, whereas a file is only mapped into memory.
+    """
+    if folder is None:
+        return tuple(block)
+    Path(folder).mkdir(parents=True, exist_ok=True)
+
+    def saved(array: np.ndarray) -> str:
+        np.save(path := f"{folder}/{uuid.uuid4().hex}.npy", array)
+        return path
+
+    return tuple(saved(part) if isinstance(part, np.ndarray) else part for part in block)
+
+
+def _opened(stored: tuple) -> Block:
+    return Block(*(np.asarray(np.load(part, mmap_mode="r")) if isinstance(part, str) else part for part in stored))
+
+
 def _add(this: tuple, that: tuple) -> tuple:
     return tuple(Answer(*this).plus(Answer(*that)))
 
 
-def _answers(asked: Broadcast, blocks: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
-    questions, sums = pickle.loads(asked.value), {}
+def _answers(questions: Mapping[int, tuple], blocks: Iterable[tuple]) -> Iterator[tuple[int, tuple]]:
+    sums = {}
     for block in blocks:
         # The trees of a forest learn the same residuals, and mostly try the same forks.
-        of_forest = functools.cache(anew := functools.partial(Respondent, Block(*block)))
+        of_forest = functools.cache(anew := functools.partial(Respondent, _opened(block)))
         for number, (label, fold, question) in questions.items():
             answer = tuple((of_forest if question.bagged else anew)(label, fold).answer(question))
             sums[number] = _add(sums[number], answer) if number in sums else answer
@@ -31,7 +54,9 @@ def _answers(asked: Broadcast, blocks: Iterable[tuple]) -> Iterator[tuple[int, t
 
 def _changed(change: Broadcast, blocks: Iterable[tuple]) -> Iterator[tuple]:
     apply = pickle.loads(change.value)
-    return (tuple(apply(Block(*block))) for block in blocks)
+    for stored in blocks:
+        block = _opened(stored)
+        yield tuple(kept if new is old else new for kept, old, new in zip(stored, block, apply(block)))
 
 
 class CachedBlocks:
@@ -60,7 +85,7 @@ class CachedBlocks:
 
     def total[Figure](self, measure: Callable[[Block], Figure]) -> Figure:
         """The sum of a ``measure`` over all blocks."""
-        return self._cached[-1].map(lambda block: measure(Block(*block))).sum()
+        return self._cached[-1].map(lambda block: measure(_opened(block))).sum()
 
     def answers(self, questions: Mapping[int, tuple[int, int, Question]]) -> dict[int, Answer]:
         """Answer as many ``questions``, each with its label and fold, as fit in one pass, and at least one."""
@@ -68,8 +93,7 @@ class CachedBlocks:
         for number, (label, fold, question) in questions.items():
             if not due or size + question.answer_bytes <= ANSWER_BYTES:
                 due[number], size = (label, fold, question), size + question.answer_bytes
-        asked = self._context.broadcast(cloudpickle.dumps(due))
-        parts = self._cached[-1].mapPartitions(functools.partial(_answers, asked))
+        parts = self._cached[-1].mapPartitions(functools.partial(_answers, due))
         if size * parts.getNumPartitions() <= 2 * ANSWER_BYTES:
             sums = parts.reduceByKeyLocally(_add)
         else:
@@ -77,7 +101,6 @@ class CachedBlocks:
             sums = shuffled.collectAsMap()
             # Left to garbage collection, the shuffle files of all passes would pile up.
             shuffled.cleanShuffleDependencies(blocking=True)
-        asked.destroy()
         while len(self._cached) > 1:
             self._cached.pop(0).unpersist()
         return {number: Answer(*answer) for number, answer in sums.items()}

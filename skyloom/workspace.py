@@ -49,6 +49,13 @@ def output_folder(spark: SparkSession, given: str | None, job: str) -> str:
     return f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def mounted_folder(spark: SparkSession, job: str) -> str | None:
+    """The plain path of a new folder inside the shared one; none unless that is on a mounted file system."""
+    shared_folder(spark)
+    scheme, _, path = spark.sparkContext.getCheckpointDir().partition(":")
+    return f"{path}/{job}-{uuid.uuid4().hex[:12]}" if scheme == "file" else None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -1,5 +1,6 @@
 """The plans that fit trees on large tables, run on small made-up ones."""
 
+import pickle
 from types import SimpleNamespace
 
 import numpy as np
@@ -175,3 +176,15 @@ def test_counts_and_sums_share_an_addition_only_where_both_stay_exact(monkeypatc
     expected = [[np.bincount(line[is_known], weights) for line in bins] for weights in (None, labels[is_known])]
     assert np.array_equal(answer.histograms[0], expected)
     assert len(added) == additions
+
+
+def test_passes_map_the_binned_rows_and_do_as_well_where_they_cannot(examples, monkeypatch):
+    def cached_bytes(own: Examples) -> int:
+        return own.cached()._source.map(lambda block: len(pickle.dumps(tuple(block)))).sum()
+
+    orders = [Order(TreeSettings(7, max_depth=1), "label")]
+    broadcast, when_mapped = examples.fit(orders), cached_bytes(examples)
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(boosting, "mounted_folder", lambda *_: None)
+    unmounted = Examples(examples.rows, ["id"], ["label"])
+    assert unmounted.fit(orders) == broadcast and when_mapped < cached_bytes(unmounted) / 10
