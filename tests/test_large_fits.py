@@ -188,3 +188,19 @@ def test_passes_map_the_binned_rows_and_do_as_well_where_they_cannot(examples, m
     monkeypatch.setattr(boosting, "mounted_folder", lambda *_: None)
     unmounted = Examples(examples.rows, ["id"], ["label"])
     assert unmounted.fit(orders) == broadcast and when_mapped < cached_bytes(unmounted) / 10
+
+
+def test_binning_agrees_with_a_binary_search():
+    values, edges = np.array([-np.inf, -1.0, -0.0, 0.5, 2.0, 2.5, np.inf, np.nan]), [[-1.0, 0.0, 2.0], [0.5]]
+    expected = [np.searchsorted(own, values) for own in edges]
+    assert np.array_equal(trees.binned(np.array([values, values]).T, edges), expected)
+
+
+def test_a_forest_learns_and_predicts_the_same_from_arrays_as_from_vectors(spark):
+    rows = spark.range(0, 500, 1, 2).selectExpr("id", "sin(id) as a", "nullif(id % 5, 0) as b", "a + id % 5 as label")
+    vector, estimates = FeatureVector(["a", "b", "id"], "label").fit(rows), []
+    for as_array in (False, True):
+        packed = vector.transform(rows, "id", "label", as_array=as_array)
+        forest = forest_of(Examples(packed, ["id"], ["label"]), TreeSettings(2, max_depth=2))
+        estimates.append(forest.transform(packed).drop("features"))
+    assert_same_rows(*estimates)
