@@ -204,3 +204,27 @@ def test_a_forest_learns_and_predicts_the_same_from_arrays_as_from_vectors(spark
         forest = forest_of(Examples(packed, ["id"], ["label"]), TreeSettings(2, max_depth=2))
         estimates.append(forest.transform(packed).drop("features"))
     assert_same_rows(*estimates)
+
+
+@pytest.fixture(scope="module")
+def folded(examples):
+    """All rows train in fold 0, a tenth take part in fold 1, half in fold 2 and none in fold 3."""
+    role = "if(id % 4 = 0, 'val', 'train')"
+    roles = F.expr(f"array('train', if(id < 300, {role}, null), if(id % 2 = 0, {role}, null), null)")
+    return Examples(examples.rows.withColumn("roles", roles), ["id"], ["label"], "roles")
+
+
+def test_a_fit_reads_only_its_fold_and_takes_no_passes_if_that_is_small(folded, monkeypatch):
+    orders = [Order(TreeSettings(2, max_depth=2, subsample=0.8), "label", fold) for fold in (2, 3, 1)]
+    broadcast, asked, answers = folded.fit(orders), set(), passes.CachedBlocks.answers
+
+    def noted(blocks, questions):
+        asked.update(fold for _, fold, _ in questions.values())
+        return answers(blocks, questions)
+
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 15_000)
+    monkeypatch.setattr(passes.CachedBlocks, "answers", noted)
+    assert folded.fit(orders) == broadcast and asked == {2}
+    assert [model.n_trees for model, _ in broadcast] == [2, 0, 2]
+    with folded.cached([2]) as blocks:
+        assert blocks.total(lambda block: len(block.luck)) == 1500
