@@ -23,6 +23,9 @@ from skyloom.models.trees import Answer, Question, bagged_tree
 # Up to this many rows, forests are left to Spark ML.
 MAX_UNBINNED_ROWS = 300_000
 
+# So many pairs of a row and a tree descend together. More would not stay in the processor's cache.
+_DESCENTS_AT_ONCE = 12_000
+
 
 def calls_for_bins(n_rows: int) -> bool:
     """Whether a table is large enough for its forests to be grown here."""
@@ -35,6 +38,10 @@ class Forest(Ensemble):
 
     def values(self, bins: np.ndarray) -> np.ndarray:
         """The prediction for binned rows. They descend all trees at once, which is cheap even for a few rows."""
+        n_parts = 1 + bins.shape[1] * len(self.trees) // _DESCENTS_AT_ONCE
+        return np.concatenate([self._values_at_once(part.copy()) for part in np.array_split(bins, n_parts, axis=1)])
+
+    def _values_at_once(self, bins: np.ndarray) -> np.ndarray:
         roots, feature, limit, left, value = self._side_by_side
         rows = np.arange(bins.shape[1])
         nodes, starts = roots[:, None].repeat(len(rows), axis=1), feature * len(rows)

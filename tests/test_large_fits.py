@@ -1,6 +1,7 @@
 """The plans that fit trees on large tables, run on small made-up ones."""
 
 import pickle
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -228,3 +229,13 @@ def test_a_fit_reads_only_its_fold_and_takes_no_passes_if_that_is_small(folded,
     assert [model.n_trees for model, _ in broadcast] == [2, 0, 2]
     with folded.cached([2]) as blocks:
         assert blocks.total(lambda block: len(block.luck)) == 1500
+
+
+def test_a_forest_predicts_many_rows_in_little_memory(examples):
+    forest = forest_of(examples, TreeSettings(25, max_depth=3))
+    bins = np.random.default_rng(0).integers(0, 13, (3, 50_000), np.uint8)
+    tracemalloc.start()
+    values, (_, peak) = forest.values(bins), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(values, sum(tree.predict(bins) for tree in forest.trees)) and peak < 5 * values.nbytes
+    assert not len(forest.values(bins[:, :0]))
