@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from skyloom.cleaning.chained import ChainedImputer
@@ -239,3 +240,12 @@ def test_a_forest_predicts_many_rows_in_little_memory(examples):
     tracemalloc.stop()
     assert np.array_equal(values, sum(tree.predict(bins) for tree in forest.trees)) and peak < 5 * values.nbytes
     assert not len(forest.values(bins[:, :0]))
+
+
+def test_models_that_predict_together_give_their_own_values_whether_or_not_they_share_edges(examples):
+    fitted = [model for model, _ in examples.fit([Order(TreeSettings(size), "label") for size in (1, 3)])]
+    models = [*fitted, boosting.Booster([[edge + 1 for edge in own] for own in examples.edges], fitted[1].trees)]
+    features = vector_to_array(F.col("features"))
+    inputs, values = zip(*examples.rows.select(features, boosting.predictions(models, features)).collect())
+    expected = [model.values(trees.binned(np.array(inputs), model.edges)) for model in models]
+    assert np.array_equal(np.transpose(values), expected) and not np.array_equal(*expected[1:])
