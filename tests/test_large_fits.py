@@ -1,6 +1,7 @@
 """The plans that fit trees on large tables, run on small made-up ones."""
 
 import pickle
+import threading
 import tracemalloc
 from types import SimpleNamespace
 
@@ -249,3 +250,17 @@ def test_models_that_predict_together_give_their_own_values_whether_or_not_they_
     inputs, values = zip(*examples.rows.select(features, boosting.predictions(models, features)).collect())
     expected = [model.values(trees.binned(np.array(inputs), model.edges)) for model in models]
     assert np.array_equal(np.transpose(values), expected) and not np.array_equal(*expected[1:])
+
+
+def test_the_passes_of_different_folds_overlap(folded, monkeypatch):
+    orders = [Order(TreeSettings(7, max_depth=1), "label", fold) for fold in (2, 1)]
+    broadcast, both_started = folded.fit(orders), threading.Barrier(2, timeout=30)
+
+    def met(*given):
+        both_started.wait()
+        return passes.grow_together(*given)
+
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(boosting, "FITS_PER_PASS", 1)
+    monkeypatch.setattr(boosting, "grow_together", met)
+    assert folded.fit(orders) == broadcast
