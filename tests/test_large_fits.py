@@ -264,3 +264,14 @@ def test_the_passes_of_different_folds_overlap(folded, monkeypatch):
     monkeypatch.setattr(boosting, "FITS_PER_PASS", 1)
     monkeypatch.setattr(boosting, "grow_together", met)
     assert folded.fit(orders) == broadcast
+
+
+def test_the_horizons_of_a_pass_cross_their_features_only_once(monkeypatch):
+    draw, n_rows, pairs, crossed = np.random.default_rng(0), 3000, [], trees._crossed
+    bins, labels = draw.integers(0, trees.BINS, (4, n_rows), np.uint8), draw.normal(size=(5, n_rows))
+    block = trees.Block(bins, labels, np.full((1, n_rows), trees.TRAIN), np.arange(n_rows))
+    question = trees.Question([], trees.Tree.leaf(0.0), [0], np.arange(4), 1.0, 1)
+    alone = [trees.Respondent(block, label, 0).answer(question).histograms for label in range(5)]
+    monkeypatch.setattr(trees, "_crossed", lambda own, *pair: pairs.append(pair) or crossed(own, *pair))
+    answers = passes._answers({label: (label, 0, question) for label in range(5)}, [block])
+    assert np.array_equal([histograms for _, (histograms, _) in answers], alone) and pairs == [(0, 1), (2, 3)]
