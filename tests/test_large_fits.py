@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -273,5 +273,19 @@ def test_the_horizons_of_a_pass_cross_their_features_only_once(monkeypatch):
     question = trees.Question([], trees.Tree.leaf(0.0), [0], np.arange(4), 1.0, 1)
     alone = [trees.Respondent(block, label, 0).answer(question).histograms for label in range(5)]
     monkeypatch.setattr(trees, "_crossed", lambda own, *pair: pairs.append(pair) or crossed(own, *pair))
-    answers = passes._answers({label: (label, 0, question) for label in range(5)}, [block])
+    answers = passes._answers({label: (label, 0, question.plain()) for label in range(5)}, [block])
     assert np.array_equal([histograms for _, (histograms, _) in answers], alone) and pairs == [(0, 1), (2, 3)]
+
+
+def test_further_passes_pickle_no_further_copies_of_the_tree_code(examples, monkeypatch):
+    pickled, reduce = [], cloudpickle.Pickler.reducer_override
+
+    def noted(pickler, value):
+        pickled.append(value is trees.Respondent or value is trees.Tree)
+        return reduce(pickler, value)
+
+    question = trees.Question([trees.Tree.leaf(1.0)], trees.Tree.leaf(0.0), [0], np.arange(1), 1.0, 1)
+    with examples.cached() as blocks:
+        monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noted)
+        assert blocks.answers({0: (0, 0, question)})[0].histograms[0, 0].sum() == 3000
+    assert pickled and not any(pickled)
