@@ -1,5 +1,6 @@
 """The plans that fit trees on large tables, run on small made-up ones."""
 
+import functools
 import pickle
 import threading
 import tracemalloc
@@ -289,3 +290,17 @@ def test_further_passes_pickle_no_further_copies_of_the_tree_code(examples, monk
         monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", noted)
         assert blocks.answers({0: (0, 0, question)})[0].histograms[0, 0].sum() == 3000
     assert pickled and not any(pickled)
+
+
+def test_small_folds_are_fitted_while_large_ones_take_their_passes(folded, monkeypatch):
+    orders = [Order(TreeSettings(size, max_depth=1), "label", fold) for size, fold in ((1, 1), (2, 2), (3, 1))]
+    alone, both_started = [folded.fit([order])[0] for order in orders], threading.Barrier(2, timeout=30)
+
+    def met(own, plan, *given):
+        both_started.wait()
+        return plan(own, *given)
+
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 15_000)
+    for name in ("_side_by_side", "_in_passes"):
+        monkeypatch.setattr(Examples, name, functools.partialmethod(met, getattr(Examples, name)))
+    assert folded.fit(orders) == alone
