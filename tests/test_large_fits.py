@@ -18,6 +18,7 @@ from skyloom.models.boosting import Examples, Order
 from skyloom.models.learners import FeatureVector, TreeSettings
 from skyloom.operators import groups
 from skyloom.plans import imputation, training
+from skyloom.plans.training import forecasters
 from tests.comparison import assert_same_rows
 from tests.jobs.test_imputation import assert_estimates_complete_the_rules
 
@@ -304,3 +305,16 @@ def test_small_folds_are_fitted_while_large_ones_take_their_passes(folded, monke
     for name in ("_side_by_side", "_in_passes"):
         monkeypatch.setattr(Examples, name, functools.partialmethod(met, getattr(Examples, name)))
     assert folded.fit(orders) == alone
+
+
+def test_a_training_run_lays_out_its_folds_without_the_features(spark, sample, monkeypatch):
+    numbered, with_fold_roles = [], forecasters.with_fold_roles
+
+    def noted(rows, *others):
+        numbered.append(rows)
+        return with_fold_roles(rows, *others)
+
+    monkeypatch.setattr(forecasters, "with_fold_roles", noted)
+    predictions = training.train_daily_forecaster(spark, str(sample), trials=1, max_trees=1)
+    assert [rows.columns for rows in numbered] == [["location_id", "datetime"]]
+    assert predictions.where("split = 'train' and y_pred is not null").count() == 5 * numbered[0].count() > 0
