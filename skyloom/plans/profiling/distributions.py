@@ -48,7 +48,7 @@ def category_value_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def box_plot_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give quartiles, whiskers and outlier counts of every daily measure per location."""
-    days, timeline = daily_series(spark, input_dir)
+    days, timeline = daily_series(spark, input_dir, counted_tasks=True)
     measures = measure_columns(days)
     cells = melt(timeline.colocated(days), timeline.keys, measures)
     return with_column_names(distributions.box_plots(cells, [*timeline.keys, COLUMN_INDEX], timeline.bounded), measures)

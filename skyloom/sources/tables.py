@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyloom.errors import require
 from skyloom.functions.basics import quoted
-from skyloom.operators.groups import latest_versions
+from skyloom.operators.groups import divided, latest_versions, tasks_for
 from skyloom.operators.reshape import measure_columns
 from skyloom.operators.timeline import DAILY, HOURLY, Timeline
 from skyloom.sources import files
@@ -70,10 +70,19 @@ def hourly_series(spark: SparkSession, input_dir: str, *columns: str) -> tuple[D
     return current_rows(stored).drop(VERSION), HOURLY.sized_for(stored)
 
 
-def daily_series(spark: SparkSession, input_dir: str, *columns: str) -> tuple[DataFrame, Timeline]:
-    """``daily_rows`` with a timeline sized for them."""
+def daily_series(
+    spark: SparkSession, input_dir: str, *columns: str, counted_tasks: bool = False
+) -> tuple[DataFrame, Timeline]:
+    """``daily_rows`` with a timeline sized for them.
+
+    With ``counted_tasks``, old versions of a large table are dropped only after the shuffle, in tasks of a bounded
+    number of values. Otherwise whole input splits and shuffle partitions are sorted, which for wide rows are large.
+    """
     stored = _stored(spark, input_dir, "daily_obs", columns)
-    return current_rows(stored).drop(VERSION), DAILY.sized_for(stored)
+    timeline = DAILY.sized_for(stored)
+    if counted_tasks and (tasks := tasks_for(stored, timeline.n_rows)):
+        stored = divided(stored, ROW_KEY, tasks)
+    return current_rows(stored).drop(VERSION), timeline
 
 
 def latitudes(spark: SparkSession, input_dir: str) -> DataFrame:

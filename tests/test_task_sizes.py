@@ -38,6 +38,13 @@ def test_the_tasks_of_the_box_plots_grow_with_the_rows(in_small_tasks):
     assert in_small_tasks(profiling.box_plot_table, 1500).rdd.getNumPartitions() > 8
 
 
+def test_all_sorts_of_the_box_plots_run_in_counted_tasks(spark, sample, monkeypatch, capsys):
+    monkeypatch.setattr(groups, "VALUES_PER_TASK", 1500)
+    profiling.box_plot_table(spark, str(sample)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 2 and "Sort" not in plan.split("Exchange")[-1]
+
+
 def test_long_hourly_splits_are_exported_compressed_and_whole(spark, sample, tmp_path):
     rows = preparation.preprocess_hourly(spark, str(sample), str(tmp_path), max_plain_rows=100)
     for split, count in rows.groupBy("split").count().collect():
