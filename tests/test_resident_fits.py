@@ -2,9 +2,10 @@
 
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from skyloom.models import boosting, passes
+from skyloom.models import boosting, passes, trees
 from skyloom.models.boosting import Examples, Order
 from skyloom.models.learners import TreeSettings
 from skyloom.operators import groups
@@ -56,3 +57,32 @@ def test_fits_take_passes_if_tasks_cannot_hold_the_rows_or_run_together(examples
     monkeypatch.setattr(boosting, name, value)
     monkeypatch.delattr(boosting, "grow_resident")
     assert examples.fit(ONE_STUMP) == broadcast
+
+
+def block_of_mixed_roles(n_rows: int = 9000) -> trees.Block:
+    draw = np.random.default_rng(0)
+    bins, labels = draw.integers(0, trees.BINS, (4, n_rows), np.uint8), draw.normal(size=(5, n_rows))
+    return trees.Block(bins, labels, draw.integers(0, 3, (1, n_rows)), draw.integers(2**63, size=n_rows))
+
+
+@pytest.fixture
+def picks(monkeypatch):
+    """The number of rows of each pick from a line of crossed features."""
+    sizes, crossed = [], trees._crossed
+
+    class Watched(np.ndarray):
+        def take(self, rows):
+            sizes.append(len(rows))
+            return np.asarray(self).take(rows)
+
+    monkeypatch.setattr(trees, "_crossed", lambda *given: crossed(*given).view(Watched))
+    return sizes
+
+
+def test_the_train_rows_of_a_fold_are_added_up_without_being_picked(picks):
+    block, root = block_of_mixed_roles(), trees.Question([], trees.Tree.leaf(0.0), [0], np.arange(4), 1.0, 1)
+    compact = trees.Respondent(block.of_fold(0), 0, 0).answer(root)
+    assert not picks and len(block.of_fold(0).luck) == np.count_nonzero(block.roles)
+    scattered = trees.Respondent(block, 0, 0).answer(root)
+    assert picks and np.array_equal(compact.histograms, scattered.histograms)
+    assert compact.val_error == scattered.val_error
