@@ -6,12 +6,14 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyloom.cleaning.weather import WeatherImputer
+from skyloom.cleaning.weather import IMPUTED_MEASURES, WeatherImputer, fill_by_rule
 from skyloom.concurrency import together
+from skyloom.functions.basics import column
 from skyloom.operators.encoding import CategoryEncoder
 from skyloom.operators.fitted import Step, learned
 from skyloom.operators.selection import ColumnPruner
 from skyloom.operators.timeline import Timeline
+from skyloom.workspace import materialize
 
 
 @dataclass
@@ -25,18 +27,22 @@ class DailyPreprocessor(Step):
     encoder: CategoryEncoder = learned()
 
     def fit(self, train: DataFrame, timeline: Timeline) -> Self:
-        """Learn from materialized rows, one per series and day."""
+        """Learn from rows, one per series and day."""
         self.fit_impute(train, timeline)
         return self
 
     def fit_impute(self, train: DataFrame, timeline: Timeline) -> DataFrame:
         """``fit``, returning the imputed train rows that arise on the way."""
-        imputer = WeatherImputer()
+        # Columns are judged as they were observed. With those values carried along, one stored table serves all steps.
+        copies = {name: f"_observed_{name}" for name in IMPUTED_MEASURES}
+        carried = train.withColumns({copy: F.col(name) for name, copy in copies.items()})
+        ruled, imputer = materialize(fill_by_rule(carried, timeline)), WeatherImputer()
+        observed = ruled.select(*[column(copies.get(name, name)).alias(name) for name in train.columns])
         imputed, self.pruner, self.encoder = together(
             train.sparkSession,
-            lambda: imputer.fit_transform(train, timeline, F.lit(True)),
-            lambda: ColumnPruner(keep=[*timeline.row_key, self.target, self.label]).fit(train),
-            lambda: CategoryEncoder(self.label, drop_first=True).fit(train),
+            lambda: imputer.fit_complete(ruled.drop(*copies.values()), F.lit(True)),
+            lambda: ColumnPruner(keep=[*timeline.row_key, self.target, self.label]).fit(observed),
+            lambda: CategoryEncoder(self.label, drop_first=True).fit(observed),
         )
         self.imputer = imputer
         return imputed

@@ -128,7 +128,10 @@ class WeatherImputer(Step):
 
     def fit_transform(self, rows: DataFrame, timeline: Timeline, is_train: Column) -> DataFrame:
         """Learn from the rows that are train and fill all rows, applying the rules only once."""
-        ruled = materialize(fill_by_rule(rows, timeline))
+        return self.fit_complete(materialize(fill_by_rule(rows, timeline)), is_train)
+
+    def fit_complete(self, ruled: DataFrame, is_train: Column) -> DataFrame:
+        """``fit_transform``, given the materialized result of ``fill_by_rule``."""
         return self._learn(ruled.where(is_train))._estimated(ruled)
 
     def _learn(self, train: DataFrame) -> Self:

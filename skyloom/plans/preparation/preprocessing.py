@@ -16,7 +16,7 @@ from skyloom.operators.timeline import HOURLY
 from skyloom.sources.files import report
 from skyloom.sources.sinks import write_csv, write_parquet, write_splits
 from skyloom.sources.tables import ROW_KEY, VERSION, current_rows, daily_series, read_table
-from skyloom.workspace import materialize, output_folder, stage
+from skyloom.workspace import output_folder, stage
 
 _HOURLY_RESULT = (
     "split temp dew humidity precip precipprob windgust windspeed winddir sealevelpressure cloudcover "
@@ -82,10 +82,10 @@ def preprocess_daily(spark: SparkSession, input_dir: str, output_dir: str | None
     Writes the whole table to ``prepared``, without constant columns and with ``conditions`` one-hot
     encoded, and the fitted ``DailyPreprocessor`` to ``preprocessor``.
     """
-    days, timeline = daily_series(spark, input_dir)
+    days, timeline = daily_series(spark, input_dir, colocated=True)
     folder = output_folder(spark, output_dir, "preprocess_daily")
     preprocessor = DailyPreprocessor()
-    imputed = materialize(preprocessor.fit_impute(materialize(days), timeline))
+    imputed = preprocessor.fit_impute(days, timeline)
     together(
         spark,
         lambda: write_parquet(preprocessor.encode(imputed), f"{folder}/prepared"),

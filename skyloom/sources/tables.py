@@ -71,16 +71,19 @@ def hourly_series(spark: SparkSession, input_dir: str, *columns: str) -> tuple[D
 
 
 def daily_series(
-    spark: SparkSession, input_dir: str, *columns: str, counted_tasks: bool = False
+    spark: SparkSession, input_dir: str, *columns: str, counted_tasks: bool = False, colocated: bool = False
 ) -> tuple[DataFrame, Timeline]:
     """``daily_rows`` with a timeline sized for them.
 
     With ``counted_tasks``, old versions of a large table are dropped only after the shuffle, in tasks of a bounded
     number of values. Otherwise whole input splits and shuffle partitions are sorted, which for wide rows are large.
+    With ``colocated``, that shuffle is by series, so that windows over them need no further shuffle or sort.
     """
     stored = _stored(spark, input_dir, "daily_obs", columns)
     timeline = DAILY.sized_for(stored)
-    if counted_tasks and (tasks := tasks_for(stored, timeline.n_rows)):
+    if colocated:
+        stored = timeline.colocated(stored)
+    elif counted_tasks and (tasks := tasks_for(stored, timeline.n_rows)):
         stored = divided(stored, ROW_KEY, tasks)
     return current_rows(stored).drop(VERSION), timeline
 
