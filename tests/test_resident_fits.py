@@ -86,3 +86,12 @@ def test_the_train_rows_of_a_fold_are_added_up_without_being_picked(picks):
     scattered = trees.Respondent(block, 0, 0).answer(root)
     assert picks and np.array_equal(compact.histograms, scattered.histograms)
     assert compact.val_error == scattered.val_error
+
+
+def test_the_trials_of_a_search_and_its_final_fit_spread_the_rows_only_once(examples, monkeypatch):
+    in_turn = [[Order(TreeSettings(18, max_depth=3), "wave", fold)] for fold in (2, 1, 0)]
+    broadcast, spreads, spread = list(map(examples.fit, in_turn)), [], Examples._spread
+    monkeypatch.setattr(groups, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(examples, "_spreads", {})
+    monkeypatch.setattr(Examples, "_spread", lambda *given: spreads.append(given) or spread(*given))
+    assert list(map(examples.fit, in_turn)) == broadcast and len(spreads) == 1
